@@ -1,0 +1,77 @@
+"""The two small pieces of Python that run inside tasks, each on input of a checked size.
+
+They are sent to the executors by value, so the package need not be installed there.
+"""
+
+import math
+import sys
+from collections.abc import Iterator
+
+import pyarrow as pa
+from pyspark import cloudpickle
+
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+TRIMMED = pa.schema(
+    {
+        "key": pa.string(),
+        "input_values": pa.int64(),
+        "kept_values": pa.int64(),
+        "trims": pa.int32(),
+        "mean": pa.float64(),
+        "stddev": pa.float64(),
+        "low": pa.int64(),
+        "high": pa.int64(),
+    }
+)
+
+
+def trim_groups(batches: Iterator[pa.RecordBatch], sigmas: int) -> Iterator[pa.RecordBatch]:
+    """Trim each group of whole numbers as far as its summary allows, in exact arithmetic.
+
+    A group that lists its sorted `values` and their `copies` is trimmed until nothing drops out.
+    One that brings only its sums gets the bounds of one trim, and no `kept_values` yet.
+    """
+    for batch in batches:
+        groups = batch.drop_columns(["values", "copies"]).to_pylist()
+        outcomes = [
+            _trim(sigmas, values.values.to_numpy(), copies.values.to_numpy(), **group)
+            for group, values, copies in zip(groups, batch["values"], batch["copies"])
+        ]
+        yield pa.RecordBatch.from_pylist(outcomes, TRIMMED)
+
+
+def _trim(sigmas, values, copies, key, size, total, squares, least, greatest) -> dict:
+    outcome = {"key": key, "input_values": size, "trims": 0}
+    total, squares = int(total), int(squares)
+    while True:
+        spread = size * squares - total**2
+        reach = math.isqrt(sigmas**2 * size * spread // max(size - 1, 1))
+        low, high = -((reach - total) // size), (total + reach) // size
+        if low <= least and greatest <= high:
+            stddev = math.sqrt(spread / (size * (size - 1))) if size > 1 else None
+            return outcome | {"kept_values": size, "mean": total / size, "stddev": stddev}
+        outcome["trims"] += 1
+        if len(values) == 0:
+            return outcome | {"low": low, "high": high}
+        kept = (values >= low) & (values <= high)
+        for value, count in zip(values[~kept].tolist(), copies[~kept].tolist()):
+            size, total, squares = size - count, total - count * value, squares - count * value**2
+        values, copies = values[kept], copies[kept]
+        least, greatest = int(values[0]), int(values[-1])
+
+
+def label_components(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Give every node of a small edge list one `leader` that its whole component shares."""
+    parent: dict[str, str] = {}
+
+    def root(node: str) -> str:
+        while parent.setdefault(node, node) != node:
+            parent[node] = node = parent[parent[node]]
+        return node
+
+    for batch in batches:
+        for node, neighbour in zip(batch["node"].to_pylist(), batch["neighbour"].to_pylist()):
+            parent[root(node)] = root(neighbour)
+    schema = pa.schema({"node": pa.string(), "leader": pa.string()})
+    yield pa.record_batch([list(parent), [root(node) for node in parent]], schema)
