@@ -14,7 +14,7 @@ from claimlake.dashboard.measures import (
     measures,
     per_service,
     summed,
-    totals,
+    with_totals,
 )
 from claimlake.functions.geography import CENSUS, is_state
 from claimlake.functions.numbers import ratio
@@ -52,7 +52,6 @@ def state_costs(star: Star) -> DataFrame:
 
 def providers_of_state(star: Star, state: str) -> DataFrame:
     """The billing providers of one state with their totals over all years."""
-    providers = star.providers.where(F.col(STATE) == state)
-    return providers.join(totals(star.facts_of(providers), NPI), NPI).select(
-        NPI, "provider_name", "specialty", "city", SERVICES, PAYMENT, AVG_COST
-    )
+    labels = [NPI, "provider_name", "specialty", "city"]
+    providers = star.providers.where(F.col(STATE) == state).select(*labels)
+    return with_totals(providers, star, "inner").select(*labels, SERVICES, PAYMENT, AVG_COST)

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from claimlake.errors import ClaimlakeError
 from claimlake.functions.numbers import ratio
 from claimlake.operators.joins import lookup
+from claimlake.operators.lineage import checkpoint
 from claimlake.plans.fact import GRAIN
 from claimlake.plans.star import Star
 
@@ -70,6 +71,12 @@ def provider_totals(star: Star, *attributes: str) -> DataFrame:
     return totals(star.facts, NPI).join(star.providers.select(NPI, *attributes), NPI, "left")
 
 
+def with_totals(providers: DataFrame, star: Star, how: str) -> DataFrame:
+    """Join a selection of providers to their `totals`, leaving the facts of the rest unsummed."""
+    providers = checkpoint(providers)
+    return providers.join(totals(star.facts_around(providers, [NPI]), NPI), NPI, how)
+
+
 def measures(star: Star, by: Sequence[str] = (), slicers: Slicers | None = None) -> DataFrame:
     """All base measures per combination of `by`, over the facts that meet every slicer.
 

@@ -16,7 +16,7 @@ from claimlake.dashboard.measures import (
     provider_totals,
     share_of_total,
     summed,
-    totals,
+    with_totals,
 )
 from claimlake.functions.numbers import ratio
 from claimlake.operators.joins import lookup
@@ -60,9 +60,8 @@ def highest_and_lowest_paid(star: Star, limit: int) -> DataFrame:
 def search_by_name(star: Star, text: str) -> DataFrame:
     """The providers whose name contains `text` in any case, with their totals if they have any."""
     found = star.providers.where(F.contains(F.lower("provider_name"), F.lower(F.lit(text))))
-    return found.join(totals(star.facts_of(found), NPI), NPI, "left").select(
-        NPI, "provider_name", "specialty", PAYMENT, SERVICES
-    )
+    labels = [NPI, "provider_name", "specialty"]
+    return with_totals(found.select(*labels), star, "left").select(*labels, PAYMENT, SERVICES)
 
 
 def detail_card(star: Star, npi: str) -> DataFrame:

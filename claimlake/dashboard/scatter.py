@@ -20,7 +20,7 @@ from claimlake.dashboard.measures import (
     with_provider,
 )
 from claimlake.functions.numbers import ratio
-from claimlake.operators.joins import lookup
+from claimlake.operators.joins import lookup, sized_for_join
 from claimlake.operators.lineage import checkpoint
 from claimlake.operators.medians import exact_medians
 from claimlake.operators.ranking import top
@@ -38,6 +38,7 @@ _EXACT = "decimal(38,6)"
 
 def reference_lines(facts: DataFrame) -> DataFrame:
     """The exact medians of services and cost per year, and over all years with a null year."""
+    facts = checkpoint(facts.select("data_year", *MEDIANS.values()))
     values = _axis_values(facts, "data_year").withColumn(
         "data_year", F.explode(F.array("data_year", F.lit(None)))
     )
@@ -87,7 +88,7 @@ def cost_outliers(facts: DataFrame, min_peers: int, factor: float) -> DataFrame:
     """The facts paid more than `factor` times the median for their procedure and year."""
     peers = [CODE, "data_year"]
     paid = checkpoint(facts.select(*GRAIN, COST)).where(F.col(COST) > 0)
-    benchmarks = (
+    benchmarks = sized_for_join(
         exact_medians(paid, peers, COST)
         .where(F.col("value_count") >= min_peers)
         .selectExpr(*peers, "value_count AS peer_count", "median AS peer_median")

@@ -1,15 +1,17 @@
 """Turning codes into labels through short fixed lists, without a join."""
 
-import json
 from collections.abc import Mapping
+from itertools import chain
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from claimlake.functions.literals import value_list
+
 
 def label_by_code(code: Column, labels: Mapping[str, str]) -> Column:
     """The label listed for exactly this code, or null."""
-    return F.try_element_at(F.from_json(F.lit(json.dumps(labels)), "map<string,string>"), code)
+    return F.try_element_at(F.expr(f"map({value_list(chain(*labels.items()))})"), code)
 
 
 def label_by_range(value: Column, ranges: Mapping[str, tuple]) -> Column:

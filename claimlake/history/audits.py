@@ -19,20 +19,25 @@ IDENTITY = ["rndrng_npi", "hcpcs_cd", "data_year", "load_date"]
 
 
 def rows_in(copies: str) -> Column:
-    """The rows of a version, given the column that holds its copies."""
-    return F.coalesce(F.sum(copies), F.lit(0))
+    """The rows of a version, given the column that holds the signed copies of its entries."""
+    return F.zeroifnull(F.sum(copies))
 
 
 def payment_in(copies: str) -> Column:
-    """The exact payment of a version; null if none of its rows has one."""
-    return F.sum(F.when(F.col(copies) > 0, claim_payment() * F.col(copies).cast("decimal(12,0)")))
+    """The exact payment of a version; null if none of its remaining rows has one."""
+    payment = claim_payment()
+    rows_with_payment = F.sum(F.when(payment.isNotNull(), F.col(copies)))
+    return F.when(rows_with_payment > 0, F.sum(payment * F.col(copies).cast("decimal(12,0)")))
 
 
-def profile(counted: DataFrame, copies: str = COPIES) -> DataFrame:
+def profile(entries: DataFrame) -> DataFrame:
     """One row with a version's `row_count`, `total_payment` and `latest_load_date`."""
-    return counted.where(F.col(copies) > 0).agg(
-        rows_in(copies).alias("row_count"),
-        payment_in(copies).alias("total_payment"),
+    loads = entries.groupBy("load_date").agg(
+        rows_in(COPIES).alias("rows"), payment_in(COPIES).alias("payment")
+    )
+    return loads.where(F.col("rows") > 0).agg(
+        rows_in("rows").alias("row_count"),
+        F.sum("payment").alias("total_payment"),
         F.max("load_date").alias("latest_load_date"),
     )
 
@@ -64,38 +69,44 @@ def statement_history(history: ClaimHistory) -> DataFrame:
     )
 
 
-def before_statement(history: ClaimHistory, statement_id: int | None = None) -> DataFrame:
-    """Rows and payment per year just before a statement, by default the one that deleted most."""
+def suspect_statement(
+    history: ClaimHistory, statement_id: int | None = None
+) -> tuple[int, datetime] | None:
+    """A statement and the last moment before it; by default the one that deleted most, if any."""
     statements = history.changes.groupBy("statement_id").agg(
-        F.min("committed_at").cast("string").alias("committed_at"),
+        F.min("committed_at").alias("committed_at"),
         F.count_if(is_action(DELETE) & ~F.col("is_update")).alias("deleted"),
     )
     if statement_id is None:
-        suspect = statements.where("deleted > 0").orderBy(F.desc("deleted"), "statement_id").first()
-    elif not (suspect := statements.where(F.col("statement_id") == statement_id).first()):
+        found = statements.where("deleted > 0").orderBy(F.desc("deleted"), "statement_id").first()
+    elif not (found := statements.where(F.col("statement_id") == statement_id).first()):
         raise MissingInput(f"The change log has no statement {statement_id}")
-    if suspect:
-        just_before = datetime.fromisoformat(suspect.committed_at) - timedelta(microseconds=1)
-        counted = history.copies_at(copies=just_before)
+    return found and (found.statement_id, found.committed_at - timedelta(microseconds=1))
+
+
+def before_statement(history: ClaimHistory, statement_id: int | None = None) -> DataFrame:
+    """Rows and payment per year just before a statement, by default the one that deleted most."""
+    if suspect := suspect_statement(history, statement_id):
+        statement_id, just_before = suspect
+        entries = history.entries_at(copies=just_before)
     else:
-        counted = history.base.withColumn(COPIES, F.lit(0))
+        entries = history.base.limit(0).withColumn(COPIES, F.lit(0))
     return (
-        counted.where(F.col(COPIES) > 0)
-        .groupBy("data_year")
+        entries.groupBy("data_year")
         .agg(
-            F.lit(suspect and suspect.statement_id).cast("bigint").alias("statement_id"),
+            F.lit(statement_id).cast("bigint").alias("statement_id"),
             rows_in(COPIES).alias("row_count"),
             in_millions(payment_in(COPIES)).alias("payment_millions"),
         )
+        .where("row_count > 0")
     )
 
 
 def drift(history: ClaimHistory, then: datetime, now: datetime) -> DataFrame:
     """Rows and payment in millions per year in two versions, and the change between them."""
     millions_then, millions_now = in_millions(payment_in("then")), in_millions(payment_in("now"))
-    change = F.zeroifnull(millions_now) - F.zeroifnull(millions_then)
     return (
-        history.copies_at(then=then, now=now)
+        history.entries_at(then=then, now=now)
         .groupBy("data_year")
         .agg(
             rows_in("then").alias("rows_then"),
@@ -103,9 +114,12 @@ def drift(history: ClaimHistory, then: datetime, now: datetime) -> DataFrame:
             (rows_in("now") - rows_in("then")).alias("rows_change"),
             millions_then.alias("payment_millions_then"),
             millions_now.alias("payment_millions_now"),
-            change.alias("payment_millions_change"),
         )
         .where("rows_then + rows_now > 0")
+        .withColumn(
+            "payment_millions_change",
+            F.zeroifnull("payment_millions_now") - F.zeroifnull("payment_millions_then"),
+        )
     )
 
 
@@ -121,16 +135,23 @@ def kept_claims(history: ClaimHistory, then: datetime, now: datetime) -> DataFra
 
 
 def change_feed(history: ClaimHistory, old: datetime, new: datetime) -> DataFrame:
-    """The fewest inserts and deletes that turn the old version into the new one.
+    """The fewest inserts and deletes that turn the version at `old` into that at `new`."""
+    gains = history.gains_at(old=old, new=new)
+    return _as_changes(gains.withColumn(COPIES, F.col("new") - F.col("old")))
+
+
+def snapshot_changes(old: DataFrame, new: DataFrame) -> DataFrame:
+    """The same feed from two snapshots of the claims, such as those before and after a reload."""
+    entries = old.withColumn(COPIES, F.lit(-1)).unionByName(new.withColumn(COPIES, F.lit(1)))
+    return _as_changes(entries.groupBy(*RAW_CLAIMS.names).agg(F.sum(COPIES).alias(COPIES)))
+
 
-    A key with exactly one of each is marked as an update.
-    """
+def _as_changes(gains: DataFrame) -> DataFrame:
+    """An insert or a delete per copy gained or lost; a key with just one of each is an update."""
     key = RAW_KEYS["raw_claims"]
-    gain = F.col("new") - F.col("old")
+    gain = F.col(COPIES)
     differing = checkpoint(
-        history.copies_at(old=old, new=new)
-        .where(gain != 0)
-        .select(
+        gains.where(gain != 0).select(
             F.when(gain > 0, INSERT).otherwise(DELETE).alias("change_action"),
             *RAW_CLAIMS.names,
             F.abs(gain).alias(COPIES),
@@ -146,9 +167,9 @@ def _current_identities(
     history: ClaimHistory, then: datetime, now: datetime, existed: bool
 ) -> DataFrame:
     return (
-        history.copies_at(then=then, now=now)
+        history.entries_at(then=then, now=now)
         .groupBy(*IDENTITY)
-        .agg(((F.max("now") > 0) & ((F.max("then") > 0) == existed)).alias("wanted"))
+        .agg(((F.sum("now") > 0) & ((F.sum("then") > 0) == existed)).alias("wanted"))
         .where("wanted")
         .drop("wanted")
     )

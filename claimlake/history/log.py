@@ -2,8 +2,10 @@
 
 The table is a bag of rows: inserts add a copy, deletes take one away, an update does both, and a
 row with fewer than no copies has none. The order in which the log is stored does not matter.
+Only the log and the base rows that a delete can concern are shuffled.
 """
 
+from collections.abc import Collection, Mapping
 from dataclasses import dataclass
 from datetime import datetime, timedelta
 
@@ -13,9 +15,10 @@ from pyspark.sql import functions as F
 from claimlake.defaults import RETENTION
 from claimlake.errors import OutsideRetention
 from claimlake.functions.calendar import moment_literal
-from claimlake.operators.joins import BYTES_PER_SHORT_VALUE, fits_broadcast, lookup
+from claimlake.operators.joins import lookup
 from claimlake.operators.lineage import checkpoint
 from claimlake.operators.shaping import repeat_rows
+from claimlake.operators.sieve import Sifted, sift
 from claimlake.schemas import RAW_CLAIMS
 from claimlake.sources.tables import open_tables
 
@@ -23,6 +26,8 @@ INSERT, DELETE = "INSERT", "DELETE"
 BEFORE_LOG = datetime.min
 COPIES = "copies"
 
+_IN_BASE = "_in_base"
+
 
 def is_action(action: str) -> Column:
     """True on the changes with exactly this action."""
@@ -31,7 +36,7 @@ def is_action(action: str) -> Column:
 
 def change_sign() -> Column:
     """What a change does to the number of copies of its row; unknown actions do nothing."""
-    return F.when(is_action(INSERT), 1).when(is_action(DELETE), -1).otherwise(0)
+    return F.expr(f"CASE change_action WHEN '{INSERT}' THEN 1 WHEN '{DELETE}' THEN -1 ELSE 0 END")
 
 
 def committed_by(moment: datetime) -> Column:
@@ -62,48 +67,54 @@ class ClaimHistory:
         """The changes that lead from one version to a later one."""
         return self.changes.where(committed_by(through) & ~committed_by(after))
 
+    def of_years(self, years: Collection[int]) -> "ClaimHistory":
+        """The history of some release years."""
+        in_years = F.col("data_year").isin(list(years))
+        return ClaimHistory(self.base.where(in_years), self.changes.where(in_years))
+
     def of_keys(self, keys: DataFrame) -> "ClaimHistory":
         """The history of only those rows that agree with one of `keys` in all its columns."""
         base, changes = (
-            checkpoint(lookup(rows, keys, keys.columns, "left_semi", match_nulls=True))
+            lookup(rows, keys, keys.columns, "left_semi", match_nulls=True)
             for rows in (self.base, self.changes)
         )
-        return ClaimHistory(base, changes)
+        return ClaimHistory(checkpoint(base), changes)
 
     def at(self, moment: datetime) -> DataFrame:
         """The whole table at `moment`, one row per copy."""
-        untouched, settled = self._split({COPIES: moment})
-        return untouched.drop(COPIES).unionByName(repeat_rows(settled, COPIES))
+        base = self._sift_base(moment)
+        touched = self._touched_rows(base.candidates, {COPIES: moment})
+        counted = touched.withColumn(COPIES, F.col(_IN_BASE) + F.col(COPIES)).drop(_IN_BASE)
+        return base.others.unionByName(repeat_rows(counted, COPIES))
 
-    def copies_at(self, **moments: datetime) -> DataFrame:
-        """Rows with their copies at each named moment, so that one pass serves several versions.
+    def gains_at(self, **moments: datetime) -> DataFrame:
+        """Each changed row once, with the copies it has gained or lost by each named moment."""
+        contested = self._sift_base(max(moments.values())).candidates
+        changed = " OR ".join(f"`{name}` != 0" for name in moments)
+        return self._touched_rows(contested, moments).where(changed).drop(_IN_BASE)
 
-        A row can be listed more than once; its copies then add up.
+    def entries_at(self, **moments: datetime) -> DataFrame:
+        """Rows with signed copies that add up to the table at each named moment.
+
+        This is the cheap way to totals: one pass serves several versions.
         """
-        untouched, settled = self._split(moments)
-        return untouched.unionByName(settled)
+        base = self.base.withColumns({name: F.lit(1) for name in moments})
+        return base.unionByName(self.gains_at(**moments))
+
+    def _sift_base(self, through: datetime) -> Sifted:
+        deletes = self.changes.where(committed_by(through) & is_action(DELETE))
+        return sift(self.base, deletes, RAW_CLAIMS.names)
 
-    def _split(self, moments: dict[str, datetime]) -> tuple[DataFrame, DataFrame]:
-        """The entries that no delete can concern, and all the others summed per distinct row.
+    def _touched_rows(self, contested: DataFrame, moments: Mapping[str, datetime]) -> DataFrame:
+        """Per distinct row: its copies in `contested`, and its gain at each moment.
 
-        While the hashes of the deleted rows fit a broadcast, only rows with such a hash are
-        shuffled and the rest of the table passes straight through. Beyond that, all are summed.
+        No row can lose more copies than the base holds.
         """
-        log = self.changes.where(committed_by(max(moments.values())) & (change_sign() != 0))
-        in_base = (F.lit(1).cast("bigint").alias(name) for name in moments)
-        in_log = (
-            F.when(committed_by(moment), change_sign()).otherwise(0).alias(name)
-            for name, moment in moments.items()
+        log = self.changes.where(committed_by(max(moments.values())))
+        signs = {name: F.when(committed_by(at), change_sign()) for name, at in moments.items()}
+        entries = contested.withColumn(_IN_BASE, F.lit(True)).unionByName(
+            log.withColumns(signs), allowMissingColumns=True
         )
-        columns = RAW_CLAIMS.names
-        entries = self.base.select(*columns, *in_base).unionByName(log.select(*columns, *in_log))
-        row_hash = F.xxhash64(*columns)
-        deleted = log.where(is_action(DELETE)).select(row_hash.alias("_deleted"))
-        untouched, contested = entries.limit(0), entries
-        if fits_broadcast(deleted.count(), BYTES_PER_SHORT_VALUE):
-            untouched, contested = (
-                entries.join(F.broadcast(deleted), row_hash == F.col("_deleted"), how)
-                for how in ("left_anti", "left_semi")
-            )
-        sums = (F.greatest(F.sum(name), F.lit(0)).alias(name) for name in moments)
-        return untouched, contested.groupBy(*columns).agg(*sums)
+        in_base = F.count(_IN_BASE)
+        gains = (F.greatest(F.zeroifnull(F.sum(name)), -in_base).alias(name) for name in moments)
+        return entries.groupBy(*RAW_CLAIMS.names).agg(in_base.alias(_IN_BASE), *gains)

@@ -10,7 +10,7 @@ from claimlake.functions.calendar import moment_literal
 from claimlake.history import audits
 from claimlake.history.log import BEFORE_LOG, COPIES, ClaimHistory, require_retained
 from claimlake.history.recovery import copy_version, roll_back
-from claimlake.operators.shaping import union_all, with_report_types
+from claimlake.operators.shaping import union_labelled, with_report_types
 from claimlake.sources.stored import StoredTable
 
 ONE_DAY = timedelta(days=1)
@@ -30,7 +30,7 @@ def claims_as_of_timestamp(
     spark: SparkSession, path: str, moment: datetime = RESTORE_POINT
 ) -> DataFrame:
     """The row count and latest load date of the claims table at an exact moment."""
-    profile = audits.profile(ClaimHistory.read(spark, path).copies_at(copies=moment))
+    profile = audits.profile(ClaimHistory.read(spark, path).entries_at(copies=moment))
     return profile.select(moment_literal(moment).alias("as_of"), "row_count", "latest_load_date")
 
 
@@ -77,9 +77,13 @@ def claims_snapshot_copy(spark: SparkSession, path: str, now: datetime = REPORT_
     history = ClaimHistory.read(spark, path)
     copy = StoredTable.scratch(spark, "raw_claims_before_bad_load")
     copy_version(history, copy, "Raw claims before the last day's loads", now, now - ONE_DAY)
-    sources = {"prod": history.copies_at(copies=now), "before_bad_load": _once_each(copy.read())}
-    counted = _labelled(sources, "source_name").where(F.col(COPIES) > 0)
-    return counted.groupBy("source_name", "data_year").agg(F.sum(COPIES).alias("row_count"))
+    sources = {"prod": history.entries_at(copies=now), "before_bad_load": _once_each(copy.read())}
+    return (
+        union_labelled(sources, "source_name")
+        .groupBy("source_name", "data_year")
+        .agg(F.sum(COPIES).alias("row_count"))
+        .where("row_count > 0")
+    )
 
 
 def claims_rollback(
@@ -93,16 +97,12 @@ def claims_rollback(
     roll_back(table, moment, now, history)
     stages = {
         "before_rollback": _once_each(table.read(replaced)),
-        "target_version": history.copies_at(copies=moment),
+        "target_version": history.entries_at(copies=moment),
         "after_rollback": _once_each(table.read()),
     }
     profiles = {stage: audits.profile(counted) for stage, counted in stages.items()}
-    return with_report_types(_labelled(profiles, "stage"))
+    return with_report_types(union_labelled(profiles, "stage"))
 
 
 def _once_each(rows: DataFrame) -> DataFrame:
     return rows.withColumn(COPIES, F.lit(1))
-
-
-def _labelled(frames: dict[str, DataFrame], label: str) -> DataFrame:
-    return union_all(rows.select(F.lit(name).alias(label), "*") for name, rows in frames.items())

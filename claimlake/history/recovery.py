@@ -48,7 +48,7 @@ def roll_back(
     snapshot = _snapshot_at(log or table, moment, table)
     expected = snapshot.row_count
     if log:
-        (expected,) = log.copies_at(copies=moment).agg(rows_in(COPIES)).first()
+        (expected,) = log.entries_at(copies=moment).agg(rows_in(COPIES)).first()
     return _restore(table, snapshot, expected, latest)
 
 

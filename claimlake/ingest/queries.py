@@ -11,7 +11,7 @@ from claimlake.ingest import inspection
 from claimlake.ingest.load import LoadMode, load_release
 from claimlake.ingest.raw_tables import create_raw_tables, import_raw_tables, raw_row_counts
 from claimlake.ingest.release import CHUNK_ROWS, Release, raw_rows
-from claimlake.operators.shaping import with_report_types
+from claimlake.operators.shaping import listed_rows, with_report_types
 from claimlake.schemas import RAW_TABLES, RELEASE_COLUMNS
 from claimlake.sources.tables import open_tables, read_table
 from claimlake.sources.warehouse import trial_warehouse
@@ -85,7 +85,8 @@ def raw_tables_create(spark: SparkSession, path: str) -> DataFrame:
             (name, len(warehouse.read(name).columns), *(step[name] for step in counts))
             for name in RAW_TABLES
         ]
-    return spark.createDataFrame(
+    return listed_rows(
+        spark,
         rows,
         "table_name string, column_count int, rows_before_setup bigint, rows_after_setup bigint,"
         " rows_after_load bigint, rows_after_rerun bigint",
@@ -99,7 +100,8 @@ def release_ingest(
     with trial_warehouse(spark) as warehouse:
         import_raw_tables(warehouse, open_tables(spark, path))
         audits = load_release(warehouse, _read_release(spark, path).of_year(year), load_date)
-    return spark.createDataFrame(
+    return listed_rows(
+        spark,
         [(a.table_name, a.rows_before, a.rows_inbound, a.rows_after, a.mismatch) for a in audits],
         "table_name string, rows_before bigint, rows_inbound bigint, rows_after bigint,"
         " mismatch boolean",
@@ -119,7 +121,8 @@ def raw_claims_year_reload(spark: SparkSession, path: str, load_date: date = REP
             .agg(F.count("*"), F.max("load_date"), F.sum(claim_payment()).cast("double"))
             .collect()
         )
-    return spark.createDataFrame(
+    return listed_rows(
+        spark,
         [(year, year in audit.years, audit.before[year], *after) for year, *after in years],
         "data_year int, replaced boolean, rows_before bigint, rows_after bigint,"
         " latest_load_date date, total_payment double",
@@ -131,7 +134,8 @@ def raw_append_load(spark: SparkSession, path: str, load_date: date = REPORT_DAT
     with trial_warehouse(spark) as warehouse:
         import_raw_tables(warehouse, open_tables(spark, path))
         audits = load_release(warehouse, _read_release(spark, path), load_date, LoadMode.APPEND)
-    return spark.createDataFrame(
+    return listed_rows(
+        spark,
         [
             (audit.table_name, year, audit.before[year], rows - audit.before[year], rows)
             for audit in audits

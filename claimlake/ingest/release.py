@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from claimlake.functions.numbers import parse_decimal
-from claimlake.operators.joins import broadcast_if_small, lookup
+from claimlake.operators.joins import broadcast_if_small, lookup, row_bytes, sized_for_join
 from claimlake.operators.lineage import checkpoint_measured
 from claimlake.operators.ranking import block_offsets, first_per_key
 from claimlake.schemas import RAW_KEYS, RAW_TABLES, RELEASE_COLUMNS, TEXT
@@ -25,14 +25,19 @@ NUMERIC_COLUMNS = {name: kind for name, kind in RELEASE_COLUMNS.items() if kind
 
 _COMMA_OUTSIDE_QUOTES = r',(?=(?:[^"]*+"[^"]*+")*+[^"]*+\z)'
 _NAME_PADDING = r'(?U)^[\x{FEFF}\s"]+|[\s"]+\z'
-_FILE_ROW_BYTES = 512
 
 
 def file_headers(records: DataFrame) -> DataFrame:
-    """Per file: the number of its first record, and the lower-case column `names` in it."""
+    """Per file: the number of its first record, and the lower-case column `names` in it.
+
+    The record numbers alone tell how far into the files headers can lie, and the scan skips the
+    text beyond that.
+    """
+    starts = records.groupBy("file_name").agg(F.min("record_no").alias("start"))
+    leading = records.where(F.col("record_no") <= starts.select(F.max("start")).scalar())
     cells = F.split(F.min_by("record_text", "record_no"), _COMMA_OUTSIDE_QUOTES)
     names = F.transform(cells, lambda cell: F.lower(F.regexp_replace(cell, _NAME_PADDING, "")))
-    return records.groupBy("file_name").agg(
+    return leading.groupBy("file_name").agg(
         F.min("record_no").alias("header_no"), names.alias("names")
     )
 
@@ -54,14 +59,16 @@ class Release:
     def of(cls, records: DataFrame) -> "Release":
         """Read the headers of `release_records`-shaped rows, and set them and blank rows aside."""
         positions = F.transform(expected_names(), lambda name: F.array_position("names", name))
+        layouts = file_headers(records).select(
+            "file_name", "header_no", positions.cast("array<int>").alias("positions")
+        )
         layouts, found = checkpoint_measured(
-            file_headers(records).select(
-                "file_name", "header_no", positions.cast("array<int>").alias("positions")
-            ),
+            layouts,
+            bytes=F.sum(row_bytes(layouts)),
             width=F.max(F.array_max("positions")),
             least=F.array(*(F.expr(f"min(positions[{i}])") for i in range(len(RELEASE_COLUMNS)))),
         )
-        layouts = broadcast_if_small(layouts, found["rows"], _FILE_ROW_BYTES)
+        layouts = broadcast_if_small(layouts, found["bytes"])
         data = (
             lookup(records, layouts, ["file_name"], "inner")
             .where(F.col("record_no") > F.col("header_no"))
@@ -90,10 +97,9 @@ class Release:
         offsets = block_offsets(records, block, row_no=F.lit(1))
         if max_chunks is not None:
             offsets = offsets.where(F.col("row_no") < max_chunks * chunk_rows)
-        offsets, found = checkpoint_measured(offsets)
         in_block = F.row_number().over(Window.partitionBy(*block).orderBy("record_no"))
         numbered = (
-            records.join(broadcast_if_small(offsets, found["rows"], _FILE_ROW_BYTES), block)
+            records.join(sized_for_join(offsets), block)
             .withColumn("row_no", F.col("row_no") + in_block)
             .withColumn("chunk_no", F.expr(f"cast((row_no - 1) div {chunk_rows} + 1 AS int)"))
             .drop("_block")

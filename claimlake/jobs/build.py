@@ -11,20 +11,20 @@ from claimlake.plans.staging import VIEWS
 from claimlake.plans.star import MART_MODELS, STATIC, Star
 from claimlake.session import map_concurrently
 from claimlake.sources import catalog
-from claimlake.sources.warehouse import MARTS, RAW, STAGING, Warehouse
+from claimlake.sources.warehouse import MARTS, STAGING, Warehouse
 
 log = logging.getLogger(__name__)
 
 
 def publish_views(warehouse: Warehouse, star: Star) -> list[str]:
-    """Create or replace the staging views over the raw tables; returns their names."""
+    """Create or replace the staging views over the raw tables of `star`; returns their names."""
+    spark = warehouse.spark
     for name, view in VIEWS.items():
-        source = warehouse.table(RAW, view.source)
-        source.register()
         view_name = warehouse.catalog_name(STAGING, name)
-        query = f"SELECT {', '.join(view.select_list(star.loaded_at))} FROM {source.catalog_name}"
-        catalog.ensure_layer(warehouse.spark, view_name, warehouse.layer_path(STAGING))
-        catalog.publish_view(warehouse.spark, view_name, view.comment, view.column_comments(), query)
+        columns = ", ".join(view.select_list(star.loaded_at))
+        query = f"SELECT {columns} FROM {star.tables.sql_name(view.source)}"
+        catalog.ensure_layer(spark, view_name, warehouse.layer_path(STAGING))
+        catalog.publish_view(spark, view_name, view.comment, view.column_comments(), query)
     return list(VIEWS)
 
 

@@ -2,12 +2,14 @@
 
 import logging
 import uuid
+from collections.abc import Mapping
 from datetime import datetime
-from typing import NamedTuple
+from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from claimlake.history.log import BEFORE_LOG, ClaimHistory
+from claimlake.history.log import BEFORE_LOG, ClaimHistory, committed_by
 from claimlake.operators.joins import lookup, sized_for_join
 from claimlake.plans import staging
 from claimlake.plans.fact import GRAIN, payment_fact
@@ -18,6 +20,26 @@ from claimlake.sources.warehouse import MARTS, Warehouse
 
 log = logging.getLogger(__name__)
 
+_RAW_GRAIN = ["rndrng_npi", "hcpcs_cd", "data_year"]
+
+
+class LogPosition(NamedTuple):
+    """How far a fact reflects the log: through which moment, and how many changes that took."""
+
+    through: datetime = BEFORE_LOG
+    changes: int = 0
+
+    @classmethod
+    def from_marks(cls, marks: Mapping[str, Any]) -> "LogPosition":
+        """The position that a table's marks record; a full build starts before the log."""
+        if "applied_through" not in marks:
+            return cls()
+        return cls(datetime.fromisoformat(marks["applied_through"]), marks["applied_changes"])
+
+    def as_marks(self) -> dict[str, Any]:
+        """The position as marks to commit with the rows."""
+        return {"applied_through": self.through.isoformat(), "applied_changes": self.changes}
+
 
 class SwapOutcome(NamedTuple):
     """What a rebuild found, and whether it went live."""
@@ -35,22 +57,31 @@ def refresh_fact(fact: StoredTable, history: ClaimHistory, star: Star, through:
     """Work out anew only the facts whose claims have changed since the last refresh.
 
     Adding differences would not do, since a delete can lower the greatest beneficiary count. The
-    new rows and the mark of how far the log has been applied are published in one commit.
+    new rows and the position in the log are published in one commit.
     """
-    mark = fact.snapshot().marks.get("applied_through")
-    changes = history.between(datetime.fromisoformat(mark) if mark else BEFORE_LOG, through)
-    keys = sized_for_join(changes.select("rndrng_npi", "hcpcs_cd", "data_year").distinct())
-    years = fact.parts_of(keys)
+    applied = LogPosition.from_marks(fact.snapshot().marks)
+    logged_by_then, logged_by_now = history.changes.agg(
+        F.count_if(committed_by(applied.through)), F.count_if(committed_by(through))
+    ).first()
+    since, until = sorted([applied.through, through])
+    if logged_by_then != applied.changes:
+        log.warning("Changes before %s arrived late; going over the whole log", applied.through)
+        since = BEFORE_LOG
+    keys = sized_for_join(history.between(since, until).select(*_RAW_GRAIN).distinct())
+    years = [int(year) for year in fact.parts_of(keys)]
     if not years:
         log.info("The fact is already up to date")
         return
-    changed = _fact_over(history.of_keys(keys).at(through), star)
+    changed = _fact_over(history.of_years(years).of_keys(keys).at(through), star)
     stored = fact.read(parts=years)
     unchanged = lookup(stored, keys.toDF(*GRAIN), GRAIN, "left_anti", match_nulls=True)
-    fact.replace_parts(unchanged.unionByName(changed), years, applied_through=through.isoformat())
+    position = LogPosition(through, logged_by_now)
+    fact.replace_parts(unchanged.unionByName(changed), years, **position.as_marks())
 
 
-def rebuild_and_swap(warehouse: Warehouse, history: ClaimHistory, through: datetime) -> SwapOutcome:
+def rebuild_and_swap(
+    warehouse: Warehouse, history: ClaimHistory, star: Star, through: datetime
+) -> SwapOutcome:
     """Rebuild the fact in a clone of the warehouse, and publish it only if no test fails."""
     live = warehouse.table(MARTS, FACT)
     before = live.latest()
@@ -59,11 +90,11 @@ def rebuild_and_swap(warehouse: Warehouse, history: ClaimHistory, through: datet
     sandbox_root = f"{live.path}/sandboxes/{uuid.uuid4().hex[:16]}"
     sandbox = Warehouse(warehouse.spark, sandbox_root, in_catalog=False)
     warehouse.clone_into(sandbox)
-    star = Star(sandbox, through)
+    position = LogPosition(through, history.between(BEFORE_LOG, through).count())
     candidate = sandbox.table(MARTS, FACT).replace(
-        _fact_over(history.at(through), star), applied_through=through.isoformat()
+        _fact_over(history.at(through), star), **position.as_marks()
     )
-    tests = summarise_tests(run_model_tests(star, [FACT])).first()
+    (tests,) = summarise_tests(run_model_tests(Star(sandbox), [FACT])).collect()
     if tests.run_passed:
         live.publish(candidate, "swap", before)
     else:
@@ -80,4 +111,5 @@ def rebuild_and_swap(warehouse: Warehouse, history: ClaimHistory, through: datet
 
 
 def _fact_over(raw_claims: DataFrame, star: Star) -> DataFrame:
-    return payment_fact(staging.CLAIMS.over(raw_claims, star.loaded_at), star.model("stg_providers"))
+    claims = staging.CLAIMS.over(raw_claims, star.loaded_at)
+    return payment_fact(claims, star.model("stg_providers"))

@@ -6,25 +6,23 @@ from pyspark.sql import DataFrame, SparkSession
 
 from claimlake.defaults import REPORT_TIME
 from claimlake.history.log import ClaimHistory
-from claimlake.ingest.raw_tables import import_raw_tables
 from claimlake.ingest.release import Release
 from claimlake.jobs.build import build_marts, build_models, published_row_counts
 from claimlake.jobs.daily import DailyRun
 from claimlake.jobs.fact_updates import rebuild_and_swap, refresh_fact
 from claimlake.operators.lineage import checkpoint
-from claimlake.operators.shaping import with_report_types
+from claimlake.operators.shaping import listed_rows, with_report_types
 from claimlake.plans.star import FACT, MART_MODELS, Star
 from claimlake.session import map_concurrently
 from claimlake.sources.stored import StoredTable
-from claimlake.sources.tables import open_tables, read_table
+from claimlake.sources.tables import read_table
 from claimlake.sources.warehouse import trial_warehouse
 
 
 def star_schema_build(spark: SparkSession, path: str, now: datetime = REPORT_TIME) -> DataFrame:
     """Publish the three staging views and five marts, and count the rows of each."""
     with trial_warehouse(spark) as warehouse:
-        import_raw_tables(warehouse, open_tables(spark, path))
-        models = build_models(warehouse, Star(warehouse, now))
+        models = build_models(warehouse, Star.at(spark, path, now))
         return checkpoint(published_row_counts(warehouse, models))
 
 
@@ -39,7 +37,8 @@ def daily_warehouse_run(spark: SparkSession, path: str, now: datetime = REPORT_T
             return [(year, *step) for step in run.run()]
 
     years = sorted(year for (year,) in records.select("data_year").distinct().collect())
-    return spark.createDataFrame(
+    return listed_rows(
+        spark,
         [step for steps in map_concurrently(spark, run_year, years) for step in steps],
         "data_year int, step_no int, step_name string, status string, observed bigint",
     )
@@ -59,13 +58,12 @@ def fct_claims_incremental_refresh(
 
 def mart_blue_green_swap(spark: SparkSession, path: str, now: datetime = REPORT_TIME) -> DataFrame:
     """Rebuild the fact with the change log applied, test it, and swap it in if it passes."""
+    star = Star.at(spark, path, now)
     with trial_warehouse(spark) as warehouse:
-        import_raw_tables(warehouse, open_tables(spark, path))
-        build_marts(warehouse, Star(warehouse, now))
-        changes = read_table(spark, path, "claim_changes")
-        history = ClaimHistory(warehouse.read("raw_claims"), changes)
-        outcome = rebuild_and_swap(warehouse, history, now)
-    return spark.createDataFrame(
+        build_marts(warehouse, star)
+        outcome = rebuild_and_swap(warehouse, ClaimHistory.read(spark, path), star, now)
+    return listed_rows(
+        spark,
         [outcome],
         "model string, live_rows_before bigint, candidate_rows bigint, failed_tests int,"
         " warned_tests int, swapped boolean, live_rows_after bigint",

@@ -2,13 +2,17 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import AtomicType, BinaryType, StringType
 
 from claimlake.operators.lineage import checkpoint_measured
 
 BROADCAST_BUDGET_BYTES = 64 * 1024**2
-BYTES_PER_SHORT_VALUE = 32
+
+# What a hash table spends on each row, and on each value besides its text.
+_BYTES_PER_ROW = 32
+_BYTES_PER_VALUE = 12
 
 
 def lookup(
@@ -28,25 +32,31 @@ def lookup(
     if not match_nulls:
         table = table.dropna(subset=list(keys))
     aliases = {key: f"_lookup_{key}" for key in keys}
-    same_key = [F.col(key).eqNullSafe(F.col(alias)) for key, alias in aliases.items()]
+    same_key = F.expr(" AND ".join(f"`{key}` <=> `{alias}`" for key, alias in aliases.items()))
     return rows.join(table.withColumnsRenamed(aliases), same_key, how).drop(*aliases.values())
 
 
-def fits_broadcast(row_count: int, bytes_per_row: int) -> bool:
-    """Whether a table of this counted size may be sent to every executor."""
-    return row_count * bytes_per_row <= BROADCAST_BUDGET_BYTES
+def row_bytes(table: DataFrame) -> Column:
+    """The memory that a row of `table` takes in a broadcast, its texts measured in full."""
+    sizes = [f"{_BYTES_PER_ROW + _BYTES_PER_VALUE * len(table.columns)}L"]
+    for field in table.schema:
+        if isinstance(field.dataType, StringType | BinaryType):
+            sizes.append(f"zeroifnull(octet_length(`{field.name}`))")
+        elif not isinstance(field.dataType, AtomicType):
+            sizes.append(f"zeroifnull(octet_length(to_json(`{field.name}`)) * 4L)")
+    return F.expr(" + ".join(sizes))
 
 
-def broadcast_if_small(table: DataFrame, row_count: int, bytes_per_row: int) -> DataFrame:
-    """Mark a counted table for broadcast if it fits; otherwise its join shuffles."""
-    return F.broadcast(table) if fits_broadcast(row_count, bytes_per_row) else table
+def broadcast_if_small(table: DataFrame, measured_bytes: int | None) -> DataFrame:
+    """Mark a table for broadcast if the sum of its `row_bytes` fits; else its join shuffles."""
+    return F.broadcast(table) if (measured_bytes or 0) <= BROADCAST_BUDGET_BYTES else table
 
 
 def sized_for_join(table: DataFrame) -> DataFrame:
-    """Compute and count a table of short values, and mark it for broadcast if it fits.
+    """Compute and measure a table, and mark it for broadcast if it fits.
 
     The planner cannot foresee how much a filter or a grouping leaves. It would shuffle the large
     side of the join before learning that it need not have.
     """
-    saved, found = checkpoint_measured(table)
-    return broadcast_if_small(saved, found["rows"], BYTES_PER_SHORT_VALUE * len(table.columns))
+    saved, found = checkpoint_measured(table, bytes=F.sum(row_bytes(table)))
+    return broadcast_if_small(saved, found["bytes"])

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from claimlake.operators.joins import lookup
+from claimlake.operators.joins import lookup, sized_for_join
 
 # A band spans a quarter of a percent of its values; all 38-digit decimals fit in 70,000 bands.
 BANDS_PER_DOUBLING = 256
@@ -14,24 +14,24 @@ BANDS_PER_DOUBLING = 256
 def exact_medians(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     """Per group: `row_count`, the `value_count` of non-null decimals, and their exact `median`.
 
-    Spark's own `median` holds all values of a group in the memory of one task. Here the values
-    are counted in narrow bands, the band counts tell which bands hold the two middle positions,
-    and only the distinct values of those bands are ever sorted.
+    Spark's own `median` holds all values of a group in the memory of one task. Here one pass
+    counts the values in narrow bands, which tells the bands that hold the two middle positions.
+    A second pass picks the distinct values of those bands, and only these are shuffled and sorted.
+    Checkpoint `rows` first if they are costly to compute.
     """
-    counts = (
-        rows.groupBy(*keys, value)
-        .agg(F.count("*").alias("_copies"))
-        .withColumn("_band", _band(F.col(value)))
-    )
-    band_key = [*keys, "_band"]
-    near = lookup(counts, _middle_bands(counts, keys), band_key, "inner", match_nulls=True)
-    in_band = F.sum("_copies").over(Window.partitionBy(*keys, "_band").orderBy(value))
+    band = [*keys, "_band"]
+    banded = rows.select(*keys, value, _band(F.col(value)).alias("_band"))
+    middle = sized_for_join(_middle_bands(banded, keys))
+    in_band = F.sum("_copies").over(Window.partitionBy(*band).orderBy(value))
     lower, upper = (
         F.min(F.when(F.col("_reached") >= F.col(position), F.col(value)))
         for position in ("_lower", "_upper")
     )
     return (
-        near.repartition(*keys)
+        lookup(banded, middle, band, "inner", match_nulls=True)
+        .groupBy(*middle.columns, value)
+        .agg(F.count("*").alias("_copies"))
+        .repartition(*keys)
         .withColumn("_reached", F.col("_before") + in_band)
         .groupBy(*keys, "row_count", "value_count")
         .agg(((lower + upper) / 2).alias("median"))
@@ -44,14 +44,14 @@ def _band(value: Column) -> Column:
     return F.floor(F.signum(number) * F.log2(F.abs(number) + 1) * BANDS_PER_DOUBLING)
 
 
-def _middle_bands(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
+def _middle_bands(banded: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The one or two bands per group that hold its middle; the null band if it has no values."""
     group = Window.partitionBy(*keys)
     values = F.when(F.col("_band").isNotNull(), F.col("_size")).otherwise(0)
     through = F.sum(values).over(group.orderBy("_band"))
     return (
-        counts.groupBy(*keys, "_band")
-        .agg(F.sum("_copies").alias("_size"))
+        banded.groupBy(*keys, "_band")
+        .agg(F.count("*").alias("_size"))
         .select(
             *keys,
             "_band",
@@ -62,4 +62,5 @@ def _middle_bands(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
         )
         .selectExpr("*", "(value_count + 1) div 2 AS _lower", "value_count div 2 + 1 AS _upper")
         .where("_before < _upper AND _through >= _lower")
+        .drop("_through")
     )

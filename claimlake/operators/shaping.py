@@ -1,20 +1,36 @@
-"""Stacking, repeating and retyping rows."""
+"""Listing, stacking, repeating and retyping rows."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DecimalType
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import DecimalType, StructType
 
 COPIES_PER_RUN = 100_000
 
 
+def listed_rows(
+    spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str
+) -> DataFrame:
+    """A few rows, such as a job's audit, as a frame that needs no Python on the executors."""
+    columns = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    records = [dict(zip(columns.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(columns)), columns)
+
+
 def union_all(frames: Iterable[DataFrame], fill_missing: bool = False) -> DataFrame:
     """Stack frames by column name; with `fill_missing`, columns that one lacks are null in it."""
     return reduce(lambda stack, rows: stack.unionByName(rows, fill_missing), frames)
 
 
+def union_labelled(frames: Mapping[str, DataFrame], label: str) -> DataFrame:
+    """Stack named frames, with each one's name in a new first column `label`."""
+    return union_all(rows.select(F.lit(name).alias(label), "*") for name, rows in frames.items())
+
+
 def repeat_rows(rows: DataFrame, copies: str, run_length: int = COPIES_PER_RUN) -> DataFrame:
     """Give each row as often as its column `copies` says, without that column.
 
@@ -40,7 +56,7 @@ def repeat_rows(rows: DataFrame, copies: str, run_length: int = COPIES_PER_RUN)
 def with_report_types(rows: DataFrame) -> DataFrame:
     """Turn exact decimals into what charting tools take: whole numbers and doubles."""
     casts = {
-        field.name: F.col(field.name).cast("double" if field.dataType.scale else "bigint")
+        field.name: F.expr(f"{'double' if field.dataType.scale else 'bigint'}({field.name})")
         for field in rows.schema
         if isinstance(field.dataType, DecimalType)
     }

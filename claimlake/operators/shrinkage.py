@@ -5,7 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from claimlake.operators.joins import BYTES_PER_SHORT_VALUE, broadcast_if_small, lookup
+from claimlake.operators.joins import broadcast_if_small, lookup, row_bytes
 from claimlake.operators.lineage import checkpoint_measured
 
 _STEPS_PER_UNIT = 100_000
@@ -31,7 +31,10 @@ class NestedMeans:
             stable_sum(F.col("total")).alias("_total"),
             F.sum("weight").alias("_weight"),
         )
-        sizes = {level: F.count_if(F.col("_depth") == n) for n, level in enumerate(levels, start=1)}
+        sizes = {
+            level: F.sum(F.when(F.col("_depth") == n, row_bytes(sums)))
+            for n, level in enumerate(levels, start=1)
+        }
         overall = F.max(F.when(F.col("_depth") == 0, F.col("_total") / F.col("_weight")))
         self._sums, self._found = checkpoint_measured(sums, overall=overall, **sizes)
 
@@ -41,10 +44,10 @@ class NestedMeans:
         keys = []
         for level, prior in self._levels.items():
             keys.append(level)
-            groups = self._sums.where(F.col("_depth") == len(keys)).select(*keys, "_total", "_weight")
-            row_bytes = BYTES_PER_SHORT_VALUE * len(groups.columns)
-            groups = broadcast_if_small(groups, self._found[level], row_bytes)
-            mean = (F.zeroifnull("_total") + prior * F.col(name)) / (F.zeroifnull("_weight") + prior)
+            sums = self._sums.where(F.col("_depth") == len(keys)).select(*keys, "_total", "_weight")
+            groups = broadcast_if_small(sums, self._found[level])
+            total, weight = F.zeroifnull("_total"), F.zeroifnull("_weight")
+            mean = (total + prior * F.col(name)) / (weight + prior)
             rows = lookup(rows, groups, keys, match_nulls=True)
             rows = rows.withColumn(name, mean).drop("_total", "_weight")
         return rows

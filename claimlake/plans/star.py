@@ -1,6 +1,6 @@
 """The star schema: which models there are, and one handle through which to get any of them."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import datetime
 from functools import cached_property
@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 
 from claimlake.defaults import REPORT_TIME
 from claimlake.functions.geography import census_region
-from claimlake.operators.joins import lookup, sized_for_join
+from claimlake.operators.sieve import sift
 from claimlake.plans import descriptions, dimensions, fact
 from claimlake.plans.dimensions import CalendarSpan
 from claimlake.plans.staging import VIEWS
@@ -99,27 +99,34 @@ class Star:
         """The session that reads the tables."""
         return self.tables.spark
 
+    @property
+    def is_published(self) -> bool:
+        """Whether the marts are stored tables rather than plans."""
+        return isinstance(self.tables, Warehouse)
+
     def model(self, name: str) -> DataFrame:
         """The rows of a staging view or a mart."""
         if view := VIEWS.get(name):
             return view.over(self.tables.read(view.source), self.loaded_at)
-        if isinstance(self.tables, Warehouse):
+        if self.is_published:
             return self.tables.read(name)
         return MART_MODELS[name].derive(self)
 
     @cached_property
     def facts(self) -> DataFrame:
         """The facts without their state, which reports take from `providers` after summing."""
-        if isinstance(self.tables, Warehouse):
+        if self.is_published:
             return self.model(FACT).drop("state_abbr")
         return fact.roll_up_claims(self.model("stg_claims"))
 
-    def facts_of(self, providers: DataFrame) -> DataFrame:
-        """The `facts` of some providers; claims of the others are dropped before the roll-up."""
-        npis = sized_for_join(providers.select("provider_npi"))
-        if isinstance(self.tables, Warehouse):
-            return lookup(self.facts, npis, npis.columns, "left_semi")
-        return fact.roll_up_claims(lookup(self.model("stg_claims"), npis, npis.columns, "left_semi"))
+    def facts_around(self, keys: DataFrame, columns: Sequence[str]) -> DataFrame:
+        """All `facts` that match one of `keys` in some columns of the grain, and a few others.
+
+        Unrelated claims are sifted out before the roll-up, so they are never shuffled.
+        """
+        if self.is_published:
+            return sift(self.facts, keys, columns).candidates
+        return fact.roll_up_claims(sift(self.model("stg_claims"), keys, columns).candidates)
 
     @cached_property
     def providers(self) -> DataFrame:

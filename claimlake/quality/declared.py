@@ -4,8 +4,9 @@ from collections.abc import Iterable
 from dataclasses import dataclass
 
 from claimlake.functions import geography, procedures, providers
+from claimlake.functions.literals import value_list
 from claimlake.plans.dimensions import CalendarSpan
-from claimlake.quality.findings import ACCEPTED_SPECIALTIES, FACT_LINKS
+from claimlake.quality.findings import ACCEPTED_SPECIALTIES, FACT_LINKS, HAS_NEGATIVE_AMOUNT
 
 ERROR, WARN = "error", "warn"
 
@@ -21,18 +22,22 @@ YES_NO = ("Y", "N")
 
 @dataclass(frozen=True)
 class DataTest:
-    """A test of one column. `values` are those it accepts; `parent` is the model it links to."""
+    """A test of one column.
+
+    A test that looks at one row at a time has the SQL condition `fails_when`; a relationship has
+    the `parent` model in which the column's values must occur.
+    """
 
     column: str
     kind: str
     severity: str = ERROR
-    values: tuple = ()
+    fails_when: str | None = None
     parent: str | None = None
 
 
 def not_null(*columns: str) -> list[DataTest]:
     """The columns hold no nulls."""
-    return [DataTest(name, NOT_NULL) for name in columns]
+    return [DataTest(name, NOT_NULL, fails_when=f"{name} IS NULL") for name in columns]
 
 
 def key(column: str) -> list[DataTest]:
@@ -42,7 +47,7 @@ def key(column: str) -> list[DataTest]:
 
 def null_or_one_of(column: str, values: Iterable, severity: str = ERROR) -> list[DataTest]:
     """The column holds only nulls and these values."""
-    return [DataTest(column, ACCEPTED_VALUES, severity, tuple(values))]
+    return [DataTest(column, ACCEPTED_VALUES, severity, f"{column} NOT IN ({value_list(values)})")]
 
 
 def one_of(column: str, values: Iterable, severity: str = ERROR) -> list[DataTest]:
@@ -103,7 +108,7 @@ def declared_tests(span: CalendarSpan) -> dict[str, list[DataTest]]:
             *key("claim_key"),
             *not_null("provider_npi", "hcpcs_code", "beneficiary_count", "total_services"),
             *not_null("data_year"),
-            DataTest("*", NO_NEGATIVE_AMOUNTS),
+            DataTest("*", NO_NEGATIVE_AMOUNTS, fails_when=HAS_NEGATIVE_AMOUNT),
             *(DataTest(name, RELATIONSHIPS, WARN, parent=to) for name, to in FACT_LINKS.items()),
         ],
     }

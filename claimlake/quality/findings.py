@@ -2,12 +2,12 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from claimlake.functions.numbers import claim_payment, in_millions
-from claimlake.operators.shaping import union_all
-from claimlake.plans.fact import AMOUNTS, GRAIN
+from claimlake.operators.shaping import union_all, union_labelled
+from claimlake.plans.fact import AMOUNTS, GRAIN, TOTALS
 from claimlake.plans.star import FACT, Star
 from claimlake.schemas import RAW_KEYS
 
@@ -57,46 +57,45 @@ FACT_LINKS = {
     "state_abbr": "dim_geography",
 }
 
-
-def first_negative_amount() -> Column:
-    """The name of a fact's first amount that is below zero, or null."""
-    return F.coalesce(*(F.when(F.col(name) < 0, name) for name in AMOUNTS))
+HAS_NEGATIVE_AMOUNT = f"least({', '.join(AMOUNTS)}) < 0"
 
 
 def negative_amounts(facts: DataFrame) -> DataFrame:
     """The facts that carry a negative amount, each naming its first `failing_column`."""
-    return facts.select(
-        "claim_key", *GRAIN, *AMOUNTS, first_negative_amount().alias("failing_column")
-    ).dropna(subset="failing_column")
+    first_negative = F.coalesce(*(F.when(F.col(name) < 0, name) for name in AMOUNTS))
+    return facts.where(HAS_NEGATIVE_AMOUNT).select(
+        "claim_key", *GRAIN, *AMOUNTS, first_negative.alias("failing_column")
+    )
+
 
+def facts_with_negative_input(star: Star) -> DataFrame:
+    """A small superset of the negative facts: only a negative measure on a claim can cause one."""
+    if star.is_published:
+        return star.facts
+    measures = ", ".join(["total_services", *TOTALS.values()])
+    return star.facts_around(star.model("stg_claims").where(f"least({measures}) < 0"), GRAIN)
 
-def orphan_keys(
-    rows: DataFrame, links: Mapping[str, str], star: Star, *aggregates: Column
-) -> DataFrame:
-    """Aggregate `rows` per `column_name` and `orphan_value` that the linked model lacks.
 
-    All links are checked in one pass, and rows are summed per key before they meet a parent.
+def fact_orphans(star: Star) -> DataFrame:
+    """The fact's keys that their dimension lacks, with the facts and the payment affected.
+
+    All links are checked in one pass, and facts are summed per key before they meet a dimension.
     """
-    keys = F.array(*(F.struct(F.lit(name), F.col(name).alias("value")) for name in links))
-    known = union_all(
-        star.model(parent).select(F.lit(name).alias("column_name"), F.col(name).alias("orphan_value"))
-        for name, parent in links.items()
-    )
+    link, payment = ["column_name", "orphan_value"], "total_medicare_payment"
+    known = {
+        name: star.model(parent).select(F.col(name).alias("orphan_value"))
+        for name, parent in FACT_LINKS.items()
+    }
     return (
-        rows.select(F.inline(keys).alias("column_name", "orphan_value"), "*")
+        star.model(FACT)
+        .unpivot(payment, list(FACT_LINKS), *link)
         .dropna(subset="orphan_value")
-        .groupBy("column_name", "orphan_value")
-        .agg(*aggregates)
-        .join(known, ["column_name", "orphan_value"], "left_anti")
+        .groupBy(*link)
+        .agg(F.count("*").alias("fact_rows"), F.sum(payment).alias(payment))
+        .join(union_labelled(known, "column_name"), link, "left_anti")
     )
 
 
-def fact_orphans(star: Star) -> DataFrame:
-    """The fact's keys that their dimension lacks, with the facts and the payment affected."""
-    payment = F.sum("total_medicare_payment").alias("total_medicare_payment")
-    return orphan_keys(star.model(FACT), FACT_LINKS, star, F.count("*").alias("fact_rows"), payment)
-
-
 def specialties_outside_list(providers: DataFrame) -> DataFrame:
     """The specialties that are not accepted, with the number of providers in each."""
     return (

@@ -17,7 +17,7 @@ from claimlake.quality.testing import run_model_tests, summarise_tests
 from claimlake.quality.validation import RESULTS_TABLE, validate_claims
 from claimlake.schemas import RAW_TABLES
 from claimlake.sources.stored import StoredTable
-from claimlake.sources.tables import open_tables, read_table
+from claimlake.sources.tables import open_tables, preview, read_table
 
 SAMPLE_ROWS = 100_000
 
@@ -44,8 +44,8 @@ def raw_claims_failing_rows(spark: SparkSession, path: str) -> DataFrame:
 
 
 def raw_claims_sample(spark: SparkSession, path: str, size: int = SAMPLE_ROWS) -> DataFrame:
-    """Any `size` raw claim rows for a preview; no more files are read than that takes."""
-    return with_report_types(read_table(spark, path, "raw_claims")).limit(size)
+    """Any `size` raw claim rows, for a preview."""
+    return with_report_types(preview(read_table(spark, path, "raw_claims"), size))
 
 
 def raw_repeated_keys(spark: SparkSession, path: str) -> DataFrame:
@@ -96,7 +96,8 @@ def fact_orphan_keys(spark: SparkSession, path: str) -> DataFrame:
 
 def fact_negative_amounts(spark: SparkSession, path: str) -> DataFrame:
     """The facts with a negative charge or payment, naming the first offending column."""
-    return with_report_types(findings.negative_amounts(Star.at(spark, path).facts))
+    suspects = findings.facts_with_negative_input(Star.at(spark, path))
+    return with_report_types(findings.negative_amounts(suspects))
 
 
 def unlisted_specialties(spark: SparkSession, path: str) -> DataFrame:

@@ -1,54 +1,69 @@
-"""Running the declared data tests. Every test runs, whatever the others find."""
+"""Running the declared data tests. Every test runs, whatever the others find.
 
-from collections.abc import Iterable, Sequence
+Each model is read once, however many tests it has. Its rows give evidence: a mark for each row
+test that they fail, and their key for each test of uniqueness or of a relationship, on either
+side. One grouping of all evidence by test and value then settles every test, without a join.
+"""
 
-from pyspark.sql import Column, DataFrame
+from collections import defaultdict
+from collections.abc import Collection, Iterator, Sequence
+from typing import NamedTuple
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from claimlake.operators.shaping import union_all
+from claimlake.operators.shaping import listed_rows, union_all
 from claimlake.plans.star import Star
 from claimlake.quality import declared
 from claimlake.quality.declared import DataTest, declared_tests
-from claimlake.quality.findings import date_gaps, first_negative_amount, orphan_keys
+from claimlake.quality.findings import date_gaps
 
 PASS, WARN, FAIL = "pass", "warn", "fail"
 
-# The kinds of test that look at one row at a time, and what makes a row fail them.
-_ROW_FAILS = {
-    declared.NOT_NULL: lambda test: F.col(test.column).isNull(),
-    declared.ACCEPTED_VALUES: lambda test: ~F.col(test.column).isin(*test.values),
-    declared.NO_NEGATIVE_AMOUNTS: lambda test: first_negative_amount().isNotNull(),
-}
+
+class _Probe(NamedTuple):
+    """What a model's rows contribute to one test: `value`, from each row that meets `condition`."""
+
+    test_no: int
+    condition: str
+    value: str = "''"
+    in_parent: bool = False
+
+    @classmethod
+    def of_key(cls, test_no: int, column: str, in_parent: bool = False) -> "_Probe":
+        return cls(test_no, f"{column} IS NOT NULL", f"string({column})", in_parent)
+
+    def sql(self) -> str:
+        fields = f"{self.test_no} AS test_no, {self.value} AS value, {self.in_parent} AS in_parent"
+        return f"if({self.condition}, struct({fields}), NULL)"
 
 
-def run_model_tests(star: Star, models: Iterable[str] | None = None) -> DataFrame:
+def run_model_tests(star: Star, models: Collection[str] | None = None) -> DataFrame:
     """One row per test of the given models, by default all: its `failing_rows` and `status`."""
-    models = declared_tests(star.calendar_span) if models is None else models
-    return union_all(run_tests_on(star.model(name), name, star) for name in models)
-
-
-def run_tests_on(rows: DataFrame, model: str, star: Star) -> DataFrame:
-    """Run a model's tests on `rows`, which may be a candidate that is not published yet.
-
-    All row tests share one pass, and so do all relationship tests.
-    """
-    tests = declared_tests(star.calendar_span)[model]
-    row_counts = {t: F.count_if(_ROW_FAILS[t.kind](t)) for t in tests if t.kind in _ROW_FAILS}
-    results = [_results(rows, row_counts)]
-    for test in tests:
-        if test.kind == declared.UNIQUE:
-            shared = rows.dropna(subset=test.column).groupBy(test.column).count().where("count > 1")
-            results.append(_results(shared, {test: F.sum("count")}))
-        elif test.kind == declared.NO_GAPS:
-            results.append(_results(date_gaps(rows, test.column), {test: F.count("*")}))
-    if links := [test for test in tests if test.kind == declared.RELATIONSHIPS]:
-        results.append(_relationship_results(rows, links, star))
+    by_model = declared_tests(star.calendar_span)
+    tests = [(model, test) for model in models or by_model for test in by_model[model]]
+    listing = listed_rows(
+        star.spark,
+        [(no, model, t.column, t.kind, t.severity) for no, (model, t) in enumerate(tests)],
+        "test_no int, model string, column_name string, test_kind string, severity string",
+    )
+    unique_tests = [no for no, (_, test) in enumerate(tests) if test.kind == declared.UNIQUE]
+    is_sole_holder = F.col("test_no").isin(unique_tests) & (F.col("holders") == 1)
+    failures = (
+        union_all(_evidence(star, tests))
+        .groupBy("test_no", "value")
+        .agg(F.count("*").alias("holders"), F.bool_or("in_parent").alias("has_parent"))
+        .where(~F.col("has_parent") & ~is_sole_holder)
+        .groupBy("test_no")
+        .agg(F.sum("holders").alias("failing_rows"))
+    )
     status = (
         F.when(F.col("failing_rows") == 0, PASS)
         .when(F.col("severity") == declared.WARN, WARN)
         .otherwise(FAIL)
     )
-    return union_all(results).select(F.lit(model).alias("model"), "*", status.alias("status"))
+    results = listing.join(failures, "test_no", "left").drop("test_no")
+    return results.fillna(0, "failing_rows").withColumn("status", status)
 
 
 def summarise_tests(results: DataFrame) -> DataFrame:
@@ -65,22 +80,22 @@ def summarise_tests(results: DataFrame) -> DataFrame:
     )
 
 
-def _relationship_results(rows: DataFrame, tests: Sequence[DataTest], star: Star) -> DataFrame:
-    links = {test.column: test.parent for test in tests}
-    orphans = orphan_keys(rows, links, star, F.count("*").alias("rows"))
-    counts = {t: F.sum(F.when(F.col("column_name") == t.column, F.col("rows"))) for t in tests}
-    return _results(orphans, counts)
-
-
-def _results(rows: DataFrame, counts: dict[DataTest, Column]) -> DataFrame:
-    """Evaluate each test's aggregate over `rows` in one go, and give one row per test."""
-    results = (
-        F.struct(
-            F.lit(test.column).alias("column_name"),
-            F.lit(test.kind).alias("test_kind"),
-            F.lit(test.severity).alias("severity"),
-            F.coalesce(count, F.lit(0)).alias("failing_rows"),
-        )
-        for test, count in counts.items()
-    )
-    return rows.agg(F.array(*results).alias("results")).select(F.inline("results"))
+def _evidence(star: Star, tests: Sequence[tuple[str, DataTest]]) -> Iterator[DataFrame]:
+    """Frames of `test_no`, `value` and `in_parent`, one for each model that the tests touch."""
+    probes: dict[str, list[_Probe]] = defaultdict(list)
+    for test_no, (model, test) in enumerate(tests):
+        if test.kind == declared.NO_GAPS:
+            yield _probed(date_gaps(star.model(model), test.column), [_Probe(test_no, "true")])
+        elif test.fails_when:
+            probes[model].append(_Probe(test_no, test.fails_when))
+        else:
+            probes[model].append(_Probe.of_key(test_no, test.column))
+        if test.parent:
+            probes[test.parent].append(_Probe.of_key(test_no, test.column, in_parent=True))
+    for model, of_model in probes.items():
+        yield _probed(star.model(model), of_model)
+
+
+def _probed(rows: DataFrame, probes: Sequence[_Probe]) -> DataFrame:
+    entries = ", ".join(probe.sql() for probe in probes)
+    return rows.selectExpr(f"inline(array({entries}))").dropna(subset="test_no")

@@ -9,11 +9,13 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
 
+from claimlake.functions.literals import quoted
+
 
 def ensure_layer(spark: SparkSession, qualified_name: str, location: str) -> None:
     """Create the database of `database.table` unless it exists."""
     database = qualified_name.partition(".")[0]
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION {_quoted(location)}")
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION {quoted(location)}")
 
 
 def publish_table(
@@ -22,11 +24,11 @@ def publish_table(
     """Point a table at these Parquet folders, creating it with its comments if it is new."""
     location = _one_pattern(folders)
     if spark.catalog.tableExists(name):
-        spark.sql(f"ALTER TABLE {name} SET LOCATION {_quoted(location)}")
+        spark.sql(f"ALTER TABLE {name} SET LOCATION {quoted(location)}")
     else:
         spark.sql(
             f"CREATE TABLE {name} ({schema.toDDL()}) USING parquet "
-            f"COMMENT {_quoted(comment)} LOCATION {_quoted(location)}"
+            f"COMMENT {quoted(comment)} LOCATION {quoted(location)}"
         )
 
 
@@ -40,8 +42,8 @@ def publish_view(
     spark: SparkSession, name: str, comment: str, column_comments: Mapping[str, str], query: str
 ) -> None:
     """Create or replace a view with a comment on it and on each of its columns, in order."""
-    columns = ", ".join(f"{col} COMMENT {_quoted(text)}" for col, text in column_comments.items())
-    spark.sql(f"CREATE OR REPLACE VIEW {name} ({columns}) COMMENT {_quoted(comment)} AS {query}")
+    columns = ", ".join(f"{col} COMMENT {quoted(text)}" for col, text in column_comments.items())
+    spark.sql(f"CREATE OR REPLACE VIEW {name} ({columns}) COMMENT {quoted(comment)} AS {query}")
 
 
 def _one_pattern(folders: Sequence[str]) -> str:
@@ -49,7 +51,3 @@ def _one_pattern(folders: Sequence[str]) -> str:
         return folders[0]
     parent = os.path.commonprefix(folders).rpartition("/")[0] + "/"
     return parent + "{" + ",".join(folder.removeprefix(parent) for folder in folders) + "}"
-
-
-def _quoted(text: str) -> str:
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"

@@ -22,6 +22,7 @@ from pyspark.sql.types import StructType
 from claimlake.errors import ConcurrentRun, MissingInput
 from claimlake.functions.calendar import utc_now
 from claimlake.operators.lineage import scratch_path
+from claimlake.operators.shaping import listed_rows
 from claimlake.sources import catalog
 from claimlake.sources.files import Folder
 
@@ -122,7 +123,7 @@ class StoredTable:
         wanted = None if parts is None else set(map(str, parts))
         folders = [path for path in snapshot.folders if wanted is None or _part_of(path) in wanted]
         if not folders:
-            return self.spark.createDataFrame([], snapshot.definition.schema).limit(0)
+            return listed_rows(self.spark, [], snapshot.definition.schema)
         return self.spark.read.schema(snapshot.definition.schema).parquet(*folders)
 
     def parts_of(self, rows: DataFrame) -> list[str]:

@@ -23,18 +23,19 @@ class Feed:
 
     def read(self) -> DataFrame:
         """Everything delivered so far."""
-        return self.spark.read.schema(self.schema).parquet(self._existing_path())
+        return self.spark.read.schema(self.schema).parquet(self.existing_path())
 
     def stream(self) -> DataFrame:
         """The deliveries as a stream."""
         # A file stream refuses the path of a single file but accepts a pattern that matches it.
-        parent, name = posixpath.split(self._existing_path())
+        parent, name = posixpath.split(self.existing_path())
         reader = self.spark.readStream.schema(self.schema)
         if self.files_per_batch:
             reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
         return reader.parquet(f"{parent}/{{{name}}}")
 
-    def _existing_path(self) -> str:
+    def existing_path(self) -> str:
+        """The full path, which must exist."""
         folder = Folder(self.spark, self.path)
         if not folder.exists():
             raise MissingInput(f"There is nothing to read at {self.path}")
@@ -56,6 +57,15 @@ class TableFolder:
         """All rows of a table."""
         return self.feed(name).read()
 
+    def sql_name(self, name: str) -> str:
+        """What a SQL statement calls a table."""
+        return f"parquet.`{self.feed(name).existing_path().replace('`', '``')}`"
+
+    def names(self) -> list[str]:
+        """The input tables that the folder holds."""
+        folder = Folder(self.spark, self.path)
+        return [name for name in INPUT_TABLES if folder.has(f"{name}.parquet")]
+
 
 Tables = TableFolder | Warehouse
 
@@ -68,3 +78,17 @@ def open_tables(spark: SparkSession, path: str) -> Tables:
 def read_table(spark: SparkSession, path: str, name: str) -> DataFrame:
     """One table of the warehouse or table folder at `path`."""
     return open_tables(spark, path).read(name)
+
+
+def preview(table: DataFrame, size: int) -> DataFrame:
+    """Any `size` rows of a table as read from Parquet, taken from just enough of its files.
+
+    A plain `limit` would, when written out, take that many rows from every file first.
+    """
+    files, wanted = sorted(table.inputFiles()), 1
+    while wanted < len(files):
+        some = table.sparkSession.read.schema(table.schema).parquet(*files[:wanted])
+        if some.count() >= size:
+            return some.limit(size)
+        wanted *= 4
+    return table.limit(size)

@@ -54,7 +54,7 @@ class Warehouse:
     def table(self, layer: str, name: str) -> StoredTable:
         """A table of a layer, whether or not it exists yet."""
         if layer not in LAYERS or not re.fullmatch(r"\w+", name, re.ASCII):
-            raise ClaimlakeError(f"{layer}.{name} is not a table name in one of the layers {LAYERS}")
+            raise ClaimlakeError(f"{layer}.{name} does not name a table in a layer of {LAYERS}")
         catalog_name = self.catalog_name(layer, name) if self.in_catalog else None
         return StoredTable(self.spark, f"{self.layer_path(layer)}/{name}", catalog_name)
 
@@ -69,7 +69,13 @@ class Warehouse:
 
     def read(self, name: str) -> DataFrame:
         """The current rows of an input table or a mart."""
-        return self.table(RAW if name in INPUT_TABLES else MARTS, name).read()
+        return self._input_or_mart(name).read()
+
+    def sql_name(self, name: str) -> str:
+        """What a SQL statement calls an input table or a mart; the catalog is told of it first."""
+        table = self._input_or_mart(name)
+        table.register()
+        return table.catalog_name
 
     def clone_into(self, sandbox: "Warehouse") -> list[tuple[str, str]]:
         """Give `sandbox` every table that it lacks, without copying rows; returns their names."""
@@ -82,6 +88,9 @@ class Warehouse:
                 cloned.append((layer, name))
         return cloned
 
+    def _input_or_mart(self, name: str) -> StoredTable:
+        return self.table(RAW if name in INPUT_TABLES else MARTS, name)
+
 
 @contextmanager
 def trial_warehouse(spark: SparkSession) -> Iterator[Warehouse]:

@@ -15,7 +15,7 @@ from claimlake.operators.joins import lookup, sized_for_join
 from claimlake.schemas import BIGINT, MOMENT, PAYER_CLAIMS, column
 from claimlake.sources.stored import Definition, StoredTable
 from claimlake.sources.tables import Feed
-from claimlake.streaming.runner import is_new_batch, start_stream
+from claimlake.streaming.runner import is_new_batch, start_merging, start_stream
 
 _HOUR = column("hour_start", MOMENT, "Clock hour of the delivery")
 _FEED_ROWS = column("feed_rows", BIGINT, "Rows delivered, repeats included")
@@ -69,23 +69,24 @@ def monitor_deliveries(feed: Feed, table: StoredTable, hourly: bool = False) ->
     hour = [_HOUR.name]
 
     def count_batch(batch: DataFrame, batch_id: int) -> None:
-        if is_new_batch(ledger, batch, batch_id):
+        if is_new_batch(ledger, batch_id):
             entries = batch.groupBy(*hour, "claim_id", "source_file_name").agg(
                 F.count("*").alias("feed_rows"), F.sum("billed_amount").alias("billed_total")
             )
             ledger.append(entries, batch_id=batch_id)
-        if is_new_batch(table, batch, batch_id):
-            hours = sized_for_join(batch.select(hour).distinct())
-            entries = lookup(ledger.read(parts=ledger.parts_of(hours)), hours, hour, "left_semi")
-            other_hours = lookup(table.read(), hours, hour, "left_anti")
-            table.replace(other_hours.unionByName(_per_hour(entries)), batch_id=batch_id)
+        hours = sized_for_join(batch.select(hour).distinct())
+        entries = lookup(ledger.read(parts=ledger.parts_of(hours)), hours, hour, "left_semi")
+        other_hours = lookup(table.read(), hours, hour, "left_anti")
+        table.replace(other_hours.unionByName(_per_hour(entries)), batch_id=batch_id)
 
     delivered = feed.stream().dropna(subset="loaded_at")
     stream = delivered.withColumn(_HOUR.name, hour_start(F.col("loaded_at")))
-    return start_stream(stream.writeStream.foreachBatch(count_batch), table, hourly)
+    return start_merging(stream, table, count_batch, hourly)
 
 
-def estimate_monthly_members(feed: Feed, table: StoredTable, hourly: bool = False) -> StreamingQuery:
+def estimate_monthly_members(
+    feed: Feed, table: StoredTable, hourly: bool = False
+) -> StreamingQuery:
     """Keep an estimate of the distinct members per service month; the state is a sketch each."""
     table.create(MEMBERS)
     months = (
@@ -101,7 +102,8 @@ def estimate_monthly_members(feed: Feed, table: StoredTable, hourly: bool = Fals
     def publish(all_months: DataFrame, batch_id: int) -> None:
         table.replace(all_months, batch_id=batch_id)
 
-    return start_stream(months.writeStream.outputMode("complete").foreachBatch(publish), table, hourly)
+    writer = months.writeStream.outputMode("complete").foreachBatch(publish)
+    return start_stream(writer, table, hourly)
 
 
 def _per_hour(entries: DataFrame) -> DataFrame:

@@ -5,6 +5,8 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from claimlake.errors import MissingInput
+from claimlake.sources.files import Folder
 from claimlake.sources.stored import StoredTable
 
 HOURLY = "60 minutes"
@@ -15,26 +17,36 @@ def start_stream(writer: DataStreamWriter, table: StoredTable, hourly: bool) ->
 
     Unless `hourly`, the stream ends by itself once it has taken everything that is waiting.
     """
+    position = Folder(table.spark, f"{table.path}/stream")
+    if _last_batch(table) >= 0 and not position.exists():
+        raise MissingInput(
+            f"{table.path} holds streamed rows but not the stream's position, as a clone does; "
+            "starting over would repeat or skip changes, so stream into a new table"
+        )
     trigger = {"processingTime": HOURLY} if hourly else {"availableNow": True}
-    return writer.option("checkpointLocation", f"{table.path}/stream").trigger(**trigger).start()
+    return writer.option("checkpointLocation", position.path).trigger(**trigger).start()
 
 
-def is_new_batch(table: StoredTable, batch: DataFrame, batch_id: int) -> bool:
-    """Whether a batch has rows and the table does not hold it yet."""
-    return batch_id > table.snapshot().marks.get("batch_id", -1) and not batch.isEmpty()
+def is_new_batch(table: StoredTable, batch_id: int) -> bool:
+    """Whether the table does not hold this batch yet."""
+    return batch_id > _last_batch(table)
 
 
 def start_merging(
     stream: DataFrame, table: StoredTable, merge: Callable[..., object], hourly: bool
 ) -> StreamingQuery:
-    """Call `merge(batch, batch_id=...)` for every new batch; it must commit that mark with its rows.
+    """Call `merge(batch, batch_id=...)` for each new batch with rows; it must commit that mark.
 
     Spark moves the stream's position only after the merge has returned, and after a stop between
-    the two it delivers the same batch again. The mark in the table is what turns that into a no-op.
+    the two it delivers the same batch again. The mark in the table turns that into a no-op.
     """
 
     def merge_once(batch: DataFrame, batch_id: int) -> None:
-        if is_new_batch(table, batch, batch_id):
+        if is_new_batch(table, batch_id) and not batch.isEmpty():
             merge(batch, batch_id=batch_id)
 
     return start_stream(stream.writeStream.foreachBatch(merge_once), table, hourly)
+
+
+def _last_batch(table: StoredTable) -> int:
+    return table.snapshot().marks.get("batch_id", -1)
