@@ -161,6 +161,13 @@ def monthly_paid_growth(spark: SparkSession, path: str) -> DataFrame:
     return with_report_types(trends.monthly_growth(claims))
 
 
+def daily_paid_calendar(spark: SparkSession, path: str) -> DataFrame:
+    """The payers' claims and payments on every calendar day, to slice by week or fiscal period."""
+    star = Star.at(spark, path)
+    claims = current_claims(star.tables.read("payer_claims"))
+    return with_report_types(trends.on_calendar(claims, star.model("dim_date")))
+
+
 def secured_region_totals(spark: SparkSession, path: str) -> DataFrame:
     """The totals that each user sees under the region role."""
     star = Star.at(spark, path)

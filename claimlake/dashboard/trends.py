@@ -45,6 +45,14 @@ def monthly_growth(claims: DataFrame) -> DataFrame:
     )
 
 
+def on_calendar(claims: DataFrame, calendar: DataFrame) -> DataFrame:
+    """Every day of the date dimension with its claims and paid amount, quiet days included."""
+    days = claims.groupBy(F.col(DAY).alias("date_day")).agg(
+        F.count("*").alias("claims"), F.sum("paid_amount").alias("paid")
+    )
+    return calendar.join(days, "date_day", "left").fillna(0, "claims")
+
+
 def year_to_date(claims: DataFrame) -> DataFrame:
     """Paid amount per provider and service day, running within the calendar and the fiscal year."""
 

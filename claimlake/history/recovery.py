@@ -7,6 +7,8 @@ simply published again, or a change log, from which any moment in between is wri
 from dataclasses import replace
 from datetime import datetime
 
+from pyspark.sql import DataFrame
+
 from claimlake.errors import GateFailed, MissingInput
 from claimlake.history.audits import rows_in
 from claimlake.history.log import COPIES, ClaimHistory, require_retained
@@ -63,6 +65,12 @@ def undrop(table: StoredTable, now: datetime) -> int:
     return _restore(table, snapshot, snapshot.row_count, drop)
 
 
+def read_at(table: StoredTable, moment: datetime, now: datetime) -> DataFrame:
+    """The rows that a table held at a moment within the retention."""
+    require_retained(moment, now)
+    return table.read(table.snapshot(version_at(table, moment)))
+
+
 def version_at(table: StoredTable, moment: datetime) -> Version:
     """The version that was current at `moment`."""
     for version in table.versions():

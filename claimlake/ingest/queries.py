@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from claimlake.defaults import RELEASE_YEAR, REPORT_DATE
 from claimlake.functions.numbers import claim_payment
+from claimlake.history.audits import snapshot_changes
 from claimlake.ingest import inspection
 from claimlake.ingest.load import LoadMode, load_release
 from claimlake.ingest.raw_tables import create_raw_tables, import_raw_tables, raw_row_counts
@@ -72,6 +73,15 @@ def release_redelivery_diff(spark: SparkSession, path: str, year: int = RELEASE_
     return with_report_types(inspection.redelivery_diff(loaded, delivered))
 
 
+def release_reload_changes(
+    spark: SparkSession, path: str, year: int = RELEASE_YEAR, load_date: date = REPORT_DATE
+) -> DataFrame:
+    """The inserts, deletes and update pairs that reloading one year sends to downstream tables."""
+    delivered = raw_rows(_read_release(spark, path).of_year(year).typed(load_date), "raw_claims")
+    loaded = read_table(spark, path, "raw_claims").where(F.col("data_year") == year)
+    return with_report_types(snapshot_changes(loaded, delivered))
+
+
 def raw_tables_create(spark: SparkSession, path: str) -> DataFrame:
     """Set up the raw tables, fill them and set up again, counting rows after each step."""
     with trial_warehouse(spark) as warehouse:

@@ -3,7 +3,7 @@
 from collections.abc import Collection
 
 from claimlake.errors import NotConfirmed
-from claimlake.schemas import RAW_KEYS, RAW_TABLES
+from claimlake.schemas import INPUT_TABLES, RAW_KEYS, RAW_TABLES
 from claimlake.session import map_concurrently
 from claimlake.sources.stored import Definition, StoredTable
 from claimlake.sources.tables import Tables
@@ -61,10 +61,11 @@ def raw_row_counts(
 def import_raw_tables(
     warehouse: Warehouse, source: Tables, names: Collection[str] = tuple(RAW_TABLES)
 ) -> dict[str, int]:
-    """Replace raw tables with unchanged copies of those in `source`; returns the rows stored."""
+    """Replace input tables with unchanged copies of those in `source`; returns the rows stored."""
 
     def copy(name: str) -> int:
-        return warehouse.table(RAW, name).replace(source.read(name), DEFINITIONS[name]).row_count
+        definition = DEFINITIONS.get(name) or Definition(INPUT_TABLES[name], "As delivered")
+        return warehouse.table(RAW, name).replace(source.read(name), definition).row_count
 
     return dict(zip(names, map_concurrently(warehouse.spark, copy, names)))
 

@@ -24,6 +24,8 @@ RECORDS_PER_BLOCK = 100_000
 NUMERIC_COLUMNS = {name: kind for name, kind in RELEASE_COLUMNS.items() if kind != TEXT}
 
 _COMMA_OUTSIDE_QUOTES = r',(?=(?:[^"]*+"[^"]*+")*+[^"]*+\z)'
+# Left at their defaults, these would make the parser drop backslashes and NUL characters.
+_DOUBLED_QUOTES = {"escape": '"', "charToEscapeQuoteEscaping": '"'}
 _NAME_PADDING = r'(?U)^[\x{FEFF}\s"]+|[\s"]+\z'
 
 
@@ -113,7 +115,7 @@ class Release:
         carried = [name for name in self.records.columns if name not in ("record_text", "positions")]
         # The added comma puts an empty cell at position 0, which stands in for absent columns.
         schema = ", ".join(f"c{position} string" for position in range(self.width + 1))
-        split = F.from_csv(F.concat(F.lit(","), "record_text"), schema, {"escape": '"'})
+        split = F.from_csv(F.concat(F.lit(","), "record_text"), schema, _DOUBLED_QUOTES)
         by_name = (f"cells[positions[{i}]] AS {name}" for i, name in enumerate(RELEASE_COLUMNS))
         return (
             self.records.select(*carried, "positions", split.alias("split"))

@@ -52,6 +52,18 @@ def build_models(warehouse: Warehouse, star: Star, cadence: str | None = None) -
     return [*views, *build_marts(warehouse, star, cadence)]
 
 
+def register_warehouse(warehouse: Warehouse, star: Star) -> list[str]:
+    """Enter all tables and views in a catalog that has not seen them; returns their SQL names.
+
+    A session without a metastore starts with an empty catalog, so it needs this before any SQL.
+    """
+    tables = [warehouse.table(*name) for name in warehouse.table_names()]
+    for table in tables:
+        table.register()
+    views = [warehouse.catalog_name(STAGING, name) for name in publish_views(warehouse, star)]
+    return [*(table.catalog_name for table in tables), *views]
+
+
 def published_row_counts(warehouse: Warehouse, models: Iterable[str]) -> DataFrame:
     """Per model: its layer, its kind and the rows that a SQL client finds under its name."""
 

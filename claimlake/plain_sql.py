@@ -1,7 +1,8 @@
 """Plain DuckDB statements of what the queries return, against which the tests check them.
 
 Each statement is a file in the `sql` folder of its query's package. A first line such as
-`-- uses: exact_facts` names other statements, which are put in front as common table expressions.
+`-- uses: exact_facts` names other statements, which are put in front as common table expressions;
+`-- uses: current_claims AS raw_claims` lets one stand in for an input table in all that follow.
 """
 
 import re
@@ -25,11 +26,12 @@ def plain_sql(name: str) -> str:
     return f"WITH {named}\nSELECT * FROM (\n{statement})"
 
 
-def _in_order(name: str, found: dict[str, str]) -> dict[str, str]:
+def _in_order(entry: str, found: dict[str, str]) -> dict[str, str]:
     """Add a statement to `found`, after all that it uses."""
+    name, _, alias = entry.partition(" AS ")
     text = _FILES[name].read_text(encoding="utf-8")
     uses = _USES.match(text)
     for used in uses[1].split(", ") if uses else []:
         _in_order(used, found)
-    found.setdefault(name, _USES.sub("", text))
+    found.setdefault(alias or name, _USES.sub("", text))
     return found

@@ -7,7 +7,7 @@ import os
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 from claimlake.functions.literals import quoted
 
@@ -27,7 +27,7 @@ def publish_table(
         spark.sql(f"ALTER TABLE {name} SET LOCATION {quoted(location)}")
     else:
         spark.sql(
-            f"CREATE TABLE {name} ({schema.toDDL()}) USING parquet "
+            f"CREATE TABLE {name} ({', '.join(map(_column_sql, schema))}) USING parquet "
             f"COMMENT {quoted(comment)} LOCATION {quoted(location)}"
         )
 
@@ -46,6 +46,11 @@ def publish_view(
     spark.sql(f"CREATE OR REPLACE VIEW {name} ({columns}) COMMENT {quoted(comment)} AS {query}")
 
 
+def _column_sql(field: StructField) -> str:
+    typed, comment = f"{field.name} {field.dataType.simpleString()}", field.metadata.get("comment")
+    return f"{typed} COMMENT {quoted(comment)}" if comment else typed
+
+
 def _one_pattern(folders: Sequence[str]) -> str:
     if len(folders) == 1:
         return folders[0]

@@ -19,7 +19,9 @@ from claimlake.operators.shaping import union_all
 from claimlake.schemas import BIGINT, MOMENT, RAW_CLAIMS, column
 from claimlake.sources.stored import Definition, StoredTable
 
+# The stream fills a table that starts empty; the batch merge one that starts as the raw claims.
 STAGING_TABLE = "stg_claims_incremental"
+MERGED_TABLE = "stg_claims_merged"
 
 STAGING_NAMES = {
     "rndrng_npi": "provider_npi",

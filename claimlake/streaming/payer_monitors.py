@@ -99,11 +99,10 @@ def estimate_monthly_members(
         )
     )
 
-    def publish(all_months: DataFrame, batch_id: int) -> None:
-        table.replace(all_months, batch_id=batch_id)
+    def publish(all_months: DataFrame, batch_id: int) -> int:
+        return table.replace(all_months, batch_id=batch_id).row_count
 
-    writer = months.writeStream.outputMode("complete").foreachBatch(publish)
-    return start_stream(writer, table, hourly)
+    return start_stream(months, table, publish, hourly, output_mode="complete")
 
 
 def _per_hour(entries: DataFrame) -> DataFrame:

@@ -1,21 +1,30 @@
 """Running a stream into a stored table exactly once, hourly or on demand."""
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 
 from claimlake.errors import MissingInput
 from claimlake.sources.files import Folder
 from claimlake.sources.stored import StoredTable
+from claimlake.streaming.run_log import run_and_record
 
 HOURLY = "60 minutes"
 
 
-def start_stream(writer: DataStreamWriter, table: StoredTable, hourly: bool) -> StreamingQuery:
-    """Start a stream that keeps its position beside the table that it feeds.
+def start_stream(
+    stream: DataFrame,
+    table: StoredTable,
+    process: Callable[[DataFrame, int], int],
+    hourly: bool,
+    output_mode: str = "append",
+) -> StreamingQuery:
+    """Pass each batch to `process`, which returns the rows it took, and log how that went.
 
-    Unless `hourly`, the stream ends by itself once it has taken everything that is waiting.
+    The stream keeps its position beside the table that it feeds. Unless `hourly`, it ends by
+    itself once it has taken everything that is waiting.
     """
     position = Folder(table.spark, f"{table.path}/stream")
     if _last_batch(table) >= 0 and not position.exists():
@@ -24,12 +33,13 @@ def start_stream(writer: DataStreamWriter, table: StoredTable, hourly: bool) ->
             "starting over would repeat or skip changes, so stream into a new table"
         )
     trigger = {"processingTime": HOURLY} if hourly else {"availableNow": True}
-    return writer.option("checkpointLocation", position.path).trigger(**trigger).start()
-
-
-def is_new_batch(table: StoredTable, batch_id: int) -> bool:
-    """Whether the table does not hold this batch yet."""
-    return batch_id > _last_batch(table)
+    return (
+        stream.writeStream.outputMode(output_mode)
+        .foreachBatch(partial(run_and_record, table, process))
+        .option("checkpointLocation", position.path)
+        .trigger(**trigger)
+        .start()
+    )
 
 
 def start_merging(
@@ -41,11 +51,18 @@ def start_merging(
     the two it delivers the same batch again. The mark in the table turns that into a no-op.
     """
 
-    def merge_once(batch: DataFrame, batch_id: int) -> None:
-        if is_new_batch(table, batch_id) and not batch.isEmpty():
+    def merge_once(batch: DataFrame, batch_id: int) -> int:
+        rows = batch.count() if is_new_batch(table, batch_id) else 0
+        if rows:
             merge(batch, batch_id=batch_id)
+        return rows
 
-    return start_stream(stream.writeStream.foreachBatch(merge_once), table, hourly)
+    return start_stream(stream, table, merge_once, hourly)
+
+
+def is_new_batch(table: StoredTable, batch_id: int) -> bool:
+    """Whether the table does not hold this batch yet."""
+    return batch_id > _last_batch(table)
 
 
 def _last_batch(table: StoredTable) -> int:
