@@ -1,12 +1,18 @@
-"""Comparing rows, and running the plain SQL statements in DuckDB."""
+"""Comparing rows, running the plain SQL statements in DuckDB, and steering a session."""
 
+import io
 import math
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
+import pytest
+from pyspark.sql import DataFrame, SparkSession
 
 from claimlake.schemas import INPUT_TABLES
+from claimlake.sources.stored import StoredTable
 
 
 def connect(folder: str | Path) -> duckdb.DuckDBPyConnection:
@@ -48,3 +54,35 @@ def _same_value(found: object, wanted: object) -> bool:
     if isinstance(found, float) and isinstance(wanted, float):
         return math.isclose(found, wanted, rel_tol=1e-14)
     return found == wanted
+
+
+@contextmanager
+def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
+    """Change session settings for the length of a block."""
+    earlier = {key: spark.conf.get(key, None) for key in values}
+    for key, value in values.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in earlier.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
+def final_plan(rows: DataFrame) -> str:
+    """Run a frame and give the plan that adaptive execution ended up with."""
+    rows.collect()
+    with redirect_stdout(io.StringIO()) as text:
+        rows.explain()
+    return text.getvalue().split("+- == Initial Plan ==")[0]
+
+
+@contextmanager
+def stopping_before_commit(table: StoredTable | None = None) -> Iterator[None]:
+    """Stop a job after it has written rows for this table, or any, but before it publishes them."""
+    with patch.object(table or StoredTable, "publish", side_effect=RuntimeError("stopped")):
+        with pytest.raises(Exception, match="stopped"):
+            yield
