@@ -41,7 +41,7 @@ def extract(args: Namespace) -> None:
     print(f"{EXTRACT_TABLE}: {rows} rows")
 
 
-def list_queries(args: Namespace) -> None:
+def list_queries(_: Namespace) -> None:
     """List the named queries with their parameters."""
     for name, query in NAMED_QUERIES.items():
         print(f"{name}({', '.join(_parameters(query))})\n    {query.__doc__.splitlines()[0]}")

@@ -17,7 +17,7 @@ def add_commands(commands: Commands) -> None:
     """Register the commands of this module."""
     parser = commands.add("stream", stream, warehouse_options)
     parser.add_argument("name", choices=CONSUMERS)
-    parser.add_argument("--feed", required=True, metavar="PATH", help="folder of Parquet deliveries")
+    parser.add_argument("--feed", required=True, metavar="PATH", help="a folder of Parquet files")
     parser.add_argument("--hourly", action="store_true", help="keep running, with a batch an hour")
     parser.add_argument("--files-per-batch", type=int, help="cut a backlog into smaller commits")
 

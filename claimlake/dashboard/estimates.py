@@ -1,4 +1,4 @@
-"""Estimates in fixed memory per group, for cards and reference lines that need not be exact."""
+"""Estimates in fixed memory per group, for cards and median lines that need not be exact."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -28,7 +28,7 @@ def estimated_provider_counts(staged_claims: DataFrame) -> DataFrame:
     )
 
 
-def estimated_reference_lines(star: Star) -> DataFrame:
+def estimated_median_lines(star: Star) -> DataFrame:
     """The estimated medians of services and cost for every specialty and year."""
     medians = (
         F.percentile_approx(F.col(axis).cast("double"), 0.5, MEDIAN_ACCURACY).alias(name)

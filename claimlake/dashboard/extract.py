@@ -7,6 +7,7 @@ from claimlake.dashboard.measures import BENEFICIARIES, CODE, NPI, PAYMENT, SERV
 from claimlake.functions.calendar import year_start
 from claimlake.operators.joins import lookup
 from claimlake.operators.shaping import with_report_types
+from claimlake.plans.fact import claim_key
 from claimlake.plans.star import Star
 from claimlake.sources.stored import Definition, StoredTable
 
@@ -23,7 +24,7 @@ def flatten_star(star: Star, year: int | None = None) -> DataFrame:
     rows = with_provider(facts, star, "state_abbr", "census_region", *_OF_PROVIDER)
     rows = lookup(rows, star.procedures.select(CODE, *_OF_PROCEDURE), [CODE])
     rows = lookup(rows.withColumn("date_key", year_start(F.col("data_year"))), days, ["date_key"])
-    keys = ["claim_key", NPI, CODE, "state_abbr", "data_year", "date_key", "fiscal_year"]
+    keys = [claim_key(), NPI, CODE, "state_abbr", "data_year", "date_key", "fiscal_year"]
     attributes = [*_OF_PROVIDER, *_OF_PROCEDURE, "census_region"]
     return with_report_types(rows.select(*keys, *attributes, SERVICES, BENEFICIARIES, PAYMENT))
 

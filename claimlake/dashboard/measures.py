@@ -27,6 +27,8 @@ FACT_ROWS = "fact_rows"
 PROVIDERS = "total_providers"
 AVG_COST = "avg_cost_per_claim"
 
+BASE_MEASURES = [PAYMENT, SERVICES, BENEFICIARIES, PROVIDERS, AVG_COST]
+
 # Beneficiaries add up only to an upper bound, as one person can see several providers.
 SUMS = [PAYMENT, STANDARDIZED, SERVICES, BENEFICIARIES]
 

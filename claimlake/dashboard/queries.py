@@ -6,15 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from claimlake.dashboard import estimates, geography, overview, providers, scatter, security, trends
 from claimlake.dashboard.extract import EXTRACT_TABLE, refresh_extract
-from claimlake.dashboard.measures import (
-    AVG_COST,
-    BENEFICIARIES,
-    PAYMENT,
-    PROVIDERS,
-    SERVICES,
-    Slicers,
-    measures,
-)
+from claimlake.dashboard.measures import BASE_MEASURES, PAYMENT, Slicers, measures
 from claimlake.defaults import RELEASE_YEAR
 from claimlake.operators.shaping import with_report_types
 from claimlake.plans.fact import GRAIN
@@ -59,7 +51,7 @@ def sliced_measures(
 ) -> DataFrame:
     """The five base measures of the facts that meet the slicers, grouped by chosen attributes."""
     rows = measures(Star.at(spark, path), by, slicers)
-    return with_report_types(rows.select(*by, PAYMENT, SERVICES, BENEFICIARIES, PROVIDERS, AVG_COST))
+    return with_report_types(rows.select(*by, *BASE_MEASURES))
 
 
 def slicer_totals(spark: SparkSession, path: str) -> DataFrame:
@@ -124,7 +116,7 @@ def specialties_with_other(spark: SparkSession, path: str, limit: int = 8) -> Da
 
 def fact_medians(spark: SparkSession, path: str) -> DataFrame:
     """The exact medians of services and of cost per service, per year and overall."""
-    return with_report_types(scatter.reference_lines(Star.at(spark, path).facts))
+    return with_report_types(scatter.median_lines(Star.at(spark, path).facts))
 
 
 def services_cost_quadrants(spark: SparkSession, path: str) -> DataFrame:
@@ -200,7 +192,7 @@ def approx_provider_counts(spark: SparkSession, path: str) -> DataFrame:
 
 def approx_fact_medians(spark: SparkSession, path: str) -> DataFrame:
     """The estimated medians of services and of cost for every specialty and year."""
-    return estimates.estimated_reference_lines(Star.at(spark, path))
+    return estimates.estimated_median_lines(Star.at(spark, path))
 
 
 def _both_roles(star: Star) -> list[security.Role]:

@@ -1,4 +1,4 @@
-"""The scatter plot of volume against cost: its reference lines, quadrants and outliers."""
+"""The scatter plot of volume against cost: its median lines, quadrants and outliers."""
 
 from decimal import Decimal
 
@@ -29,14 +29,14 @@ from claimlake.plans.star import Star
 
 COST = "avg_medicare_payment"
 
-# The reference lines, and the column of the fact whose median each one is.
+# The lines that cut the plot, and the column of the fact whose median each one is.
 MEDIANS = {"median_services": SERVICES, "median_avg_cost": COST}
 
 # Spark compares decimals of different shapes at the smaller scale, so both sides are cast to this.
 _EXACT = "decimal(38,6)"
 
 
-def reference_lines(facts: DataFrame) -> DataFrame:
+def median_lines(facts: DataFrame) -> DataFrame:
     """The exact medians of services and cost per year, and over all years with a null year."""
     facts = checkpoint(facts.select("data_year", *MEDIANS.values()))
     values = _axis_values(facts, "data_year").withColumn(
@@ -78,7 +78,8 @@ def quadrants(star: Star) -> DataFrame:
 def best_paid_points(star: Star, limit: int) -> DataFrame:
     """The provider and procedure pairs with the highest payment, labelled for plotting."""
     labels = ["provider_name", "specialty", "city", "state_abbr"]
-    points = top(totals(star.facts, NPI, CODE), by_payment(NPI, CODE), limit, "payment_rank")
+    pairs = totals(star.facts, NPI, CODE).select(NPI, CODE, PAYMENT, SERVICES, AVG_COST)
+    points = top(pairs, by_payment(NPI, CODE), limit, "payment_rank")
     return with_provider(points, star, *labels).select(
         "payment_rank", NPI, CODE, *labels, PAYMENT, SERVICES, AVG_COST
     )

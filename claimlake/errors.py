@@ -9,6 +9,10 @@ class MissingInput(ClaimlakeError):
     """A file, table or version that a job needs is absent or empty."""
 
 
+class BrokenInput(ClaimlakeError):
+    """A file is damaged in such a way that reading on would be guesswork."""
+
+
 class GateFailed(ClaimlakeError):
     """The data did not pass a check that guards later steps; `offenders` counts what broke it."""
 
@@ -25,5 +29,9 @@ class ConcurrentRun(ClaimlakeError):
     """Another run holds the warehouse or has changed the table first."""
 
 
+class NameTaken(ClaimlakeError):
+    """A name in the catalog belongs to another warehouse or to a table made elsewhere."""
+
+
 class NotConfirmed(ClaimlakeError):
     """A destructive step was requested without explicit confirmation."""

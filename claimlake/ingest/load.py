@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from claimlake.errors import MissingInput
 from claimlake.ingest.raw_tables import ABSENT, DEFINITIONS
-from claimlake.ingest.release import Release, raw_rows
+from claimlake.ingest.release import FILE_ORDER, Release, raw_rows
 from claimlake.operators.joins import lookup
 from claimlake.operators.lineage import checkpoint_measured
 from claimlake.schemas import RAW_KEYS, RAW_TABLES
@@ -67,16 +67,19 @@ def load_release(
     load_date: date,
     mode: LoadMode = LoadMode.REPLACE,
     names: Collection[str] = tuple(RAW_TABLES),
+    allow_empty: bool = False,
 ) -> list[LoadAudit]:
     """Parse a release once and load each raw table from it in a single commit.
 
-    An empty release fails before any table is touched. Except when appending, running the load
-    again, after a stop or after success, leaves the same tables.
+    Unless `allow_empty`, a release without records fails before any table is touched. Except when
+    appending, running the load again, after a stop or after success, leaves the same tables.
     """
-    if release.missing_columns:
-        log.warning("Loading as null where a file lacks them: %s", ", ".join(release.missing_columns))
-    typed, found = checkpoint_measured(release.typed(load_date), years=F.collect_set("data_year"))
-    if found["rows"] == 0:
+    if missing := ", ".join(release.missing_columns):
+        log.warning("Loading as null where a file lacks them: %s", missing)
+    needed = dict.fromkeys(column for name in names for column in RAW_TABLES[name].names)
+    typed = release.typed(load_date).selectExpr(*FILE_ORDER, *needed)
+    typed, found = checkpoint_measured(typed, years=F.collect_set("data_year"))
+    if found["rows"] == 0 and not allow_empty:
         raise MissingInput("The release holds no data records; the raw tables were not changed")
     years = sorted(found["years"])
 

@@ -25,7 +25,9 @@ def release_scan(spark: SparkSession, path: str) -> DataFrame:
     return _read_release(spark, path).cells().selectExpr("file_name", "data_year", *RELEASE_COLUMNS)
 
 
-def release_typed_claims(spark: SparkSession, path: str, load_date: date = REPORT_DATE) -> DataFrame:
+def release_typed_claims(
+    spark: SparkSession, path: str, load_date: date = REPORT_DATE
+) -> DataFrame:
     """Every data record as a typed raw claim row."""
     return with_report_types(raw_rows(_read_release(spark, path).typed(load_date), "raw_claims"))
 
@@ -118,13 +120,17 @@ def release_ingest(
     )
 
 
-def raw_claims_year_reload(spark: SparkSession, path: str, load_date: date = REPORT_DATE) -> DataFrame:
+def raw_claims_year_reload(
+    spark: SparkSession, path: str, load_date: date = REPORT_DATE
+) -> DataFrame:
     """Replace only the delivered years of raw claims, and profile every year afterwards."""
     names = ["raw_claims"]
     with trial_warehouse(spark) as warehouse:
         import_raw_tables(warehouse, open_tables(spark, path), names)
         release = _read_release(spark, path)
-        (audit,) = load_release(warehouse, release, load_date, LoadMode.YEARS, names)
+        (audit,) = load_release(
+            warehouse, release, load_date, LoadMode.YEARS, names, allow_empty=True
+        )
         years = (
             warehouse.read("raw_claims")
             .groupBy("data_year")
@@ -143,7 +149,8 @@ def raw_append_load(spark: SparkSession, path: str, load_date: date = REPORT_DAT
     """Append all delivered claims, and the providers and procedures that are new in their year."""
     with trial_warehouse(spark) as warehouse:
         import_raw_tables(warehouse, open_tables(spark, path))
-        audits = load_release(warehouse, _read_release(spark, path), load_date, LoadMode.APPEND)
+        release = _read_release(spark, path)
+        audits = load_release(warehouse, release, load_date, LoadMode.APPEND, allow_empty=True)
     return listed_rows(
         spark,
         [

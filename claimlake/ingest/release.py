@@ -112,14 +112,18 @@ class Release:
 
     def cells(self) -> DataFrame:
         """The expected columns as text, exactly as written; empty and absent cells are null."""
-        carried = [name for name in self.records.columns if name not in ("record_text", "positions")]
+        carried = self.records.drop("record_text", "positions").columns
         # The added comma puts an empty cell at position 0, which stands in for absent columns.
         schema = ", ".join(f"c{position} string" for position in range(self.width + 1))
         split = F.from_csv(F.concat(F.lit(","), "record_text"), schema, _DOUBLED_QUOTES)
-        by_name = (f"cells[positions[{i}]] AS {name}" for i, name in enumerate(RELEASE_COLUMNS))
+        # Picking each column on its own would generate a method too long for the JVM to compile,
+        # and naming `cells` only once would let the optimiser rebuild it for every position.
+        reordered = "transform(positions, p -> if(p < size(cells), cells[p], NULL)) AS expected"
+        by_name = (f"expected[{i}] AS {name}" for i, name in enumerate(RELEASE_COLUMNS))
         return (
             self.records.select(*carried, "positions", split.alias("split"))
             .selectExpr(*carried, "positions", "array(split.*) AS cells")
+            .selectExpr(*carried, reordered)
             .selectExpr(*carried, *by_name)
         )
 

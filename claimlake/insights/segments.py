@@ -18,7 +18,7 @@ SEEDS = range(1, 5)
 
 
 def segment_providers(facts: DataFrame, segments: int = 4) -> DataFrame:
-    """Put each provider with positive services and payment into a segment; 1 has the least volume."""
+    """Put each provider with positive services and payment in a segment; 1 has least volume."""
     points = (
         totals(facts, NPI)
         .where((F.col(SERVICES) > 0) & (F.col(PAYMENT) > 0))

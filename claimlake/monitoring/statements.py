@@ -45,7 +45,8 @@ def size_stats(statements: DataFrame) -> DataFrame:
     """Run, queue and compile times and data scanned for each size of warehouse."""
 
     def mean(column: str, unit: int, places: int) -> Column:
-        return rounded_quotient(_total(column), F.count(column).cast("decimal(19,0)") * unit, places)
+        values = F.count(column).cast("decimal(19,0)")
+        return rounded_quotient(_total(column), values * unit, places)
 
     return statements.groupBy("warehouse_size").agg(
         F.count("*").alias("query_count"),

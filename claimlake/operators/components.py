@@ -34,7 +34,9 @@ def connected_components(edges: DataFrame, max_edges_in_task: int = MAX_EDGES_IN
 
 def _least_hashed_neighbour(edges: DataFrame, seed: int) -> DataFrame:
     ends = [F.struct(F.xxhash64(F.lit(seed), end), F.col(end).alias("id")) for end in edges.columns]
-    offers = edges.select(F.explode(F.array(*edges.columns)).alias("node"), F.least(*ends).alias("best"))
+    offers = edges.select(
+        F.explode(F.array(*edges.columns)).alias("node"), F.least(*ends).alias("best")
+    )
     return offers.groupBy("node").agg(F.min("best")["id"].alias("leader"))
 
 

@@ -10,6 +10,8 @@ from claimlake.operators.lineage import checkpoint
 
 Order = Sequence[Column | str]
 
+MAX_ROWS_TO_MERGE = 2_000_000
+
 
 def top_per_key(
     rows: DataFrame, keys: Sequence[str], order: Order, limit: int, rank: str
@@ -29,8 +31,17 @@ def first_per_key(rows: DataFrame, keys: Sequence[str], order: Order) -> DataFra
 
 
 def top(rows: DataFrame, order: Order, limit: int, rank: str) -> DataFrame:
-    """The first `limit` rows overall, numbered in a new first column `rank`."""
-    return number_few(rows.orderBy(*order).limit(limit), order, rank)
+    """The first `limit` rows overall, numbered in a new first column `rank`.
+
+    Spark sends the first `limit` rows of every partition to one task. Where a long list and very
+    many partitions would make that too much, the rows are numbered in parallel instead.
+    """
+    setting = rows.sparkSession.conf.get
+    initial = setting("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    if limit * int(initial or setting("spark.sql.shuffle.partitions")) <= MAX_ROWS_TO_MERGE:
+        return number_few(rows.orderBy(*order).limit(limit), order, rank)
+    first = number_rows(rows, order, rank).where(F.col(rank) <= limit)
+    return first.select(F.col(rank).cast("int"), *rows.columns)
 
 
 def number_few(rows: DataFrame, order: Order, rank: str) -> DataFrame:
@@ -57,7 +68,9 @@ def running_totals(rows: DataFrame, order: Order, **amounts: Column) -> DataFram
     The rows are cut into consecutive ranges that are summed in parallel and then shifted by the
     totals of the ranges before them. The ranges come from a sample, so a checkpoint pins them.
     """
-    ranged = checkpoint(rows.repartitionByRange(*order).withColumn("_range", F.spark_partition_id()))
+    ranged = checkpoint(
+        rows.repartitionByRange(*order).withColumn("_range", F.spark_partition_id())
+    )
     # One row per shuffle partition, whatever the size of the data.
     offsets = F.broadcast(block_offsets(ranged, ["_range"], **amounts))
     so_far = Window.partitionBy("_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
@@ -65,11 +78,14 @@ def running_totals(rows: DataFrame, order: Order, **amounts: Column) -> DataFram
     return ranged.join(offsets, "_range").withColumns(totals).drop("_range")
 
 
-def block_offsets(
-    rows: DataFrame, block: Sequence[str], within: Sequence[str] = (), **amounts: Column
-) -> DataFrame:
-    """One row per block with each amount summed over the earlier blocks of its `within` group."""
-    earlier = Window.partitionBy(*within).orderBy(*block).rowsBetween(Window.unboundedPreceding, -1)
+def block_offsets(rows: DataFrame, block: Sequence[str], **amounts: Column) -> DataFrame:
+    """One row per block of rows, with each amount summed over all earlier blocks."""
     sums = (F.sum(amount).alias(name) for name, amount in amounts.items())
-    offsets = {name: F.coalesce(F.sum(name).over(earlier), F.lit(0)) for name in amounts}
-    return rows.groupBy(*within, *block).agg(*sums).withColumns(offsets)
+    offsets = {name: earlier_total(name, block) for name in amounts}
+    return rows.groupBy(*block).agg(*sums).withColumns(offsets)
+
+
+def earlier_total(amount: str, order: Order, within: Sequence[str] = ()) -> Column:
+    """The sum of an amount over the rows before this one; meant for one row per block."""
+    earlier = Window.partitionBy(*within).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    return F.zeroifnull(F.sum(amount).over(earlier))

@@ -42,7 +42,9 @@ def trim_outliers(
             .drop("low", "high")
         )
     # Only a group's last pass fills in what it kept.
-    figures = (F.max(name).alias(name) for name in ("input_values", "kept_values", "mean", "stddev"))
+    figures = (
+        F.max(name).alias(name) for name in ("input_values", "kept_values", "mean", "stddev")
+    )
     return union_all(passes).groupBy("key").agg(*figures, F.sum("trims").alias("trims"))
 
 

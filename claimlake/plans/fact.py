@@ -29,11 +29,11 @@ AMOUNTS = [*AVERAGES, *TOTALS]
 def claim_key() -> Column:
     """The surrogate key of a fact: the MD5 of `NPI|code|year`, with `_null_` for a missing part."""
     parts = (F.coalesce(F.col(name).cast("string"), F.lit("_null_")) for name in GRAIN)
-    return F.md5(F.concat_ws("|", *parts))
+    return F.md5(F.concat_ws("|", *parts)).alias("claim_key")
 
 
 def roll_up_claims(staged_claims: DataFrame) -> DataFrame:
-    """The fact without its state, which takes one shuffle of partial sums and no join.
+    """The fact's grain and measures, which take one shuffle of partial sums and no join.
 
     Beneficiaries are the greatest count of any place, since one person can be seen in both.
     A row with a suppressed amount still weighs in the divisor of the average.
@@ -45,15 +45,11 @@ def roll_up_claims(staged_claims: DataFrame) -> DataFrame:
 
     averages = {name: rounded_quotient(dollars(name), services, 2) for name in AVERAGES}
     totals = {name: dollars(per_service) for name, per_service in TOTALS.items()}
-    return (
-        staged_claims.groupBy(*GRAIN)
-        .agg(
-            services.alias("total_services"),
-            F.max("beneficiary_count").alias("beneficiary_count"),
-            F.sum("beneficiary_day_services").alias("total_beneficiary_day_services"),
-            *(amount.cast(DOLLARS).alias(name) for name, amount in (averages | totals).items()),
-        )
-        .select(claim_key().alias("claim_key"), "*")
+    return staged_claims.groupBy(*GRAIN).agg(
+        services.alias("total_services"),
+        F.max("beneficiary_count").alias("beneficiary_count"),
+        F.sum("beneficiary_day_services").alias("total_beneficiary_day_services"),
+        *(amount.cast(DOLLARS).alias(name) for name, amount in (averages | totals).items()),
     )
 
 
@@ -63,7 +59,7 @@ def payment_fact(staged_claims: DataFrame, staged_providers: DataFrame) -> DataF
     states = latest_rows(staged_providers, "provider_npi").select("provider_npi", "state_abbr")
     columns = facts.columns
     columns.insert(columns.index("data_year"), "state_abbr")
-    return lookup(facts, states, ["provider_npi"]).select(*columns)
+    return lookup(facts, states, ["provider_npi"]).select(claim_key(), *columns)
 
 
 def with_provider_states(staged_claims: DataFrame, staged_providers: DataFrame) -> DataFrame:

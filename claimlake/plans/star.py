@@ -114,9 +114,9 @@ class Star:
 
     @cached_property
     def facts(self) -> DataFrame:
-        """The facts without their state, which reports take from `providers` after summing."""
+        """The facts' grain and measures; reports take the state from `providers` after summing."""
         if self.is_published:
-            return self.model(FACT).drop("state_abbr")
+            return self.model(FACT).drop("claim_key", "state_abbr")
         return fact.roll_up_claims(self.model("stg_claims"))
 
     def facts_around(self, keys: DataFrame, columns: Sequence[str]) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from claimlake.functions.numbers import claim_payment, in_millions
 from claimlake.operators.shaping import union_all, union_labelled
-from claimlake.plans.fact import AMOUNTS, GRAIN, TOTALS
+from claimlake.plans.fact import AMOUNTS, GRAIN, TOTALS, claim_key
 from claimlake.plans.star import FACT, Star
 from claimlake.schemas import RAW_KEYS
 
@@ -64,7 +64,7 @@ def negative_amounts(facts: DataFrame) -> DataFrame:
     """The facts that carry a negative amount, each naming its first `failing_column`."""
     first_negative = F.coalesce(*(F.when(F.col(name) < 0, name) for name in AMOUNTS))
     return facts.where(HAS_NEGATIVE_AMOUNT).select(
-        "claim_key", *GRAIN, *AMOUNTS, first_negative.alias("failing_column")
+        claim_key(), *GRAIN, *AMOUNTS, first_negative.alias("failing_column")
     )
 
 

@@ -48,7 +48,7 @@ def require_expectations(outcomes: DataFrame) -> None:
     log.info("Expectations: %d passed, %d failed", len(checks) - len(failed), len(failed))
     if failed:
         names = ", ".join(check.check_name for check in failed)
-        raise GateFailed(f"{len(failed)} of {len(checks)} expectations failed: {names}", len(failed))
+        raise GateFailed(f"{len(failed)} expectations failed: {names}", len(failed))
 
 
 def require_usable_claims(claims: DataFrame, min_rows: int = MIN_ROWS) -> None:

@@ -59,10 +59,11 @@ def validate_claims(
     """Validate one year or all, add the outcome to `results` and return this run's rows."""
     if year is not None:
         claims = claims.where(F.col("data_year") == year)
-    outcomes = check_claims(claims, min_rows, max_rows).select("check_name", "success", "unexpected")
+    outcomes = check_claims(claims, min_rows, max_rows)
     if detail is Detail.BASIC:
         rows = outcomes
     else:
+        # One row per check.
         shown = lookup(_failing_rows(claims, detail), F.broadcast(outcomes), ["check_name"])
         clean = outcomes.where("coalesce(unexpected, 0) = 0")
         rows = shown.unionByName(clean, allowMissingColumns=True)
@@ -84,7 +85,8 @@ def _failing_rows(claims: DataFrame, detail: Detail) -> DataFrame:
     if detail is Detail.SUMMARY:
         return top_per_key(failing, ["check_name"], _ROW_KEY, SAMPLES_PER_CHECK, "sample_no")
     numbered = number_rows(failing, ["check_name", *_ROW_KEY], "position")
-    earlier = block_offsets(failing, ["check_name"], earlier=F.lit(1))
-    return lookup(numbered, F.broadcast(earlier), ["check_name"]).select(
+    # One row per check.
+    earlier = F.broadcast(block_offsets(failing, ["check_name"], earlier=F.lit(1)))
+    return lookup(numbered, earlier, ["check_name"]).select(
         "check_name", *_ROW_KEY, (F.col("position") - F.col("earlier")).alias("sample_no")
     )

@@ -1,21 +1,28 @@
 """Entries in the Spark catalog, through which SQL and BI clients reach the warehouse.
 
-Tables are external, so withdrawing an entry never touches a file.
+Tables are external, so withdrawing an entry never touches a file. Entries that belong to anyone
+else are refused rather than replaced.
 """
 
 import os
 from collections.abc import Mapping, Sequence
+from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
 from pyspark.sql.types import StructField, StructType
 
+from claimlake.errors import NameTaken
 from claimlake.functions.literals import quoted
+from claimlake.sources.files import Folder
 
 
 def ensure_layer(spark: SparkSession, qualified_name: str, location: str) -> None:
-    """Create the database of `database.table` unless it exists."""
+    """Create the database of `database.table` at `location`, or make sure that it lies there."""
     database = qualified_name.partition(".")[0]
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION {quoted(location)}")
+    actual = unquote(spark.catalog.getDatabase(database).locationUri)
+    if Folder(spark, actual).path != Folder(spark, unquote(location)).path:
+        raise NameTaken(f"The database {database} belongs to {actual}; choose a catalog prefix")
 
 
 def publish_table(
@@ -23,7 +30,7 @@ def publish_table(
 ) -> None:
     """Point a table at these Parquet folders, creating it with its comments if it is new."""
     location = _one_pattern(folders)
-    if spark.catalog.tableExists(name):
+    if _is_published(spark, name):
         spark.sql(f"ALTER TABLE {name} SET LOCATION {quoted(location)}")
     else:
         spark.sql(
@@ -34,7 +41,7 @@ def publish_table(
 
 def withdraw_table(spark: SparkSession, name: str) -> None:
     """Remove a table's entry if there is one."""
-    if spark.catalog.tableExists(name):
+    if _is_published(spark, name):
         spark.sql(f"DROP TABLE {name}")
 
 
@@ -46,6 +53,14 @@ def publish_view(
     spark.sql(f"CREATE OR REPLACE VIEW {name} ({columns}) COMMENT {quoted(comment)} AS {query}")
 
 
+def _is_published(spark: SparkSession, name: str) -> bool:
+    if not spark.catalog.tableExists(name):
+        return False
+    if spark.catalog.getTable(name).tableType != "EXTERNAL":
+        raise NameTaken(f"{name} was not published by this library and is left as it is")
+    return True
+
+
 def _column_sql(field: StructField) -> str:
     typed, comment = f"{field.name} {field.dataType.simpleString()}", field.metadata.get("comment")
     return f"{typed} COMMENT {quoted(comment)}" if comment else typed

@@ -2,89 +2,101 @@
 
 Spark's CSV reader must give a whole file to one task as soon as a quoted cell may hold a line
 break, and it does not tell where in the file a record stood. Here files are read as lines in
-parallel blocks, and a running count of quotes tells which lines belong to one record.
+parallel blocks. A line with an odd number of quotes opens or closes a record of several lines, and
+only the lines of such records are shuffled to be put back together.
 """
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimlake.errors import MissingInput
-from claimlake.operators.lineage import checkpoint
-from claimlake.operators.ranking import block_offsets
+from claimlake.errors import BrokenInput, MissingInput
+from claimlake.operators.joins import lookup, sized_for_join
+from claimlake.operators.lineage import checkpoint, checkpoint_measured
+from claimlake.operators.ranking import earlier_total, number_rows
 
 # A quote in the middle of a cell, as in `5" needle`, neither opens nor closes anything.
-_LOOSE_QUOTE = r'(?<=[^,"])"(?=[^,"\r])'
+_DELIMITING_QUOTE = r'"(?:(?<![^,"]")|(?![^,"\r]))'
 _QUOTED_TEXT = r'"(?:[^"]++|"")*+'
 _ENDS_INSIDE_CELL = rf'^(?:(?:{_QUOTED_TEXT}"|(?!"))[^,]*+,)*+{_QUOTED_TEXT}\z'
 
+_LINE = ["file_name", "line_no"]
+
 
 def read_csv_records(spark: SparkSession, path: str, data_year: int) -> DataFrame:
     """The records of a file, folder or pattern, shaped like the `release_records` table.
 
     `record_no` is the line on which a record starts. A quote that has no partner fails the job
-    with its file, since every later record boundary in that file would be a guess.
+    with its file and line, since every later record boundary in that file would be a guess.
     """
     lines = _numbered(_read_lines(spark, path))
-    in_long_record = (F.col("switch") == 1) | (F.col("switches") % 2 == 1)
-    single = lines.where(~in_long_record).select("file_name", "line_no", "text")
-    return single.union(_joined(lines.where(in_long_record))).select(
+    lines = lookup(lines, sized_for_join(_lines_of_long_records(lines)), _LINE)
+    in_order = F.sort_array(F.collect_list(F.struct("line_no", "text")))
+    long_records = checkpoint(
+        lines.where("record_no IS NOT NULL")
+        .groupBy("file_name", "record_no")
+        .agg(F.array_join(in_order["text"], "\n").alias("text"))
+    )
+    return long_records.union(lines.where("record_no IS NULL").select(*_LINE, "text")).select(
         "file_name",
-        F.col("line_no").alias("record_no"),
+        "record_no",
         F.lit(data_year).alias("data_year"),
-        F.regexp_replace("text", r"\r\z", "").alias("record_text"),
+        F.rtrim("text", F.lit("\r")).alias("record_text"),
     )
 
 
 def _read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """All lines; `switch` is 1 on those that enter or leave a quoted cell."""
+    """All lines, with a `position` that rises by one from line to line within a `block`."""
     try:
         text = spark.read.text(path, lineSep="\n")
     except AnalysisException as error:
         if error.getCondition() == "PATH_NOT_FOUND":
             raise MissingInput(f"There are no CSV files at {path}") from error
         raise
-    quotes = F.regexp_count("value", F.lit('"')) - F.regexp_count("value", F.lit(_LOOSE_QUOTE))
-    # Block bounds depend on the size of the cluster, so both later passes must share one scan.
+    # Block bounds depend on the size of the cluster, so all later passes must share one scan.
     return checkpoint(
         text.select(
             F.col("_metadata.file_path").alias("file_name"),
             F.col("_metadata.file_block_start").alias("block"),
             F.monotonically_increasing_id().alias("position"),
             F.col("value").alias("text"),
-            (quotes % 2).alias("switch"),
+            (F.regexp_count("value", F.lit(_DELIMITING_QUOTE)) % 2 == 1).alias("has_odd_quotes"),
         )
     )
 
 
 def _numbered(lines: DataFrame) -> DataFrame:
-    """Add each line's number and the `switches` up to it, both counted from its file's start."""
-    amounts = {"line_no": F.lit(1), "switches": F.col("switch")}
-    offsets = block_offsets(lines, ["block"], within=["file_name"], **amounts)
-    balanced_files = (
-        lines.groupBy("file_name")
-        .agg(F.sum("switch").alias("total"))
-        .where(_require(F.col("total") % 2 == 0, F.lit("at the end")))
+    """Add `line_no`, which counts from 1 in each file."""
+    block = ["file_name", "block"]
+    shift = earlier_total("lines", ["block"], within=["file_name"]) + 1 - F.col("first")
+    shifts = (
+        lines.groupBy(*block)
+        .agg(F.count("*").alias("lines"), F.min("position").alias("first"))
+        .select(*block, shift.alias("shift"))
     )
-    so_far = Window.partitionBy("file_name", "block").orderBy("position")
-    totals = {name: F.col(name) + F.sum(amount).over(so_far) for name, amount in amounts.items()}
-    offsets = offsets.join(balanced_files, "file_name", "left_semi")
-    return lines.join(offsets, ["file_name", "block"]).withColumns(totals)
+    shifted = lookup(lines, sized_for_join(shifts), block, "inner")
+    return shifted.withColumn("line_no", F.col("position") + F.col("shift"))
 
 
-def _joined(pieces: DataFrame) -> DataFrame:
-    """Put the lines of each multi-line record back together."""
-    is_first = (F.col("switch") == 1) & (F.col("switches") % 2 == 1)
-    opens_cell = F.col("text").rlike(_ENDS_INSIDE_CELL)
-    ordered = F.sort_array(F.collect_list(F.struct("line_no", "text")))
-    return (
-        pieces.where(_require(~is_first | opens_cell, F.format_string("in line %d", "line_no")))
-        .groupBy("file_name", F.expr("(switches + 1) div 2").alias("record"))
-        .agg(F.min("line_no"), F.array_join(ordered["text"], "\n"))
-        .drop("record")
+def _lines_of_long_records(lines: DataFrame) -> DataFrame:
+    """The lines from each opening line to the next closing one, with the `record_no` they share."""
+    ends = lines.where("has_odd_quotes").select(
+        *_LINE, F.col("text").rlike(_ENDS_INSIDE_CELL).alias("can_open")
     )
-
-
-def _require(condition: Column, where: Column) -> Column:
-    message = F.format_string("Unbalanced quote %s of %s", where, "file_name")
-    return F.assert_true(condition, message).isNull()
+    spans = (
+        number_rows(checkpoint(ends), _LINE, "end_no")
+        .groupBy("file_name", F.expr("(end_no + 1) div 2"))
+        .agg(
+            F.min("line_no").alias("record_no"),
+            F.max("line_no").alias("last_line"),
+            ((F.count("*") == 2) & F.min_by("can_open", "line_no")).alias("is_balanced"),
+        )
+    )
+    first_broken = F.min(F.when(~F.col("is_balanced"), F.struct("file_name", "record_no")))
+    spans, found = checkpoint_measured(
+        spans, file=first_broken["file_name"], line=first_broken["record_no"]
+    )
+    if found["file"]:
+        raise BrokenInput(f"Unbalanced quote in line {found['line']} of {found['file']}")
+    every_line = F.explode(F.sequence("record_no", "last_line")).alias("line_no")
+    return spans.select("file_name", every_line, "record_no")

@@ -156,8 +156,6 @@ class StoredTable:
         latest = self.latest()
         if latest.snapshot is not None:
             self._commit(None, "drop", latest)
-            if self.catalog_name:
-                catalog.withdraw_table(self.spark, self.catalog_name)
 
     def stage(self, rows: DataFrame, definition: Definition) -> Snapshot:
         """Write rows to a new folder and count them back, without changing the table yet."""
@@ -169,14 +167,15 @@ class StoredTable:
         return Snapshot(definition, folders)
 
     def publish(self, snapshot: Snapshot, operation: str, after: Version) -> Snapshot:
-        """Make `snapshot` the table's content, provided that `after` is still its newest version."""
+        """Make `snapshot` the table's content, if `after` is still its newest version."""
         self._commit(snapshot, operation, after)
-        self._register(snapshot, after.snapshot)
         return snapshot
 
     def register(self) -> None:
         """Make the table known to a catalog that has not seen its last change."""
-        self._register(self.snapshot(), None)
+        snapshot = self.snapshot()
+        self._claim_layer()
+        self._update_catalog(snapshot, previous=snapshot)
 
     def _change(self, rows: DataFrame, parts: Iterable, marks: Mapping, operation: str) -> Snapshot:
         latest = self.latest()
@@ -192,21 +191,25 @@ class StoredTable:
         return self.publish(new, operation, latest)
 
     def _commit(self, snapshot: Snapshot | None, operation: str, after: Version) -> None:
+        self._claim_layer()
         version = Version(after.number + 1, self._clock(), operation, snapshot)
         if not self._log.create(f"{version.number}.json", _encode(version)):
             raise ConcurrentRun(f"{self.path} was changed by another run; nothing was published")
+        self._update_catalog(snapshot, after.snapshot)
 
-    def _register(self, snapshot: Snapshot, previous: Snapshot | None) -> None:
+    def _claim_layer(self) -> None:
+        if self.catalog_name:
+            catalog.ensure_layer(self.spark, self.catalog_name, posixpath.dirname(self.path))
+
+    def _update_catalog(self, snapshot: Snapshot | None, previous: Snapshot | None) -> None:
         if not self.catalog_name:
             return
-        definition = snapshot.definition
-        if previous is None or previous.definition != definition:
+        if not (snapshot and previous and snapshot.definition == previous.definition):
             catalog.withdraw_table(self.spark, self.catalog_name)
-        catalog.ensure_layer(self.spark, self.catalog_name, posixpath.dirname(self.path))
-        folders = list(snapshot.folders) or [f"{self.path}/data/empty"]
-        catalog.publish_table(
-            self.spark, self.catalog_name, definition.schema, definition.comment, folders
-        )
+        if snapshot:
+            schema, comment = snapshot.definition.schema, snapshot.definition.comment
+            folders = list(snapshot.folders) or [f"{self.path}/data/empty"]
+            catalog.publish_table(self.spark, self.catalog_name, schema, comment, folders)
 
 
 def _part_of(folder: str) -> str:

@@ -2,6 +2,7 @@
 
 import posixpath
 from dataclasses import dataclass
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -85,7 +86,7 @@ def preview(table: DataFrame, size: int) -> DataFrame:
 
     A plain `limit` would, when written out, take that many rows from every file first.
     """
-    files, wanted = sorted(table.inputFiles()), 1
+    files, wanted = sorted(map(unquote, table.inputFiles())), 1
     while wanted < len(files):
         some = table.sparkSession.read.schema(table.schema).parquet(*files[:wanted])
         if some.count() >= size:

@@ -17,6 +17,8 @@ from claimlake.sources.stored import StoredTable
 RAW, STAGING, MARTS, REPORTS = LAYERS = ("raw", "staging", "marts", "reports")
 PRODUCTION = "prod"
 
+_NAME = re.compile(r"\w+", re.ASCII)
+
 
 @dataclass(frozen=True)
 class Warehouse:
@@ -35,7 +37,7 @@ class Warehouse:
     in_catalog: bool = True
 
     def __post_init__(self):
-        if not re.fullmatch(r"\w+", self.catalog_prefix + self.target, re.ASCII):
+        if not _NAME.fullmatch(self.catalog_prefix + self.target):
             raise ClaimlakeError("Targets and catalog prefixes take letters, digits and _ only")
 
     def layer_name(self, layer: str) -> str:
@@ -53,7 +55,7 @@ class Warehouse:
 
     def table(self, layer: str, name: str) -> StoredTable:
         """A table of a layer, whether or not it exists yet."""
-        if layer not in LAYERS or not re.fullmatch(r"\w+", name, re.ASCII):
+        if layer not in LAYERS or not _NAME.fullmatch(name):
             raise ClaimlakeError(f"{layer}.{name} does not name a table in a layer of {LAYERS}")
         catalog_name = self.catalog_name(layer, name) if self.in_catalog else None
         return StoredTable(self.spark, f"{self.layer_path(layer)}/{name}", catalog_name)
@@ -64,7 +66,7 @@ class Warehouse:
             (layer, name)
             for layer in LAYERS
             for name in Folder(self.spark, self.layer_path(layer)).names()
-            if self.table(layer, name).exists()
+            if _NAME.fullmatch(name) and self.table(layer, name).exists()
         ]
 
     def read(self, name: str) -> DataFrame:

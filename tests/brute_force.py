@@ -9,6 +9,8 @@ from statistics import mean, stdev, variance
 
 from claimlake.schemas import RAW_CLAIMS, RAW_KEYS
 
+SIGNS = {"INSERT": 1, "DELETE": -1}
+
 claim_values = itemgetter(*RAW_CLAIMS.names)
 claim_key = itemgetter(*RAW_KEYS["raw_claims"])
 
@@ -39,7 +41,7 @@ def claims_at(base: Iterable[dict], log: Iterable[dict], moment: datetime) -> Co
     copies = Counter(map(claim_values, base))
     for change in log:
         if change["committed_at"] <= moment:
-            copies[claim_values(change)] += {"INSERT": 1, "DELETE": -1}.get(change["change_action"], 0)
+            copies[claim_values(change)] += SIGNS.get(change["change_action"], 0)
     return +copies
 
 

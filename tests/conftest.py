@@ -49,7 +49,8 @@ def odd_tables(tmp_path_factory) -> str:
 @pytest.fixture
 def warehouse(spark, tmp_path) -> Warehouse:
     """An empty warehouse with catalog names of its own."""
-    return Warehouse(spark, str(tmp_path / "the warehouse"), catalog_prefix=f"t{uuid.uuid4().hex[:8]}_")
+    prefix = f"t{uuid.uuid4().hex[:8]}_"
+    return Warehouse(spark, str(tmp_path / "the warehouse"), catalog_prefix=prefix)
 
 
 @pytest.fixture

@@ -31,7 +31,8 @@ def row(table: str, **values) -> dict:
 def claim(npi=NPI, code=CODE, year=2022, place="O", services=10, paid=20, **values) -> dict:
     usual = dict.fromkeys(MEASURES, 5) | {"load_date": date(2023, 6, 1)}
     given = {"tot_srvcs": services, "avg_mdcr_pymt_amt": paid, "place_of_srvc": place}
-    return row("raw_claims", rndrng_npi=npi, hcpcs_cd=code, data_year=year, **usual | given | values)
+    key = {"rndrng_npi": npi, "hcpcs_cd": code, "data_year": year}
+    return row("raw_claims", **key | usual | given | values)
 
 
 def provider(npi=NPI, year=2022, state="CA", loaded=date(2023, 6, 1), **values) -> dict:
@@ -45,7 +46,9 @@ def procedure(code=CODE, year=2022, text="Office visit", drug="N", loaded=date(2
     return row("raw_procedures", data_year=year, load_date=loaded, **values)
 
 
-def change(change_id, action, of_claim, update=False, at=datetime(2024, 1, 16), statement=1) -> dict:
+def change(
+    change_id, action, of_claim, update=False, at=datetime(2024, 1, 16), statement=1
+) -> dict:
     log_columns = {
         "change_id": change_id,
         "statement_id": statement,

@@ -5,27 +5,27 @@ from itertools import product
 from random import Random
 
 from claimlake.defaults import REPORT_TIME
+from claimlake.history.queries import RESTORE_POINT
 from claimlake.schemas import RELEASE_COLUMNS
 from tests import made_up
 from tests.made_up import CODE, MEASURES, NPI, row
 
 # `a|b` with `c` and `a` with `b|c` give the same claim key.
-NPIS = [NPI, NPI, "0000000002", "0000000003", " 000000003", "é5", "", "a|b", "a", "😀", "￮"]
+NPIS = [NPI, NPI, "0000000002", "0000000003", " 000000003", "é5", "", "a|b", "a", "😀", "\uffee"]
 CODES = [CODE, CODE, CODE, "J4471", "j4471", "0", "00100", "9Z", "", "b|c", "c"]
 PLACES = ["O", "O", "F", "F", None, "", "f"]
 AMOUNTS = [None, 0, 0.01, -0.01, 0.5, 3, 3, 12.35, 100, -41.2, 500000, 500000.01, 9999999999.99]
 YEARS = [2018, 2020, 2021, 2022, 2022]
 LOAD_DATES = [date(2023, 6, 1), date(2023, 9, 9)]
-TEXTS = [None, "", " ", "NA", "Dorvan", " DORÉ ", "Tudor, Jr.", 'the "big" one', "two\nlines", "5%_\\"]
-NUMBERS = ["", "7", " 12.345 ", "-0.005", "+1e3", ".5", "5.", "1,234.56", "$41.20", "*", "1e10", "99.95"]
+TEXTS = [None, "", " ", "NA", "Dorvan", " DORÉ ", "Tudor, Jr."]
+TEXTS += ['the "big" one', "two\nlines", "5%_\\"]
+NUMBERS = ["", "7", " 12.345 ", "-0.005", "+1e3", ".5", "5."]
+NUMBERS += ["1,234.56", "$41.20", "*", "1e10", "99.95"]
 USERS = ["analyst001@claims.example", "Analyst001@Claims.Example", "b@claims.example", "", None]
 
 # Moments on, just before and just after those that the reports look at.
-MOMENTS = [
-    moment + timedelta(microseconds=offset)
-    for moment in (*(REPORT_TIME - timedelta(days) for days in (30, 7, 1, 0)), datetime(2024, 1, 15, 1, 57))
-    for offset in (-1, 0, 1)
-]
+BOUNDS = [*(REPORT_TIME - timedelta(days) for days in (30, 7, 1, 0)), RESTORE_POINT]
+MOMENTS = [bound + timedelta(microseconds=offset) for bound in BOUNDS for offset in (-1, 0, 1)]
 
 
 def odd_tables(seed: int = 1) -> dict[str, list[dict]]:
@@ -70,14 +70,18 @@ def odd_providers(random: Random) -> list[dict]:
         "zip5": ["00001", "00002", "", None],
     }
     loads = random.sample(list(product(NPIS[1:-1], YEARS[:-1], LOAD_DATES)), 40)
-    rows = [made_up.provider(npi, y, loaded=day, **drawn(random, **choices)) for npi, y, day in loads]
+    rows = [
+        made_up.provider(npi, year, loaded=day, **drawn(random, **choices))
+        for npi, year, day in loads
+    ]
     return rows + rows[:5]
 
 
 def odd_procedures(random: Random) -> list[dict]:
+    choices = {"text": TEXTS, "drug": ["Y", "n", None]}
     loads = random.sample(list(product(CODES[2:-1], YEARS[:-1], LOAD_DATES)), 30)
     rows = [
-        made_up.procedure(code, year, loaded=day, **drawn(random, text=TEXTS, drug=["Y", "n", None]))
+        made_up.procedure(code, year, loaded=day, **drawn(random, **choices))
         for code, year, day in loads
     ]
     return rows + rows[:5]
@@ -86,10 +90,10 @@ def odd_procedures(random: Random) -> list[dict]:
 def odd_changes(random: Random, base: list[dict], count: int) -> list[dict]:
     """A shuffled log that also deletes absent rows and inserts on taken keys."""
     held = random.sample(base, min(len(base), 40))
-    rows = held + [claim | drawn(random, load_date=[date(2024, 1, 9)], data_year=YEARS) for claim in held]
+    new = [claim | drawn(random, load_date=[date(2024, 1, 9)], data_year=YEARS) for claim in held]
     choices = {
         "action": ["INSERT", "INSERT", "INSERT", "DELETE", "DELETE", "insert"],
-        "of_claim": rows,
+        "of_claim": held + new,
         "update": [False, False, True],
         "at": MOMENTS,
         "statement": list(range(1, 60)),
@@ -100,8 +104,9 @@ def odd_changes(random: Random, base: list[dict], count: int) -> list[dict]:
 
 def odd_deliveries(random: Random, count: int) -> list[dict]:
     days = ["1970-01-01", "2022-09-30", "2022-10-01", "2022-12-31", "2023-01-01", "2023-07-01"]
-    # Clocks in New York skipped the first of these times.
-    times = ["2023-03-12 02:30", "2023-03-12 03:00", "2023-03-12 03:59:59.999999", "2023-11-05 01:30"]
+    # Clocks in New York skipped the first of these times and showed the last one twice.
+    times = ["2023-03-12 02:30", "2023-03-12 03:00", "2023-03-12 03:59:59.999999"]
+    times.append("2023-11-05 01:30")
     choices = {
         "claim_id": [f"C{number}" for number in range(60)] + ["c1", "C1 ", ""] + ["HOT"] * 30,
         "member_id": ["M1", "m1", "M2", "M3", ""],
@@ -128,7 +133,7 @@ def odd_release(random: Random) -> list[dict]:
         header, *data = made_up.csv_records([drawn(random, **choices) for _ in range(60)], columns)
         data += ["", " \t", "cut,short", data[0], data[1] + ",surplus", ",,,"]
         random.shuffle(data)
-        lines = ["﻿" + header.replace(",", " , "), *data]
+        lines = ["\ufeff" + header.replace(",", " , "), *data]
         records += made_up.release_file(name, lines, year, first_no=1 + 7 * number)
     records += made_up.release_file("empty.csv", ["Rndrng_NPI"], 2021)
     random.shuffle(records)

@@ -14,7 +14,12 @@ from tests import made_up
 from tests.made_up import change, claim, procedure, provider
 from tests.support import stopping_before_commit
 
-BASE = [claim(tot_benes=11), claim(place="F", tot_benes=40), claim("gone"), claim("calm", year=2020)]
+BASE = [
+    claim(tot_benes=11),
+    claim(place="F", tot_benes=40),
+    claim("gone"),
+    claim("calm", year=2020),
+]
 
 
 def day(number: int) -> datetime:
@@ -79,11 +84,12 @@ def test_a_refresh_in_steps_with_a_stop_equals_a_rebuild(fact, star, history_wit
 def test_a_refresh_picks_up_changes_that_reach_the_log_late(fact, star, history_with):
     on_time = change(2, "INSERT", claim("new"), at=day(12))
     refresh_fact(fact, history_with(on_time), star, day(15))
-    refresh_fact(fact, history_with(on_time, change(1, "DELETE", BASE[2], at=day(11))), star, day(16))
+    late = change(1, "DELETE", BASE[2], at=day(11))
+    refresh_fact(fact, history_with(on_time, late), star, day(16))
     assert people_by_provider(fact) == {made_up.NPI: 40, "new": 5, "calm": 5}
 
 
-def test_only_a_candidate_that_passes_its_tests_goes_live(spark, warehouse, fact, star, history_with):
+def test_only_a_candidate_that_passes_goes_live(spark, warehouse, fact, star, history_with):
     live = fact.latest()
     bad = history_with(change(1, "INSERT", claim("new", paid=-1)))
     assert rebuild_and_swap(warehouse, bad, star, day(20)) == (FACT, 3, 4, 1, 1, False, 3)

@@ -50,8 +50,9 @@ def test_a_merge_stamps_only_what_it_writes_and_rewrites_only_touched_years(spar
     assert table.snapshot() == seeded
     for _ in range(2):
         claim_merge.merge_backlog(table, log, NOW)
+    merged = table.read().select("provider_npi", "avg_medicare_payment", "stream_processed_at")
     assert_same_rows(
-        table.read().select("provider_npi", "avg_medicare_payment", "stream_processed_at").collect(),
+        merged.collect(),
         [("same", 20, None), ("updated", 2, NOW), ("new", 3, NOW), ("old", 20, None)],
     )
     assert table.read(parts=[2020]).inputFiles() == table.read(seeded, [2020]).inputFiles()

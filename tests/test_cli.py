@@ -9,11 +9,19 @@ from claimlake.cli import main
 from claimlake.functions.calendar import utc_now
 from claimlake.named import NAMED_QUERIES
 from claimlake.plain_sql import plain_sql
-from claimlake.sources.warehouse import RAW, REPORTS, STAGING
+from claimlake.sources.warehouse import RAW, REPORTS
 from tests import made_up
 from tests.made_up import change, claim, release_row
 from tests.support import assert_same_rows, sql_rows
 
+pytestmark = pytest.mark.usefixtures("spark")
+
+REPORT_NAMES = [
+    "secured_fact_rows",
+    "state_drillthrough",
+    "fact_negative_amounts",
+    "slowest_queries",
+]
 SMALL_MARTS = " ".join(
     f"--mart-min {mart}=1"
     for mart in ("fct_claims", "dim_providers", "dim_procedures", "dim_geography")
@@ -21,7 +29,7 @@ SMALL_MARTS = " ".join(
 
 
 @pytest.fixture
-def run(spark, capsys):
+def run(capsys):
     """Runs a command line, checks its exit status and gives what it printed."""
 
     def run(line: str, status: int = 0) -> str:
@@ -97,7 +105,7 @@ def test_recovering_from_a_bad_load(run_on_warehouse, warehouse, csv_of, tmp_pat
     assert "raw.evidence" in run_on_warehouse(f"clone {tmp_path}/sandbox")
 
 
-def test_following_the_change_log(spark, run_on_warehouse, warehouse, csv_of, tmp_path):
+def test_following_the_change_log(run_on_warehouse, warehouse, csv_of, tmp_path):
     new = change(1, "INSERT", claim("new", paid=-1), at=utc_now() - timedelta(hours=1))
     log = made_up.write_file(tmp_path / "changes" / "1.parquet", "claim_changes", [new])
     run_on_warehouse(f"ingest --csv {csv_of(release_row())}")
@@ -112,15 +120,17 @@ def test_following_the_change_log(spark, run_on_warehouse, warehouse, csv_of, tm
     assert warehouse.read("fct_claims").count() == 2
 
 
-def test_reports_over_a_built_warehouse(spark, run, run_on_warehouse, warehouse, odd_tables, tmp_path):
+def test_reports_over_a_built_warehouse(
+    spark, run, run_on_warehouse, warehouse, odd_tables, tmp_path
+):
     run_on_warehouse(f"import-tables --source {odd_tables}")
     run_on_warehouse("build")
-    for name in ("secured_fact_rows", "state_drillthrough", "fact_negative_amounts", "slowest_queries"):
+    for name in REPORT_NAMES:
         run(f"query {name} --tables '{warehouse.root}' --now 2024-01-20 --output {tmp_path / name}")
         rows = spark.read.parquet(str(tmp_path / name))
         assert_same_rows(rows.collect(), sql_rows(odd_tables, plain_sql(name), rows.columns))
-    run(f"register --warehouse '{warehouse.root}' --catalog-prefix other_{warehouse.catalog_prefix}")
-    assert spark.table(f"other_{warehouse.catalog_name(STAGING, 'stg_claims')}").count() == 440
+    run(f"register --warehouse '{warehouse.root}' --catalog-prefix anew_")
+    assert spark.table("anew_staging.stg_claims").count() == 440
 
 
 def test_query_parameters_are_read_by_their_types(run, odd_tables):

@@ -5,14 +5,15 @@ from random import Random
 
 import pytest
 
-from claimlake.errors import MissingInput
+from claimlake.errors import BrokenInput, MissingInput
 from claimlake.ingest.release import FILE_ORDER, Release
 from claimlake.schemas import RELEASE_COLUMNS
 from claimlake.sources.csv_files import read_csv_records
 from tests import made_up
 from tests.support import settings
 
-PIECES = ["a", "NA", "007", " ", ",", '"', "\n", "\r\n", "\r", "\\", "\t", "#", "\0", "é", "😀", "null"]
+PIECES = ["a", "NA", "007", " ", ",", '"', "\n", "\r\n", "\r"]
+PIECES += ["\\", "\t", "#", "\0", "é", "😀", "null"]
 TINY_BLOCKS = {"spark.sql.files.maxPartitionBytes": "2000", "spark.sql.files.openCostInBytes": "0"}
 
 
@@ -24,12 +25,13 @@ def cells_of(spark, path, *columns) -> list[tuple]:
 @pytest.mark.parametrize("line_end", ["\n", "\r\n"])
 def test_any_cells_survive_a_round_trip_through_files_read_in_blocks(spark, tmp_path, line_end):
     random = Random(1)
+
+    def any_cell() -> str:
+        return "".join(random.choices(PIECES, k=random.randint(0, 3)))
+
     expected = []
     for name in ("first.csv", "second.csv"):
-        rows = [
-            {key: "".join(random.choices(PIECES, k=random.randint(0, 3))) for key in RELEASE_COLUMNS}
-            for _ in range(100)
-        ]
+        rows = [{column: any_cell() for column in RELEASE_COLUMNS} for _ in range(100)]
         records = made_up.csv_records(rows, random.sample(list(RELEASE_COLUMNS), 29))
         (tmp_path / name).write_bytes(line_end.join(records).encode("utf-8-sig"))
         expected += [tuple(cell or None for cell in row.values()) for row in rows]
@@ -38,7 +40,8 @@ def test_any_cells_survive_a_round_trip_through_files_read_in_blocks(spark, tmp_
 
 
 def test_each_file_is_read_by_its_own_header(spark, tmp_path):
-    (tmp_path / "a.csv").write_text(' HCPCS_Cd ,New,"Rndrng_NPI",hcpcs_cd\nA1,x,01,again,more\n\n \nA2\n')
+    header = ' HCPCS_Cd ,New,"Rndrng_NPI",hcpcs_cd'
+    (tmp_path / "a.csv").write_text(f"{header}\nA1,x,01,again,more\n\n \nA2\n")
     (tmp_path / "b.csv.gz").write_bytes(gzip.compress(b'rndrng_npi,hcpcs_desc\n"",5" needle\n'))
     assert cells_of(spark, tmp_path, "rndrng_npi", "hcpcs_cd", "hcpcs_desc") == [
         ("01", "A1", None),
@@ -52,9 +55,11 @@ def test_an_absent_path_is_named(spark, tmp_path):
         read_csv_records(spark, str(tmp_path / "nowhere"), 2022)
 
 
-def test_an_unclosed_quote_fails_rather_than_swallowing_records(spark, tmp_path):
-    (tmp_path / "cut.csv").write_text('rndrng_npi,hcpcs_cd\n1,"A\n2,B\n3,C\n')
-    with pytest.raises(Exception, match="Unbalanced quote .*cut.csv"):
+@pytest.mark.parametrize("records", ['1,"A\n2,B\n', '1,A"\n2,B"\n'])
+def test_an_unbalanced_quote_fails_rather_than_swallowing_records(spark, tmp_path, records):
+    for name in ("first.csv", "second.csv"):
+        (tmp_path / name).write_text(f"rndrng_npi,hcpcs_cd\n{records}")
+    with pytest.raises(BrokenInput, match="Unbalanced quote in line 2 of .*first.csv"):
         cells_of(spark, tmp_path, "rndrng_npi")
 
 

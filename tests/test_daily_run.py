@@ -68,7 +68,7 @@ def test_each_year_runs_as_far_as_its_gates_allow(spark, tmp_path):
 
 def test_a_run_survives_two_failed_loads_and_then_signals_success(run_of):
     run = run_of(release_row())
-    run.read_release.side_effect = [OSError("flaky"), OSError("flaky"), run.read_release.return_value]
+    run.read_release.side_effect = [OSError(), OSError(), run.read_release.return_value]
     assert {step.status for step in run.run()} == {"passed"}
     run.on_success.assert_called_once()
 

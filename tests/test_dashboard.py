@@ -24,7 +24,7 @@ from tests.support import assert_same_rows, sql_rows
     ],
 )
 def test_measures_under_any_slicers_equal_a_flat_join(spark, odd_tables, by, slicers):
-    conditions = " AND ".join(["true", *(f"{name} IN {values}" for name, values in slicers.items())])
+    conditions = " AND ".join(f"{name} IN {values}" for name, values in slicers.items()) or "true"
     expected = sql_rows(
         odd_tables,
         f"""SELECT {"".join(f"{name}, " for name in by)} sum(payment), count(DISTINCT provider_npi)
@@ -63,7 +63,11 @@ def test_access_needs_a_grant_in_every_role(star_over, user, default_region, vis
 
     star = star_over(
         raw_claims=map(claim, ["west", "company", "south", "unknown"]),
-        raw_providers=[provider("west"), provider("company", ent_cd="O"), provider("south", 2022, "TX")],
+        raw_providers=[
+            provider("west"),
+            provider("company", ent_cd="O"),
+            provider("south", state="TX"),
+        ],
         user_region_mapping=grants("allowed_region", west="West", all="ALL", region_only="ALL"),
         user_facility_mapping=grants(
             "allowed_entity_type", west="Individual", all="ALL", entity_only="ALL"

@@ -17,7 +17,8 @@ from tests.support import assert_same_rows, sql_rows
 def test_small_provider_counts_are_exact(spark, odd_tables):
     exact = """SELECT hcpcs_cd, data_year, count(*), count(DISTINCT rndrng_npi)
                FROM raw_claims GROUP BY CUBE (hcpcs_cd, data_year)"""
-    assert_same_rows(approx_provider_counts(spark, odd_tables).collect(), sql_rows(odd_tables, exact))
+    found = approx_provider_counts(spark, odd_tables).collect()
+    assert_same_rows(found, sql_rows(odd_tables, exact))
 
 
 def test_large_provider_counts_are_close_and_unmoved_by_repeats(spark):

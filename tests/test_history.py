@@ -39,7 +39,8 @@ def reloaded(spark, tmp_path) -> StoredTable:
     path = str(tmp_path / "claims")
     for npi, moment in {"good": days_ago(5), "bad": days_ago(2)}.items():
         rows = made_up.frame(spark, "raw_claims", [claim(npi)])
-        StoredTable(spark, path, clock=lambda at=moment: at).replace(rows, DEFINITIONS["raw_claims"])
+        back_then = StoredTable(spark, path, clock=lambda at=moment: at)
+        back_then.replace(rows, DEFINITIONS["raw_claims"])
     return StoredTable(spark, path, clock=lambda: NOW)
 
 
@@ -110,4 +111,5 @@ def test_a_copy_has_its_note_and_is_never_overwritten(spark, reloaded, table):
     assert not recovery.copy_version(reloaded, table, "Another note", NOW)
     table.append(made_up.frame(spark, "raw_claims", [claim("only in the copy")]))
     assert table.snapshot().definition.comment == "Before the bad load"
-    assert (npis_in(table.read()), npis_in(reloaded.read())) == (["good", "only in the copy"], ["bad"])
+    assert npis_in(table.read()) == ["good", "only in the copy"]
+    assert npis_in(reloaded.read()) == ["bad"]

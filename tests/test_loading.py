@@ -12,7 +12,11 @@ from tests import made_up
 from tests.made_up import release_row
 from tests.support import stopping_before_commit
 
-ROWS = [release_row("1", "A"), release_row("1", "B", rndrng_prvdr_city="Later"), release_row("", "A")]
+ROWS = [
+    release_row("1", "A"),
+    release_row("1", "B", rndrng_prvdr_city="Later"),
+    release_row("", "A"),
+]
 
 
 @pytest.fixture
@@ -76,4 +80,5 @@ def test_tables_are_dropped_first_only_with_confirmation(warehouse, load):
     with pytest.raises(NotConfirmed):
         create_raw_tables(warehouse, drop_first=True)
     create_raw_tables(warehouse, ["raw_claims"], drop_first=True, confirmed=True)
-    assert create_raw_tables(warehouse) == {"raw_providers": 2, "raw_procedures": 2, "raw_claims": 0}
+    rows = create_raw_tables(warehouse)
+    assert rows == {"raw_providers": 2, "raw_procedures": 2, "raw_claims": 0}

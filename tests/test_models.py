@@ -39,7 +39,8 @@ def test_a_provider_comes_wholly_from_its_newest_year_and_load(star_over):
         provider(year=2022, loaded=date(2023, 1, 1), city="Older load"),
         provider(year=2022, loaded=date(2023, 2, 1), city=None),
     ]
-    assert by_key(star_over(raw_providers=rows).providers, "source_data_year", "city") == {2022: None}
+    providers = star_over(raw_providers=rows).providers
+    assert by_key(providers, "source_data_year", "city") == {2022: None}
 
 
 def test_display_names(star_over):
@@ -50,7 +51,12 @@ def test_display_names(star_over):
         provider("nameless", ent_cd=None, last_org_name=None),
     ]
     names = by_key(star_over(raw_providers=rows).providers, "provider_npi", "provider_name")
-    assert names == {"full": "Dorvan, Ana B", "lone": "Dorvan,", "company": " Clinic ", "nameless": ""}
+    assert names == {
+        "full": "Dorvan, Ana B",
+        "lone": "Dorvan,",
+        "company": " Clinic ",
+        "nameless": "",
+    }
 
 
 def test_area_classes_have_gaps_for_providers_but_not_for_states(star_over):

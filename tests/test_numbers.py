@@ -23,7 +23,8 @@ READABLE = {
     "0" * 50 + "1": "1",
     "9999999999.994": "9999999999.99",
 }
-UNREADABLE = ["1,234.56", "$41.20", "NA", "*", "", ".", "1e", "--1", "1 2", "7\n", "\t7", "١٢", "NaN"]
+UNREADABLE = ["1,234.56", "$41.20", "NA", "*", ""]
+UNREADABLE += [".", "1e", "--1", "1 2", "7\n", "\t7", "١٢", "NaN"]
 TOO_LARGE = ["9999999999.995", "1e10", "1e9999", "1e999999999"]
 
 

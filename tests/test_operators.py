@@ -9,11 +9,11 @@ from statistics import median
 import pytest
 from pyspark.sql import functions as F
 
-from claimlake.operators import joins
+from claimlake.operators import joins, ranking
 from claimlake.operators.components import connected_components
 from claimlake.operators.joins import lookup, sized_for_join
 from claimlake.operators.medians import exact_medians
-from claimlake.operators.ranking import rank_descending, running_totals
+from claimlake.operators.ranking import rank_descending, running_totals, top
 from claimlake.operators.shaping import listed_rows, repeat_rows
 from claimlake.operators.sieve import sift
 from claimlake.operators.trimming import trim_outliers
@@ -80,6 +80,15 @@ def test_running_totals_and_ranks_span_all_ranges(spark):
     assert [row.rank for row in ranks] == [1 + sum(n > own for n in numbers) for own in numbers]
 
 
+def test_a_long_top_list_is_the_same_when_numbered_in_parallel(spark, monkeypatch):
+    rows = spark.range(1_000).selectExpr("id", "id % 7 AS value")
+    merged = top(rows, [F.desc("value"), "id"], 200, "rank")
+    monkeypatch.setattr(ranking, "MAX_ROWS_TO_MERGE", 0)
+    parallel = top(rows, [F.desc("value"), "id"], 200, "rank")
+    assert parallel.dtypes == merged.dtypes and "TakeOrdered" not in final_plan(parallel)
+    assert_same_rows(parallel.collect(), merged.collect())
+
+
 def test_rows_with_many_copies_are_repeated_in_runs(spark):
     copies = {"none": 0, "negative": -2, "one": 1, "full": 5, "over": 6, "two runs": 10, "many": 23}
     rows = listed_rows(spark, copies.items(), "name string, copies bigint")
@@ -88,7 +97,8 @@ def test_rows_with_many_copies_are_repeated_in_runs(spark):
 
 def test_exact_medians_equal_those_of_sorted_lists(spark):
     random = Random(1)
-    groups = {None: [1, 2], "no values": [None], "far apart": [-(10**12), 10**20], "equal": [7] * 50}
+    groups = {None: [1, 2], "no values": [None], "far apart": [-(10**12), 10**20]}
+    groups["equal"] = [7] * 50
     for size in range(1, 40):
         reach = 10 ** random.randint(1, 8)
         groups[f"size {size}"] = [None, *(random.randint(-reach, reach) for _ in range(size))]

@@ -41,7 +41,9 @@ def test_one_provider_is_looked_up_in_the_scan(plan_of):
     assert "EqualTo(rndrng_npi,9000000001)" in plan_of("provider_detail_card")
 
 
-@pytest.mark.parametrize("name", ["raw_claims_suite", "fact_tests", "slicer_totals", "state_summary"])
+@pytest.mark.parametrize(
+    "name", ["raw_claims_suite", "fact_tests", "slicer_totals", "state_summary"]
+)
 def test_the_claims_are_scanned_once(plan_of, name):
     assert plan_of(name).count("raw_claims.parquet") == 1
 
@@ -50,6 +52,8 @@ def test_the_largest_points_are_picked_without_sorting_all_of_them(plan_of):
     assert "TakeOrderedAndProject(limit=10000" in plan_of("top_scatter_points")
 
 
-@pytest.mark.parametrize("name", ["provider_share", "claims_as_of_offset", "provider_cost_outliers"])
+@pytest.mark.parametrize(
+    "name", ["provider_share", "claims_as_of_offset", "provider_cost_outliers"]
+)
 def test_no_window_runs_over_the_rows_of_a_hot_key(plan_of, name):
     assert not re.search("Window|SinglePartition", plan_of(name))

@@ -36,7 +36,8 @@ def test_a_damaged_calendar_is_found_in_the_published_table(warehouse, star_over
     build_marts(warehouse, star_over(), STATIC)
     table = warehouse.table(MARTS, "dim_date")
     days = table.read()
-    table.replace(days.where("year_month != '2020-02'").union(days.where("date_day = '2021-01-01'")))
+    doubled = days.where("date_day = '2021-01-01'")
+    table.replace(days.where("year_month != '2020-02'").union(doubled))
     assert failures(run_model_tests(Star(warehouse), ["dim_date"])) == {
         ("date_day", "no_gaps"): (1, "fail"),
         ("date_day", "unique"): (2, "fail"),
@@ -54,15 +55,18 @@ def test_the_mart_gate_names_every_mart_below_its_minimum(star_over):
     counts = gates.mart_row_counts(star_over(raw_claims=[claim()]), minimums)
     with pytest.raises(GateFailed) as failure:
         gates.require_filled_marts(counts)
-    assert [mart for mart in minimums if mart in str(failure.value)] == ["dim_providers", "dim_date"]
+    named = [mart for mart in minimums if mart in str(failure.value)]
+    assert named == ["dim_providers", "dim_date"]
 
 
 def test_validations_show_as_much_as_asked_and_are_all_kept(spark, table):
-    rows = [*(claim(f"{n}", place="x") for n in range(7)), claim(paid=-1), claim(year=2021, place=None)]
+    rows = [claim(f"{n}", place="x") for n in range(7)]
+    rows += [claim(paid=-1), claim(year=2021, place=None)]
     claims = made_up.frame(spark, "raw_claims", rows)
     shown = {Detail.BASIC: [0], Detail.SUMMARY: range(1, 6), Detail.COMPLETE: range(1, 8)}
     for day, (detail, numbers) in zip([1, 1, 2], shown.items()):
-        report = validate_claims(claims, table, date(2024, 1, day), 2022, detail, min_rows=8).collect()
+        run_date = date(2024, 1, day)
+        report = validate_claims(claims, table, run_date, 2022, detail, min_rows=8).collect()
         places = [row.sample_no for row in report if row.check_name == "place_in_set"]
         assert sorted(places) == list(numbers)
         failed = {row.check_name: row.unexpected for row in report if not row.success}
@@ -87,9 +91,10 @@ def test_the_stored_validation_samples_rows_that_really_fail(spark, odd_tables):
 
 @pytest.mark.parametrize("size, rows, files", [(2, 2, 1), (7, 7, 4), (100, 18, 6)])
 def test_a_sample_reads_no_more_files_than_it_needs(spark, tmp_path, size, rows, files):
+    tables = tmp_path / "the tables"
     for npi in "123456":
         claims = [claim(npi, code, paid=None) for code in "ABC"]
-        made_up.write_file(tmp_path / "raw_claims.parquet" / f"{npi}.parquet", "raw_claims", claims)
-    sample = raw_claims_sample(spark, str(tmp_path), size)
+        made_up.write_file(tables / "raw_claims.parquet" / f"{npi}.parquet", "raw_claims", claims)
+    sample = raw_claims_sample(spark, str(tables), size)
     taken = sample.collect()
     assert (len(taken), len(set(taken)), len(sample.inputFiles())) == (rows, rows, files)

@@ -3,7 +3,7 @@ from dataclasses import replace
 import pytest
 from pyspark.sql.types import StructType
 
-from claimlake.errors import ClaimlakeError, ConcurrentRun, MissingInput
+from claimlake.errors import ClaimlakeError, ConcurrentRun, MissingInput, NameTaken
 from claimlake.operators.shaping import listed_rows
 from claimlake.schemas import BIGINT, TEXT, column
 from claimlake.sources import stored
@@ -83,6 +83,24 @@ def test_sql_sees_every_change_and_the_comments(spark, warehouse, notes):
     assert not spark.catalog.tableExists(table.catalog_name)
 
 
+def test_a_second_warehouse_cannot_take_over_the_catalog_names(spark, warehouse, notes, tmp_path):
+    live = warehouse.table(MARTS, "notes")
+    live.replace(notes((1, "live")), NOTES)
+    intruder = replace(warehouse, root=str(tmp_path / "sandbox")).table(MARTS, "notes")
+    with pytest.raises(NameTaken):
+        intruder.replace(notes((1, "sandbox")), NOTES)
+    assert notes_in(spark.table(live.catalog_name)) == ["live"] and not intruder.exists()
+
+
+def test_a_managed_table_of_the_same_name_is_never_dropped(spark, warehouse, notes):
+    warehouse.table(MARTS, "other").create(NOTES)
+    table = warehouse.table(MARTS, "notes")
+    notes((1, "foreign")).write.saveAsTable(table.catalog_name)
+    with pytest.raises(NameTaken):
+        table.create(NOTES)
+    assert notes_in(spark.table(table.catalog_name)) == ["foreign"]
+
+
 def test_a_clone_and_its_origin_go_separate_ways(warehouse, notes, tmp_path):
     sandbox = replace(warehouse, root=str(tmp_path / "sandbox"), in_catalog=False)
     origin, clone = warehouse.table(MARTS, "notes"), sandbox.table(MARTS, "notes")
@@ -100,7 +118,7 @@ def test_a_clone_and_its_origin_go_separate_ways(warehouse, notes, tmp_path):
     "target, isolated, name",
     [("dev", True, "dev_marts"), ("dev", False, "marts"), ("prod", True, "marts")],
 )
-def test_layers_are_prefixed_only_when_isolated_outside_production(warehouse, target, isolated, name):
+def test_layers_are_prefixed_when_isolated_outside_production(warehouse, target, isolated, name):
     environment = replace(warehouse, target=target, schema_isolation=isolated)
     assert (environment.layer_name(RAW), environment.layer_name(MARTS)) == (RAW, name)
 

@@ -37,7 +37,7 @@ FEED_AND_RESULT = {
 
 
 @pytest.mark.parametrize("name", CONSUMERS)
-def test_a_stream_resumes_without_losing_or_repeating_rows(spark, odd_tables, tmp_path, table, name):
+def test_resuming_neither_loses_nor_repeats_rows(spark, odd_tables, tmp_path, table, name):
     source, sql = FEED_AND_RESULT[name]
     rows = pq.read_table(f"{odd_tables}/{source}.parquet").to_pylist()
     feed = Feed(spark, str(tmp_path / "feed"), INPUT_TABLES[source])
@@ -99,7 +99,8 @@ def test_batches_without_effective_changes_write_no_version(table, feed_of):
 
 
 def test_an_hourly_stream_takes_what_waits_and_keeps_running(table, feed_of):
-    stream = claim_streams.append_new_claims(feed_of(change(1, "INSERT", claim())), table, hourly=True)
+    feed = feed_of(change(1, "INSERT", claim()))
+    stream = claim_streams.append_new_claims(feed, table, hourly=True)
     try:
         while stream.lastProgress is None:
             assert not stream.awaitTermination(0.2)
