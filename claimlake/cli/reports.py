@@ -10,6 +10,7 @@ from typing import Any
 from claimlake.cli import options
 from claimlake.cli.options import Commands, warehouse_of, warehouse_options
 from claimlake.dashboard.extract import EXTRACT_TABLE, refresh_extract
+from claimlake.dashboard.views import WHOLE, View
 from claimlake.errors import ClaimlakeError
 from claimlake.named import NAMED_QUERIES
 from claimlake.plans.star import Star
@@ -32,6 +33,16 @@ def add_commands(commands: Commands) -> None:
     parser.add_argument(
         "--set", type=options.assignment, action="append", default=[], metavar="PARAMETER=VALUE"
     )
+    visuals = parser.add_argument_group("dashboard visuals")
+    visuals.add_argument(
+        "--slice",
+        type=options.assignment,
+        action="append",
+        default=[],
+        metavar="ATTRIBUTE=VALUE",
+        help="keep only such facts; repeat an attribute to allow several values",
+    )
+    visuals.add_argument("--as-user", metavar="ADDRESS", help="show only what this user may see")
 
 
 def extract(args: Namespace) -> None:
@@ -53,9 +64,13 @@ def run_query(args: Namespace) -> None:
     types = _parameters(query)
     clock = {"now": args.now, "load_date": args.now.date(), "run_date": args.now.date()}
     values = {name: value for name, value in clock.items() if name in types}
+    if (view := _view_of(args)) != WHOLE:
+        if "view" not in types:
+            raise ClaimlakeError(f"{args.name} cannot be sliced or restricted to a user")
+        values["view"] = view
     for name, text in args.set:
-        if name not in types:
-            raise ClaimlakeError(f"{args.name} takes {', '.join(types) or 'no parameters'}")
+        if name not in types.keys() - {"view"}:
+            raise ClaimlakeError(f"{args.name} has no parameter {name} to set")
         try:
             values[name] = _READERS.get(types[name], json.loads)(text)
         except ValueError as error:
@@ -63,6 +78,13 @@ def run_query(args: Namespace) -> None:
     options.deliver(query(options.session_of(args), args.tables, **values), args)
 
 
+def _view_of(args: Namespace) -> View:
+    slicers: dict[str, list[str]] = {}
+    for attribute, value in args.slice:
+        slicers.setdefault(attribute, []).append(value)
+    return View(slicers, args.as_user)
+
+
 def _parameters(query: Callable) -> dict[str, Any]:
     """The types of a query's parameters after the session and the path."""
     _, _, *parameters = inspect.signature(query).parameters.values()

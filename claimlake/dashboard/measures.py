@@ -5,6 +5,7 @@ large join as small as it can be, and turns the distinct count of providers into
 """
 
 from collections.abc import Collection, Mapping, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -37,6 +38,22 @@ PROCEDURE_ATTRIBUTES = ("hcpcs_description", "drug_indicator", "hcpcs_level", "h
 Slicers = Mapping[str, Collection]
 
 
+class Attributes(NamedTuple):
+    """Attribute names by the dimension that has them; keys of the fact need none."""
+
+    of_provider: list[str]
+    of_procedure: list[str]
+
+    @classmethod
+    def of(cls, star: Star, names: Sequence[str]) -> "Attributes":
+        """Sort the names, refusing those that the star schema does not have."""
+        names = [name for name in dict.fromkeys(names) if name not in GRAIN]
+        of_provider = [name for name in names if name not in PROCEDURE_ATTRIBUTES]
+        if unknown := [name for name in of_provider if name not in star.providers.columns]:
+            raise ClaimlakeError(f"The star schema has no attribute {', '.join(unknown)}")
+        return cls(of_provider, [name for name in names if name in PROCEDURE_ATTRIBUTES])
+
+
 def summed(*names: str) -> list[Column]:
     """The sums of columns under their own names."""
     return [F.sum(name).alias(name) for name in names]
@@ -86,28 +103,27 @@ def measures(star: Star, by: Sequence[str] = (), slicers: Slicers | None = None)
     values that it lets through; null meets none.
     """
     slicers = slicers or {}
-    used = [name for name in dict.fromkeys([*by, *slicers]) if name not in GRAIN]
-    of_procedure = [name for name in used if name in PROCEDURE_ATTRIBUTES]
-    of_provider = [name for name in used if name not in PROCEDURE_ATTRIBUTES]
-    if unknown := [name for name in of_provider if name not in star.providers.columns]:
-        raise ClaimlakeError(f"The star schema has no attribute {', '.join(unknown)}")
-
+    of_provider, of_procedure = Attributes.of(star, [*by, *slicers])
     facts = star.facts
     if of_procedure:
         facts = lookup(facts, star.procedures.select(CODE, *of_procedure), [CODE])
-    facts = _sliced(facts, {name: slicers[name] for name in slicers if name not in of_provider})
     finer = [name for name in by if name != NPI and name not in of_provider]
-    rows = totals(facts, NPI, *finer)
+    rows = totals(sliced(facts, slicers), NPI, *finer)
     if of_provider and finer:
         rows = with_provider(rows, star, *of_provider)
     elif of_provider:
         rows = rows.join(star.providers.select(NPI, *of_provider), NPI, "left")
-    rows = _sliced(rows, {name: slicers[name] for name in slicers if name in of_provider})
-    grouped = rows.groupBy(*by).agg(*summed(*SUMS, FACT_ROWS), F.count(NPI).alias(PROVIDERS))
-    return grouped.withColumn(AVG_COST, per_service())
+    return (
+        sliced(rows, slicers)
+        .groupBy(*by)
+        .agg(*summed(*SUMS, FACT_ROWS), F.count(NPI).alias(PROVIDERS))
+        .withColumn(AVG_COST, per_service())
+    )
 
 
-def _sliced(rows: DataFrame, slicers: Slicers) -> DataFrame:
+def sliced(rows: DataFrame, slicers: Slicers) -> DataFrame:
+    """The rows that meet every slicer whose attribute they carry."""
     for name, values in slicers.items():
-        rows = rows.where(F.col(name).isin(list(values)))
+        if name in rows.columns:
+            rows = rows.where(F.col(name).isin(list(values)))
     return rows

@@ -1,4 +1,7 @@
-"""The dashboard's visuals as named queries over the tables at a path."""
+"""The dashboard's visuals as named queries over the tables at a path.
+
+Those that take a `view` can be narrowed by slicers and shown as a restricted user sees them.
+"""
 
 from collections.abc import Sequence
 
@@ -7,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from claimlake.dashboard import estimates, geography, overview, providers, scatter, security, trends
 from claimlake.dashboard.extract import EXTRACT_TABLE, refresh_extract
 from claimlake.dashboard.measures import BASE_MEASURES, PAYMENT, Slicers, measures
+from claimlake.dashboard.views import WHOLE, View
 from claimlake.defaults import RELEASE_YEAR
 from claimlake.operators.shaping import with_report_types
 from claimlake.plans.fact import GRAIN
@@ -33,14 +37,16 @@ def dashboard_extract(spark: SparkSession, path: str, year: int | None = None) -
     return extract.read()
 
 
-def executive_kpis(spark: SparkSession, path: str, year: int = RELEASE_YEAR) -> DataFrame:
+def executive_kpis(
+    spark: SparkSession, path: str, year: int = RELEASE_YEAR, view: View = WHOLE
+) -> DataFrame:
     """A year's payment, its growth, the billing providers and the cost per service."""
-    return with_report_types(overview.headline_cards(Star.at(spark, path).facts, year))
+    return with_report_types(overview.headline_cards(view.at(spark, path).facts, year))
 
 
-def annual_trend(spark: SparkSession, path: str) -> DataFrame:
+def annual_trend(spark: SparkSession, path: str, view: View = WHOLE) -> DataFrame:
     """Payment, services and beneficiaries per year of the calendar."""
-    return with_report_types(overview.yearly_trend(Star.at(spark, path)))
+    return with_report_types(overview.yearly_trend(view.at(spark, path)))
 
 
 def sliced_measures(
@@ -48,97 +54,112 @@ def sliced_measures(
     path: str,
     by: Sequence[str] = DEFAULT_GROUPING,
     slicers: Slicers = DEFAULT_SLICERS,
+    view: View = WHOLE,
 ) -> DataFrame:
     """The five base measures of the facts that meet the slicers, grouped by chosen attributes."""
-    rows = measures(Star.at(spark, path), by, slicers)
+    rows = measures(view.at(spark, path), by, slicers)
     return with_report_types(rows.select(*by, *BASE_MEASURES))
 
 
-def slicer_totals(spark: SparkSession, path: str) -> DataFrame:
+def slicer_totals(spark: SparkSession, path: str, view: View = WHOLE) -> DataFrame:
     """The overview's totals for every setting of its four slicers."""
-    return with_report_types(overview.totals_for_all_slicers(Star.at(spark, path)))
+    return with_report_types(overview.totals_for_all_slicers(view.at(spark, path)))
 
 
-def top_procedures(spark: SparkSession, path: str, limit: int = 10) -> DataFrame:
+def top_procedures(
+    spark: SparkSession, path: str, limit: int = 10, view: View = WHOLE
+) -> DataFrame:
     """The procedure descriptions with the highest payment."""
-    return with_report_types(overview.best_paid_procedures(Star.at(spark, path), limit))
+    return with_report_types(overview.best_paid_procedures(view.at(spark, path), limit))
 
 
-def top_reimbursement_combos(spark: SparkSession, path: str) -> DataFrame:
+def top_reimbursement_combos(spark: SparkSession, path: str, view: View = WHOLE) -> DataFrame:
     """All combinations of specialty, procedure and region, ranked by payment."""
-    return with_report_types(overview.ranked_combinations(Star.at(spark, path)))
+    return with_report_types(overview.ranked_combinations(view.at(spark, path)))
 
 
-def state_summary(spark: SparkSession, path: str) -> DataFrame:
+def state_summary(spark: SparkSession, path: str, view: View = WHOLE) -> DataFrame:
     """Providers, payment, cost per service and share of the payment per state."""
-    return with_report_types(geography.state_totals(Star.at(spark, path)))
+    return with_report_types(geography.state_totals(view.at(spark, path)))
 
 
-def state_cost_comparison(spark: SparkSession, path: str) -> DataFrame:
+def state_cost_comparison(spark: SparkSession, path: str, view: View = WHOLE) -> DataFrame:
     """Actual and standardized payment per state and year, without territories."""
-    return with_report_types(geography.state_costs(Star.at(spark, path)))
+    return with_report_types(geography.state_costs(view.at(spark, path)))
 
 
-def state_drillthrough(spark: SparkSession, path: str, state: str = "CA") -> DataFrame:
+def state_drillthrough(
+    spark: SparkSession, path: str, state: str = "CA", view: View = WHOLE
+) -> DataFrame:
     """The providers of one state and their totals."""
-    return with_report_types(geography.providers_of_state(Star.at(spark, path), state))
+    return with_report_types(geography.providers_of_state(view.at(spark, path), state))
 
 
-def provider_share(spark: SparkSession, path: str) -> DataFrame:
+def provider_share(spark: SparkSession, path: str, view: View = WHOLE) -> DataFrame:
     """Each provider's share of the payment for a procedure in its state and year."""
-    return with_report_types(providers.shares_among_peers(Star.at(spark, path)))
+    return with_report_types(providers.shares_among_peers(view.at(spark, path)))
 
 
-def top_bottom_providers(spark: SparkSession, path: str, limit: int = 10) -> DataFrame:
+def top_bottom_providers(
+    spark: SparkSession, path: str, limit: int = 10, view: View = WHOLE
+) -> DataFrame:
     """The providers with the highest and with the lowest payment."""
-    return with_report_types(providers.highest_and_lowest_paid(Star.at(spark, path), limit))
+    return with_report_types(providers.highest_and_lowest_paid(view.at(spark, path), limit))
 
 
-def provider_name_search(spark: SparkSession, path: str, text: str = "dor") -> DataFrame:
+def provider_name_search(
+    spark: SparkSession, path: str, text: str = "dor", view: View = WHOLE
+) -> DataFrame:
     """The providers whose display name contains a typed text, with their totals."""
-    return with_report_types(providers.search_by_name(Star.at(spark, path), text))
+    return with_report_types(providers.search_by_name(view.at(spark, path), text))
 
 
-def provider_detail_card(spark: SparkSession, path: str, npi: str = "9000000001") -> DataFrame:
+def provider_detail_card(
+    spark: SparkSession, path: str, npi: str = "9000000001", view: View = WHOLE
+) -> DataFrame:
     """One provider's current details."""
-    return providers.detail_card(Star.at(spark, path), npi)
+    return providers.detail_card(view.at(spark, path), npi)
 
 
-def specialty_scatter(spark: SparkSession, path: str) -> DataFrame:
+def specialty_scatter(spark: SparkSession, path: str, view: View = WHOLE) -> DataFrame:
     """Volume, cost, providers and payment per specialty, with the ten best-paid marked."""
-    return with_report_types(providers.ranked_specialties(Star.at(spark, path)))
+    return with_report_types(providers.ranked_specialties(view.at(spark, path)))
 
 
-def specialties_with_other(spark: SparkSession, path: str, limit: int = 8) -> DataFrame:
+def specialties_with_other(
+    spark: SparkSession, path: str, limit: int = 8, view: View = WHOLE
+) -> DataFrame:
     """The measures of the best-paid specialties, with all the rest in one group."""
-    return with_report_types(providers.leading_specialties(Star.at(spark, path), limit))
+    return with_report_types(providers.leading_specialties(view.at(spark, path), limit))
 
 
-def fact_medians(spark: SparkSession, path: str) -> DataFrame:
+def fact_medians(spark: SparkSession, path: str, view: View = WHOLE) -> DataFrame:
     """The exact medians of services and of cost per service, per year and overall."""
-    return with_report_types(scatter.median_lines(Star.at(spark, path).facts))
+    return with_report_types(scatter.median_lines(view.at(spark, path).facts))
 
 
-def services_cost_quadrants(spark: SparkSession, path: str) -> DataFrame:
+def services_cost_quadrants(spark: SparkSession, path: str, view: View = WHOLE) -> DataFrame:
     """Every provider and procedure pair in its quadrant of volume against cost."""
-    return with_report_types(scatter.quadrants(Star.at(spark, path)))
+    return with_report_types(scatter.quadrants(view.at(spark, path)))
 
 
-def top_scatter_points(spark: SparkSession, path: str, limit: int = 10_000) -> DataFrame:
+def top_scatter_points(
+    spark: SparkSession, path: str, limit: int = 10_000, view: View = WHOLE
+) -> DataFrame:
     """As many of the best-paid provider and procedure pairs as a plot can show."""
-    return with_report_types(scatter.best_paid_points(Star.at(spark, path), limit))
+    return with_report_types(scatter.best_paid_points(view.at(spark, path), limit))
 
 
 def provider_cost_outliers(
-    spark: SparkSession, path: str, min_peers: int = 10, factor: float = 2.0
+    spark: SparkSession, path: str, min_peers: int = 10, factor: float = 2.0, view: View = WHOLE
 ) -> DataFrame:
     """Providers paid far more per service than their peers for the same procedure and year."""
-    return with_report_types(scatter.cost_outliers(Star.at(spark, path).facts, min_peers, factor))
+    return with_report_types(scatter.cost_outliers(view.at(spark, path).facts, min_peers, factor))
 
 
-def provider_yearly_growth(spark: SparkSession, path: str) -> DataFrame:
+def provider_yearly_growth(spark: SparkSession, path: str, view: View = WHOLE) -> DataFrame:
     """Every provider's payment per year and its growth over the year before."""
-    return with_report_types(trends.yearly_growth(Star.at(spark, path).facts))
+    return with_report_types(trends.yearly_growth(view.at(spark, path).facts))
 
 
 def paid_year_to_date(spark: SparkSession, path: str) -> DataFrame:
@@ -175,25 +196,22 @@ def secured_entity_totals(spark: SparkSession, path: str) -> DataFrame:
 def secured_fact_rows(spark: SparkSession, path: str, user: str = DEFAULT_USER) -> DataFrame:
     """The facts that one user may see when both roles apply."""
     star = Star.at(spark, path)
-    facts = security.visible_facts(star, user, _both_roles(star))
+    facts = security.visible_facts(star, user, security.all_roles(star.tables))
     return with_report_types(facts.select(*GRAIN, "census_region", "entity_type", PAYMENT))
 
 
 def secured_provider_share(spark: SparkSession, path: str, user: str = DEFAULT_USER) -> DataFrame:
     """Provider shares as one user sees them: of the visible and of the national payment."""
     star = Star.at(spark, path)
-    return with_report_types(security.visible_shares(star, user, _both_roles(star)))
+    shares = security.visible_shares(star, user, security.all_roles(star.tables))
+    return with_report_types(shares)
 
 
-def approx_provider_counts(spark: SparkSession, path: str) -> DataFrame:
+def approx_provider_counts(spark: SparkSession, path: str, view: View = WHOLE) -> DataFrame:
     """The estimated number of billing providers per procedure and year, and across them."""
-    return estimates.estimated_provider_counts(Star.at(spark, path).model("stg_claims"))
+    return estimates.estimated_provider_counts(view.at(spark, path).model("stg_claims"))
 
 
-def approx_fact_medians(spark: SparkSession, path: str) -> DataFrame:
+def approx_fact_medians(spark: SparkSession, path: str, view: View = WHOLE) -> DataFrame:
     """The estimated medians of services and of cost for every specialty and year."""
-    return estimates.estimated_median_lines(Star.at(spark, path))
-
-
-def _both_roles(star: Star) -> list[security.Role]:
-    return [security.region_role(star.tables), security.entity_role(star.tables)]
+    return estimates.estimated_median_lines(view.at(spark, path))

@@ -68,6 +68,11 @@ def entity_role(tables: Tables) -> Role:
     return Role.from_list("entity_type", access_list, "allowed_entity_type")
 
 
+def all_roles(tables: Tables) -> list[Role]:
+    """The roles that a user must pass together."""
+    return [region_role(tables), entity_role(tables)]
+
+
 def visible_to(rows: DataFrame, user: str, roles: Sequence[Role]) -> DataFrame:
     """The rows that every one of the roles shows to the user."""
     for role in roles:

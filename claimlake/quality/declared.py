@@ -34,6 +34,11 @@ class DataTest:
     fails_when: str | None = None
     parent: str | None = None
 
+    @property
+    def shown_column(self) -> str:
+        """The column whose value describes a failure; a test of whole facts shows their key."""
+        return "claim_key" if self.column == "*" else self.column
+
 
 def not_null(*columns: str) -> list[DataTest]:
     """The columns hold no nulls."""

@@ -13,7 +13,7 @@ from claimlake.plans.star import FACT, MART_MODELS, Star
 from claimlake.quality import findings
 from claimlake.quality.expectations import check_claims, failing_claims
 from claimlake.quality.gates import MART_MIN_ROWS, mart_row_counts
-from claimlake.quality.testing import run_model_tests, summarise_tests
+from claimlake.quality.testing import failing_values, run_model_tests, summarise_tests
 from claimlake.quality.validation import RESULTS_TABLE, validate_claims
 from claimlake.schemas import RAW_TABLES
 from claimlake.sources.stored import StoredTable
@@ -82,6 +82,11 @@ def model_test_run(spark: SparkSession, path: str) -> DataFrame:
     return summarise_tests(run_model_tests(Star.at(spark, path)))
 
 
+def model_test_failures(spark: SparkSession, path: str) -> DataFrame:
+    """The values that break each data test, with the rows that hold them, for tracing a failure."""
+    return failing_values(Star.at(spark, path))
+
+
 def mart_min_rows_gate(
     spark: SparkSession, path: str, min_rows: Mapping[str, int] = MART_MIN_ROWS
 ) -> DataFrame:

@@ -1,8 +1,8 @@
 """Running the declared data tests. Every test runs, whatever the others find.
 
-Each model is read once, however many tests it has. Its rows give evidence: a mark for each row
-test that they fail, and their key for each test of uniqueness or of a relationship, on either
-side. One grouping of all evidence by test and value then settles every test, without a join.
+Each model is read once, however many tests it has. Its rows give evidence: the offending value for
+each row test that they fail, and their key for each test of uniqueness or of a relationship, on
+either side. One grouping of all evidence by test and value then settles every test.
 """
 
 from collections import defaultdict
@@ -12,6 +12,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from claimlake.operators.joins import lookup
 from claimlake.operators.shaping import listed_rows, union_all
 from claimlake.plans.star import Star
 from claimlake.quality import declared
@@ -20,52 +21,47 @@ from claimlake.quality.findings import date_gaps
 
 PASS, WARN, FAIL = "pass", "warn", "fail"
 
+# Tests with their model; the position in the list is the `test_no`.
+_Tests = Sequence[tuple[str, DataTest]]
+
 
 class _Probe(NamedTuple):
-    """What a model's rows contribute to one test: `value`, from each row that meets `condition`."""
+    """What a model gives to one test: the value of `column` in each row that meets `condition`."""
 
     test_no: int
-    condition: str
-    value: str = "''"
+    column: str
+    condition: str | None = None
     in_parent: bool = False
 
-    @classmethod
-    def of_key(cls, test_no: int, column: str, in_parent: bool = False) -> "_Probe":
-        return cls(test_no, f"{column} IS NOT NULL", f"string({column})", in_parent)
-
     def sql(self) -> str:
-        fields = f"{self.test_no} AS test_no, {self.value} AS value, {self.in_parent} AS in_parent"
-        return f"if({self.condition}, struct({fields}), NULL)"
+        condition = self.condition or f"{self.column} IS NOT NULL"
+        evidence = f"{self.test_no} AS test_no, string({self.column}) AS failing_value"
+        return f"if({condition}, struct({evidence}, {self.in_parent} AS in_parent), NULL)"
 
 
 def run_model_tests(star: Star, models: Collection[str] | None = None) -> DataFrame:
     """One row per test of the given models, by default all: its `failing_rows` and `status`."""
-    by_model = declared_tests(star.calendar_span)
-    tests = [(model, test) for model in models or by_model for test in by_model[model]]
-    listing = listed_rows(
-        star.spark,
-        [(no, model, t.column, t.kind, t.severity) for no, (model, t) in enumerate(tests)],
-        "test_no int, model string, column_name string, test_kind string, severity string",
-    )
-    unique_tests = [no for no, (_, test) in enumerate(tests) if test.kind == declared.UNIQUE]
-    is_sole_holder = F.col("test_no").isin(unique_tests) & (F.col("holders") == 1)
-    failures = (
-        union_all(_evidence(star, tests))
-        .groupBy("test_no", "value")
-        .agg(F.count("*").alias("holders"), F.bool_or("in_parent").alias("has_parent"))
-        .where(~F.col("has_parent") & ~is_sole_holder)
-        .groupBy("test_no")
-        .agg(F.sum("holders").alias("failing_rows"))
-    )
+    tests = _tests_of(star, models)
+    totals = _failures(star, tests).groupBy("test_no").agg(F.sum("rows").alias("failing_rows"))
     status = (
         F.when(F.col("failing_rows") == 0, PASS)
         .when(F.col("severity") == declared.WARN, WARN)
         .otherwise(FAIL)
     )
-    results = listing.join(failures, "test_no", "left").drop("test_no")
+    results = _listing(star, tests).join(totals, "test_no", "left").drop("test_no")
     return results.fillna(0, "failing_rows").withColumn("status", status)
 
 
+def failing_values(star: Star, models: Collection[str] | None = None) -> DataFrame:
+    """One row per test and `failing_value`, with the `failing_rows` that hold that value."""
+    tests = _tests_of(star, models)
+    # One row per declared test.
+    listing = F.broadcast(_listing(star, tests))
+    return lookup(_failures(star, tests), listing, ["test_no"]).selectExpr(
+        *listing.columns[1:], "failing_value", "rows AS failing_rows"
+    )
+
+
 def summarise_tests(results: DataFrame) -> DataFrame:
     """Per model: its tests by status, and whether the whole run is free of failures."""
     statuses = {"passed": PASS, "warned": WARN, "failed": FAIL}
@@ -80,18 +76,42 @@ def summarise_tests(results: DataFrame) -> DataFrame:
     )
 
 
-def _evidence(star: Star, tests: Sequence[tuple[str, DataTest]]) -> Iterator[DataFrame]:
-    """Frames of `test_no`, `value` and `in_parent`, one for each model that the tests touch."""
+def _tests_of(star: Star, models: Collection[str] | None) -> _Tests:
+    by_model = declared_tests(star.calendar_span)
+    return [(model, test) for model in models or by_model for test in by_model[model]]
+
+
+def _listing(star: Star, tests: _Tests) -> DataFrame:
+    return listed_rows(
+        star.spark,
+        [(no, model, t.column, t.kind, t.severity) for no, (model, t) in enumerate(tests)],
+        "test_no int, model string, column_name string, test_kind string, severity string",
+    )
+
+
+def _failures(star: Star, tests: _Tests) -> DataFrame:
+    """The `rows` per `test_no` and `failing_value`."""
+    unique_tests = [no for no, (_, test) in enumerate(tests) if test.kind == declared.UNIQUE]
+    is_unique_key = F.col("test_no").isin(unique_tests) & (F.col("rows") == 1)
+    return (
+        union_all(_evidence(star, tests))
+        .groupBy("test_no", "failing_value")
+        .agg(F.count("*").alias("rows"), F.bool_or("in_parent").alias("has_parent"))
+        .where(~F.col("has_parent") & ~is_unique_key)
+    )
+
+
+def _evidence(star: Star, tests: _Tests) -> Iterator[DataFrame]:
+    """Frames of `test_no`, `failing_value` and `in_parent`, one for each model that is needed."""
     probes: dict[str, list[_Probe]] = defaultdict(list)
     for test_no, (model, test) in enumerate(tests):
         if test.kind == declared.NO_GAPS:
-            yield _probed(date_gaps(star.model(model), test.column), [_Probe(test_no, "true")])
-        elif test.fails_when:
-            probes[model].append(_Probe(test_no, test.fails_when))
+            gaps = date_gaps(star.model(model), test.column)
+            yield _probed(gaps, [_Probe(test_no, "gap_starts_after")])
         else:
-            probes[model].append(_Probe.of_key(test_no, test.column))
+            probes[model].append(_Probe(test_no, test.shown_column, test.fails_when))
         if test.parent:
-            probes[test.parent].append(_Probe.of_key(test_no, test.column, in_parent=True))
+            probes[test.parent].append(_Probe(test_no, test.column, in_parent=True))
     for model, of_model in probes.items():
         yield _probed(star.model(model), of_model)
 

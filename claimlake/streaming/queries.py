@@ -21,12 +21,14 @@ def claim_changes_sync_stream(spark: SparkSession, path: str) -> DataFrame:
     return with_report_types(table.read().select(*claim_merge.CLAIM_COLUMNS))
 
 
-def claim_changes_merge(spark: SparkSession, path: str, now: datetime = REPORT_TIME) -> DataFrame:
+def claim_changes_merge(
+    spark: SparkSession, path: str, now: datetime = REPORT_TIME, null_safe_keys: bool = False
+) -> DataFrame:
     """A staging table of all raw claims after the whole change log is merged in one batch."""
     tables = TableFolder(spark, path)
     table = StoredTable.scratch(spark, claim_merge.MERGED_TABLE)
     claim_merge.seed_staging(table, tables.read("raw_claims"))
-    claim_merge.merge_backlog(table, tables.read("claim_changes"), now)
+    claim_merge.merge_backlog(table, tables.read("claim_changes"), now, null_safe_keys)
     return with_report_types(table.read().select(*claim_merge.CLAIM_COLUMNS))
 
 

@@ -11,8 +11,11 @@ from tests import made_up
 from tests.made_up import CODE, MEASURES, NPI, row
 
 # `a|b` with `c` and `a` with `b|c` give the same claim key.
-NPIS = [NPI, NPI, "0000000002", "0000000003", " 000000003", "é5", "", "a|b", "a", "😀", "\uffee"]
-CODES = [CODE, CODE, CODE, "J4471", "j4471", "0", "00100", "9Z", "", "b|c", "c"]
+ODD_NPIS = [NPI, " 000000003", "é5", "", "a|b", "a", "😀", "\uffee"]
+KNOWN_NPIS = ODD_NPIS + [f"{number:010}" for number in range(30)]
+KNOWN_CODES = [CODE, "J4471", "j4471", "0", "00100", "9Z", "", "b|c", "c"]
+NPIS = [NPI] * 20 + ODD_NPIS * 2 + KNOWN_NPIS + ["unknown"] * 3
+CODES = [CODE] * 4 + KNOWN_CODES + ["unknown"]
 PLACES = ["O", "O", "F", "F", None, "", "f"]
 AMOUNTS = [None, 0, 0.01, -0.01, 0.5, 3, 3, 12.35, 100, -41.2, 500000, 500000.01, 9999999999.99]
 YEARS = [2018, 2020, 2021, 2022, 2022]
@@ -30,7 +33,7 @@ MOMENTS = [bound + timedelta(microseconds=offset) for bound in BOUNDS for offset
 
 def odd_tables(seed: int = 1) -> dict[str, list[dict]]:
     random = Random(seed)
-    claims = odd_claims(random, 400)
+    claims = odd_claims(random, 800)
     return {
         "raw_claims": claims,
         "raw_providers": odd_providers(random),
@@ -51,9 +54,9 @@ def drawn(random: Random, **choices: list) -> dict:
     return {name: random.choice(values) for name, values in choices.items()}
 
 
-def odd_claims(random: Random, count: int, npis=NPIS, codes=CODES) -> list[dict]:
+def odd_claims(random: Random, count: int) -> list[dict]:
     measures = dict.fromkeys(MEASURES, AMOUNTS) | {"tot_benes": [None, 0, 11, -3, 9999999999]}
-    keys = {"npi": npis, "code": codes, "year": YEARS, "place": PLACES, "load_date": LOAD_DATES}
+    keys = {"npi": NPIS, "code": CODES, "year": YEARS, "place": PLACES, "load_date": LOAD_DATES}
     rows = [made_up.claim(**drawn(random, **keys, **measures)) for _ in range(count)]
     return rows + random.choices(rows, k=count // 10)
 
@@ -61,15 +64,15 @@ def odd_claims(random: Random, count: int, npis=NPIS, codes=CODES) -> list[dict]
 def odd_providers(random: Random) -> list[dict]:
     choices = {
         **dict.fromkeys(["last_org_name", "first_name", "mi", "crdntls", "city"], TEXTS),
-        "state": ["CA", "CA", "TX", "NY", "PR", "ca", "ZZ", "", None],
-        "ent_cd": ["I", "I", "I", "O", "i", None],
-        "type": ["Cardiology", "Cardiology", "cardiology", "Other", "", None],
+        "state": ["CA", "CA", "CA", "TX", "TX", "NY", "NY", "PR", "ca", "ZZ", "", None],
+        "ent_cd": ["I", "I", "I", "I", "O", "i", None],
+        "type": ["Cardiology"] * 9 + ["cardiology", "Other", "", None, *"ABCDEFG"],
         "ruca": [None, 1, 3, 3.5, 4, 6, 6.1, 9, 9.9, 10, 99, -1],
         "mdcr_prtcptg_ind": ["Y", "N", "y", None],
         "st1": ["1 Elm St", " 1 ELM ST ", "2 Oak Rd", "3 Ash Ln", " ", None],
         "zip5": ["00001", "00002", "", None],
     }
-    loads = random.sample(list(product(NPIS[1:-1], YEARS[:-1], LOAD_DATES)), 40)
+    loads = random.sample(list(product(KNOWN_NPIS, YEARS[:-1], LOAD_DATES)), 120)
     rows = [
         made_up.provider(npi, year, loaded=day, **drawn(random, **choices))
         for npi, year, day in loads
@@ -79,7 +82,7 @@ def odd_providers(random: Random) -> list[dict]:
 
 def odd_procedures(random: Random) -> list[dict]:
     choices = {"text": TEXTS, "drug": ["Y", "n", None]}
-    loads = random.sample(list(product(CODES[2:-1], YEARS[:-1], LOAD_DATES)), 30)
+    loads = random.sample(list(product(KNOWN_CODES, YEARS[:-1], LOAD_DATES)), 30)
     rows = [
         made_up.procedure(code, year, loaded=day, **drawn(random, **choices))
         for code, year, day in loads
@@ -110,7 +113,7 @@ def odd_deliveries(random: Random, count: int) -> list[dict]:
     choices = {
         "claim_id": [f"C{number}" for number in range(60)] + ["c1", "C1 ", ""] + ["HOT"] * 30,
         "member_id": ["M1", "m1", "M2", "M3", ""],
-        "provider_npi": [*NPIS[:3], "", None],
+        "provider_npi": [*ODD_NPIS[:4], None],
         "service_date": [None, *map(date.fromisoformat, days)],
         "icd10_primary": ["E11.9", " z00", "", None],
         **dict.fromkeys(["billed_amount", "allowed_amount", "paid_amount"], AMOUNTS),
@@ -126,7 +129,7 @@ def odd_release(random: Random) -> list[dict]:
     """Files with deliberately damaged headers and records."""
     choices = {name: TEXTS for name in [*RELEASE_COLUMNS, "extra"]}
     choices |= dict.fromkeys([*MEASURES, "rndrng_prvdr_ruca"], NUMBERS)
-    choices |= {"rndrng_npi": [*NPIS, "1" * 11], "hcpcs_cd": CODES, "place_of_srvc": PLACES}
+    choices |= {"rndrng_npi": [*ODD_NPIS, "1" * 11], "hcpcs_cd": CODES, "place_of_srvc": PLACES}
     records = []
     for number, (name, year) in enumerate({"b.csv": 2022, "B.csv": 2022, "a.csv": 2023}.items()):
         columns = random.sample(list(choices), len(choices) - number) + ["hcpcs_cd"]

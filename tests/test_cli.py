@@ -130,7 +130,7 @@ def test_reports_over_a_built_warehouse(
         rows = spark.read.parquet(str(tmp_path / name))
         assert_same_rows(rows.collect(), sql_rows(odd_tables, plain_sql(name), rows.columns))
     run(f"register --warehouse '{warehouse.root}' --catalog-prefix anew_")
-    assert spark.table("anew_staging.stg_claims").count() == 440
+    assert spark.table("anew_staging.stg_claims").count() == 880
 
 
 def test_query_parameters_are_read_by_their_types(run, odd_tables):
@@ -140,5 +140,8 @@ def test_query_parameters_are_read_by_their_types(run, odd_tables):
     sliced = f"""query sliced_measures --tables {odd_tables} --set 'by=["entity_type"]'"""
     assert "Individual" in run(f"{sliced} --set slicers={{}}")
     run(f"{sliced} --set slicers=none", status=1)
+    trend = run(f"query annual_trend --tables {odd_tables} --slice data_year=2020")
+    assert "|2020|" in trend and "|2021|" not in trend
+    run(f"query stg_claims --tables {odd_tables} --as-user b@claims.example", status=1)
     listing = run("queries")
     assert all(f"{name}(" in listing for name in NAMED_QUERIES)

@@ -6,10 +6,17 @@ from claimlake.dashboard import security
 from claimlake.dashboard.extract import refresh_extract
 from claimlake.dashboard.measures import PAYMENT, PROVIDERS, measures
 from claimlake.dashboard.providers import search_by_name
+from claimlake.dashboard.queries import DEFAULT_USER
 from claimlake.dashboard.scatter import cost_outliers
+from claimlake.dashboard.views import View
 from claimlake.errors import ClaimlakeError
+from claimlake.ingest.raw_tables import import_raw_tables
+from claimlake.jobs.build import build_marts
+from claimlake.named import NAMED_QUERIES
 from claimlake.plain_sql import plain_sql
 from claimlake.plans.star import Star
+from claimlake.sources.tables import TableFolder
+from tests import made_up, odd_rows
 from tests.made_up import claim, provider
 from tests.support import assert_same_rows, sql_rows
 
@@ -78,6 +85,35 @@ def test_access_needs_a_grant_in_every_role(star_over, user, default_region, vis
     assert {npi for (npi,) in facts.collect()} == visible
 
 
+@pytest.mark.parametrize("published", [False, True])
+def test_a_visual_under_a_view_equals_one_over_just_the_shown_claims(
+    spark, odd_tables, warehouse, tmp_path, published
+):
+    view = View({"data_year": [2021, 2022], "hcpcs_level": ["Level I (CPT)"]}, DEFAULT_USER)
+    visible = {npi for npi, *_ in sql_rows(odd_tables, plain_sql("secured_fact_rows"))}
+    tables = odd_rows.odd_tables()
+    tables["raw_claims"] = [
+        row
+        for row in tables["raw_claims"]
+        if row["rndrng_npi"] in visible and row["data_year"] > 2020
+        if row["hcpcs_cd"][:1].isdigit()
+    ]
+    assert tables["raw_claims"]
+    shown_only = made_up.write_tables(tmp_path / "shown", **tables)
+    if published:
+        import_raw_tables(warehouse, TableFolder(spark, odd_tables), list(tables))
+        build_marts(warehouse, Star(warehouse))
+    for name in ("state_summary", "provider_share", "top_procedures", "state_drillthrough"):
+        found = NAMED_QUERIES[name](spark, warehouse.root if published else odd_tables, view=view)
+        assert_same_rows(found.collect(), sql_rows(shown_only, plain_sql(name), found.columns))
+
+
+@pytest.mark.parametrize("name", ["provider_detail_card", "provider_name_search", "annual_trend"])
+def test_a_user_without_grants_sees_neither_facts_nor_providers(spark, odd_tables, name):
+    view = View(user="stranger@claims.example")
+    assert NAMED_QUERIES[name](spark, odd_tables, view=view).isEmpty()
+
+
 def test_a_search_text_has_no_wildcards(star_over):
     names = ["100% Care", "100 Cares"]
     star = star_over(raw_providers=[provider(name, last_org_name=name) for name in names])

@@ -1,4 +1,4 @@
-from collections import Counter
+from collections import Counter, defaultdict
 from datetime import date
 
 import pytest
@@ -9,7 +9,7 @@ from claimlake.plain_sql import plain_sql
 from claimlake.plans.star import FACT, STATIC, Star
 from claimlake.quality import gates
 from claimlake.quality.expectations import check_claims
-from claimlake.quality.queries import raw_claims_checkpoint, raw_claims_sample
+from claimlake.quality.queries import model_test_failures, raw_claims_checkpoint, raw_claims_sample
 from claimlake.quality.testing import run_model_tests
 from claimlake.quality.validation import Detail, validate_claims
 from claimlake.sources.warehouse import MARTS
@@ -32,6 +32,26 @@ def test_only_failures_of_severity_error_stop_a_run(star_over, caplog):
         gates.require_passing_tests(negative)
 
 
+def test_failing_values_add_up_to_the_failing_rows_and_name_the_culprits(spark, odd_tables):
+    found = defaultdict(dict)
+    for *test, value, rows in model_test_failures(spark, odd_tables).collect():
+        found[tuple(test)][value] = rows
+    expected = {
+        tuple(test): rows
+        for report in ("staging_tests", "dimension_tests", "fact_tests")
+        for *test, rows, _ in sql_rows(odd_tables, plain_sql(report))
+        if rows
+    }
+    assert {test: sum(values.values()) for test, values in found.items()} == expected
+    assert found["stg_claims", "place_of_service", "accepted_values", "error"].keys() == {"", "f"}
+    assert found["stg_claims", "place_of_service", "not_null", "error"].keys() == {None}
+    negative = sql_rows(odd_tables, plain_sql("fact_negative_amounts"))
+    negative_keys = Counter(claim_key for claim_key, *_ in negative)
+    assert found[FACT, "*", "no_negative_amounts", "error"] == negative_keys
+    for column, value, rows, _ in sql_rows(odd_tables, plain_sql("fact_orphan_keys")):
+        assert found[FACT, column, "relationships", "warn"][value] == rows
+
+
 def test_a_damaged_calendar_is_found_in_the_published_table(warehouse, star_over):
     build_marts(warehouse, star_over(), STATIC)
     table = warehouse.table(MARTS, "dim_date")
