@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from claimlake.functions.numbers import claim_payment, in_millions
 from claimlake.operators.shaping import union_all, union_labelled
+from claimlake.operators.sieve import sift
 from claimlake.plans.fact import AMOUNTS, GRAIN, TOTALS, claim_key
 from claimlake.plans.star import FACT, Star
 from claimlake.schemas import RAW_KEYS
@@ -106,13 +107,18 @@ def specialties_outside_list(providers: DataFrame) -> DataFrame:
 
 
 def repeated_keys(raw_tables: Mapping[str, DataFrame]) -> DataFrame:
-    """The declared keys that several rows hold, and how many of those rows differ."""
+    """The declared keys that several rows hold, and how many of those rows differ.
+
+    The keys are counted on their own first, so that only repeated rows are shuffled whole.
+    """
 
     def repeats(name: str, rows: DataFrame) -> DataFrame:
+        key = RAW_KEYS[name]
+        suspects = sift(rows, rows.groupBy(*key).count().where("count > 1"), key).candidates
         return (
-            rows.groupBy(*rows.columns)
+            suspects.groupBy(*rows.columns)
             .count()
-            .groupBy(F.lit(name).alias("table_name"), *RAW_KEYS[name])
+            .groupBy(F.lit(name).alias("table_name"), *key)
             .agg(F.sum("count").alias("row_count"), F.count("*").alias("distinct_rows"))
             .where("row_count > 1")
         )

@@ -10,10 +10,12 @@ from claimlake.jobs import daily
 from claimlake.jobs.daily import DailyRun
 from claimlake.jobs.lock import exclusive_run
 from claimlake.jobs.queries import daily_warehouse_run
+from claimlake.plain_sql import plain_sql
 from claimlake.sources.files import Folder
 from claimlake.sources.warehouse import RAW
 from tests import made_up
 from tests.made_up import release_row
+from tests.support import connect
 
 SKIPPED = ("skipped", None)
 
@@ -66,6 +68,40 @@ def test_each_year_runs_as_far_as_its_gates_allow(spark, tmp_path):
     }
 
 
+def steps_by_sql(tables, year: int) -> list[tuple]:
+    """The six steps of one year, worked out with the plain SQL of each."""
+    loaded = {
+        "raw_claims": "typed_release",
+        "raw_providers": "release_first_providers",
+        "raw_procedures": "release_first_procedures",
+    }
+    with connect(tables) as connection:
+
+        def value(sql: str) -> int:
+            return connection.sql(sql).fetchall()[0][0]
+
+        for table, statement in loaded.items():
+            rows = f"FROM ({plain_sql(statement)}) WHERE data_year = {year}"
+            connection.sql(f"DROP VIEW {table}; CREATE TABLE {table} AS {rows}")
+        claims, *others = (value(f"SELECT count(*) FROM {table}") for table in loaded)
+        without_npi = value("SELECT count(*) - count(rndrng_npi) FROM raw_claims")
+        facts = value(f"SELECT count(*) FROM ({plain_sql('exact_facts')})")
+        failed = value(f"SELECT sum(failed) FROM ({plain_sql('model_test_run')})")
+        low = value(f"SELECT count_if(status = 'LOW') FROM ({plain_sql('mart_min_rows_gate')})")
+    observed = [claims, without_npi, claims + sum(others), facts, failed, low]
+    halts = [not claims, claims < 1_000 or without_npi, False, False, failed, low]
+    return [
+        SKIPPED if any(halts[:step]) else ("failed" if halts[step] else "passed", observed[step])
+        for step in range(6)
+    ]
+
+
+def test_the_sample_releases_end_as_their_sql_foretells(spark, data_dir):
+    tables = str(data_dir / "sf0.1")
+    steps = daily_warehouse_run(spark, tables).orderBy("data_year", "step_no").collect()
+    assert outcomes(steps) == steps_by_sql(tables, 2022) + steps_by_sql(tables, 2023)
+
+
 def test_a_run_survives_two_failed_loads_and_then_signals_success(run_of):
     run = run_of(release_row())
     run.read_release.side_effect = [OSError(), OSError(), run.read_release.return_value]
