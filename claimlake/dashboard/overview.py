@@ -1,8 +1,6 @@
 """The overview page: headline cards, the yearly trend, and what is paid for most."""
 
-from itertools import combinations
-
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from claimlake.dashboard.measures import (
@@ -19,7 +17,7 @@ from claimlake.dashboard.measures import (
     with_provider,
 )
 from claimlake.functions.numbers import growth, ratio
-from claimlake.operators.joins import lookup
+from claimlake.operators.joins import lookup, sized_for_join
 from claimlake.operators.lineage import checkpoint
 from claimlake.operators.ranking import rank_descending, top
 from claimlake.plans.star import Star
@@ -56,28 +54,26 @@ def totals_for_all_slicers(star: Star) -> DataFrame:
     """Totals for every setting of the year and provider slicers, each on one value or on all.
 
     `all_mask` has a bit for each slicer that is on all, the year being the highest. A provider has
-    one value of each attribute, so provider counts add up across those; only the year needs
-    totals of its own. The cube therefore runs over a few thousand cells, not over the facts.
+    one value of each attribute, so provider counts add up across those, and across years too if
+    each provider counts in its first year only. The cube can thus run over a few thousand cells.
     """
-    per_provider = star.facts.groupingSets([[NPI, "data_year"], [NPI]], NPI, "data_year").agg(
-        F.grouping("data_year").alias("all_years"), *summed(PAYMENT, SERVICES)
-    )
-    year = ["all_years", "data_year"]
-    cells = (
-        with_provider(per_provider, star, *PROVIDER_SLICERS)
-        .groupBy(*year, *PROVIDER_SLICERS)
-        .agg(*summed(PAYMENT, SERVICES), F.count(NPI).alias(PROVIDERS))
-    )
-    subsets = [
-        [*year, *subset]
-        for size in range(len(PROVIDER_SLICERS) + 1)
-        for subset in combinations(PROVIDER_SLICERS, size)
-    ]
-    mask = F.col("all_years") * 2 ** len(PROVIDER_SLICERS) + F.grouping_id()
+    slicers = ["data_year", *PROVIDER_SLICERS]
+    is_first_year = F.row_number().over(Window.partitionBy(NPI).orderBy("data_year")) == 1
+    all_years = F.grouping("data_year") == 1
+    providers = F.when(all_years, F.sum("newcomers")).otherwise(F.sum("billers"))
     return (
-        cells.groupingSets(subsets, *year, *PROVIDER_SLICERS)
-        .agg(mask.cast("int").alias("all_mask"), *summed(PAYMENT, SERVICES, PROVIDERS))
-        .select("all_mask", "data_year", *PROVIDER_SLICERS, PAYMENT, SERVICES, PROVIDERS)
+        totals(star.facts, NPI, "data_year")
+        .withColumn("newcomer", F.when(is_first_year, F.col(NPI)))
+        .join(star.providers.select(NPI, *PROVIDER_SLICERS), NPI, "left")
+        .groupBy(*slicers)
+        .agg(
+            *summed(PAYMENT, SERVICES),
+            F.count(NPI).alias("billers"),
+            F.count("newcomer").alias("newcomers"),
+        )
+        .cube(*slicers)
+        .agg(F.grouping_id().alias("mask"), *summed(PAYMENT, SERVICES), providers.alias(PROVIDERS))
+        .selectExpr("int(mask) AS all_mask", *slicers, PAYMENT, SERVICES, PROVIDERS)
     )
 
 
@@ -96,14 +92,22 @@ def best_paid_procedures(star: Star, limit: int) -> DataFrame:
 
 
 def ranked_combinations(star: Star) -> DataFrame:
-    """Specialty, procedure and region ranked by payment, over facts that all dimensions know."""
-    of_procedure = ["hcpcs_category", "hcpcs_description"]
-    combination = ["specialty", *of_procedure, "census_region"]
-    placed = with_provider(totals(star.facts, NPI, CODE), star, "specialty", "census_region")
-    procedures = star.procedures.select(CODE, *of_procedure)
+    """Specialty, procedure and region ranked by payment, over facts that all dimensions know.
+
+    Codes with the same labels travel as the least of them, and the long texts are joined last.
+    """
+    labels = ["hcpcs_category", "hcpcs_description"]
+    of_provider = ["specialty", "census_region"]
+    kind = F.min(CODE).over(Window.partitionBy(*labels))
+    kinds = sized_for_join(star.procedures.select(CODE, *labels, kind.alias("kind")))
+    per_provider = totals(lookup(star.facts, kinds, [CODE], "inner"), NPI, "kind")
     combined = (
-        lookup(placed.dropna(subset="census_region"), procedures, [CODE], "inner")
-        .groupBy(*combination)
-        .agg(*summed(PAYMENT, SERVICES), F.count_distinct(NPI).alias(PROVIDERS))
+        with_provider(per_provider, star, *of_provider)
+        .dropna(subset="census_region")
+        .groupBy(F.col("kind").alias(CODE), *of_provider)
+        .agg(*summed(PAYMENT, SERVICES), F.count("*").alias(PROVIDERS))
+    )
+    ranked = rank_descending(checkpoint(combined), PAYMENT, "payment_rank")
+    return lookup(ranked, kinds, [CODE]).select(
+        "specialty", *labels, "census_region", PAYMENT, SERVICES, PROVIDERS, "payment_rank"
     )
-    return rank_descending(checkpoint(combined), PAYMENT, "payment_rank")

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from claimlake.functions.numbers import claim_payment, parse_decimal
 from claimlake.ingest.release import NUMERIC_COLUMNS, expected_names, file_headers
-from claimlake.operators.joins import lookup
+from claimlake.operators.joins import lookup, sized_for_join
 from claimlake.operators.lineage import checkpoint
 from claimlake.schemas import DECLARED_LENGTHS
 
@@ -70,7 +70,7 @@ def redelivery_diff(loaded: DataFrame, delivered: DataFrame) -> DataFrame:
         return claims.select(*key, *(v.alias(f"{name}_{f}") for f, v in zip(figures, values)))
 
     new = checkpoint(side(delivered, "new"))
-    providers = new.select("rndrng_npi").distinct()
+    providers = sized_for_join(new.select("rndrng_npi").distinct())
     old = lookup(side(loaded, "old"), providers, ["rndrng_npi"], "left_semi", match_nulls=True)
     columns = [f"{name}_{figure}" for figure in figures for name in ("old", "new")]
     difference = (

@@ -16,9 +16,12 @@ def address_networks(staged_providers: DataFrame) -> DataFrame:
     providers as linking all pairs would, with no more links than rows.
     """
     address = ["street", "zip5"]
-    tenancies = staged_providers.select(
-        F.col(NPI).alias("node"), F.upper(F.trim("address_line_1")).alias("street"), "zip5"
-    ).where("street != '' AND zip5 != ''")
+    street = F.upper(F.trim("address_line_1")).alias("street")
+    tenancies = (
+        staged_providers.select(F.col(NPI).alias("node"), street, "zip5")
+        .where("street != '' AND zip5 != ''")
+        .distinct()
+    )
     first_tenants = tenancies.groupBy(*address).agg(F.min("node").alias("neighbour"))
     links = lookup(tenancies, first_tenants, address, "inner").drop(*address).distinct()
     members = connected_components(links)
