@@ -7,6 +7,7 @@ from datetime import date, datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 
 from claimlake.defaults import RELEASE_YEAR
+from claimlake.errors import NameTaken
 from claimlake.functions.calendar import utc_now
 from claimlake.history.log import ClaimHistory
 from claimlake.ingest.release import CHUNK_ROWS, Release
@@ -16,12 +17,20 @@ from claimlake.quality.gates import MART_MIN_ROWS
 from claimlake.schemas import CLAIM_CHANGES
 from claimlake.session import build_session
 from claimlake.sources.csv_files import read_csv_records
+from claimlake.sources.files import Folder
 from claimlake.sources.tables import Feed
 from claimlake.sources.warehouse import PRODUCTION, Warehouse
 
 Handler = Callable[[Namespace], None]
 OptionGroup = Callable[[ArgumentParser], None]
 
+_FAITHFUL_CSV = {
+    "header": True,
+    "escape": '"',
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+}
+
 
 class Commands:
     """The subcommands of a parser."""
@@ -163,7 +172,9 @@ def output_options(parser: ArgumentParser) -> None:
 
 def deliver(rows: DataFrame, args: Namespace) -> None:
     """Write or print rows as the `output_options` say. An existing folder is never replaced."""
-    if args.output:
-        rows.write.format(args.format).options(header=True, escape='"').save(args.output)
-    else:
+    if not args.output:
         rows.show(args.rows, truncate=False)
+    elif Folder(rows.sparkSession, args.output).exists():
+        raise NameTaken(f"{args.output} exists; name a new folder")
+    else:
+        rows.write.format(args.format).options(**_FAITHFUL_CSV).save(args.output)

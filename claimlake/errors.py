@@ -30,7 +30,7 @@ class ConcurrentRun(ClaimlakeError):
 
 
 class NameTaken(ClaimlakeError):
-    """A name in the catalog belongs to another warehouse or to a table made elsewhere."""
+    """A catalog name or an output folder already belongs to something else."""
 
 
 class NotConfirmed(ClaimlakeError):

@@ -35,6 +35,7 @@ def publish_table(
     else:
         spark.sql(
             f"CREATE TABLE {name} ({', '.join(map(_column_sql, schema))}) USING parquet "
+            "OPTIONS (recursiveFileLookup true) "
             f"COMMENT {quoted(comment)} LOCATION {quoted(location)}"
         )
 

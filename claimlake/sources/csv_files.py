@@ -41,7 +41,7 @@ def read_csv_records(spark: SparkSession, path: str, data_year: int) -> DataFram
         "file_name",
         "record_no",
         F.lit(data_year).alias("data_year"),
-        F.rtrim("text", F.lit("\r")).alias("record_text"),
+        F.expr(r"trim(TRAILING '\r' FROM text)").alias("record_text"),
     )
 
 

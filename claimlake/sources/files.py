@@ -22,6 +22,10 @@ class Folder:
         """Whether anything is at this path."""
         return self._files.exists(self._path)
 
+    def is_file(self) -> bool:
+        """Whether the path turns out to be that of a single file."""
+        return self._files.isFile(self._path)
+
     def has(self, name: str) -> bool:
         """Whether the folder holds an entry of this name."""
         return self._files.exists(self._entry(name))

@@ -13,6 +13,7 @@ from collections import Counter
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from dataclasses import dataclass, field
 from datetime import datetime
+from itertools import groupby
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -208,9 +209,20 @@ class StoredTable:
             catalog.withdraw_table(self.spark, self.catalog_name)
         if snapshot:
             schema, comment = snapshot.definition.schema, snapshot.definition.comment
-            folders = list(snapshot.folders) or [f"{self.path}/data/empty"]
+            folders = list(self._fewest_folders(snapshot))
             catalog.publish_table(self.spark, self.catalog_name, schema, comment, folders)
 
+    def _fewest_folders(self, snapshot: Snapshot) -> Iterator[str]:
+        """Folders with just the snapshot's files; a write that is still whole counts as one."""
+        if not snapshot.folders:
+            empty = Folder(self.spark, f"{self.path}/data/empty")
+            empty.touch("_SUCCESS")
+            yield empty.path
+        for write, group in groupby(sorted(snapshot.folders), posixpath.dirname):
+            parts = list(group)
+            written = [name for name in Folder(self.spark, write).names() if PART_COLUMN in name]
+            yield from [write] if len(parts) == len(written) else parts
+
 
 def _part_of(folder: str) -> str:
     return folder.rpartition(f"{PART_COLUMN}=")[2]

@@ -28,12 +28,15 @@ class Feed:
 
     def stream(self) -> DataFrame:
         """The deliveries as a stream."""
-        # A file stream refuses the path of a single file but accepts a pattern that matches it.
-        parent, name = posixpath.split(self.existing_path())
+        path = self.existing_path()
+        if Folder(self.spark, path).is_file():
+            # A file stream refuses the path of a single file but accepts a pattern that matches it.
+            parent, name = posixpath.split(path)
+            path = f"{parent}/{{{name}}}"
         reader = self.spark.readStream.schema(self.schema)
         if self.files_per_batch:
             reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
-        return reader.parquet(f"{parent}/{{{name}}}")
+        return reader.parquet(path)
 
     def existing_path(self) -> str:
         """The full path, which must exist."""

@@ -46,8 +46,8 @@ class Warehouse:
         return layer if shared else f"{self.target.lower()}_{layer}"
 
     def layer_path(self, layer: str) -> str:
-        """The folder of a layer."""
-        return f"{self.root}/{self.layer_name(layer)}"
+        """The full path of a layer; the catalog would take a relative one as inside its own."""
+        return Folder(self.spark, f"{self.root}/{self.layer_name(layer)}").path
 
     def catalog_name(self, layer: str, name: str) -> str:
         """The name under which SQL finds a table or view."""

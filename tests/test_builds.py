@@ -1,3 +1,4 @@
+import os
 from dataclasses import replace
 from datetime import datetime
 
@@ -5,7 +6,7 @@ import pytest
 from pyspark.sql.types import DecimalType
 
 from claimlake.history.log import ClaimHistory
-from claimlake.jobs.build import build_marts, build_models
+from claimlake.jobs.build import build_marts, build_models, published_row_counts
 from claimlake.jobs.fact_updates import rebuild_and_swap, refresh_fact
 from claimlake.plans.fact import AMOUNTS
 from claimlake.plans.star import DAILY, FACT, STATIC
@@ -61,6 +62,13 @@ def test_daily_and_static_models_are_built_apart_and_described(spark, warehouse,
     assert all(isinstance(dev.read(FACT).schema[name].dataType, DecimalType) for name in AMOUNTS)
 
 
+@pytest.mark.parametrize("spell", [os.path.relpath, "file://{}/".format], ids=["relative", "uri"])
+def test_the_root_can_be_spelled_in_any_way(warehouse, star, spell):
+    respelled = replace(warehouse, root=spell(warehouse.root))
+    counts = published_row_counts(warehouse, build_models(respelled, star, DAILY))
+    assert sorted(row.row_count for row in counts.collect()) == [1, 1, 1, 1, 3, 4]
+
+
 def test_a_refresh_in_steps_with_a_stop_equals_a_rebuild(fact, star, history_with):
     history = history_with(
         change(1, "DELETE", BASE[1], at=day(10)),

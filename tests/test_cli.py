@@ -137,6 +137,7 @@ def test_query_parameters_are_read_by_their_types(run, odd_tables):
     card = f"query provider_detail_card --tables {odd_tables}"
     assert "0000000002" in run(f"{card} --set npi=0000000002")
     run(f"{card} --set colour=red", status=1)
+    run(f"{card} --output {odd_tables}", status=1)
     sliced = f"""query sliced_measures --tables {odd_tables} --set 'by=["entity_type"]'"""
     assert "Individual" in run(f"{sliced} --set slicers={{}}")
     run(f"{sliced} --set slicers=none", status=1)

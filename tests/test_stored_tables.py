@@ -74,6 +74,7 @@ def test_sql_sees_every_change_and_the_comments(spark, warehouse, notes):
     table.create(NOTES)
     assert notes_in(spark.table(table.catalog_name)) == []
     table.append(notes((1, "a"), (2, "b")))
+    assert sorted(spark.table(table.catalog_name).collect()) == [(1, "a"), (2, "b")]
     table.replace_parts(notes((2, "c")), [2])
     assert notes_in(spark.table(table.catalog_name)) == ["a", "c"]
     assert spark.catalog.getTable(table.catalog_name).description == NOTES.comment
