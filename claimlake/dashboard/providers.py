@@ -19,7 +19,7 @@ from claimlake.dashboard.measures import (
     with_totals,
 )
 from claimlake.functions.numbers import ratio
-from claimlake.operators.joins import lookup
+from claimlake.operators.joins import lookup, sized_for_join
 from claimlake.operators.lineage import checkpoint
 from claimlake.operators.ranking import number_few, top
 from claimlake.operators.shaping import union_all
@@ -37,7 +37,9 @@ def shares_among_peers(star: Star) -> DataFrame:
     """
     peers = [CODE, "state_abbr", "data_year"]
     facts = checkpoint(star.model(FACT).select(*GRAIN, "state_abbr", PAYMENT))
-    peer_totals = facts.groupBy(*peers).agg(F.sum(PAYMENT).alias("all_providers_payment"))
+    peer_totals = sized_for_join(
+        facts.groupBy(*peers).agg(F.sum(PAYMENT).alias("all_providers_payment"))
+    )
     share = ratio(F.col(PAYMENT), F.col("all_providers_payment"))
     return lookup(facts, peer_totals, peers, match_nulls=True).withColumn("provider_share", share)
 

@@ -1,6 +1,7 @@
 -- uses: payer_claims_merge_stream
 SELECT provider_npi, service_date, amount::DOUBLE AS paid,
-       sum(amount) OVER (PARTITION BY provider_npi, year(service_date) ORDER BY service_date)::DOUBLE
+       sum(amount) OVER (PARTITION BY provider_npi, year(service_date)
+                         ORDER BY service_date)::DOUBLE
            AS ytd_paid,
        fiscal_year,
        sum(amount) OVER (PARTITION BY provider_npi, fiscal_year ORDER BY service_date)::DOUBLE

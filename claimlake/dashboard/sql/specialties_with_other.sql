@@ -5,6 +5,7 @@ SELECT coalesce(best.specialty, 'Other') AS specialty_group,
        sum(payment) / nullif(sum(services), 0) AS avg_cost_per_claim
 FROM provider_facts f
 LEFT JOIN (
-    SELECT specialty FROM specialty_scatter WHERE specialty IS NOT NULL ORDER BY payment_rank LIMIT 8
+    SELECT specialty FROM specialty_scatter WHERE specialty IS NOT NULL
+    ORDER BY payment_rank LIMIT 8
 ) best ON best.specialty = f.specialty
 GROUP BY 1

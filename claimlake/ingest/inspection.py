@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from claimlake.functions.numbers import claim_payment, parse_decimal
-from claimlake.ingest.release import NUMERIC_COLUMNS, expected_names, file_headers
+from claimlake.functions.numbers import claim_payment
+from claimlake.ingest.release import NUMERIC_COLUMNS, expected_names, file_headers, number_in
 from claimlake.operators.joins import lookup, sized_for_join
 from claimlake.operators.lineage import checkpoint
 from claimlake.schemas import DECLARED_LENGTHS
@@ -38,9 +38,8 @@ def cell_violations(cells: DataFrame) -> DataFrame:
     offences = {(name, "missing_key"): F.col(name).isNull() for name in REQUIRED_COLUMNS}
     for name, length in DECLARED_LENGTHS.items():
         offences[name, "too_long"] = F.length(name) > length
-    for name, kind in NUMERIC_COLUMNS.items():
-        cell = F.col(name)
-        offences[name, "not_a_number"] = cell.isNotNull() & parse_decimal(cell, kind).isNull()
+    for name in NUMERIC_COLUMNS:
+        offences[name, "not_a_number"] = F.col(name).isNotNull() & number_in(name).isNull()
     counts = (
         F.struct(
             F.lit(name).alias("column_name"),

@@ -4,9 +4,9 @@ Files of one release differ in column order, padding and completeness, so each r
 its own file's header.
 """
 
-from dataclasses import dataclass
-from dataclasses import replace as changed
+from dataclasses import dataclass, replace
 from datetime import date
+from functools import cache
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -49,6 +49,12 @@ def expected_names() -> Column:
     return F.split(F.lit(",".join(RELEASE_COLUMNS)), ",")
 
 
+@cache
+def number_in(name: str) -> Column:
+    """The cell of a numeric column as its declared type; null if it cannot be read."""
+    return parse_decimal(F.col(name), NUMERIC_COLUMNS[name])
+
+
 @dataclass(frozen=True)
 class Release:
     """Data records, each with the `positions` of the expected columns in its file."""
@@ -82,7 +88,7 @@ class Release:
 
     def of_year(self, year: int) -> "Release":
         """The records of one release year."""
-        return changed(self, records=self.records.where(F.col("data_year") == year))
+        return replace(self, records=self.records.where(F.col("data_year") == year))
 
     def first_chunks(
         self,
@@ -108,7 +114,7 @@ class Release:
         )
         if max_chunks is not None:
             numbered = numbered.where(F.col("chunk_no") <= max_chunks)
-        return changed(self, records=numbered)
+        return replace(self, records=numbered)
 
     def cells(self) -> DataFrame:
         """The expected columns as text, exactly as written; empty and absent cells are null."""
@@ -129,7 +135,7 @@ class Release:
 
     def typed(self, load_date: date) -> DataFrame:
         """The cells with their declared types and the load date; unreadable numbers are null."""
-        numbers = {name: parse_decimal(F.col(name), kind) for name, kind in NUMERIC_COLUMNS.items()}
+        numbers = {name: number_in(name) for name in NUMERIC_COLUMNS}
         return self.cells().withColumns({**numbers, "load_date": F.lit(load_date)})
 
 

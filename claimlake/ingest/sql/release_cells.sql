@@ -17,7 +17,8 @@ SELECT file_name, record_no, data_year,
        cells[list_position(names, 'rndrng_prvdr_ruca_desc')] AS rndrng_prvdr_ruca_desc,
        cells[list_position(names, 'rndrng_prvdr_cntry')] AS rndrng_prvdr_cntry,
        cells[list_position(names, 'rndrng_prvdr_type')] AS rndrng_prvdr_type,
-       cells[list_position(names, 'rndrng_prvdr_mdcr_prtcptg_ind')] AS rndrng_prvdr_mdcr_prtcptg_ind,
+       cells[list_position(names, 'rndrng_prvdr_mdcr_prtcptg_ind')]
+           AS rndrng_prvdr_mdcr_prtcptg_ind,
        cells[list_position(names, 'hcpcs_cd')] AS hcpcs_cd,
        cells[list_position(names, 'hcpcs_desc')] AS hcpcs_desc,
        cells[list_position(names, 'hcpcs_drug_ind')] AS hcpcs_drug_ind,

@@ -60,8 +60,9 @@ def _doublings(value: Column) -> Column:
 def _fit(decided: DataFrame, predictors: list[str]) -> Column:
     """The chance of denial as an expression over the predictors.
 
-    Claims that look alike become one weighted row. The bands keep these rows few at any scale, so
-    the iterations cost no further pass, and in one sorted partition every run fits the same model.
+    Claims that look alike become one weighted row. The bands allow fewer than 80,000 such rows at
+    any scale, so the iterations cost no further pass over the claims, and in one sorted partition
+    every run fits the same model.
     """
     indicators = F.flatten(F.array(*(_one_hot(name) for name in predictors)))
     cells, found = checkpoint_measured(

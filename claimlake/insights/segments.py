@@ -41,8 +41,8 @@ def segment_providers(facts: DataFrame, segments: int = 4) -> DataFrame:
 def _learn_centres(points: DataFrame, cell_size: float, segments: int) -> list[list[float]]:
     """The best centres from several starts, fitted to a histogram of the points.
 
-    The histogram has a fixed size however many providers there are, so the iterations cost no
-    further pass over them, and in one sorted partition it gives the same centres on every run.
+    The grid has fewer than 70,000 cells however many providers there are, so the iterations cost
+    no further pass over them, and in one sorted partition it gives the same centres on every run.
     """
     cell = F.array(*(F.rint(F.col(axis) / cell_size) * cell_size for axis in AXES))
     histogram = checkpoint(

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from claimlake.operators import kernels
 from claimlake.operators.joins import lookup
-from claimlake.operators.lineage import checkpoint, checkpoint_measured
+from claimlake.operators.lineage import checkpoint, restart_from_files
 
 MAX_EDGES_IN_TASK = 200_000
 
@@ -23,8 +23,8 @@ def connected_components(edges: DataFrame, max_edges_in_task: int = MAX_EDGES_IN
     while True:
         leaders = checkpoint(_least_hashed_neighbour(edges, seed=len(steps)))
         steps.append(leaders)
-        edges, found = checkpoint_measured(_contract(edges, leaders))
-        if found["rows"] <= max_edges_in_task:
+        edges = restart_from_files(_merge_ends(edges, leaders))
+        if edges.count() <= max_edges_in_task:
             break
     final = edges.coalesce(1).mapInArrow(kernels.label_components, "node string, leader string")
     for leaders in reversed(steps):
@@ -40,7 +40,7 @@ def _least_hashed_neighbour(edges: DataFrame, seed: int) -> DataFrame:
     return offers.groupBy("node").agg(F.min("best")["id"].alias("leader"))
 
 
-def _contract(edges: DataFrame, leaders: DataFrame) -> DataFrame:
+def _merge_ends(edges: DataFrame, leaders: DataFrame) -> DataFrame:
     merged = _follow(_follow(edges, "node", leaders), "neighbour", leaders)
     return (
         merged.where("node != neighbour")

@@ -48,8 +48,9 @@ def row_bytes(table: DataFrame) -> Column:
 
 
 def broadcast_if_small(table: DataFrame, measured_bytes: int | None) -> DataFrame:
-    """Mark a table for broadcast if the sum of its `row_bytes` fits; else its join shuffles."""
-    return F.broadcast(table) if (measured_bytes or 0) <= BROADCAST_BUDGET_BYTES else table
+    """Mark a table for broadcast if the sum of its `row_bytes` fits, and else for a shuffle."""
+    fits = (measured_bytes or 0) <= BROADCAST_BUDGET_BYTES
+    return F.broadcast(table) if fits else table.hint("merge")
 
 
 def sized_for_join(table: DataFrame) -> DataFrame:

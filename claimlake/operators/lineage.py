@@ -49,3 +49,15 @@ def checkpoint_measured(rows: DataFrame, **metrics: Column) -> tuple[DataFrame,
     named = (metric.alias(name) for name, metric in metrics.items())
     saved = checkpoint(rows.observe(observation, F.count("*").alias("rows"), *named))
     return saved, observation.get
+
+
+def restart_from_files(rows: DataFrame) -> DataFrame:
+    """Write `rows` to the shared folder and read them back; for what a loop passes to itself.
+
+    A checkpoint keeps the planner's size estimate, which every join multiplies. In a loop that
+    number soon has millions of digits, and planning takes longer than the work. Files have a size.
+    """
+    spark = rows.sparkSession
+    path = scratch_path(spark, "loop")
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)

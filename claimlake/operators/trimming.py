@@ -8,7 +8,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from claimlake.operators import kernels
 from claimlake.operators.joins import lookup, sized_for_join
-from claimlake.operators.lineage import checkpoint, checkpoint_measured
+from claimlake.operators.lineage import checkpoint, checkpoint_measured, restart_from_files
 from claimlake.operators.shaping import union_all
 
 MAX_VALUES_IN_TASK = 100_000
@@ -23,11 +23,12 @@ def trim_outliers(
     sample `stddev` of the rest. A group with few enough distinct values is finished in one task.
     A larger one is trimmed once per pass by a distributed filter, until it is settled or fits.
     """
-    counts = rows.dropna(subset="value").groupBy("key", "value").agg(F.count("*").alias("copies"))
+    counts = checkpoint(
+        rows.dropna(subset="value").groupBy("key", "value").agg(F.count("*").alias("copies"))
+    )
     is_open = F.col("kept_values").isNull()
     passes = []
     while True:
-        counts = checkpoint(counts)
         trimmed = _summaries(counts, max_values_in_task).mapInArrow(
             partial(kernels.trim_groups, sigmas=sigmas), from_arrow_schema(kernels.TRIMMED)
         )
@@ -36,7 +37,7 @@ def trim_outliers(
         if not found["open"]:
             break
         bounds = sized_for_join(trimmed.where(is_open).select("key", "low", "high"))
-        counts = (
+        counts = restart_from_files(
             lookup(counts, bounds, ["key"], "inner", match_nulls=True)
             .where("value BETWEEN low AND high")
             .drop("low", "high")

@@ -2,8 +2,9 @@
 
 from dataclasses import dataclass
 from datetime import date
+from functools import cache
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimlake.functions import calendar, geography
@@ -39,9 +40,14 @@ def latest_rows(staged: DataFrame, *keys: str) -> DataFrame:
 
 def provider_dimension(staged_providers: DataFrame) -> DataFrame:
     """One row per provider, wholly from its latest record; gaps are not filled from older ones."""
+    return latest_rows(staged_providers, "provider_npi").select(*_provider_columns())
+
+
+@cache
+def _provider_columns() -> tuple[Column | str, ...]:
     entity = F.col("entity_code")
     name_parts = [F.col("last_org_name"), F.col("first_name"), F.col("middle_initial")]
-    return latest_rows(staged_providers, "provider_npi").select(
+    return (
         "provider_npi",
         display_name(entity, *name_parts).alias("provider_name"),
         *name_parts,
@@ -68,8 +74,13 @@ def provider_dimension(staged_providers: DataFrame) -> DataFrame:
 
 def procedure_dimension(staged_procedures: DataFrame) -> DataFrame:
     """One row per code with its latest description and drug flag, its level and its category."""
+    return latest_rows(staged_procedures, "hcpcs_code").select(*_procedure_columns())
+
+
+@cache
+def _procedure_columns() -> tuple[Column | str, ...]:
     code = F.col("hcpcs_code")
-    return latest_rows(staged_procedures, "hcpcs_code").select(
+    return (
         code,
         "hcpcs_description",
         "drug_indicator",

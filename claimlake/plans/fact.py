@@ -1,5 +1,7 @@
 """The payment fact: one row per provider, procedure and year, over all places of service."""
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -38,19 +40,7 @@ def roll_up_claims(staged_claims: DataFrame) -> DataFrame:
     Beneficiaries are the greatest count of any place, since one person can be seen in both.
     A row with a suppressed amount still weighs in the divisor of the average.
     """
-    services = F.sum("total_services")
-
-    def dollars(per_service: str) -> Column:
-        return F.sum(F.col(per_service) * F.col("total_services"))
-
-    averages = {name: rounded_quotient(dollars(name), services, 2) for name in AVERAGES}
-    totals = {name: dollars(per_service) for name, per_service in TOTALS.items()}
-    return staged_claims.groupBy(*GRAIN).agg(
-        services.alias("total_services"),
-        F.max("beneficiary_count").alias("beneficiary_count"),
-        F.sum("beneficiary_day_services").alias("total_beneficiary_day_services"),
-        *(amount.cast(DOLLARS).alias(name) for name, amount in (averages | totals).items()),
-    )
+    return staged_claims.groupBy(*GRAIN).agg(*_measures())
 
 
 def payment_fact(staged_claims: DataFrame, staged_providers: DataFrame) -> DataFrame:
@@ -77,3 +67,21 @@ def with_provider_states(staged_claims: DataFrame, staged_providers: DataFrame)
         .withColumn("state_in_year", F.try_element_at("_by_year", "data_year"))
         .drop("_by_year")
     )
+
+
+@cache
+def _measures() -> tuple[Column, ...]:
+    """The fact's aggregates. Nearly every report needs them, so they are built only once."""
+    services = F.sum("total_services")
+
+    def dollars(per_service: str) -> Column:
+        return F.sum(F.col(per_service) * F.col("total_services"))
+
+    averages = {name: rounded_quotient(dollars(name), services, 2) for name in AVERAGES}
+    totals = {name: dollars(per_service) for name, per_service in TOTALS.items()}
+    return (
+        services.alias("total_services"),
+        F.max("beneficiary_count").alias("beneficiary_count"),
+        F.sum("beneficiary_day_services").alias("total_beneficiary_day_services"),
+        *(amount.cast(DOLLARS).alias(name) for name, amount in (averages | totals).items()),
+    )

@@ -9,8 +9,8 @@ FROM (
            ('Midwest', 'West North Central', ['IA Iowa', 'KS Kansas', 'MN Minnesota', 'MO Missouri',
                 'NE Nebraska', 'ND North Dakota', 'SD South Dakota']),
            ('South', 'South Atlantic', ['DE Delaware', 'DC District of Columbia', 'FL Florida',
-                'GA Georgia', 'MD Maryland', 'NC North Carolina', 'SC South Carolina', 'VA Virginia',
-                'WV West Virginia']),
+                'GA Georgia', 'MD Maryland', 'NC North Carolina', 'SC South Carolina',
+                'VA Virginia', 'WV West Virginia']),
            ('South', 'East South Central', ['AL Alabama', 'KY Kentucky', 'MS Mississippi',
                 'TN Tennessee']),
            ('South', 'West South Central', ['AR Arkansas', 'LA Louisiana', 'OK Oklahoma',

@@ -6,4 +6,6 @@ SELECT date_day, year(date_day)::INT AS year, quarter(date_day)::INT AS quarter_
        isodow(date_day)::INT AS day_of_week_iso, strftime(date_day, '%a') AS day_name,
        day_name LIKE 'S%' AS is_weekend, year + quarter_of_year // 4 AS fiscal_year,
        quarter_of_year % 4 + 1 AS fiscal_quarter
-FROM (SELECT range::DATE AS date_day FROM range(DATE '2019-01-01', DATE '2025-01-01', INTERVAL 1 DAY))
+FROM (
+    SELECT range::DATE AS date_day FROM range(DATE '2019-01-01', DATE '2025-01-01', INTERVAL 1 DAY)
+)

@@ -5,7 +5,8 @@ SELECT DISTINCT ON (provider_npi)
           trim(concat(last_org_name, ', ', first_name, ' ', middle_initial), ' '),
           concat(last_org_name)) AS provider_name,
        last_org_name, first_name, middle_initial, credentials, NULL::TEXT AS gender, entity_code,
-       coalesce(MAP {'I': 'Individual', 'O': 'Organization'}[entity_code], 'Unknown') AS entity_type,
+       coalesce(MAP {'I': 'Individual', 'O': 'Organization'}[entity_code], 'Unknown')
+           AS entity_type,
        medicare_participating_ind, specialty, address_line_1, address_line_2, city, state_abbr,
        state_fips, zip5, country, ruca_code, ruca_description,
        coalesce(area.label, 'Unknown') AS urban_rural_classification,

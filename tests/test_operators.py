@@ -50,7 +50,8 @@ def test_a_table_is_broadcast_only_if_its_measured_bytes_fit(
 ):
     monkeypatch.setattr(joins, "BROADCAST_BUDGET_BYTES", 5_000)
     table = spark.range(10).withColumn("text", F.lit("x" * text_length))
-    with settings(spark, NO_AUTOMATIC_BROADCAST):
+    against_the_planner = NO_AUTOMATIC_BROADCAST if is_broadcast else {}
+    with settings(spark, against_the_planner):
         joined = lookup(spark.range(20), sized_for_join(table), ["id"], "inner")
         assert ("BroadcastHashJoin" in final_plan(joined)) == is_broadcast
         assert joined.count() == 10
@@ -142,3 +143,10 @@ def test_trimming_equals_a_plain_loop(spark, max_values_in_task):
     for key, row in found.items():
         figures = row.input_values, row.kept_values, row.trims, row.mean, row.stddev
         assert figures == pytest.approx(brute_force.trimmed(groups[key]))
+
+
+def test_planning_does_not_slow_down_over_many_distributed_passes(spark):
+    values = [0, 1] * 50 + [8**power for power in range(1, 19)]
+    frame = listed_rows(spark, [("hot", value) for value in values], "key string, value bigint")
+    (row,) = trim_outliers(frame, 3, max_values_in_task=1).collect()
+    assert (row.kept_values, row.trims) == brute_force.trimmed(values)[1:3] == (100, 18)
