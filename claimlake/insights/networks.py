@@ -25,9 +25,7 @@ def address_networks(staged_providers: DataFrame) -> DataFrame:
     first_tenants = tenancies.groupBy(*address).agg(F.min("node").alias("neighbour"))
     links = lookup(tenancies, first_tenants, address, "inner").drop(*address).distinct()
     members = connected_components(links)
-    networks = members.groupBy("leader").agg(
-        F.min("node").alias("least"), F.count("*").alias("size")
-    )
+    networks = members.groupBy("leader").agg(F.count("*").alias("size"))
     linked = lookup(members, networks, ["leader"]).withColumnRenamed("node", NPI)
     return (
         staged_providers.select(NPI)
@@ -35,7 +33,7 @@ def address_networks(staged_providers: DataFrame) -> DataFrame:
         .join(linked, NPI, "left")
         .select(
             NPI,
-            F.coalesce("least", NPI).alias("network_npi"),
+            F.coalesce("leader", NPI).alias("network_npi"),
             F.coalesce("size", F.lit(1)).alias("network_size"),
         )
     )

@@ -3,53 +3,64 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from claimlake.operators import kernels
-from claimlake.operators.joins import lookup
-from claimlake.operators.lineage import checkpoint, restart_from_files
+from claimlake.operators.joins import broadcast_if_small, lookup, row_bytes
+from claimlake.operators.lineage import LoopState, checkpoint_measured
 
-MAX_EDGES_IN_TASK = 200_000
 
+def connected_components(edges: DataFrame) -> DataFrame:
+    """For edges between a `node` and a `neighbour`: each node with its component's least `leader`.
 
-def connected_components(edges: DataFrame, max_edges_in_task: int = MAX_EDGES_IN_TASK) -> DataFrame:
-    """For edges between a text `node` and `neighbour`: each node with its component's `leader`.
-
-    In every step each node merges into the one with the least hash among itself and its
-    neighbours. Whatever the shape of the graph, that shrinks it by a steady share, so even a chain
-    takes only logarithmically many steps. No neighbour list is ever gathered; only the remainder,
-    once it has been counted as small, is finished in a single task.
+    In every step each node merges into the first among itself and its neighbours, until no edge is
+    left. The order is that of the nodes themselves, in which stars and cliques collapse at once.
+    After a step that failed to halve the edges it is random, which shrinks any graph by a steady
+    share, so even a chain takes only logarithmically many steps. No neighbour list is gathered.
     """
-    edges = checkpoint(edges.where("node != neighbour").select("node", "neighbour"))
-    steps = []
-    while True:
-        leaders = checkpoint(_least_hashed_neighbour(edges, seed=len(steps)))
-        steps.append(leaders)
-        edges = restart_from_files(_merge_ends(edges, leaders))
-        if edges.count() <= max_edges_in_task:
-            break
-    final = edges.coalesce(1).mapInArrow(kernels.label_components, "node string, leader string")
+    edges = edges.where("node != neighbour").select("node", "neighbour")
+    steps, seed = [], None
+    with LoopState(edges) as left:
+        while left.count or not steps:
+            steps.append(_Leaders(_first_neighbour(left.rows, seed)))
+            before = left.count
+            left.advance(_merge_ends(left.rows, steps[-1]))
+            seed = None if 2 * left.count <= before else len(steps)
+    final = steps.pop()
     for leaders in reversed(steps):
-        final = checkpoint(_follow(leaders, "leader", final))
-    return final
+        final = _Leaders(final.follow(leaders.rows, "leader"))
+    least = final.rows.groupBy("leader").agg(F.min("node")).toDF("node", "leader")
+    return _Leaders(least.where("node != leader")).follow(final.rows, "leader")
 
 
-def _least_hashed_neighbour(edges: DataFrame, seed: int) -> DataFrame:
-    ends = [F.struct(F.xxhash64(F.lit(seed), end), F.col(end).alias("id")) for end in edges.columns]
-    offers = edges.select(
-        F.explode(F.array(*edges.columns)).alias("node"), F.least(*ends).alias("best")
-    )
-    return offers.groupBy("node").agg(F.min("best")["id"].alias("leader"))
+class _Leaders:
+    """Nodes with their leaders, saved and measured so that a small table can be broadcast."""
+
+    def __init__(self, rows: DataFrame):
+        self.rows, found = checkpoint_measured(rows, bytes=F.sum(row_bytes(rows)))
+        self._bytes = found["bytes"]
+
+    def follow(self, rows: DataFrame, column: str) -> DataFrame:
+        """Replace the nodes in `column` by their leaders, where they have one."""
+        found = lookup(
+            rows.withColumn("_node", F.col(column)),
+            broadcast_if_small(self.rows.toDF("_node", "_next"), self._bytes),
+            ["_node"],
+        )
+        return found.withColumn(column, F.coalesce("_next", column)).drop("_node", "_next")
 
 
-def _merge_ends(edges: DataFrame, leaders: DataFrame) -> DataFrame:
-    merged = _follow(_follow(edges, "node", leaders), "neighbour", leaders)
+def _first_neighbour(edges: DataFrame, seed: int | None) -> DataFrame:
+    node = F.explode(F.array(*edges.columns)).alias("node")
+    if seed is None:
+        offers, first = edges.select(node, F.least(*edges.columns).alias("best")), F.min("best")
+    else:
+        ends = (F.struct(F.xxhash64(F.lit(seed), e), F.col(e).alias("id")) for e in edges.columns)
+        offers, first = edges.select(node, F.least(*ends).alias("best")), F.min("best")["id"]
+    return offers.groupBy("node").agg(first.alias("leader"))
+
+
+def _merge_ends(edges: DataFrame, leaders: _Leaders) -> DataFrame:
+    merged = leaders.follow(leaders.follow(edges, "node"), "neighbour")
     return (
         merged.where("node != neighbour")
         .selectExpr("least(node, neighbour) AS node", "greatest(node, neighbour) AS neighbour")
         .distinct()
     )
-
-
-def _follow(rows: DataFrame, column: str, leaders: DataFrame) -> DataFrame:
-    """Replace the nodes in `column` by their leaders, where they have one."""
-    found = lookup(rows, leaders.toDF(column, "_next"), [column])
-    return found.withColumn(column, F.coalesce("_next", column)).drop("_next")

@@ -1,6 +1,6 @@
-"""The two small pieces of Python that run inside tasks, each on input of a checked size.
+"""The Python that runs inside tasks, on input of a checked size.
 
-They are sent to the executors by value, so the package need not be installed there.
+It is sent to the executors by value, so the package need not be installed there.
 """
 
 import math
@@ -59,19 +59,3 @@ def _trim(sigmas, values, copies, key, size, total, squares, least, greatest) ->
             size, total, squares = size - count, total - count * value, squares - count * value**2
         values, copies = values[kept], copies[kept]
         least, greatest = int(values[0]), int(values[-1])
-
-
-def label_components(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Give every node of a small edge list one `leader` that its whole component shares."""
-    parent: dict[str, str] = {}
-
-    def root(node: str) -> str:
-        while parent.setdefault(node, node) != node:
-            parent[node] = node = parent[parent[node]]
-        return node
-
-    for batch in batches:
-        for node, neighbour in zip(batch["node"].to_pylist(), batch["neighbour"].to_pylist()):
-            parent[root(node)] = root(neighbour)
-    schema = pa.schema({"node": pa.string(), "leader": pa.string()})
-    yield pa.record_batch([list(parent), [root(node) for node in parent]], schema)

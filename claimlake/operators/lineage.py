@@ -1,5 +1,6 @@
 """Keeping intermediate results in the cluster's shared folder, where they outlive any executor."""
 
+import re
 import tempfile
 import threading
 import uuid
@@ -24,7 +25,7 @@ def shared_folder(spark: SparkSession) -> str:
     with _setup_lock:
         folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
         if folder is None:
-            if not context.master.startswith("local"):
+            if not re.fullmatch(r"local(\[.*\])?", context.master):
                 raise ClaimlakeError(f"Set {SHARED_FOLDER_SETTING} to a folder all executors share")
             folder = tempfile.mkdtemp(prefix="claimlake-")
         if context.getCheckpointDir() is None:
@@ -45,19 +46,56 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 
 def checkpoint_measured(rows: DataFrame, **metrics: Column) -> tuple[DataFrame, dict[str, Any]]:
     """Checkpoint `rows`, and take their count (as `rows`) and other aggregates in the same pass."""
-    observation = Observation()
-    named = (metric.alias(name) for name, metric in metrics.items())
-    saved = checkpoint(rows.observe(observation, F.count("*").alias("rows"), *named))
-    return saved, observation.get
+    observed, observation = _observe(rows, metrics)
+    return checkpoint(observed), observation.get
+
+
+def restart_from_files(rows: DataFrame, label: str = "saved") -> DataFrame:
+    """Write `rows` to the shared folder and read them back, compressed and column by column."""
+    return _through_files(rows, scratch_path(rows.sparkSession, label))
 
 
-def restart_from_files(rows: DataFrame) -> DataFrame:
-    """Write `rows` to the shared folder and read them back; for what a loop passes to itself.
+class LoopState:
+    """What a loop passes to itself, kept in files of which only the latest pass's remain.
 
     A checkpoint keeps the planner's size estimate, which every join multiplies. In a loop that
     number soon has millions of digits, and planning takes longer than the work. Files have a size.
     """
-    spark = rows.sparkSession
-    path = scratch_path(spark, "loop")
+
+    def __init__(self, rows: DataFrame):
+        self._spark = rows.sparkSession
+        self._save(rows)
+
+    def advance(self, rows: DataFrame) -> None:
+        """Move on to these `rows`; whatever else was derived from the earlier must be saved."""
+        earlier = self._path
+        self._save(rows)
+        self._remove(earlier)
+
+    def __enter__(self) -> "LoopState":
+        return self
+
+    def __exit__(self, *failure: object) -> None:
+        self._remove(self._path)
+
+    def _save(self, rows: DataFrame) -> None:
+        observed, observation = _observe(rows, {})
+        path = scratch_path(self._spark, "loop")
+        self.rows = _through_files(observed, path)
+        self.count: int = observation.get["rows"]
+        self._path = path
+
+    def _remove(self, own_path: str) -> None:
+        path = self._spark._jvm.org.apache.hadoop.fs.Path(own_path)
+        path.getFileSystem(self._spark._jsc.hadoopConfiguration()).delete(path, True)
+
+
+def _observe(rows: DataFrame, metrics: dict[str, Column]) -> tuple[DataFrame, Observation]:
+    observation = Observation()
+    named = (metric.alias(name) for name, metric in metrics.items())
+    return rows.observe(observation, F.count("*").alias("rows"), *named), observation
+
+
+def _through_files(rows: DataFrame, path: str) -> DataFrame:
     rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)

@@ -113,17 +113,17 @@ def test_exact_medians_equal_those_of_sorted_lists(spark):
     assert_same_rows(exact_medians(frame, ["key"], "value").collect(), expected)
 
 
-@pytest.mark.parametrize("max_edges_in_task", [0, 10_000])
-def test_components_of_a_chain_a_star_and_random_links(spark, max_edges_in_task):
+def test_components_of_a_chain_a_star_and_random_links(spark):
     random = Random(1)
     edges = [(f"chain{n}", f"chain{n + 1}") for n in range(100)]
     edges += [("hub", f"spoke{n}") for n in range(100)] + [("", "é"), ("é", "")]
     edges += [tuple(map(str, random.sample(range(150), 2))) for _ in range(80)]
     links = listed_rows(spark, edges, "node string, neighbour string")
     members = defaultdict(list)
-    for node, leader in connected_components(links, max_edges_in_task).collect():
+    for node, leader in connected_components(links).collect():
         members[leader].append(node)
     assert sorted(map(sorted, members.values())) == sorted(map(sorted, brute_force.networks(edges)))
+    assert all(leader == min(nodes) for leader, nodes in members.items())
 
 
 @pytest.mark.parametrize("max_values_in_task", [3, 10_000])
