@@ -43,12 +43,14 @@ ADDRESSING_WORDS = frozenset(
     "you your yourself bist dich dir euch toi tu vous eres sois tú usted".split()
 )
 
+# A hit's context is this many words on either side, within its sentence.
 CONTEXT_WORDS = 4
 BURST_WORDS = 100
 PER_EDIT, IF_QUOTED, IF_REPORTED, IF_ADDRESSED = 0.7, 0.2, 0.4, 2.0
 
 # Symbols inside a word, as in st*pid, belong to it.
 _WORD = re.compile(r"\w+(?:[*@$!]\w+)*")
+_SENTENCE_END = re.compile(r"[.!?\n]")
 _QUOTATION = re.compile(r'(?<!\w)"[^"\n]*"|„[^„“”\n]*[“”]|“[^“”\n]*”|«[^«»\n]*»|^>.*', re.M)
 
 _EVIDENCE = (
@@ -122,14 +124,17 @@ def _hits(text: str, words: list[str], matches: dict[str, Match]) -> dict[int, H
     if matches.keys().isdisjoint(words):
         return {}
     quotation_bounds = [at for quotation in _QUOTATION.finditer(text) for at in quotation.span()]
+    places = list(_WORD.finditer(text))
     hits = {}
-    for number, (word, place) in enumerate(zip(words, _WORD.finditer(text))):
+    for number, word in enumerate(words):
         if word in matches:
-            edits, term = matches[word]
-            around = words[max(number - CONTEXT_WORDS, 0) : number + CONTEXT_WORDS + 1]
-            is_quoted = bisect_left(quotation_bounds, place.end()) % 2 == 1
-            weight = PER_EDIT**edits * _context_score(around, is_quoted)
-            hits[number] = Hit(term, edits, *place.span(), weight)
+            (edits, term), (start, end) = matches[word], places[number].span()
+            window = places[max(number - CONTEXT_WORDS, 0) : number + CONTEXT_WORDS + 1]
+            before = _SENTENCE_END.split(text[window[0].start() : start])[-1]
+            after = _SENTENCE_END.split(text[end : window[-1].end()])[0]
+            is_quoted = bisect_left(quotation_bounds, end) % 2 == 1
+            weight = PER_EDIT**edits * _context_score(words_of(f"{before} {after}"), is_quoted)
+            hits[number] = Hit(term, edits, start, end, weight)
     return hits
 
 
