@@ -1,61 +1,31 @@
 """Segments of providers by volume and cost per service, learnt with k-means."""
 
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimlake.dashboard.measures import AVG_COST, NPI, PAYMENT, SERVICES, totals
+from claimlake.operators.clustering import fit_centres, nearest_centre
 from claimlake.operators.joins import lookup
-from claimlake.operators.lineage import checkpoint, checkpoint_measured
+from claimlake.operators.lineage import checkpoint
 from claimlake.operators.ranking import number_few
 from claimlake.operators.shrinkage import stable_sum
-from claimlake.session import map_concurrently
 
 AXES = ["log_services", "log_cost"]
-GRID_CELLS_PER_AXIS = 256
-SEEDS = range(1, 5)
 
 
 def segment_providers(facts: DataFrame, segments: int = 4) -> DataFrame:
     """Put each provider with positive services and payment in a segment; 1 has least volume."""
-    points = (
+    points = checkpoint(
         totals(facts, NPI)
         .where((F.col(SERVICES) > 0) & (F.col(PAYMENT) > 0))
         .select(NPI, F.ln(SERVICES).alias("log_services"), F.ln(AVG_COST).alias("log_cost"))
     )
-    extent = F.greatest(*(F.max(axis) - F.min(axis) for axis in AXES))
-    points, found = checkpoint_measured(points, extent=extent)
-    if not found["extent"]:
+    centres = fit_centres(points.select(*AXES), segments)
+    if not centres:
         return points.withColumn("segment", F.lit(1))
-    centres = _learn_centres(points, found["extent"] / GRID_CELLS_PER_AXIS, segments)
-    distances = F.array(*(F.hypot(F.col(AXES[0]) - x, F.col(AXES[1]) - y) for x, y in centres))
-    assigned = points.withColumn("centre", F.array_position(distances, F.array_min(distances)))
+    assigned = points.withColumn("centre", nearest_centre(AXES, F.lit(centres), segments)["number"])
     volume = stable_sum(F.col("log_services")) / F.count("*")
     volumes = assigned.groupBy("centre").agg(volume.alias("volume"))
     # One row per segment.
     numbers = F.broadcast(number_few(volumes, ["volume", "centre"], "segment"))
     return lookup(assigned, numbers, ["centre"]).select(NPI, *AXES, "segment")
-
-
-def _learn_centres(points: DataFrame, cell_size: float, segments: int) -> list[list[float]]:
-    """The best centres from several starts, fitted to a histogram of the points.
-
-    The grid has fewer than 70,000 cells however many providers there are, so the iterations cost
-    no further pass over them, and in one sorted partition it gives the same centres on every run.
-    """
-    cell = F.array(*(F.rint(F.col(axis) / cell_size) * cell_size for axis in AXES))
-    histogram = checkpoint(
-        points.groupBy(cell.alias("cell"))
-        .count()
-        .repartition(1)
-        .sortWithinPartitions("cell")
-        .select(array_to_vector(F.col("cell")).alias("features"), "count")
-    )
-    models = map_concurrently(
-        points.sparkSession,
-        lambda seed: KMeans(k=segments, seed=seed, weightCol="count", tol=0.01).fit(histogram),
-        SEEDS,
-    )
-    best = min(models, key=lambda model: model.summary.trainingCost)
-    return [centre.tolist() for centre in best.clusterCenters()]

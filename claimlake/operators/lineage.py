@@ -4,6 +4,8 @@ import re
 import tempfile
 import threading
 import uuid
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -55,6 +57,19 @@ def restart_from_files(rows: DataFrame, label: str = "saved") -> DataFrame:
     return _through_files(rows, scratch_path(rows.sparkSession, label))
 
 
+@contextmanager
+def staged(rows: DataFrame, **metrics: Column) -> Iterator[tuple[DataFrame, dict[str, Any]]]:
+    """Like `checkpoint_measured`, but in Parquet files that last only as long as the block."""
+    spark = rows.sparkSession
+    observed, observation = _observe(rows, metrics)
+    path = scratch_path(spark, "staged")
+    try:
+        yield _through_files(observed, path), observation.get
+    finally:
+        own_folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+        own_folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(own_folder, True)
+
+
 class LoopState:
     """What a loop passes to itself, kept in files of which only the latest pass's remain.
 
@@ -63,31 +78,20 @@ class LoopState:
     """
 
     def __init__(self, rows: DataFrame):
-        self._spark = rows.sparkSession
-        self._save(rows)
+        self._files = ExitStack()
+        self.advance(rows)
 
     def advance(self, rows: DataFrame) -> None:
         """Move on to these `rows`; whatever else was derived from the earlier must be saved."""
-        earlier = self._path
-        self._save(rows)
-        self._remove(earlier)
+        with self._files.pop_all():
+            self.rows, found = self._files.enter_context(staged(rows))
+        self.count: int = found["rows"]
 
     def __enter__(self) -> "LoopState":
         return self
 
     def __exit__(self, *failure: object) -> None:
-        self._remove(self._path)
-
-    def _save(self, rows: DataFrame) -> None:
-        observed, observation = _observe(rows, {})
-        path = scratch_path(self._spark, "loop")
-        self.rows = _through_files(observed, path)
-        self.count: int = observation.get["rows"]
-        self._path = path
-
-    def _remove(self, own_path: str) -> None:
-        path = self._spark._jvm.org.apache.hadoop.fs.Path(own_path)
-        path.getFileSystem(self._spark._jsc.hadoopConfiguration()).delete(path, True)
+        self._files.close()
 
 
 def _observe(rows: DataFrame, metrics: dict[str, Column]) -> tuple[DataFrame, Observation]:

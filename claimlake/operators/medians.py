@@ -11,16 +11,19 @@ from claimlake.operators.joins import lookup, sized_for_join
 BANDS_PER_DOUBLING = 256
 
 
-def exact_medians(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+def exact_medians(
+    rows: DataFrame, keys: Sequence[str], value: str, copies: Column | int = 1
+) -> DataFrame:
     """Per group: `row_count`, the `value_count` of non-null decimals, and their exact `median`.
 
     Spark's own `median` holds all values of a group in the memory of one task. Here one pass
     counts the values in narrow bands, which tells the bands that hold the two middle positions.
     A second pass picks the distinct values of those bands, and only these are shuffled and sorted.
-    Checkpoint `rows` first if they are costly to compute.
+    A row may stand for several `copies`. Checkpoint `rows` first if they are costly to compute.
     """
     band = [*keys, "_band"]
-    banded = rows.select(*keys, value, _band(F.col(value)).alias("_band"))
+    added = {"_band": _band(F.col(value)), "_copies": F.lit(copies)}
+    banded = rows.withColumns(added).select(*keys, value, *added)
     middle = sized_for_join(_middle_bands(banded, keys))
     in_band = F.sum("_copies").over(Window.partitionBy(*band).orderBy(value))
     lower, upper = (
@@ -30,7 +33,7 @@ def exact_medians(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame
     return (
         lookup(banded, middle, band, "inner", match_nulls=True)
         .groupBy(*middle.columns, value)
-        .agg(F.count("*").alias("_copies"))
+        .agg(F.sum("_copies").alias("_copies"))
         .repartition(*keys)
         .withColumn("_reached", F.col("_before") + in_band)
         .groupBy(*keys, "row_count", "value_count")
@@ -51,7 +54,7 @@ def _middle_bands(banded: DataFrame, keys: Sequence[str]) -> DataFrame:
     through = F.sum(values).over(group.orderBy("_band"))
     return (
         banded.groupBy(*keys, "_band")
-        .agg(F.count("*").alias("_size"))
+        .agg(F.sum("_copies").alias("_size"))
         .select(
             *keys,
             "_band",

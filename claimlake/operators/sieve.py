@@ -6,9 +6,12 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# The filter has at most 2^20 words, about 40 MB once broadcast, however many keys there are.
-# Ten million keys let through some 7% of the other rows.
-WORD_BITS = 20
+from claimlake.operators.lineage import checkpoint_measured
+
+# The filter takes a word for every few keys, up to 2^20 words: about 40 MB once broadcast.
+MAX_WORD_BITS = 20
+# Beyond this it would let through over half of the other rows, and so cost more than it saves.
+MAX_KEYS_PER_WORD = 32
 
 _KEY_BITS = " | ".join(f"shiftleft(1L, int((_hash >> {shift}) & 63))" for shift in (0, 6, 12))
 
@@ -21,7 +24,7 @@ class Sifted(NamedTuple):
 
 
 def sift(
-    rows: DataFrame, keys: DataFrame, columns: Sequence[str], word_bits: int = WORD_BITS
+    rows: DataFrame, keys: DataFrame, columns: Sequence[str], max_word_bits: int = MAX_WORD_BITS
 ) -> Sifted:
     """Split `rows` by a Bloom filter of the values that `keys` has in `columns`; nulls match.
 
@@ -30,12 +33,14 @@ def sift(
     """
     types = dict(rows.dtypes)
     key_hash = F.expr(f"xxhash64({', '.join(f'cast({c} AS {types[c]})' for c in columns)})")
-    word_no = F.expr(f"shiftrightunsigned(_hash, {64 - word_bits})")
-    words = (
-        keys.select(key_hash.alias("_hash"))
-        .groupBy(word_no.alias("_word_no"))
-        .agg(F.expr(f"bit_or({_KEY_BITS})").alias("_word"))
+    hashes, found = checkpoint_measured(
+        keys.select(key_hash.alias("_hash")), keys=F.approx_count_distinct("_hash")
     )
+    if found["keys"] > MAX_KEYS_PER_WORD << max_word_bits:
+        return Sifted(rows, rows.limit(0))
+    word_bits = min(max(found["keys"].bit_length() - 1, 1), max_word_bits)
+    word_no = F.expr(f"shiftrightunsigned(_hash, {64 - word_bits})")
+    words = hashes.groupBy(word_no.alias("_word_no")).agg(F.expr(f"bit_or({_KEY_BITS}) AS _word"))
     probed = rows.withColumn("_hash", key_hash).join(
         F.broadcast(words), word_no == F.col("_word_no"), "left"
     )

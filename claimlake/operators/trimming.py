@@ -1,70 +1,82 @@
 """Repeated outlier trimming (sigma clipping) for groups of any size."""
 
-from functools import partial
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
 
-from claimlake.operators import kernels
-from claimlake.operators.joins import lookup, sized_for_join
-from claimlake.operators.lineage import checkpoint, checkpoint_measured, restart_from_files
+from claimlake.operators.joins import broadcast_if_small, lookup, row_bytes
+from claimlake.operators.lineage import LoopState, checkpoint_measured
 from claimlake.operators.shaping import union_all
 
-MAX_VALUES_IN_TASK = 100_000
+_WHOLE = "decimal(38,0)"
 
 
-def trim_outliers(
-    rows: DataFrame, sigmas: int, max_values_in_task: int = MAX_VALUES_IN_TASK
-) -> DataFrame:
-    """Per text `key`, drop each whole-number `value` beyond `sigmas` deviations until none is left.
+def trim_outliers(rows: DataFrame, sigmas: int) -> DataFrame:
+    """Per `key`, drop each whole-number `value` beyond `sigmas` deviations until none is left.
 
     Gives `input_values`, `kept_values`, the `trims` that dropped something, and the `mean` and
-    sample `stddev` of the rest. A group with few enough distinct values is finished in one task.
-    A larger one is trimmed once per pass by a distributed filter, until it is settled or fits.
+    sample `stddev` of the rest. Each pass sums the distinct values of the groups that are still
+    open, joins the sums back and filters, so no group is ever gathered in one task.
     """
-    counts = checkpoint(
-        rows.dropna(subset="value").groupBy("key", "value").agg(F.count("*").alias("copies"))
-    )
-    is_open = F.col("kept_values").isNull()
+    counts = rows.dropna(subset="value").groupBy("key", "value").agg(F.count("*").alias("copies"))
+    is_settled = _is_within("least", sigmas) & _is_within("greatest", sigmas)
+    stays = _is_within("value", sigmas)
     passes = []
-    while True:
-        trimmed = _summaries(counts, max_values_in_task).mapInArrow(
-            partial(kernels.trim_groups, sigmas=sigmas), from_arrow_schema(kernels.TRIMMED)
-        )
-        trimmed, found = checkpoint_measured(trimmed, open=F.count_if(is_open))
-        passes.append(trimmed)
-        if not found["open"]:
-            break
-        bounds = sized_for_join(trimmed.where(is_open).select("key", "low", "high"))
-        counts = restart_from_files(
-            lookup(counts, bounds, ["key"], "inner", match_nulls=True)
-            .where("value BETWEEN low AND high")
-            .drop("low", "high")
+    with LoopState(counts) as left:
+        while True:
+            sums = _sums(left.rows).withColumn("is_settled", is_settled)
+            sums, found = checkpoint_measured(
+                sums, open_bytes=F.sum(F.when(~F.col("is_settled"), row_bytes(sums)))
+            )
+            passes.append(sums)
+            if not found["open_bytes"]:
+                break
+            unsettled = broadcast_if_small(sums.where("NOT is_settled"), found["open_bytes"])
+            judged = lookup(left.rows, unsettled, ["key"], "inner", match_nulls=True)
+            left.advance(judged.where(stays).select(*counts.columns))
+    variance = "try_divide(double(squares) - double(rest) * rest / size, size - 1)"
+    return (
+        union_all(passes)
+        .groupBy("key")
+        .agg(
+            F.max("size").alias("input_values"),
+            F.min("size").alias("kept_values"),
+            F.expr("min_by(centre + rest / size, size)").alias("mean"),
+            F.expr(f"min_by(sqrt({variance}), size)").alias("stddev"),
+            F.count_if(~F.col("is_settled")).alias("trims"),
         )
-    # Only a group's last pass fills in what it kept.
-    figures = (
-        F.max(name).alias(name) for name in ("input_values", "kept_values", "mean", "stddev")
     )
-    return union_all(passes).groupBy("key").agg(*figures, F.sum("trims").alias("trims"))
 
 
-def _summaries(counts: DataFrame, max_values: int) -> DataFrame:
-    """Each group's exact sums, and its sorted values if they are few enough."""
-    crowded = counts.groupBy("key").count().where(F.col("count") > max_values)
-    value, copies = F.col("value").cast("decimal(19,0)"), F.col("copies")
-    listed = F.when(F.col("count").isNull(), F.struct("value", "copies"))
-    in_order = F.sort_array(F.collect_list(listed))
+def _sums(counts: DataFrame) -> DataFrame:
+    """Per group, all exact: the mean as `centre` + `rest` / `size`, and `squares` around `centre`."""
+    value = F.col("value").cast(_WHOLE)
     return (
-        lookup(counts, sized_for_join(crowded), ["key"], match_nulls=True)
-        .groupBy("key")
+        counts.groupBy("key")
         .agg(
-            F.sum(copies).alias("size"),
-            F.sum(value * copies).alias("total"),
-            F.sum(value * value * copies).alias("squares"),
+            F.sum("copies").alias("size"),
+            F.sum(value * F.col("copies")).alias("total"),
+            F.sum(value * value * F.col("copies")).alias("around_zero"),
             F.min("value").alias("least"),
             F.max("value").alias("greatest"),
-            in_order["value"].alias("values"),
-            in_order["copies"].alias("copies"),
         )
+        .selectExpr("*", "total div size AS centre", "bigint(total % size) AS rest")
+        .withColumn("squares", F.expr("around_zero - centre * (total + rest)"))
+        .drop("total", "around_zero")
     )
+
+
+def _is_within(value: str, sigmas: int) -> Column:
+    """Compares without a division or a root, so exactly unless a product has over 38 digits."""
+
+    def compared_as(kind: str) -> Column:
+        x, size, centre, rest, squares = (
+            F.col(name).cast(kind) for name in (value, "size", "centre", "rest", "squares")
+        )
+        distance = size * (x - centre) - rest
+        spread = F.try_multiply(size, squares) - rest * rest
+        reach = reduce(F.try_multiply, [spread, size, F.lit(sigmas**2)])
+        return reduce(F.try_multiply, [distance, distance, size - 1]) <= reach
+
+    return F.coalesce(compared_as(_WHOLE), compared_as("double"))

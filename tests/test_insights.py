@@ -52,14 +52,30 @@ def test_networks_equal_merging_the_tenants_of_each_address(spark, odd_tables, d
         )
 
 
-def test_segments_fit_better_than_quadrants_and_rise_in_volume(spark, data_dir):
-    points = repeatable(queries.provider_segments, spark, data_dir / "sf0.01")
+def spread_against_quadrants(points: pd.DataFrame) -> float:
     axes = points[["log_services", "log_cost"]]
 
     def spread(groups) -> float:
         return ((axes - axes.groupby(groups).transform("mean")) ** 2).to_numpy().sum()
 
-    assert spread(points.segment) <= 0.95 * spread([axes[a] > axes[a].median() for a in axes])
+    return spread(points.segment) / spread([axes[a] > axes[a].median() for a in axes])
+
+
+@pytest.mark.parametrize("skew, bound", [(1, 1.01), (2, 0.95)], ids=["even", "skewed"])
+def test_segments_resolve_tight_clusters_that_lie_far_apart(spark, tmp_path, skew, bound):
+    """With evenly spread costs the quadrants themselves are the best four segments."""
+    costs = 99 + 2 * np.random.default_rng(1).random(600) ** skew
+    claims = [
+        claim(f"{number}", services=[20, 200_000][number % 2], paid=round(cost, 2))
+        for number, cost in enumerate(costs)
+    ]
+    found = queries.provider_segments(spark, made_up.write_tables(tmp_path, raw_claims=claims))
+    assert spread_against_quadrants(table_of(found)) <= bound
+
+
+def test_segments_fit_better_than_quadrants_and_rise_in_volume(spark, data_dir):
+    points = repeatable(queries.provider_segments, spark, data_dir / "sf0.01")
+    assert spread_against_quadrants(points) <= 0.95
     volumes = points.groupby("segment").log_services.mean()
     assert list(volumes.sort_values().index) == [1, 2, 3, 4]
 

@@ -1,4 +1,4 @@
-"""The building blocks against brute force, on both their small and their large code paths."""
+"""The building blocks against brute force."""
 
 from collections import Counter, defaultdict
 from decimal import Decimal
@@ -9,7 +9,7 @@ from statistics import median
 import pytest
 from pyspark.sql import functions as F
 
-from claimlake.operators import joins, ranking
+from claimlake.operators import joins
 from claimlake.operators.components import connected_components
 from claimlake.operators.joins import lookup, sized_for_join
 from claimlake.operators.medians import exact_medians
@@ -57,7 +57,7 @@ def test_a_table_is_broadcast_only_if_its_measured_bytes_fit(
         assert joined.count() == 10
 
 
-@pytest.mark.parametrize("word_bits, most_candidates", [(20, 510), (1, 5_000)])
+@pytest.mark.parametrize("word_bits, most_candidates", [(20, 510), (5, 2_000), (1, 5_000)])
 def test_sifting_loses_no_row_however_full_the_filter(spark, word_bits, most_candidates):
     rows = spark.range(5_000).selectExpr("id", "nullif(id, 0) AS key")
     keys = spark.range(500).selectExpr("int(nullif(id, 0)) AS key")
@@ -81,13 +81,12 @@ def test_running_totals_and_ranks_span_all_ranges(spark):
     assert [row.rank for row in ranks] == [1 + sum(n > own for n in numbers) for own in numbers]
 
 
-def test_a_long_top_list_is_the_same_when_numbered_in_parallel(spark, monkeypatch):
+def test_a_top_list_is_numbered_without_sorting_all_rows(spark):
     rows = spark.range(1_000).selectExpr("id", "id % 7 AS value")
-    merged = top(rows, [F.desc("value"), "id"], 200, "rank")
-    monkeypatch.setattr(ranking, "MAX_ROWS_TO_MERGE", 0)
-    parallel = top(rows, [F.desc("value"), "id"], 200, "rank")
-    assert parallel.dtypes == merged.dtypes and "TakeOrdered" not in final_plan(parallel)
-    assert_same_rows(parallel.collect(), merged.collect())
+    listed = top(rows, [F.desc("value"), "id"], 200, "rank")
+    expected = sorted(range(1_000), key=lambda number: (-(number % 7), number))[:200]
+    assert "TakeOrdered" in final_plan(listed)
+    assert [(row.rank, row.id) for row in listed.collect()] == list(enumerate(expected, 1))
 
 
 def test_rows_with_many_copies_are_repeated_in_runs(spark):
@@ -126,8 +125,7 @@ def test_components_of_a_chain_a_star_and_random_links(spark):
     assert all(leader == min(nodes) for leader, nodes in members.items())
 
 
-@pytest.mark.parametrize("max_values_in_task", [3, 10_000])
-def test_trimming_equals_a_plain_loop(spark, max_values_in_task):
+def test_trimming_equals_a_plain_loop(spark):
     random = Random(1)
     groups = {
         "single": [5],
@@ -138,7 +136,7 @@ def test_trimming_equals_a_plain_loop(spark, max_values_in_task):
     }
     rows = [(key, value) for key, values in groups.items() for value in [*values, None]]
     frame = listed_rows(spark, [*rows, ("no values", None)], "key string, value bigint")
-    found = {row.key: row for row in trim_outliers(frame, 3, max_values_in_task).collect()}
+    found = {row.key: row for row in trim_outliers(frame, 3).collect()}
     assert found.keys() == groups.keys()
     for key, row in found.items():
         figures = row.input_values, row.kept_values, row.trims, row.mean, row.stddev
@@ -148,5 +146,5 @@ def test_trimming_equals_a_plain_loop(spark, max_values_in_task):
 def test_planning_does_not_slow_down_over_many_distributed_passes(spark):
     values = [0, 1] * 50 + [8**power for power in range(1, 19)]
     frame = listed_rows(spark, [("hot", value) for value in values], "key string, value bigint")
-    (row,) = trim_outliers(frame, 3, max_values_in_task=1).collect()
+    (row,) = trim_outliers(frame, 3).collect()
     assert (row.kept_values, row.trims) == brute_force.trimmed(values)[1:3] == (100, 18)
