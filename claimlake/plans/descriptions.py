@@ -55,3 +55,10 @@ FACT = {
     "total_medicare_payment": "Dollars paid, estimated from averages and services",
     "total_medicare_standardized": "Dollars paid before regional adjustment, estimated likewise",
 }
+
+PROVIDER_HISTORY = {
+    "version_no": "Number of the version, from 1 for each provider",
+    "valid_from_year": "First release year of the version",
+    "valid_to_year": "First release year of the next version; null for the last",
+    "is_current": "Whether this is the version that the provider dimension shows",
+}

@@ -1,10 +1,11 @@
 """The four dimensions of the star schema."""
 
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
 from datetime import date
 from functools import cache
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from claimlake.functions import calendar, geography
@@ -14,6 +15,9 @@ from claimlake.functions.providers import display_name, entity_type
 from claimlake.operators.ranking import first_per_key
 from claimlake.plans.staging import LOADED_AT
 
+# The attributes of which a change starts a new version in a provider's history.
+TRACKED = ["last_org_name", "first_name", "specialty", "address_line_1", "city", "state_abbr", "zip5"]
+
 
 @dataclass(frozen=True)
 class CalendarSpan:
@@ -32,6 +36,22 @@ class CalendarSpan:
         """The calendar years that the span touches."""
         return range(self.first.year, self.last.year + 1)
 
+    def covering(self, years: Iterable[int]) -> "CalendarSpan":
+        """The span, widened just enough to hold all of each of these years."""
+        days = [day for year in years for day in (date(year, 1, 1), date(year, 12, 31))]
+        return self._including(days)
+
+    def as_marks(self) -> dict[str, list[str]]:
+        """The bounds as marks to commit with a widened calendar."""
+        return {"extended_to": [self.first.isoformat(), self.last.isoformat()]}
+
+    def widened_by(self, marks: Mapping) -> "CalendarSpan":
+        """The span, widened to the bounds that a stored calendar's marks record, if any."""
+        return self._including(list(map(date.fromisoformat, marks.get("extended_to", []))))
+
+    def _including(self, days: list[date]) -> "CalendarSpan":
+        return CalendarSpan(min([self.first, *days]), max([self.last, *days]))
+
 
 def latest_rows(staged: DataFrame, *keys: str) -> DataFrame:
     """Each key's row of the newest release and, within that, the newest load."""
@@ -72,6 +92,28 @@ def _provider_columns() -> tuple[Column | str, ...]:
     )
 
 
+def provider_versions(staged_providers: DataFrame) -> DataFrame:
+    """Every version of each provider's `TRACKED` attributes, with the years for which it held.
+
+    `valid_to_year` is the first year of the next version. The windows see one row per year.
+    """
+    by_year = Window.partitionBy("provider_npi").orderBy("data_year")
+    tracked, next_start = F.struct(*TRACKED), F.lead("data_year").over(by_year)
+    return (
+        latest_rows(staged_providers, "provider_npi", "data_year")
+        .withColumn("is_unchanged", tracked.eqNullSafe(F.lag(tracked).over(by_year)))
+        .where("NOT is_unchanged")
+        .select(
+            "provider_npi",
+            F.row_number().over(by_year).alias("version_no"),
+            F.col("data_year").alias("valid_from_year"),
+            next_start.alias("valid_to_year"),
+            next_start.isNull().alias("is_current"),
+            *TRACKED,
+        )
+    )
+
+
 def procedure_dimension(staged_procedures: DataFrame) -> DataFrame:
     """One row per code with its latest description and drug flag, its level and its category."""
     return latest_rows(staged_procedures, "hcpcs_code").select(*_procedure_columns())

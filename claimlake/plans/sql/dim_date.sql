@@ -1,3 +1,4 @@
+-- uses: calendar_years
 SELECT date_day, year(date_day)::INT AS year, quarter(date_day)::INT AS quarter_of_year,
        format('Q{}', quarter_of_year) AS quarter_label, month(date_day)::INT AS month_of_year,
        strftime(date_day, '%B') AS month_name, strftime(date_day, '%b') AS month_name_short,
@@ -7,5 +8,7 @@ SELECT date_day, year(date_day)::INT AS year, quarter(date_day)::INT AS quarter_
        day_name LIKE 'S%' AS is_weekend, year + quarter_of_year // 4 AS fiscal_year,
        quarter_of_year % 4 + 1 AS fiscal_quarter
 FROM (
-    SELECT range::DATE AS date_day FROM range(DATE '2019-01-01', DATE '2025-01-01', INTERVAL 1 DAY)
+    SELECT unnest(range(make_date(first_year, 1, 1), make_date(last_year + 1, 1, 1),
+                        INTERVAL 1 DAY))::DATE AS date_day
+    FROM calendar_years
 )

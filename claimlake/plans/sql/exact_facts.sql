@@ -1,5 +1,6 @@
 -- The facts with exact decimals. Averages are rounded in whole numbers, as / would give a double.
-SELECT md5(concat_ws('|', provider_npi, hcpcs_code, data_year)) AS claim_key,
+SELECT md5(concat_ws('|', coalesce(provider_npi, '_null_'), coalesce(hcpcs_code, '_null_'),
+                     data_year)) AS claim_key,
        * EXCLUDE (charged, allowed, paid, standardized, weight),
        sign(charged) * sign(weight) * ((abs(charged * 20000)::HUGEINT + abs(weight))
            // (2 * abs(weight)))::BIGINT * 0.01 AS avg_charge,

@@ -1,7 +1,7 @@
 """The star schema: which models there are, and one handle through which to get any of them."""
 
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Mapping
+from dataclasses import dataclass, field
 from datetime import datetime
 from functools import cached_property
 
@@ -11,17 +11,19 @@ from pyspark.sql.types import StructType
 
 from claimlake.defaults import REPORT_TIME
 from claimlake.functions.geography import census_region
+from claimlake.operators.joins import lookup
+from claimlake.operators.lineage import checkpoint
 from claimlake.operators.sieve import sift
 from claimlake.plans import descriptions, dimensions, fact
 from claimlake.plans.dimensions import CalendarSpan
 from claimlake.plans.staging import VIEWS
 from claimlake.schemas import column
-from claimlake.sources.stored import Definition
+from claimlake.sources.layout import Definition
 from claimlake.sources.tables import Tables, open_tables
-from claimlake.sources.warehouse import Warehouse
+from claimlake.sources.warehouse import MARTS, Warehouse
 
 DAILY, STATIC = "daily", "static"
-FACT = "fct_claims"
+FACT, CALENDAR = "fct_claims", "dim_date"
 
 
 @dataclass(frozen=True)
@@ -33,13 +35,14 @@ class Mart:
     derive: Callable[["Star"], DataFrame]
     column_comments: dict[str, str]
     part_by: str = Definition.part_by
+    bucket_by: str | None = None
 
     def definition(self, rows: DataFrame) -> Definition:
         """How to store these rows of the mart, with a comment on every column."""
         inherited = (item for view in VIEWS.values() for item in view.column_comments().items())
         comments = dict(inherited) | self.column_comments
-        fields = [column(field.name, field.dataType, comments[field.name]) for field in rows.schema]
-        return Definition(StructType(fields), self.comment, self.part_by)
+        fields = [column(entry.name, entry.dataType, comments[entry.name]) for entry in rows.schema]
+        return Definition(StructType(fields), self.comment, self.part_by, self.bucket_by)
 
 
 MART_MODELS = {
@@ -49,6 +52,7 @@ MART_MODELS = {
         lambda star: fact.payment_fact(star.model("stg_claims"), star.model("stg_providers")),
         descriptions.FACT,
         part_by="data_year",
+        bucket_by="provider_npi, hcpcs_code",
     ),
     "dim_providers": Mart(
         "Every provider with its latest attributes",
@@ -68,26 +72,35 @@ MART_MODELS = {
         lambda star: dimensions.geography_dimension(star.model("stg_providers")),
         descriptions.GEOGRAPHY,
     ),
-    "dim_date": Mart(
+    CALENDAR: Mart(
         "Every day of the reporting calendar",
         STATIC,
-        lambda star: dimensions.date_dimension(star.spark, star.calendar_span),
+        lambda star: dimensions.date_dimension(star.spark, star.span),
         descriptions.CALENDAR,
     ),
 }
 
+PROVIDER_HISTORY = Mart(
+    "Every version of each provider's name, specialty and location",
+    DAILY,
+    lambda star: dimensions.provider_versions(star.model("stg_providers")),
+    descriptions.PROVIDER_HISTORY,
+)
+
 
 @dataclass(frozen=True)
 class Star:
     """The models over a set of tables.
 
     On a warehouse the marts are the published tables. On a table folder they are plans over the
-    raw tables, from which Spark prunes whatever a report does not use.
+    raw tables, from which Spark prunes whatever a report does not use. `row_filters` holds SQL
+    conditions, by raw table, that a row must meet to reach staging.
     """
 
     tables: Tables
     loaded_at: datetime = REPORT_TIME
     calendar_span: CalendarSpan = CalendarSpan()
+    row_filters: Mapping[str, str] = field(default_factory=dict)
 
     @classmethod
     def at(cls, spark: SparkSession, path: str, loaded_at: datetime = REPORT_TIME) -> "Star":
@@ -104,10 +117,18 @@ class Star:
         """Whether the marts are stored tables rather than plans."""
         return isinstance(self.tables, Warehouse)
 
+    @property
+    def span(self) -> CalendarSpan:
+        """The `calendar_span`, or more if the warehouse's calendar has been extended beyond it."""
+        if not isinstance(self.tables, Warehouse):
+            return self.calendar_span
+        return self.calendar_span.widened_by(self.tables.table(MARTS, CALENDAR).marks())
+
     def model(self, name: str) -> DataFrame:
         """The rows of a staging view or a mart."""
         if view := VIEWS.get(name):
-            return view.over(self.tables.read(view.source), self.loaded_at)
+            rows, condition = self.tables.read(view.source), self.row_filters.get(view.source)
+            return view.over(rows.where(condition) if condition else rows, self.loaded_at)
         if self.is_published:
             return self.tables.read(name)
         return MART_MODELS[name].derive(self)
@@ -119,14 +140,19 @@ class Star:
             return self.model(FACT).drop("claim_key", "state_abbr")
         return fact.roll_up_claims(self.model("stg_claims"))
 
-    def facts_around(self, keys: DataFrame, columns: Sequence[str]) -> DataFrame:
-        """All `facts` that match one of `keys` in some columns of the grain, and a few others.
+    def facts_around(self, *selections: DataFrame) -> DataFrame:
+        """All `facts` that match a row of each selection of grain columns, and a few others.
 
         Unrelated claims are sifted out before the roll-up, so they are never shuffled.
         """
-        if self.is_published:
-            return sift(self.facts, keys, columns).candidates
-        return fact.roll_up_claims(sift(self.model("stg_claims"), keys, columns).candidates)
+        rows = self.facts if self.is_published else self.model("stg_claims")
+        for keys in selections:
+            rows = sift(rows, keys, keys.columns).candidates
+        return rows if self.is_published else fact.roll_up_claims(rows)
+
+    def reusable(self, facts: DataFrame) -> DataFrame:
+        """Facts to be read several times: stored ones are scanned again, derived ones are saved."""
+        return facts if self.is_published else checkpoint(facts)
 
     @cached_property
     def providers(self) -> DataFrame:
@@ -134,6 +160,12 @@ class Star:
         region = census_region(F.col("state_abbr"))
         return self.model("dim_providers").withColumn("census_region", region)
 
+    def providers_among(self, npis: DataFrame) -> DataFrame:
+        """The rows of the provider dimension for some providers, without working out the others."""
+        rows = self.model("dim_providers" if self.is_published else "stg_providers")
+        rows = lookup(rows, npis, npis.columns, "left_semi")
+        return rows if self.is_published else dimensions.provider_dimension(rows)
+
     @cached_property
     def procedures(self) -> DataFrame:
         """The procedure dimension."""

@@ -4,8 +4,7 @@ Tables are external, so withdrawing an entry never touches a file. Entries that
 else are refused rather than replaced.
 """
 
-import os
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
@@ -26,16 +25,20 @@ def ensure_layer(spark: SparkSession, qualified_name: str, location: str) -> Non
 
 
 def publish_table(
-    spark: SparkSession, name: str, schema: StructType, comment: str, folders: Sequence[str]
+    spark: SparkSession,
+    name: str,
+    schema: StructType,
+    comment: str,
+    location: str,
+    options: Mapping[str, str],
 ) -> None:
-    """Point a table at these Parquet folders, creating it with its comments if it is new."""
-    location = _one_pattern(folders)
+    """Point a table at a pattern of Parquet folders, creating it with its comments if it is new."""
     if _is_published(spark, name):
         spark.sql(f"ALTER TABLE {name} SET LOCATION {quoted(location)}")
     else:
         spark.sql(
             f"CREATE TABLE {name} ({', '.join(map(_column_sql, schema))}) USING parquet "
-            "OPTIONS (recursiveFileLookup true) "
+            f"OPTIONS ({', '.join(f'{key} {quoted(value)}' for key, value in options.items())}) "
             f"COMMENT {quoted(comment)} LOCATION {quoted(location)}"
         )
 
@@ -65,10 +68,3 @@ def _is_published(spark: SparkSession, name: str) -> bool:
 def _column_sql(field: StructField) -> str:
     typed, comment = f"{field.name} {field.dataType.simpleString()}", field.metadata.get("comment")
     return f"{typed} COMMENT {quoted(comment)}" if comment else typed
-
-
-def _one_pattern(folders: Sequence[str]) -> str:
-    if len(folders) == 1:
-        return folders[0]
-    parent = os.path.commonprefix(folders).rpartition("/")[0] + "/"
-    return parent + "{" + ",".join(folder.removeprefix(parent) for folder in folders) + "}"

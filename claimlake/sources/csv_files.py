@@ -3,7 +3,7 @@
 Spark's CSV reader must give a whole file to one task as soon as a quoted cell may hold a line
 break, and it does not tell where in the file a record stood. Here files are read as lines in
 parallel blocks. A line with an odd number of quotes opens or closes a record of several lines, and
-only the lines of such records are shuffled to be put back together.
+only the lines of such records are shuffled to be put back together. The text itself is never copied.
 """
 
 from pyspark.errors import AnalysisException
@@ -22,6 +22,11 @@ _ENDS_INSIDE_CELL = rf'^(?:(?:{_QUOTED_TEXT}"|(?!"))[^,]*+,)*+{_QUOTED_TEXT}\z'
 
 _LINE = ["file_name", "line_no"]
 
+# A longer record is taken for two stray quotes, which would put all between them in one task.
+MAX_LINES_PER_RECORD = 10_000
+
+_BLOCK_COUNT_SETTING = "spark.sql.files.minPartitionNum"
+
 
 def read_csv_records(spark: SparkSession, path: str, data_year: int) -> DataFrame:
     """The records of a file, folder or pattern, shaped like the `release_records` table.
@@ -53,15 +58,14 @@ def _read_lines(spark: SparkSession, path: str) -> DataFrame:
         if error.getCondition() == "PATH_NOT_FOUND":
             raise MissingInput(f"There are no CSV files at {path}") from error
         raise
-    # Block bounds depend on the size of the cluster, so all later passes must share one scan.
-    return checkpoint(
-        text.select(
-            F.col("_metadata.file_path").alias("file_name"),
-            F.col("_metadata.file_block_start").alias("block"),
-            F.monotonically_increasing_id().alias("position"),
-            F.col("value").alias("text"),
-            (F.regexp_count("value", F.lit(_DELIMITING_QUOTE)) % 2 == 1).alias("has_odd_quotes"),
-        )
+    # All passes must cut the same blocks, though by default these follow the size of the cluster.
+    if spark.conf.get(_BLOCK_COUNT_SETTING, None) is None:
+        spark.conf.set(_BLOCK_COUNT_SETTING, spark.sparkContext.defaultParallelism)
+    return text.select(
+        F.col("_metadata.file_path").alias("file_name"),
+        F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("position"),
+        F.col("value").alias("text"),
     )
 
 
@@ -72,15 +76,17 @@ def _numbered(lines: DataFrame) -> DataFrame:
     shifts = (
         lines.groupBy(*block)
         .agg(F.count("*").alias("lines"), F.min("position").alias("first"))
-        .select(*block, shift.alias("shift"))
+        .select(*block, shift.alias("shift"), "first", "lines")
     )
-    shifted = lookup(lines, sized_for_join(shifts), block, "inner")
-    return shifted.withColumn("line_no", F.col("position") + F.col("shift"))
+    in_same_block = F.expr("position BETWEEN first AND first + lines - 1")
+    failure = F.raise_error("The settings that split files were changed while a release was read")
+    line_no = F.when(in_same_block, F.col("position") + F.col("shift")).otherwise(failure)
+    return lookup(lines, sized_for_join(shifts), block).withColumn("line_no", line_no)
 
 
 def _lines_of_long_records(lines: DataFrame) -> DataFrame:
     """The lines from each opening line to the next closing one, with the `record_no` they share."""
-    ends = lines.where("has_odd_quotes").select(
+    ends = lines.where(F.regexp_count("text", F.lit(_DELIMITING_QUOTE)) % 2 == 1).select(
         *_LINE, F.col("text").rlike(_ENDS_INSIDE_CELL).alias("can_open")
     )
     spans = (
@@ -92,7 +98,8 @@ def _lines_of_long_records(lines: DataFrame) -> DataFrame:
             ((F.count("*") == 2) & F.min_by("can_open", "line_no")).alias("is_balanced"),
         )
     )
-    first_broken = F.min(F.when(~F.col("is_balanced"), F.struct("file_name", "record_no")))
+    is_broken = F.expr(f"NOT is_balanced OR last_line - record_no >= {MAX_LINES_PER_RECORD}")
+    first_broken = F.min(F.when(is_broken, F.struct("file_name", "record_no")))
     spans, found = checkpoint_measured(
         spans, file=first_broken["file_name"], line=first_broken["record_no"]
     )

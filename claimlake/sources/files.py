@@ -1,10 +1,13 @@
 """Small control files on any file system that Spark can reach."""
 
 import uuid
+from pathlib import Path
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
+from claimlake.errors import NameTaken
+
 
 class Folder:
     """A folder on a Hadoop file system, which need not exist yet."""
@@ -22,6 +25,20 @@ class Folder:
         """Whether anything is at this path."""
         return self._files.exists(self._path)
 
+    def matches_anything(self) -> bool:
+        """Whether anything is at this path, which may also be a pattern."""
+        return self.exists() or bool(self._files.globStatus(self._path))
+
+    def make(self) -> None:
+        """Create the folder if it is absent."""
+        self._files.mkdirs(self._path)
+
+    def move_to(self, path: str) -> None:
+        """Give the folder a new, unused path; readers see all of it there or nothing."""
+        target = self._new_path(path)
+        if self._files.exists(target) or not self._files.rename(self._path, target):
+            raise NameTaken(f"{self.path} could not be moved to {path}")
+
     def is_file(self) -> bool:
         """Whether the path turns out to be that of a single file."""
         return self._files.isFile(self._path)
@@ -57,7 +74,7 @@ class Folder:
             stream.close()
 
     def create(self, name: str, text: str = "") -> bool:
-        """Make a file appear with all its text at once; false if the name is already taken."""
+        """Make a file appear with all its text at once; of racing writers only one gets true."""
         draft = self._entry(f".{uuid.uuid4().hex}.draft")
         stream = self._files.create(draft, False)
         try:
@@ -65,14 +82,9 @@ class Folder:
         finally:
             stream.close()
         try:
-            created = not self.has(name) and self._files.rename(draft, self._entry(name))
-        except Py4JJavaError:
-            if not self.has(name):
-                raise
-            created = False
-        if not created:
+            return self._claim(name, draft)
+        finally:
             self._files.delete(draft, False)
-        return created
 
     def modified_at(self, name: str) -> float:
         """When a file was last written or touched, in seconds since the epoch."""
@@ -82,5 +94,18 @@ class Folder:
         """Write an empty file anew, which moves its modification time on object stores too."""
         self._files.create(self._entry(name), True).close()
 
+    def _claim(self, name: str, draft) -> bool:
+        """A rename on HDFS fails if the name is taken. A local one would not, but a link does."""
+        location = self._files.resolvePath(draft).toUri()
+        try:
+            if location.getScheme() != "file":
+                return not self.has(name) and self._files.rename(draft, self._entry(name))
+            Path(location.getPath()).with_name(name).hardlink_to(location.getPath())
+        except (FileExistsError, Py4JJavaError):
+            if not self.has(name):
+                raise
+            return False
+        return True
+
     def _entry(self, name: str):
         return self._new_path(self._path, name)

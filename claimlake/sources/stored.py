@@ -3,7 +3,7 @@
 Plain Parquet has no MERGE and no safe overwrite. So rows are always written to a new folder, and
 a small numbered file then names the folders that make up the table. A job that stops early leaves
 a folder that nothing points to. Nothing is ever deleted, which keeps earlier versions readable
-and lets a copy, a swap or a rollback be published without moving any rows.
+and lets a swap or a rollback be published without moving any rows.
 """
 
 import json
@@ -13,7 +13,6 @@ from collections import Counter
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from dataclasses import dataclass, field
 from datetime import datetime
-from itertools import groupby
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -26,24 +25,9 @@ from claimlake.operators.lineage import scratch_path
 from claimlake.operators.shaping import listed_rows
 from claimlake.sources import catalog
 from claimlake.sources.files import Folder
+from claimlake.sources.layout import Definition, folders_of, one_pattern, part_of
 
-PART_COLUMN = "stored_part"
-
-# A part that appends have spread over this many folders is rewritten with the next change.
-MAX_FOLDERS_PER_PART = 24
-
-
-@dataclass(frozen=True)
-class Definition:
-    """Columns, description, and the SQL expression that cuts a table into replaceable parts."""
-
-    schema: StructType
-    comment: str
-    part_by: str = "'all'"
-
-    def part(self) -> Column:
-        """The name of the part that a row belongs to."""
-        return F.expr(f"coalesce(cast({self.part_by} AS string), 'none')")
+RESTORE, UNDROP = "restore", "undrop"
 
 
 @dataclass(frozen=True)
@@ -63,18 +47,23 @@ class Snapshot:
         """The same count for each part."""
         counts: Counter[str] = Counter()
         for folder, rows in self.folders.items():
-            counts[_part_of(folder)] += rows
+            counts[part_of(folder)] += rows
         return counts
 
 
 @dataclass(frozen=True)
 class Version:
-    """One published change. Dropping the table is a version without a snapshot."""
+    """One published change. Dropping the table is a version without a snapshot.
+
+    The `epoch` is the version at which the table was last created or rolled back. What a stream
+    delivered before that may be gone.
+    """
 
     number: int
     committed_at: datetime
     operation: str
     snapshot: Snapshot | None
+    epoch: int
 
 
 class StoredTable:
@@ -105,7 +94,7 @@ class StoredTable:
 
     def latest(self) -> Version:
         """The newest version; number 0 stands for a table that was never written."""
-        return next(self.versions(), Version(0, datetime.min, "none", None))
+        return next(self.versions(), Version(0, datetime.min, "none", None, 0))
 
     def exists(self) -> bool:
         """Whether the table has been created and not dropped since."""
@@ -118,25 +107,42 @@ class StoredTable:
             raise MissingInput(f"There is no table at {self.path}")
         return snapshot
 
+    def marks(self) -> Mapping[str, Any]:
+        """What the table's writer has recorded with the rows; nothing if there is no table."""
+        snapshot = self.latest().snapshot
+        return snapshot.marks if snapshot else {}
+
     def read(self, snapshot: Snapshot | None = None, parts: Iterable | None = None) -> DataFrame:
         """The rows of a snapshot, by default the newest; with `parts`, only their files."""
         snapshot = snapshot or self.snapshot()
-        wanted = None if parts is None else set(map(str, parts))
-        folders = [path for path in snapshot.folders if wanted is None or _part_of(path) in wanted]
+        folders = list(snapshot.folders) if parts is None else folders_of(snapshot.folders, parts)
+        schema = snapshot.definition.schema.toNullable()
         if not folders:
-            return listed_rows(self.spark, [], snapshot.definition.schema)
-        return self.spark.read.schema(snapshot.definition.schema).parquet(*folders)
+            return listed_rows(self.spark, [], schema)
+        reader = self.spark.read.options(**snapshot.definition.read_options(folders[0]))
+        return reader.schema(schema).parquet(*folders).to(schema)
 
     def parts_of(self, rows: DataFrame) -> list[str]:
         """The parts that these rows would fall into."""
-        parts = rows.select(self.snapshot().definition.part()).distinct()
-        return [part for (part,) in parts.collect()]
+        return _distinct(rows, self.snapshot().definition.part())
+
+    def buckets_of(self, keys: DataFrame) -> list[str]:
+        """The buckets that hold all rows with these keys."""
+        return _distinct(keys, self.snapshot().definition.bucket())
+
+    def location(self, snapshot: Snapshot | None = None) -> str:
+        """A pattern that matches just the folders of a snapshot, by default the newest."""
+        if folders := sorted((snapshot or self.snapshot()).folders):
+            return one_pattern(folders)
+        empty = Folder(self.spark, f"{self.path}/data/empty")
+        empty.make()
+        return empty.path
 
     def create(self, definition: Definition) -> None:
         """Create the table without rows, unless it exists."""
         latest = self.latest()
         if latest.snapshot is None:
-            self.publish(Snapshot(definition), "create", latest)
+            self.publish(Snapshot(definition.for_session(self.spark)), "create", latest)
 
     def replace(self, rows: DataFrame, definition: Definition | None = None, **marks) -> Snapshot:
         """Replace all rows and marks, and the definition if one is given."""
@@ -161,11 +167,8 @@ class StoredTable:
     def stage(self, rows: DataFrame, definition: Definition) -> Snapshot:
         """Write rows to a new folder and count them back, without changing the table yet."""
         folder = f"{self.path}/data/{uuid.uuid4().hex[:16]}"
-        typed = rows.to(definition.schema).withColumn(PART_COLUMN, definition.part())
-        typed.write.partitionBy(PART_COLUMN).parquet(folder)
-        counts = self.spark.read.schema(typed.schema).parquet(folder).groupBy(PART_COLUMN).count()
-        folders = {f"{folder}/{PART_COLUMN}={part}": n for part, n in sorted(counts.collect())}
-        return Snapshot(definition, folders)
+        definition = definition.for_session(self.spark)
+        return Snapshot(definition, definition.write(rows, folder))
 
     def publish(self, snapshot: Snapshot, operation: str, after: Version) -> Snapshot:
         """Make `snapshot` the table's content, if `after` is still its newest version."""
@@ -181,19 +184,17 @@ class StoredTable:
     def _change(self, rows: DataFrame, parts: Iterable, marks: Mapping, operation: str) -> Snapshot:
         latest = self.latest()
         old = self.snapshot(latest)
-        emptied = set(map(str, parts))
-        spread = Counter(map(_part_of, old.folders))
-        if crowded := {part for part, n in spread.items() if n >= MAX_FOLDERS_PER_PART} - emptied:
-            rows = rows.to(old.definition.schema).union(self.read(old, crowded))
-            emptied |= crowded
+        emptied = set(folders_of(old.folders, parts))
         staged = self.stage(rows, old.definition)
-        kept = {path: n for path, n in old.folders.items() if _part_of(path) not in emptied}
+        kept = {path: count for path, count in old.folders.items() if path not in emptied}
         new = Snapshot(old.definition, {**kept, **staged.folders}, {**old.marks, **marks})
         return self.publish(new, operation, latest)
 
     def _commit(self, snapshot: Snapshot | None, operation: str, after: Version) -> None:
         self._claim_layer()
-        version = Version(after.number + 1, self._clock(), operation, snapshot)
+        starts_over = operation == RESTORE or (after.snapshot is None and operation != UNDROP)
+        epoch = after.number + 1 if starts_over else after.epoch
+        version = Version(after.number + 1, self._clock(), operation, snapshot, epoch)
         if not self._log.create(f"{version.number}.json", _encode(version)):
             raise ConcurrentRun(f"{self.path} was changed by another run; nothing was published")
         self._update_catalog(snapshot, after.snapshot)
@@ -208,45 +209,38 @@ class StoredTable:
         if not (snapshot and previous and snapshot.definition == previous.definition):
             catalog.withdraw_table(self.spark, self.catalog_name)
         if snapshot:
-            schema, comment = snapshot.definition.schema, snapshot.definition.comment
-            folders = list(self._fewest_folders(snapshot))
-            catalog.publish_table(self.spark, self.catalog_name, schema, comment, folders)
-
-    def _fewest_folders(self, snapshot: Snapshot) -> Iterator[str]:
-        """Folders with just the snapshot's files; a write that is still whole counts as one."""
-        if not snapshot.folders:
-            empty = Folder(self.spark, f"{self.path}/data/empty")
-            empty.touch("_SUCCESS")
-            yield empty.path
-        for write, group in groupby(sorted(snapshot.folders), posixpath.dirname):
-            parts = list(group)
-            written = [name for name in Folder(self.spark, write).names() if PART_COLUMN in name]
-            yield from [write] if len(parts) == len(written) else parts
+            definition, location = snapshot.definition, self.location(snapshot)
+            catalog.publish_table(
+                self.spark,
+                self.catalog_name,
+                definition.schema,
+                definition.comment,
+                location,
+                definition.read_options(location),
+            )
 
 
-def _part_of(folder: str) -> str:
-    return folder.rpartition(f"{PART_COLUMN}=")[2]
+def _distinct(rows: DataFrame, name: Column) -> list[str]:
+    return [value for (value,) in rows.select(name).distinct().collect()]
 
 
 def _encode(version: Version) -> str:
-    record = {"committed_at": version.committed_at.isoformat(), "operation": version.operation}
+    record = {
+        "committed_at": version.committed_at.isoformat(),
+        "operation": version.operation,
+        "epoch": version.epoch,
+    }
     if snapshot := version.snapshot:
-        record |= {
-            "comment": snapshot.definition.comment,
-            "part_by": snapshot.definition.part_by,
-            "marks": snapshot.marks,
-            "folders": snapshot.folders,
-            "schema": snapshot.definition.schema.jsonValue(),
-        }
+        definition = vars(snapshot.definition) | {"schema": snapshot.definition.schema.jsonValue()}
+        record |= {"marks": snapshot.marks, "folders": snapshot.folders, "definition": definition}
     return json.dumps(record, indent=1)
 
 
 def _decode(number: int, text: str) -> Version:
     record = json.loads(text)
     snapshot = None
-    if "schema" in record:
-        schema = StructType.fromJson(record["schema"])
-        definition = Definition(schema, record["comment"], record["part_by"])
+    if stated := record.get("definition"):
+        definition = Definition(**stated | {"schema": StructType.fromJson(stated["schema"])})
         snapshot = Snapshot(definition, record["folders"], record["marks"])
     committed_at = datetime.fromisoformat(record["committed_at"])
-    return Version(number, committed_at, record["operation"], snapshot)
+    return Version(number, committed_at, record["operation"], snapshot, record["epoch"])

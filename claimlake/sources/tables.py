@@ -1,7 +1,9 @@
 """Reading the input tables from a folder of Parquet files, as batches or as streams."""
 
 import posixpath
+from collections.abc import Mapping
 from dataclasses import dataclass
+from typing import ClassVar
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,9 +24,14 @@ class Feed:
     schema: StructType
     files_per_batch: int | None = None
 
+    # Whether the raw tables already hold the changes that this feed delivers.
+    is_applied: ClassVar[bool] = False
+    _options: ClassVar[Mapping[str, bool]] = {}
+
     def read(self) -> DataFrame:
         """Everything delivered so far."""
-        return self.spark.read.schema(self.schema).parquet(self.existing_path())
+        reader = self.spark.read.schema(self.schema).options(**self._options)
+        return reader.parquet(self.existing_path())
 
     def stream(self) -> DataFrame:
         """The deliveries as a stream."""
@@ -33,7 +40,7 @@ class Feed:
             # A file stream refuses the path of a single file but accepts a pattern that matches it.
             parent, name = posixpath.split(path)
             path = f"{parent}/{{{name}}}"
-        reader = self.spark.readStream.schema(self.schema)
+        reader = self.spark.readStream.schema(self.schema).options(**self._options)
         if self.files_per_batch:
             reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
         return reader.parquet(path)
@@ -41,11 +48,23 @@ class Feed:
     def existing_path(self) -> str:
         """The full path, which must exist."""
         folder = Folder(self.spark, self.path)
-        if not folder.exists():
+        if not folder.matches_anything():
             raise MissingInput(f"There is nothing to read at {self.path}")
         return folder.path
 
 
+class LoadLog(Feed):
+    """The changes that a warehouse's own loads have made, in one subfolder per load."""
+
+    is_applied = True
+    _options = {"recursiveFileLookup": True}
+
+    def existing_path(self) -> str:
+        """The full path; before the first load the log is empty rather than missing."""
+        Folder(self.spark, self.path).make()
+        return super().existing_path()
+
+
 @dataclass(frozen=True)
 class TableFolder:
     """A folder with one `<table>.parquet` file or subfolder for each input table."""
@@ -61,6 +80,10 @@ class TableFolder:
         """All rows of a table."""
         return self.feed(name).read()
 
+    def version(self, name: str) -> float:
+        """A number that changes whenever a table is written anew."""
+        return Folder(self.spark, self.path).modified_at(f"{name}.parquet")
+
     def sql_name(self, name: str) -> str:
         """What a SQL statement calls a table."""
         return f"parquet.`{self.feed(name).existing_path().replace('`', '``')}`"
@@ -84,6 +107,14 @@ def read_table(spark: SparkSession, path: str, name: str) -> DataFrame:
     return open_tables(spark, path).read(name)
 
 
+def open_feed(spark: SparkSession, path: str, name: str) -> Feed:
+    """The change log or the payer feed of the warehouse or table folder at `path`."""
+    tables = open_tables(spark, path)
+    if isinstance(tables, Warehouse):
+        return Feed(spark, tables.table(RAW, name).location(), INPUT_TABLES[name])
+    return tables.feed(name)
+
+
 def preview(table: DataFrame, size: int) -> DataFrame:
     """Any `size` rows of a table as read from Parquet, taken from just enough of its files.
 

@@ -73,6 +73,10 @@ class Warehouse:
         """The current rows of an input table or a mart."""
         return self._input_or_mart(name).read()
 
+    def version(self, name: str) -> int:
+        """A number that changes whenever an input table or a mart does."""
+        return self._input_or_mart(name).latest().number
+
     def sql_name(self, name: str) -> str:
         """What a SQL statement calls an input table or a mart; the catalog is told of it first."""
         table = self._input_or_mart(name)
@@ -94,6 +98,11 @@ class Warehouse:
         return self.table(RAW if name in INPUT_TABLES else MARTS, name)
 
 
+def scratch_warehouse(spark: SparkSession) -> Warehouse:
+    """A new, empty warehouse outside the catalog, for a rehearsal whose tables are read later."""
+    return Warehouse(spark, scratch_path(spark, "warehouse"), in_catalog=False)
+
+
 @contextmanager
 def trial_warehouse(spark: SparkSession) -> Iterator[Warehouse]:
     """A new, empty warehouse for rehearsing a job, whose layers are discarded afterwards."""

@@ -8,13 +8,18 @@ import pytest
 from claimlake.errors import BrokenInput, MissingInput
 from claimlake.ingest.release import FILE_ORDER, Release
 from claimlake.schemas import RELEASE_COLUMNS
-from claimlake.sources.csv_files import read_csv_records
+from claimlake.sources.csv_files import MAX_LINES_PER_RECORD, read_csv_records
 from tests import made_up
 from tests.support import settings
 
 PIECES = ["a", "NA", "007", " ", ",", '"', "\n", "\r\n", "\r"]
 PIECES += ["\\", "\t", "#", "\0", "é", "😀", "null"]
 TINY_BLOCKS = {"spark.sql.files.maxPartitionBytes": "2000", "spark.sql.files.openCostInBytes": "0"}
+BROKEN_RECORDS = {
+    "never closed": '1,"A\n2,B\n',
+    "never opened": '1,A"\n2,B"\n',
+    "two strays far apart": '1,"A\n' + "2,B\n" * MAX_LINES_PER_RECORD + '3,"C\n',
+}
 
 
 def cells_of(spark, path, *columns) -> list[tuple]:
@@ -55,7 +60,7 @@ def test_an_absent_path_is_named(spark, tmp_path):
         read_csv_records(spark, str(tmp_path / "nowhere"), 2022)
 
 
-@pytest.mark.parametrize("records", ['1,"A\n2,B\n', '1,A"\n2,B"\n'])
+@pytest.mark.parametrize("records", BROKEN_RECORDS.values(), ids=BROKEN_RECORDS)
 def test_an_unbalanced_quote_fails_rather_than_swallowing_records(spark, tmp_path, records):
     for name in ("first.csv", "second.csv"):
         (tmp_path / name).write_text(f"rndrng_npi,hcpcs_cd\n{records}")

@@ -1,5 +1,7 @@
 import time
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
+from threading import Barrier
 from unittest.mock import Mock, patch
 
 import pytest
@@ -136,6 +138,23 @@ def test_one_run_at_a_time_for_as_long_as_it_lives(warehouse):
         pass
 
 
+def test_of_two_racing_runs_exactly_one_gets_the_warehouse(warehouse):
+    barrier = Barrier(2)
+
+    def gets_in(_) -> bool:
+        barrier.wait()
+        try:
+            with exclusive_run(warehouse):
+                barrier.wait()
+        except ConcurrentRun:
+            barrier.wait()
+            return False
+        return True
+
+    with ThreadPoolExecutor(2) as pool:
+        assert all(sum(pool.map(gets_in, "ab")) == 1 for _ in range(100))
+
+
 def test_a_killed_run_frees_the_warehouse_when_its_lease_ends(warehouse):
     Folder(warehouse.spark, f"{warehouse.root}/runs").create("1.started")
     with pytest.raises(ConcurrentRun), exclusive_run(warehouse):

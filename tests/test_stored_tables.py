@@ -1,4 +1,6 @@
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import replace
+from threading import Barrier
 
 import pytest
 from pyspark.sql.types import StructType
@@ -6,8 +8,8 @@ from pyspark.sql.types import StructType
 from claimlake.errors import ClaimlakeError, ConcurrentRun, MissingInput, NameTaken
 from claimlake.operators.shaping import listed_rows
 from claimlake.schemas import BIGINT, TEXT, column
-from claimlake.sources import stored
-from claimlake.sources.stored import Definition
+from claimlake.sources.layout import Definition
+from claimlake.sources.stored import Snapshot
 from claimlake.sources.warehouse import MARTS, RAW
 
 NOTES = Definition(
@@ -60,13 +62,31 @@ def test_a_writer_that_was_overtaken_publishes_nothing(table, notes):
     assert notes_in(table.read()) == ["fast"]
 
 
-def test_appends_are_compacted_without_losing_rows(table, notes, monkeypatch):
-    monkeypatch.setattr(stored, "MAX_FOLDERS_PER_PART", 2)
+def test_of_two_racing_writers_exactly_one_commits(table):
+    barrier = Barrier(2)
+
+    def commit(writer: str) -> str | None:
+        seen = table.latest()
+        barrier.wait()
+        try:
+            return table.publish(Snapshot(NOTES, marks={"by": writer}), "race", seen).marks["by"]
+        except ConcurrentRun:
+            return None
+
+    with ThreadPoolExecutor(2) as pool:
+        for _ in range(100):
+            assert list(filter(None, pool.map(commit, "ab"))) == [table.marks()["by"]]
+    assert table.latest().number == 100
+
+
+def test_appends_never_rewrite_earlier_files(table, notes):
     table.create(NOTES)
-    for note in "abcde":
-        assert len(table.append(notes((1, note))).folders) <= 2
-    assert notes_in(table.read()) == list("abcde")
-    assert [version.number for version in table.versions()] == [6, 5, 4, 3, 2, 1]
+    folders = []
+    for number in range(30):
+        *earlier, added = table.append(notes((1, f"{number:02}"))).folders
+        assert earlier == folders
+        folders.append(added)
+    assert notes_in(table.read()) == [f"{number:02}" for number in range(30)]
 
 
 def test_sql_sees_every_change_and_the_comments(spark, warehouse, notes):
@@ -74,7 +94,7 @@ def test_sql_sees_every_change_and_the_comments(spark, warehouse, notes):
     table.create(NOTES)
     assert notes_in(spark.table(table.catalog_name)) == []
     table.append(notes((1, "a"), (2, "b")))
-    assert sorted(spark.table(table.catalog_name).collect()) == [(1, "a"), (2, "b")]
+    assert dict(spark.table(table.catalog_name).collect()) == {"a": 1, "b": 2}
     table.replace_parts(notes((2, "c")), [2])
     assert notes_in(spark.table(table.catalog_name)) == ["a", "c"]
     assert spark.catalog.getTable(table.catalog_name).description == NOTES.comment
