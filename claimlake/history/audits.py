@@ -2,7 +2,7 @@
 
 from datetime import datetime, timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from claimlake.errors import MissingInput
@@ -137,16 +137,41 @@ def kept_claims(history: ClaimHistory, then: datetime, now: datetime) -> DataFra
 def change_feed(history: ClaimHistory, old: datetime, new: datetime) -> DataFrame:
     """The fewest inserts and deletes that turn the version at `old` into that at `new`."""
     gains = history.gains_at(old=old, new=new)
-    return _as_changes(gains.withColumn(COPIES, F.col("new") - F.col("old")))
+    return as_changes(gains.withColumn(COPIES, F.col("new") - F.col("old")))
 
 
-def snapshot_changes(old: DataFrame, new: DataFrame) -> DataFrame:
-    """The same feed from two snapshots of the claims, such as those before and after a reload."""
+def snapshot_changes(old: DataFrame, new: DataFrame, compare_load_dates: bool = True) -> DataFrame:
+    """The same feed from two snapshots of the claims, such as those before and after a reload.
+
+    A reload stamps every row anew, so that only without `compare_load_dates` do equal rows cancel.
+    """
+    if not compare_load_dates:
+        return as_changes(reconcile(old, new))
     entries = old.withColumn(COPIES, F.lit(-1)).unionByName(new.withColumn(COPIES, F.lit(1)))
-    return _as_changes(entries.groupBy(*RAW_CLAIMS.names).agg(F.sum(COPIES).alias(COPIES)))
+    return as_changes(entries.groupBy(*RAW_CLAIMS.names).agg(F.sum(COPIES).alias(COPIES)))
+
+
+def reconcile(old: DataFrame, new: DataFrame) -> DataFrame:
+    """Each distinct row with the copies `held` in `old` and those it must gain to match `new`.
+
+    Rows that differ only in their load date stand in for each other; of surplus copies, the latest
+    loaded go. The windows span the load dates of one row, not its copies.
+    """
+    alike = Window.partitionBy(*(name for name in RAW_CLAIMS.names if name != "load_date"))
+    so_far = alike.orderBy("load_date")
+    held, delivered = F.col("held"), F.col("delivered")
+    surplus = F.least(held, F.sum(held).over(so_far) - F.sum(delivered).over(alike))
+    lacking = F.least(delivered, F.sum(delivered).over(so_far) - F.sum(held).over(alike))
+    entries = old.withColumn("is_old", F.lit(True)).unionByName(new, allowMissingColumns=True)
+    return (
+        entries.groupBy(*RAW_CLAIMS.names)
+        .agg(F.count("is_old").alias("held"), F.count_if(F.isnull("is_old")).alias("delivered"))
+        .withColumn(COPIES, F.greatest(lacking, F.lit(0)) - F.greatest(surplus, F.lit(0)))
+        .drop("delivered")
+    )
 
 
-def _as_changes(gains: DataFrame) -> DataFrame:
+def as_changes(gains: DataFrame) -> DataFrame:
     """An insert or a delete per copy gained or lost; a key with just one of each is an update."""
     key = RAW_KEYS["raw_claims"]
     gain = F.col(COPIES)

@@ -6,7 +6,7 @@ Only the log and the base rows that a delete can concern are shuffled.
 """
 
 from collections.abc import Collection, Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, field, replace
 from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -18,12 +18,12 @@ from claimlake.functions.calendar import moment_literal
 from claimlake.operators.joins import lookup
 from claimlake.operators.lineage import checkpoint
 from claimlake.operators.shaping import repeat_rows
-from claimlake.operators.sieve import Sifted, sift
+from claimlake.operators.sieve import sift
 from claimlake.schemas import RAW_CLAIMS
 from claimlake.sources.tables import open_tables
 
 INSERT, DELETE = "INSERT", "DELETE"
-BEFORE_LOG = datetime.min
+BEFORE_LOG, END_OF_LOG = datetime.min, datetime.max
 COPIES = "copies"
 
 _IN_BASE = "_in_base"
@@ -52,10 +52,16 @@ def require_retained(moment: datetime, now: datetime, retention: timedelta = RET
 
 @dataclass(frozen=True)
 class ClaimHistory:
-    """The raw claims as they were before the log began, and the `changes` since."""
+    """The raw claims as they were before the log began, and the `changes` since.
+
+    If the log `is_applied`, the base is the table after it instead, and earlier versions come from
+    undoing changes.
+    """
 
     base: DataFrame
     changes: DataFrame
+    is_applied: bool = False
+    _saved: dict = field(default_factory=dict, init=False, repr=False, compare=False)
 
     @classmethod
     def read(cls, spark: SparkSession, path: str) -> "ClaimHistory":
@@ -70,7 +76,7 @@ class ClaimHistory:
     def of_years(self, years: Collection[int]) -> "ClaimHistory":
         """The history of some release years."""
         in_years = F.col("data_year").isin(list(years))
-        return ClaimHistory(self.base.where(in_years), self.changes.where(in_years))
+        return replace(self, base=self.base.where(in_years), changes=self.changes.where(in_years))
 
     def of_keys(self, keys: DataFrame) -> "ClaimHistory":
         """The history of only those rows that agree with one of `keys` in all its columns."""
@@ -78,20 +84,19 @@ class ClaimHistory:
             lookup(rows, keys, keys.columns, "left_semi", match_nulls=True)
             for rows in (self.base, self.changes)
         )
-        return ClaimHistory(checkpoint(base), changes)
+        return replace(self, base=checkpoint(base), changes=changes)
 
     def at(self, moment: datetime) -> DataFrame:
         """The whole table at `moment`, one row per copy."""
-        base = self._sift_base(moment)
-        touched = self._touched_rows(base.candidates, {COPIES: moment})
+        untouched, touched = self._split({COPIES: moment})
         counted = touched.withColumn(COPIES, F.col(_IN_BASE) + F.col(COPIES)).drop(_IN_BASE)
-        return base.others.unionByName(repeat_rows(counted, COPIES))
+        return untouched.unionByName(repeat_rows(counted, COPIES))
 
     def gains_at(self, **moments: datetime) -> DataFrame:
         """Each changed row once, with the copies it has gained or lost by each named moment."""
-        contested = self._sift_base(max(moments.values())).candidates
+        _, touched = self._split(moments)
         changed = " OR ".join(f"`{name}` != 0" for name in moments)
-        return self._touched_rows(contested, moments).where(changed).drop(_IN_BASE)
+        return touched.where(changed).drop(_IN_BASE)
 
     def entries_at(self, **moments: datetime) -> DataFrame:
         """Rows with signed copies that add up to the table at each named moment.
@@ -101,20 +106,28 @@ class ClaimHistory:
         base = self.base.withColumns({name: F.lit(1) for name in moments})
         return base.unionByName(self.gains_at(**moments))
 
-    def _sift_base(self, through: datetime) -> Sifted:
-        deletes = self.changes.where(committed_by(through) & is_action(DELETE))
-        return sift(self.base, deletes, RAW_CLAIMS.names)
-
-    def _touched_rows(self, contested: DataFrame, moments: Mapping[str, datetime]) -> DataFrame:
-        """Per distinct row: its copies in `contested`, and its gain at each moment.
+    def _split(self, moments: Mapping[str, datetime]) -> tuple[DataFrame, DataFrame]:
+        """The base rows that surely stay, and each other row with its gain at each moment.
 
-        No row can lose more copies than the base holds.
+        The latter are saved, so that a version, its count and its profile can share them.
         """
-        log = self.changes.where(committed_by(max(moments.values())))
-        signs = {name: F.when(committed_by(at), change_sign()) for name, at in moments.items()}
-        entries = contested.withColumn(_IN_BASE, F.lit(True)).unionByName(
-            log.withColumns(signs), allowMissingColumns=True
-        )
-        in_base = F.count(_IN_BASE)
-        gains = (F.greatest(F.zeroifnull(F.sum(name)), -in_base).alias(name) for name in moments)
-        return entries.groupBy(*RAW_CLAIMS.names).agg(in_base.alias(_IN_BASE), *gains)
+        key = tuple(moments.items())
+        if key not in self._saved:
+            log = self.changes.withColumns({name: self._effect(at) for name, at in moments.items()})
+            losses = log.where(" OR ".join(f"`{name}` < 0" for name in moments))
+            contested, untouched = sift(self.base, losses, RAW_CLAIMS.names)
+            entries = contested.withColumn(_IN_BASE, F.lit(True)).unionByName(
+                log.dropna(how="all", subset=list(moments)), allowMissingColumns=True
+            )
+            # No row can lose more copies than the base holds.
+            in_base = F.count(_IN_BASE)
+            gains = (F.greatest(F.zeroifnull(F.sum(n)), -in_base).alias(n) for n in moments)
+            touched = entries.groupBy(*RAW_CLAIMS.names).agg(in_base.alias(_IN_BASE), *gains)
+            self._saved[key] = untouched, checkpoint(touched)
+        return self._saved[key]
+
+    def _effect(self, moment: datetime) -> Column:
+        """The copies that a change adds on the way from the base to `moment`, if any."""
+        if self.is_applied:
+            return F.when(~committed_by(moment), -change_sign())
+        return F.when(committed_by(moment), change_sign())

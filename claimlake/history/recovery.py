@@ -1,7 +1,7 @@
 """Copying and restoring past versions of a stored table.
 
-A past version comes from one of two places: the table's own published versions, whose files are
-simply published again, or a change log, from which any moment in between is written out.
+A past version comes from one of two places: the table's own published versions, or a change log,
+from which any moment in between is written out.
 """
 
 from dataclasses import replace
@@ -13,7 +13,7 @@ from claimlake.errors import GateFailed, MissingInput
 from claimlake.history.audits import rows_in
 from claimlake.history.log import COPIES, ClaimHistory, require_retained
 from claimlake.ingest.raw_tables import DEFINITIONS
-from claimlake.sources.stored import Snapshot, StoredTable, Version
+from claimlake.sources.stored import RESTORE, UNDROP, Snapshot, StoredTable, Version
 
 History = StoredTable | ClaimHistory
 
@@ -23,7 +23,7 @@ def copy_version(
 ) -> bool:
     """Store the version at `moment`, by default the current one, as a table of its own.
 
-    Later changes to either table do not reach the other. Returns false, and changes nothing, if
+    The copy has its own files, so it outlives its origin. Returns false, and changes nothing, if
     the copy already exists.
     """
     moment = moment or now
@@ -31,9 +31,12 @@ def copy_version(
     latest = copy.latest()
     if latest.snapshot is not None:
         return False
-    snapshot = _snapshot_at(history, moment, copy)
-    noted = Snapshot(replace(snapshot.definition, comment=note), snapshot.folders)
-    copy.publish(noted, "copy", latest)
+    if isinstance(history, StoredTable):
+        snapshot = history.snapshot(version_at(history, moment))
+        rows, definition = history.read(snapshot), snapshot.definition
+    else:
+        rows, definition = history.at(moment), DEFINITIONS["raw_claims"]
+    copy.publish(copy.stage(rows, replace(definition, comment=note)), "copy", latest)
     return True
 
 
@@ -47,11 +50,13 @@ def roll_back(
     """
     require_retained(moment, now)
     latest = table.latest()
-    snapshot = _snapshot_at(log or table, moment, table)
-    expected = snapshot.row_count
     if log:
+        snapshot = table.stage(log.at(moment), DEFINITIONS["raw_claims"])
         (expected,) = log.entries_at(copies=moment).agg(rows_in(COPIES)).first()
-    return _restore(table, snapshot, expected, latest)
+    else:
+        snapshot = table.snapshot(version_at(table, moment))
+        expected = snapshot.row_count
+    return _restore(table, snapshot, expected, RESTORE, latest)
 
 
 def undrop(table: StoredTable, now: datetime) -> int:
@@ -62,7 +67,7 @@ def undrop(table: StoredTable, now: datetime) -> int:
         raise MissingInput(f"There is no dropped table at {table.path}")
     require_retained(drop.committed_at, now)
     snapshot = table.snapshot(next(versions))
-    return _restore(table, snapshot, snapshot.row_count, drop)
+    return _restore(table, snapshot, snapshot.row_count, UNDROP, drop)
 
 
 def read_at(table: StoredTable, moment: datetime, now: datetime) -> DataFrame:
@@ -79,16 +84,12 @@ def version_at(table: StoredTable, moment: datetime) -> Version:
     raise MissingInput(f"There was no table at {table.path} yet at {moment}")
 
 
-def _snapshot_at(history: History, moment: datetime, destination: StoredTable) -> Snapshot:
-    if isinstance(history, StoredTable):
-        return history.snapshot(version_at(history, moment))
-    return destination.stage(history.at(moment), DEFINITIONS["raw_claims"])
-
-
-def _restore(table: StoredTable, snapshot: Snapshot, expected: int, after: Version) -> int:
+def _restore(
+    table: StoredTable, snapshot: Snapshot, expected: int, operation: str, after: Version
+) -> int:
     restored = table.read(snapshot).count()
     if restored != expected:
         message = f"{table.path} was not restored: {restored} rows found, {expected} expected"
         raise GateFailed(message, abs(expected - restored))
-    table.publish(snapshot, "restore", after)
+    table.publish(snapshot, operation, after)
     return restored

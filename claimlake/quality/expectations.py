@@ -11,6 +11,7 @@ from claimlake.functions.numbers import ratio
 
 ROW_COUNT_CHECK = "row_count"
 MIN_ROWS, MAX_ROWS = 1_000, 10_000_000
+MAX_PAYMENT = 500_000
 
 
 @dataclass(frozen=True)
@@ -35,7 +36,7 @@ EXPECTATIONS = {
     "place_not_null": Expectation("place_of_srvc"),
     "services_not_null": Expectation("tot_srvcs"),
     "place_in_set": Expectation("place_of_srvc", "IN ('F', 'O')"),
-    "payment_in_range": Expectation("avg_mdcr_pymt_amt", "BETWEEN 0 AND 500000"),
+    "payment_in_range": Expectation("avg_mdcr_pymt_amt", f"BETWEEN 0 AND {MAX_PAYMENT}"),
 }
 
 

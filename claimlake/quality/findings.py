@@ -74,7 +74,8 @@ def facts_with_negative_input(star: Star) -> DataFrame:
     if star.is_published:
         return star.facts
     measures = ", ".join(["total_services", *TOTALS.values()])
-    return star.facts_around(star.model("stg_claims").where(f"least({measures}) < 0"), GRAIN)
+    negative = star.model("stg_claims").where(f"least({measures}) < 0")
+    return star.facts_around(negative.select(*GRAIN))
 
 
 def fact_orphans(star: Star) -> DataFrame:

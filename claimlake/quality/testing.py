@@ -1,19 +1,15 @@
 """Running the declared data tests. Every test runs, whatever the others find.
 
-Each model is read once, however many tests it has. Its rows give evidence: the offending value for
-each row test that they fail, and their key for each test of uniqueness or of a relationship, on
-either side. One grouping of all evidence by test and value then settles every test.
+All of a model's tests that look at one row at a time share one aggregation without a key. A test
+of a key counts the rows of each value first, and only those counts meet a parent model.
 """
 
-from collections import defaultdict
-from collections.abc import Collection, Iterator, Sequence
-from typing import NamedTuple
+from collections.abc import Collection, Iterator
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from claimlake.operators.joins import lookup
-from claimlake.operators.shaping import listed_rows, union_all
+from claimlake.operators.shaping import union_all
 from claimlake.plans.star import Star
 from claimlake.quality import declared
 from claimlake.quality.declared import DataTest, declared_tests
@@ -21,45 +17,38 @@ from claimlake.quality.findings import date_gaps
 
 PASS, WARN, FAIL = "pass", "warn", "fail"
 
-# Tests with their model; the position in the list is the `test_no`.
-_Tests = Sequence[tuple[str, DataTest]]
-
-
-class _Probe(NamedTuple):
-    """What a model gives to one test: the value of `column` in each row that meets `condition`."""
-
-    test_no: int
-    column: str
-    condition: str | None = None
-    in_parent: bool = False
-
-    def sql(self) -> str:
-        condition = self.condition or f"{self.column} IS NOT NULL"
-        evidence = f"{self.test_no} AS test_no, string({self.column}) AS failing_value"
-        return f"if({condition}, struct({evidence}, {self.in_parent} AS in_parent), NULL)"
-
 
 def run_model_tests(star: Star, models: Collection[str] | None = None) -> DataFrame:
     """One row per test of the given models, by default all: its `failing_rows` and `status`."""
-    tests = _tests_of(star, models)
-    totals = _failures(star, tests).groupBy("test_no").agg(F.sum("rows").alias("failing_rows"))
+    results = []
+    for model, rows, row_tests, key_tests in _subjects(star, models):
+        counts = (_entry(model, test, f"count_if({test.fails_when}) AS found") for test in row_tests)
+        results.append(rows.select(F.inline(F.array(*counts))))
+        for test in key_tests:
+            total = _entry(model, test, "zeroifnull(sum(count)) AS found").alias("entry")
+            results.append(_failing_keys(star, rows, test).select(total).select("entry.*"))
     status = (
         F.when(F.col("failing_rows") == 0, PASS)
         .when(F.col("severity") == declared.WARN, WARN)
         .otherwise(FAIL)
     )
-    results = _listing(star, tests).join(totals, "test_no", "left").drop("test_no")
-    return results.fillna(0, "failing_rows").withColumn("status", status)
+    return union_all(results).withColumnRenamed("found", "failing_rows").withColumn("status", status)
 
 
 def failing_values(star: Star, models: Collection[str] | None = None) -> DataFrame:
     """One row per test and `failing_value`, with the `failing_rows` that hold that value."""
-    tests = _tests_of(star, models)
-    # One row per declared test.
-    listing = F.broadcast(_listing(star, tests))
-    return lookup(_failures(star, tests), listing, ["test_no"]).selectExpr(
-        *listing.columns[1:], "failing_value", "rows AS failing_rows"
-    )
+
+    def showing(model: str, test: DataTest) -> Column:
+        return _entry(model, test, f"string({test.shown_column}) AS failing_value").alias("entry")
+
+    results = []
+    for model, rows, row_tests, key_tests in _subjects(star, models):
+        entries = (F.when(F.expr(test.fails_when), showing(model, test)) for test in row_tests)
+        failing = rows.where(" OR ".join(test.fails_when for test in row_tests))
+        listed = failing.select(F.explode(F.array(*entries)).alias("entry"))
+        results.append(listed.where("entry IS NOT NULL").groupBy("entry").count())
+        results += [_failing_keys(star, rows, t).select(showing(model, t), "count") for t in key_tests]
+    return union_all(results).selectExpr("entry.*", "count AS failing_rows")
 
 
 def summarise_tests(results: DataFrame) -> DataFrame:
@@ -76,46 +65,32 @@ def summarise_tests(results: DataFrame) -> DataFrame:
     )
 
 
-def _tests_of(star: Star, models: Collection[str] | None) -> _Tests:
-    by_model = declared_tests(star.calendar_span)
-    return [(model, test) for model in models or by_model for test in by_model[model]]
-
-
-def _listing(star: Star, tests: _Tests) -> DataFrame:
-    return listed_rows(
-        star.spark,
-        [(no, model, t.column, t.kind, t.severity) for no, (model, t) in enumerate(tests)],
-        "test_no int, model string, column_name string, test_kind string, severity string",
-    )
+def _subjects(
+    star: Star, models: Collection[str] | None
+) -> Iterator[tuple[str, DataFrame, list[DataTest], list[DataTest]]]:
+    """Each model with its rows, its tests of single rows and its tests of keys."""
+    by_model = declared_tests(star.span)
+    for model in models or by_model:
+        tests, rows = by_model[model], star.model(model)
+        if any(test.parent for test in tests):
+            rows = star.reusable(rows)
+        yield model, rows, [t for t in tests if t.fails_when], [t for t in tests if not t.fails_when]
 
 
-def _failures(star: Star, tests: _Tests) -> DataFrame:
-    """The `rows` per `test_no` and `failing_value`."""
-    unique_tests = [no for no, (_, test) in enumerate(tests) if test.kind == declared.UNIQUE]
-    is_unique_key = F.col("test_no").isin(unique_tests) & (F.col("rows") == 1)
-    return (
-        union_all(_evidence(star, tests))
-        .groupBy("test_no", "failing_value")
-        .agg(F.count("*").alias("rows"), F.bool_or("in_parent").alias("has_parent"))
-        .where(~F.col("has_parent") & ~is_unique_key)
+def _entry(model: str, test: DataTest, finding: str) -> Column:
+    """A struct that names a test, and ends with the SQL expression `finding`."""
+    return F.expr(
+        f"struct('{model}' AS model, '{test.column}' AS column_name, '{test.kind}' AS test_kind,"
+        f" '{test.severity}' AS severity, {finding})"
     )
 
 
-def _evidence(star: Star, tests: _Tests) -> Iterator[DataFrame]:
-    """Frames of `test_no`, `failing_value` and `in_parent`, one for each model that is needed."""
-    probes: dict[str, list[_Probe]] = defaultdict(list)
-    for test_no, (model, test) in enumerate(tests):
-        if test.kind == declared.NO_GAPS:
-            gaps = date_gaps(star.model(model), test.column)
-            yield _probed(gaps, [_Probe(test_no, "gap_starts_after")])
-        else:
-            probes[model].append(_Probe(test_no, test.shown_column, test.fails_when))
-        if test.parent:
-            probes[test.parent].append(_Probe(test_no, test.column, in_parent=True))
-    for model, of_model in probes.items():
-        yield _probed(star.model(model), of_model)
-
-
-def _probed(rows: DataFrame, probes: Sequence[_Probe]) -> DataFrame:
-    entries = ", ".join(probe.sql() for probe in probes)
-    return rows.selectExpr(f"inline(array({entries}))").dropna(subset="test_no")
+def _failing_keys(star: Star, rows: DataFrame, test: DataTest) -> DataFrame:
+    """The values of the test's column that break it, each with the `count` of its failures."""
+    if test.kind == declared.NO_GAPS:
+        gaps = date_gaps(rows, test.column)
+        return gaps.selectExpr(f"gap_starts_after AS {test.column}", "1L AS count")
+    counted = rows.dropna(subset=test.column).groupBy(test.column).count()
+    if test.parent:
+        return counted.join(star.model(test.parent).select(test.column), test.column, "left_anti")
+    return counted.where("count > 1")

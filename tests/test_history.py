@@ -112,4 +112,5 @@ def test_a_copy_has_its_note_and_is_never_overwritten(spark, reloaded, table):
     table.append(made_up.frame(spark, "raw_claims", [claim("only in the copy")]))
     assert table.snapshot().definition.comment == "Before the bad load"
     assert npis_in(table.read()) == ["good", "only in the copy"]
+    assert all(folder.startswith(table.path) for folder in table.snapshot().folders)
     assert npis_in(reloaded.read()) == ["bad"]
