@@ -7,17 +7,20 @@ turn, two aggregations find the one delete and the one insert that decide it.
 """
 
 from datetime import datetime
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from claimlake.errors import BrokenInput
 from claimlake.functions.calendar import moment_literal
 from claimlake.history.log import DELETE, INSERT, is_action
 from claimlake.operators.joins import lookup, sized_for_join
 from claimlake.operators.shaping import union_all
 from claimlake.schemas import BIGINT, MOMENT, RAW_CLAIMS, column
-from claimlake.sources.stored import Definition, StoredTable
+from claimlake.sources.layout import Definition
+from claimlake.sources.stored import StoredTable
 
 # The stream fills a table that starts empty; the batch merge one that starts as the raw claims.
 STAGING_TABLE = "stg_claims_incremental"
@@ -53,15 +56,51 @@ STAGING = Definition(
     ),
     "Claims kept current from their change log",
     part_by="data_year",
+    bucket_by="provider_npi, hcpcs_code",
 )
 
-LAST_CHANGE = "last_change_id"
+# Marks of a staging table: the last change merged, how far backlog merges have got, and which
+# changes it took over from the raw claims instead of merging them.
+LAST_CHANGE, BACKLOG, TAKEN_OVER = "last_change_id", "backlog", "taken_over"
 
 
-def seed_staging(table: StoredTable, raw_claims: DataFrame) -> None:
+class LogExtent(NamedTuple):
+    """The last change of a log and the number of changes up to it, by which late ones show."""
+
+    last_change_id: int
+    changes: int
+
+    @classmethod
+    def of(cls, log: DataFrame) -> "LogExtent | None":
+        """The extent of a log; None if it is empty."""
+        extent = cls(*log.agg(F.max("change_id"), F.count("*")).first())
+        return extent if extent.changes else None
+
+    @classmethod
+    def marked(cls, table: StoredTable, mark: str) -> "LogExtent | None":
+        """The extent that a table has recorded, if any."""
+        values = table.snapshot().marks.get(mark)
+        return values and cls(*values)
+
+    def follows(self) -> Column:
+        """True on the changes after the extent."""
+        return F.col("change_id") > self.last_change_id
+
+    def has_late_changes(self, log: DataFrame) -> bool:
+        """Whether changes within the extent have reached the log since it was taken."""
+        return log.where(~self.follows()).count() > self.changes
+
+
+def taken_over_marks(log: DataFrame) -> dict:
+    """The marks of a table that reflects all of `log` without having merged it."""
+    extent = LogExtent.of(log)
+    return {LAST_CHANGE: extent.last_change_id, BACKLOG: extent, TAKEN_OVER: extent} if extent else {}
+
+
+def seed_staging(table: StoredTable, raw_claims: DataFrame, **marks) -> None:
     """Start the staging table with every raw claim row, unless it exists."""
     if not table.exists():
-        table.replace(raw_claims.withColumnsRenamed(STAGING_NAMES), STAGING)
+        table.replace(raw_claims.withColumnsRenamed(STAGING_NAMES), STAGING, **marks)
 
 
 def effective_changes(log: DataFrame) -> DataFrame:
@@ -127,16 +166,20 @@ def merge_changes(
     null_safe_keys: bool = False,
     **marks,
 ) -> None:
-    """Merge a batch of the log in one commit, rewriting only the years that it touches.
+    """Merge a batch of the log in one commit, reading and rewriting only the parts it touches.
 
     If the batch holds changes that later ones have overtaken, those later ones are read again from
     `log` for the same keys, so the order of arrival never shows in the table.
     """
     changes = effective_changes(batch)
-    first, last, years = changes.agg(
-        F.min("change_id"), F.max("change_id"), F.collect_set("data_year")
+    if taken_over := LogExtent.marked(table, TAKEN_OVER):
+        if not changes.where(~taken_over.follows()).isEmpty() and taken_over.has_late_changes(log):
+            raise BrokenInput(f"Changes from before the resync of {table.path} came late; repeat it")
+        changes = changes.where(taken_over.follows())
+    first, last, parts = changes.agg(
+        F.min("change_id"), F.max("change_id"), F.collect_set(table.snapshot().definition.part())
     ).first()
-    if not years:
+    if not parts:
         return
     applied = table.snapshot().marks.get(LAST_CHANGE)
     if applied is not None and first < applied:
@@ -144,17 +187,25 @@ def merge_changes(
         keys = changes.select(*KEY).distinct()
         changes = changes.unionByName(lookup(later, keys, KEY, "left_semi", null_safe_keys))
         last = max(last, applied)
-    merged = apply_changes(table.read(parts=years), changes, now, null_safe_keys)
-    table.replace_parts(merged, years, **marks, **{LAST_CHANGE: last})
+    merged = apply_changes(table.read(parts=parts), changes, now, null_safe_keys)
+    table.replace_parts(merged, parts, **marks, **{LAST_CHANGE: last})
 
 
 def merge_backlog(
     table: StoredTable, log: DataFrame, now: datetime, null_safe_keys: bool = False
 ) -> None:
-    """Merge, as one batch, all of the log that follows the last change the table has seen."""
-    applied = table.snapshot().marks.get(LAST_CHANGE)
-    backlog = log if applied is None else log.where(F.col("change_id") > applied)
-    merge_changes(table, backlog, log, now, null_safe_keys)
+    """Merge, as one batch, all of the log that the table has not seen.
+
+    If changes have slipped in behind the last one merged, the whole log is gone over again. That
+    does no harm, except to inserts that match nothing, so those that are stored are left out.
+    """
+    backlog, merged = log, LogExtent.marked(table, BACKLOG)
+    if merged and not merged.has_late_changes(log):
+        backlog = log.where(merged.follows())
+    elif LAST_CHANGE in table.snapshot().marks and not null_safe_keys:
+        piled_up = table.read().where(~_has_whole_key()).select("change_id")
+        backlog = lookup(log, piled_up, ["change_id"], "left_anti")
+    merge_changes(table, backlog, log, now, null_safe_keys, **{BACKLOG: LogExtent.of(log)})
 
 
 def _has_whole_key() -> Column:

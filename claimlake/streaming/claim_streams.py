@@ -1,7 +1,5 @@
 """The three consumers of the claims change stream."""
 
-from functools import partial
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -14,10 +12,11 @@ from claimlake.operators.joins import lookup
 from claimlake.plans.dimensions import latest_rows
 from claimlake.plans.star import Star
 from claimlake.schemas import BIGINT, CLAIM_CHANGES, RAW_CLAIMS, TEXT, column
-from claimlake.sources.stored import Definition, StoredTable
+from claimlake.sources.layout import Definition
+from claimlake.sources.stored import StoredTable
 from claimlake.sources.tables import Feed
 from claimlake.streaming.claim_merge import STAGING, merge_changes
-from claimlake.streaming.runner import start_merging
+from claimlake.streaming.runner import is_new_batch, require_position, start_merging
 
 NEW_CLAIMS_TABLE = "new_claims"
 NEW_CLAIMS = Definition(
@@ -40,6 +39,12 @@ LIVE_TOTALS = Definition(
     "Totals per year and state, current to the last change",
 )
 _GROUP, _SUMS = LIVE_TOTALS.schema.names[:2], LIVE_TOTALS.schema.names[2:]
+_BASIS, _LEDGER_VERSION = "raw_versions", "ledger_version"
+
+LEDGER = Definition(
+    StructType([RAW_CLAIMS["rndrng_npi"], RAW_CLAIMS["data_year"], *LIVE_TOTALS.schema[2:]]),
+    "What each batch of changes added for each provider",
+)
 
 
 def sync_claims(changes: Feed, table: StoredTable, hourly: bool = False) -> StreamingQuery:
@@ -62,17 +67,37 @@ def append_new_claims(changes: Feed, table: StoredTable, hourly: bool = False) -
 def track_payment_totals(
     changes: Feed, table: StoredTable, star: Star, hourly: bool = False
 ) -> StreamingQuery:
-    """Start totals per year and state from the raw claims, then add each change with its sign."""
-    providers = latest_rows(star.model("stg_providers"), "provider_npi")
-    states = providers.selectExpr("provider_npi AS rndrng_npi", "state_abbr")
-    contribution = partial(_signed_totals, states=states)
-    if not table.exists():
-        table.replace(_add_up(contribution(star.tables.read("raw_claims"), F.lit(1))), LIVE_TOTALS)
+    """Start totals per year and state from the raw claims, then add each change with its sign.
+
+    The totals record which versions of the raw tables they rest on. When a load has changed those,
+    they are worked out anew from the raw tables and a ledger of each provider's changes so far.
+    """
+    table.create(LIVE_TOTALS)
+    ledger = StoredTable(table.spark, f"{table.path}/ledger/{table.latest().epoch}")
+    ledger.create(LEDGER)
+
+    def update(arrived: DataFrame | None, **marks) -> None:
+        basis = [star.tables.version(name) for name in ("raw_claims", "raw_providers")]
+        claims, providers = star.tables.read("raw_claims"), star.model("stg_providers")
+        earlier = table.snapshot().marks
+        if earlier.get(_BASIS) != basis:
+            sums = _per_provider(claims, F.lit(1))
+            totals = _in_states(sums.unionByName(ledger.read()), providers)
+        elif arrived is not None and earlier[_LEDGER_VERSION] < ledger.latest().number:
+            totals = table.read().unionByName(_in_states(arrived, providers))
+        else:
+            return
+        marks |= {_BASIS: basis, _LEDGER_VERSION: ledger.latest().number}
+        table.replace(_add_up(totals), **{**earlier, **marks})
 
     def add(batch: DataFrame, batch_id: int) -> None:
-        both = table.read().unionByName(contribution(batch, change_sign()))
-        table.replace(_add_up(both), batch_id=batch_id)
+        arrived = _per_provider(batch, change_sign())
+        if is_new_batch(ledger, batch_id) and not changes.is_applied:
+            ledger.append(arrived, batch_id=batch_id)
+        update(arrived, batch_id=batch_id)
 
+    require_position(table)
+    update(None)
     return start_merging(changes.stream(), table, add, hourly)
 
 
@@ -81,11 +106,16 @@ def current_totals(table: StoredTable) -> DataFrame:
     return table.read().where("claim_rows > 0")
 
 
-def _signed_totals(claims: DataFrame, sign: Column, states: DataFrame) -> DataFrame:
+def _per_provider(claims: DataFrame, sign: Column) -> DataFrame:
     amounts = sign, sign * F.col("tot_srvcs"), sign * claim_payment()
     sums = (F.zeroifnull(F.sum(amount)).alias(name) for name, amount in zip(_SUMS, amounts))
-    per_provider = claims.groupBy("rndrng_npi", "data_year").agg(*sums)
-    return lookup(per_provider, states, ["rndrng_npi"]).drop("rndrng_npi")
+    return claims.groupBy("rndrng_npi", "data_year").agg(*sums)
+
+
+def _in_states(sums: DataFrame, staged_providers: DataFrame) -> DataFrame:
+    providers = latest_rows(staged_providers, "provider_npi")
+    states = providers.selectExpr("provider_npi AS rndrng_npi", "state_abbr")
+    return lookup(sums, states, ["rndrng_npi"]).drop("rndrng_npi")
 
 
 def _add_up(totals: DataFrame) -> DataFrame:

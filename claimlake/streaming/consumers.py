@@ -1,12 +1,15 @@
 """The streams that a warehouse runs: what each one reads and which table it keeps."""
 
 from collections.abc import Callable
+from dataclasses import replace
 from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from claimlake.errors import MissingInput
+from claimlake.ingest.reload import change_log
 from claimlake.plans.star import Star
 from claimlake.schemas import CLAIM_CHANGES, PAYER_CLAIMS
 from claimlake.sources.tables import Feed
@@ -59,13 +62,21 @@ CONSUMERS = {
 def start_consumer(
     warehouse: Warehouse,
     name: str,
-    feed_path: str,
+    feed_path: str | None,
     hourly: bool = False,
     files_per_batch: int | None = None,
 ) -> StreamingQuery:
-    """Start one of the `CONSUMERS`, which resumes wherever it last stopped."""
+    """Start one of the `CONSUMERS`, which resumes wherever it last stopped.
+
+    Without a `feed_path`, the consumers of claim changes read what the warehouse's reloads log.
+    """
     consumer = CONSUMERS[name]
-    feed = Feed(warehouse.spark, feed_path, consumer.feed_schema, files_per_batch)
+    if consumer.feed_schema == CLAIM_CHANGES:
+        feed = replace(change_log(warehouse, feed_path), files_per_batch=files_per_batch)
+    elif feed_path:
+        feed = Feed(warehouse.spark, feed_path, consumer.feed_schema, files_per_batch)
+    else:
+        raise MissingInput(f"The stream {name} needs the path of the payer feed")
     table = warehouse.table(consumer.layer, consumer.table)
     models = {"star": Star(warehouse)} if consumer.needs_star else {}
     return consumer.start(feed, table, hourly=hourly, **models)

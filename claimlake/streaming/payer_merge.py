@@ -18,7 +18,8 @@ from claimlake.plans.payer import (
     combine_claims,
 )
 from claimlake.schemas import BIGINT, PAYER_CLAIMS, column
-from claimlake.sources.stored import Definition, StoredTable
+from claimlake.sources.layout import Definition
+from claimlake.sources.stored import StoredTable
 from claimlake.sources.tables import Feed
 from claimlake.streaming.runner import start_merging
 
@@ -36,15 +37,17 @@ CLAIMS = Definition(
     ),
     "The payer feed with one row per claim",
     part_by="concat(year(service_date), 'q', quarter(service_date))",
+    bucket_by="claim_id",
 )
 
 
 def merge_deliveries(
     table: StoredTable, batch: DataFrame, updatable: Collection[str] = UPDATABLE, **marks
 ) -> None:
-    """Merge feed rows in one commit, rewriting only the quarters in which a stored claim changes.
+    """Merge feed rows in one commit, rewriting only the parts in which a stored claim changes.
 
-    Without `updatable` columns, claims that the table holds are skipped and the rest is appended.
+    Only the buckets of the arriving claims are searched for them. Without `updatable` columns,
+    claims that the table holds are skipped and the rest is appended.
     """
     arriving = as_claims(batch)
     if table.snapshot().row_count == 0:
@@ -52,15 +55,15 @@ def merge_deliveries(
         return
     claim = ["claim_id"]
     earliest = sized_for_join(arriving.groupBy(claim).agg(F.min(FIRST_ROW).alias("arriving")))
-    held = lookup(table.read(), earliest, claim, "inner")
+    held = lookup(table.read(parts=table.buckets_of(earliest)), earliest, claim, "inner")
     changes = F.lit(True) if updatable else F.col("arriving") < F.col(FIRST_ROW)
-    quarters = table.parts_of(held.where(changes))
+    parts = table.parts_of(held.where(changes))
     if not updatable:
         arriving = lookup(arriving, held.where(~changes).select(claim), claim, "left_anti")
-    stored = table.read(parts=quarters)
+    stored = table.read(parts=parts)
     merged = combine_claims(lookup(stored, earliest, claim, "left_semi").union(arriving), updatable)
     unchanged = lookup(stored, earliest, claim, "left_anti")
-    table.replace_parts(unchanged.unionByName(merged), quarters, **marks)
+    table.replace_parts(unchanged.unionByName(merged), parts, **marks)
 
 
 def merge_payer_feed(

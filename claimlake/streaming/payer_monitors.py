@@ -13,7 +13,8 @@ from claimlake.functions.calendar import hour_start
 from claimlake.functions.sketches import distinct_estimate, distinct_sketch
 from claimlake.operators.joins import lookup, sized_for_join
 from claimlake.schemas import BIGINT, MOMENT, PAYER_CLAIMS, column
-from claimlake.sources.stored import Definition, StoredTable
+from claimlake.sources.layout import Definition
+from claimlake.sources.stored import StoredTable
 from claimlake.sources.tables import Feed
 from claimlake.streaming.runner import is_new_batch, start_merging, start_stream
 
@@ -63,9 +64,9 @@ def monitor_deliveries(feed: Feed, table: StoredTable, hourly: bool = False) ->
     state, so each batch is added to a ledger on storage and only its own hours are counted anew.
     Counting anew is repeatable, so a stop between the two commits does no harm.
     """
-    ledger = StoredTable(table.spark, f"{table.path}/ledger")
-    ledger.create(LEDGER)
     table.create(HOURLY)
+    ledger = StoredTable(table.spark, f"{table.path}/ledger/{table.latest().epoch}")
+    ledger.create(LEDGER)
     hour = [_HOUR.name]
 
     def count_batch(batch: DataFrame, batch_id: int) -> None:

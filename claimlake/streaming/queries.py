@@ -5,54 +5,64 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from claimlake.defaults import REPORT_TIME
+from claimlake.history.log import ClaimHistory
 from claimlake.operators.shaping import with_report_types
 from claimlake.plans import payer
 from claimlake.plans.star import Star
 from claimlake.sources.stored import StoredTable
-from claimlake.sources.tables import TableFolder
+from claimlake.sources.tables import open_feed
 from claimlake.streaming import claim_merge, claim_streams, payer_merge, payer_monitors
+from claimlake.streaming.resync import resync_staging
 
 
 def claim_changes_sync_stream(spark: SparkSession, path: str) -> DataFrame:
     """The staging table that results from streaming the change log into an empty one."""
     table = StoredTable.scratch(spark, claim_merge.STAGING_TABLE)
-    changes = TableFolder(spark, path).feed("claim_changes")
+    changes = open_feed(spark, path, "claim_changes")
     claim_streams.sync_claims(changes, table).awaitTermination()
     return with_report_types(table.read().select(*claim_merge.CLAIM_COLUMNS))
 
 
-def claim_changes_merge(
-    spark: SparkSession, path: str, now: datetime = REPORT_TIME, null_safe_keys: bool = False
-) -> DataFrame:
+def claim_changes_merge(spark: SparkSession, path: str, now: datetime = REPORT_TIME) -> DataFrame:
     """A staging table of all raw claims after the whole change log is merged in one batch."""
-    tables = TableFolder(spark, path)
-    table = StoredTable.scratch(spark, claim_merge.MERGED_TABLE)
-    claim_merge.seed_staging(table, tables.read("raw_claims"))
-    claim_merge.merge_backlog(table, tables.read("claim_changes"), now, null_safe_keys)
+    table = _merged_staging(ClaimHistory.read(spark, path), now)
+    return with_report_types(table.read().select(*claim_merge.CLAIM_COLUMNS))
+
+
+def claim_changes_null_safe_merge(
+    spark: SparkSession, path: str, now: datetime = REPORT_TIME
+) -> DataFrame:
+    """The merged staging table if null places match each other, so that they do not pile up."""
+    table = _merged_staging(ClaimHistory.read(spark, path), now, null_safe_keys=True)
     return with_report_types(table.read().select(*claim_merge.CLAIM_COLUMNS))
 
 
+def staging_resync(spark: SparkSession, path: str, now: datetime = REPORT_TIME) -> DataFrame:
+    """The keys on which the merged staging table had drifted from the claims before its repair."""
+    history = ClaimHistory.read(spark, path)
+    return resync_staging(_merged_staging(history, now), history, now)
+
+
 def claims_append_stream(spark: SparkSession, path: str) -> DataFrame:
     """Every claim row that the change log adds, as it was inserted."""
     table = StoredTable.scratch(spark, claim_streams.NEW_CLAIMS_TABLE)
-    changes = TableFolder(spark, path).feed("claim_changes")
+    changes = open_feed(spark, path, "claim_changes")
     claim_streams.append_new_claims(changes, table).awaitTermination()
     return with_report_types(table.read())
 
 
 def live_payment_totals_stream(spark: SparkSession, path: str) -> DataFrame:
     """The totals per year and state of the raw claims, brought up to date by the change log."""
-    tables = TableFolder(spark, path)
     table = StoredTable.scratch(spark, claim_streams.LIVE_TOTALS_TABLE)
-    changes = tables.feed("claim_changes")
-    claim_streams.track_payment_totals(changes, table, Star(tables)).awaitTermination()
+    changes = open_feed(spark, path, "claim_changes")
+    claim_streams.track_payment_totals(changes, table, Star.at(spark, path)).awaitTermination()
     return with_report_types(claim_streams.current_totals(table))
 
 
 def payer_claims_merge_stream(spark: SparkSession, path: str) -> DataFrame:
     """One row per payer claim, with its latest status, paid amount and delivery time."""
     table = StoredTable.scratch(spark, payer_merge.CURRENT_CLAIMS_TABLE)
-    feed = TableFolder(spark, path).feed("payer_claims")
+    feed = open_feed(spark, path, "payer_claims")
     payer_merge.merge_payer_feed(feed, table).awaitTermination()
     return with_report_types(table.read().select(*payer.CLAIM_COLUMNS))
 
@@ -60,7 +70,7 @@ def payer_claims_merge_stream(spark: SparkSession, path: str) -> DataFrame:
 def payer_claims_insert_only_stream(spark: SparkSession, path: str) -> DataFrame:
     """One row per payer claim, as it was first delivered."""
     table = StoredTable.scratch(spark, payer_merge.FIRST_DELIVERIES_TABLE)
-    feed = TableFolder(spark, path).feed("payer_claims")
+    feed = open_feed(spark, path, "payer_claims")
     payer_merge.merge_payer_feed(feed, table, insert_only=True).awaitTermination()
     return with_report_types(table.read().select(*payer.CLAIM_COLUMNS))
 
@@ -68,7 +78,7 @@ def payer_claims_insert_only_stream(spark: SparkSession, path: str) -> DataFrame
 def payer_feed_hourly_stream(spark: SparkSession, path: str) -> DataFrame:
     """The rows, claims, files and billed amount that the payers delivered in each hour."""
     table = StoredTable.scratch(spark, payer_monitors.HOURLY_TABLE)
-    feed = TableFolder(spark, path).feed("payer_claims")
+    feed = open_feed(spark, path, "payer_claims")
     payer_monitors.monitor_deliveries(feed, table).awaitTermination()
     return with_report_types(table.read())
 
@@ -76,6 +86,15 @@ def payer_feed_hourly_stream(spark: SparkSession, path: str) -> DataFrame:
 def approx_monthly_members_stream(spark: SparkSession, path: str) -> DataFrame:
     """The feed's rows and its estimated distinct members for each service month."""
     table = StoredTable.scratch(spark, payer_monitors.MEMBERS_TABLE)
-    feed = TableFolder(spark, path).feed("payer_claims")
+    feed = open_feed(spark, path, "payer_claims")
     payer_monitors.estimate_monthly_members(feed, table).awaitTermination()
     return table.read()
+
+
+def _merged_staging(
+    history: ClaimHistory, now: datetime, null_safe_keys: bool = False
+) -> StoredTable:
+    table = StoredTable.scratch(history.base.sparkSession, claim_merge.MERGED_TABLE)
+    claim_merge.seed_staging(table, history.base)
+    claim_merge.merge_backlog(table, history.changes, now, null_safe_keys)
+    return table

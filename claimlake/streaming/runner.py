@@ -6,7 +6,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from claimlake.errors import MissingInput
+from claimlake.errors import ConcurrentRun, MissingInput
 from claimlake.sources.files import Folder
 from claimlake.sources.stored import StoredTable
 from claimlake.streaming.run_log import run_and_record
@@ -23,20 +23,23 @@ def start_stream(
 ) -> StreamingQuery:
     """Pass each batch to `process`, which returns the rows it took, and log how that went.
 
-    The stream keeps its position beside the table that it feeds. Unless `hourly`, it ends by
-    itself once it has taken everything that is waiting.
+    The stream keeps its position beside the table that it feeds, one for each of its epochs. So a
+    table that was dropped and created anew gets the whole feed again, and one that was rolled back
+    to the middle of the feed is refused. Unless `hourly`, the stream ends by itself once it has
+    taken everything that is waiting.
     """
-    position = Folder(table.spark, f"{table.path}/stream")
-    if _last_batch(table) >= 0 and not position.exists():
-        raise MissingInput(
-            f"{table.path} holds streamed rows but not the stream's position, as a clone does; "
-            "starting over would repeat or skip changes, so stream into a new table"
-        )
+    epoch, position = table.latest().epoch, require_position(table)
+
+    def process_in_epoch(batch: DataFrame, batch_id: int) -> int:
+        if table.latest().epoch != epoch:
+            raise ConcurrentRun(f"{table.path} was replaced or rolled back under its stream")
+        return process(batch, batch_id)
+
     trigger = {"processingTime": HOURLY} if hourly else {"availableNow": True}
     return (
         stream.writeStream.outputMode(output_mode)
-        .foreachBatch(partial(run_and_record, table, process))
-        .option("checkpointLocation", position.path)
+        .foreachBatch(partial(run_and_record, table, process_in_epoch))
+        .option("checkpointLocation", position)
         .trigger(**trigger)
         .start()
     )
@@ -52,14 +55,29 @@ def start_merging(
     """
 
     def merge_once(batch: DataFrame, batch_id: int) -> int:
-        rows = batch.count() if is_new_batch(table, batch_id) else 0
-        if rows:
-            merge(batch, batch_id=batch_id)
-        return rows
+        if not is_new_batch(table, batch_id):
+            return 0
+        try:
+            if rows := batch.persist().count():
+                merge(batch, batch_id=batch_id)
+            return rows
+        finally:
+            batch.unpersist()
 
     return start_stream(stream, table, merge_once, hourly)
 
 
+def require_position(table: StoredTable) -> str:
+    """Where the table's stream keeps its position, which must not be missing if rows came by it."""
+    position = Folder(table.spark, f"{table.path}/stream/{table.latest().epoch}")
+    if _last_batch(table) >= 0 and not position.exists():
+        raise MissingInput(
+            f"{table.path} holds streamed rows but not the stream's position, as after a clone or "
+            "a rollback; going on would repeat or skip changes, so drop it and stream it anew"
+        )
+    return position.path
+
+
 def is_new_batch(table: StoredTable, batch_id: int) -> bool:
     """Whether the table does not hold this batch yet."""
     return batch_id > _last_batch(table)

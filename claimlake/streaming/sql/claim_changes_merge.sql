@@ -1,4 +1,4 @@
--- uses: staged_changes
+-- uses: staged_changes, null_places
 -- Replays the changes of every key one at a time on the list of rows that the key holds.
 WITH RECURSIVE start AS (
     SELECT key, if(false, claim, NULL) AS claim FROM staged_changes
@@ -14,7 +14,7 @@ WITH RECURSIVE start AS (
     GROUP BY key
     UNION ALL
     SELECT c.key, c.step,
-           CASE WHEN claim.place_of_service IS NULL OR len(held) = 0
+           CASE WHEN (claim.place_of_service IS NULL AND NOT (FROM null_places)) OR len(held) = 0
                 THEN if(change_action = 'INSERT', list_append(held, claim), held)
                 WHEN change_action = 'DELETE' THEN []
                 WHEN is_update THEN repeat([claim], len(held))

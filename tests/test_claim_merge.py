@@ -6,8 +6,11 @@ from random import Random
 
 import pytest
 
+from claimlake.errors import BrokenInput
+from claimlake.history.log import ClaimHistory
 from claimlake.streaming import claim_merge
 from claimlake.streaming.claim_merge import CLAIM_COLUMNS, STAGING_NAMES
+from claimlake.streaming.resync import resync_staging
 from tests import brute_force, made_up, odd_rows
 from tests.made_up import change, claim
 from tests.support import assert_same_rows, stopping_before_commit
@@ -56,3 +59,40 @@ def test_a_merge_stamps_only_what_it_writes_and_rewrites_only_touched_years(spar
         [("same", 20, None), ("updated", 2, NOW), ("new", 3, NOW), ("old", 20, None)],
     )
     assert table.read(parts=[2020]).inputFiles() == table.read(seeded, [2020]).inputFiles()
+
+
+@pytest.mark.parametrize("null_safe_keys", [False, True])
+def test_a_second_backlog_merge_picks_up_late_changes(spark, table, null_safe_keys):
+    random = Random(4)
+    base = odd_rows.odd_claims(random, 60)
+    changes = odd_rows.odd_changes(random, base, 240)
+    claim_merge.seed_staging(table, made_up.frame(spark, "raw_claims", base))
+    for arrived in (changes[:120], changes):
+        log = made_up.frame(spark, "claim_changes", arrived)
+        claim_merge.merge_backlog(table, log, NOW, null_safe_keys)
+    expected = brute_force.merged_one_by_one(base, changes, null_safe_keys)
+    assert_same_rows(table.read().select(CLAIM_COLUMNS).collect(), map(staged_values, expected))
+
+
+def test_a_resync_mends_only_drifted_keys_and_later_merges_go_on_from_there(spark, table):
+    def log_of(*changes):
+        return made_up.frame(spark, "claim_changes", changes)
+
+    base = made_up.frame(spark, "raw_claims", [claim("calm"), claim("twice"), claim("twice")])
+    missed = [change(2, "DELETE", claim("twice")), change(3, "INSERT", claim("new", place=None))]
+    history = ClaimHistory(base, log_of(*missed))
+    claim_merge.seed_staging(table, base)
+    with stopping_before_commit():
+        resync_staging(table, history, NOW)
+    for repair in (False, True):
+        drift = resync_staging(table, history, NOW, repair).collect()
+        assert {row[0]: row[4:] for row in drift} == {"twice": (1, 2, 0, 1), "new": (1, 0, 1, 0)}
+    repaired = table.latest()
+    assert resync_staging(table, history, NOW).isEmpty() and table.latest() == repaired
+
+    log = log_of(*missed, change(4, "INSERT", claim("later")))
+    claim_merge.merge_changes(table, log, log, NOW)
+    stamps = table.read().select("provider_npi", "stream_processed_at").collect()
+    assert_same_rows(stamps, [("calm", None), ("twice", NOW), ("new", NOW), ("later", NOW)])
+    with pytest.raises(BrokenInput, match="late"):
+        claim_merge.merge_backlog(table, log.union(log_of(change(1, "INSERT", claim()))), NOW)

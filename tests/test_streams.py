@@ -6,6 +6,9 @@ import pyarrow.parquet as pq
 import pytest
 
 from claimlake.errors import MissingInput
+from claimlake.functions.calendar import utc_now
+from claimlake.history import recovery
+from claimlake.ingest.raw_tables import import_raw_tables
 from claimlake.operators.shaping import with_report_types
 from claimlake.plain_sql import plain_sql
 from claimlake.plans.star import Star
@@ -16,7 +19,7 @@ from claimlake.streaming import claim_streams
 from claimlake.streaming.consumers import CONSUMERS
 from claimlake.streaming.run_log import recorded_runs
 from tests import made_up
-from tests.made_up import change, claim
+from tests.made_up import change, claim, provider
 from tests.support import assert_same_rows, connect, stopping_before_commit
 
 FEW_MEMBERS = """
@@ -116,3 +119,37 @@ def test_a_copy_without_the_stream_position_is_not_fed(spark, table, feed_of, tm
     copy.publish(table.snapshot(), "clone", copy.latest())
     with pytest.raises(MissingInput, match="position"):
         claim_streams.append_new_claims(feed, copy)
+
+
+@pytest.mark.parametrize("start", [claim_streams.append_new_claims, claim_streams.sync_claims])
+def test_a_stream_never_resumes_past_rows_that_its_table_has_lost(table, feed_of, start):
+    def stream(number: int) -> list[int]:
+        start(feed_of(change(number, "INSERT", claim(f"{number}"))), table).awaitTermination()
+        return sorted(row.change_id for row in table.read().collect())
+
+    stream(1)
+    table.drop()
+    assert stream(2) == [1, 2]
+    after_two = utc_now()
+    table.drop()
+    recovery.undrop(table, utc_now())
+    assert stream(3) == [1, 2, 3]
+    recovery.roll_back(table, after_two, utc_now())
+    with pytest.raises(MissingInput, match="rollback"):
+        stream(4)
+
+
+def test_live_totals_follow_a_moved_provider_and_reloaded_claims(
+    warehouse, star_over, table, feed_of
+):
+    def totals_after(*changes, **loaded) -> dict:
+        import_raw_tables(warehouse, star_over(**loaded).tables, list(loaded))
+        running = claim_streams.track_payment_totals(feed_of(*changes), table, Star(warehouse))
+        running.awaitTermination()
+        return dict(table.read().select("state_abbr", "claim_rows").collect())
+
+    first = {"raw_claims": [claim(), claim()], "raw_providers": [provider()]}
+    assert totals_after(change(1, "INSERT", claim()), **first) == {"CA": 3}
+    moved = [provider(state="TX")]
+    assert totals_after(change(2, "DELETE", claim()), raw_providers=moved) == {"TX": 2}
+    assert totals_after(raw_claims=[claim()] * 7) == {"TX": 7}
