@@ -12,8 +12,12 @@ from claimlake.schemas import DECLARED_LENGTHS
 REQUIRED_COLUMNS = ("rndrng_npi", "hcpcs_cd")
 
 
-def schema_drift(records: DataFrame) -> DataFrame:
-    """Per file and column name: present, missing or unexpected, and its place in the header."""
+def schema_drift(records: DataFrame, read_quotes: bool = False) -> DataFrame:
+    """Per file and column name: present, missing or unexpected, and its place in the header.
+
+    Headers are split at every comma, so that new quoting shows as drift. With `read_quotes` they
+    are read as a load reads them.
+    """
     name = F.col("column_name")
     position = F.array_position("names", name).cast("int")
     status = (
@@ -22,7 +26,7 @@ def schema_drift(records: DataFrame) -> DataFrame:
         .otherwise("unexpected")
     )
     return (
-        file_headers(records)
+        file_headers(records, read_quotes)
         .withColumn("column_name", F.explode(F.array_union(expected_names(), "names")))
         .select(
             "file_name",

@@ -14,7 +14,7 @@ from claimlake.errors import MissingInput
 from claimlake.ingest.raw_tables import ABSENT, DEFINITIONS
 from claimlake.ingest.release import FILE_ORDER, Release, raw_rows
 from claimlake.operators.joins import lookup
-from claimlake.operators.lineage import checkpoint_measured
+from claimlake.operators.lineage import staged
 from claimlake.schemas import RAW_KEYS, RAW_TABLES
 from claimlake.session import map_concurrently
 from claimlake.sources.stored import Snapshot, StoredTable
@@ -77,16 +77,16 @@ def load_release(
     if missing := ", ".join(release.missing_columns):
         log.warning("Loading as null where a file lacks them: %s", missing)
     needed = dict.fromkeys(column for name in names for column in RAW_TABLES[name].names)
-    typed = release.typed(load_date).selectExpr(*FILE_ORDER, *needed)
-    typed, found = checkpoint_measured(typed, years=F.collect_set("data_year"))
-    if found["rows"] == 0 and not allow_empty:
-        raise MissingInput("The release holds no data records; the raw tables were not changed")
-    years = sorted(found["years"])
+    parsed = release.typed(load_date).selectExpr(*FILE_ORDER, *needed)
+    with staged(parsed, years=F.collect_set("data_year")) as (typed, found):
+        if found["rows"] == 0 and not allow_empty:
+            raise MissingInput("The release holds no data records; the raw tables were not changed")
+        years = sorted(found["years"])
 
-    def load(name: str) -> LoadAudit:
-        return _load_table(warehouse.table(RAW, name), name, raw_rows(typed, name), years, mode)
+        def load(name: str) -> LoadAudit:
+            return _load_table(warehouse.table(RAW, name), name, raw_rows(typed, name), years, mode)
 
-    return map_concurrently(warehouse.spark, load, names)
+        return map_concurrently(warehouse.spark, load, names)
 
 
 def _load_table(

@@ -1,21 +1,22 @@
 """Release handling as named queries. Those that load do so into a warehouse of their own."""
 
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimlake.defaults import RELEASE_YEAR, REPORT_DATE
+from claimlake.defaults import RELEASE_YEAR, REPORT_DATE, REPORT_TIME
 from claimlake.functions.numbers import claim_payment
 from claimlake.history.audits import snapshot_changes
 from claimlake.ingest import inspection
 from claimlake.ingest.load import LoadMode, load_release
 from claimlake.ingest.raw_tables import create_raw_tables, import_raw_tables, raw_row_counts
 from claimlake.ingest.release import CHUNK_ROWS, Release, raw_rows
+from claimlake.ingest.reload import claim_log, reload_year
 from claimlake.operators.shaping import listed_rows, with_report_types
 from claimlake.schemas import RAW_TABLES, RELEASE_COLUMNS
 from claimlake.sources.tables import open_tables, read_table
-from claimlake.sources.warehouse import trial_warehouse
+from claimlake.sources.warehouse import scratch_warehouse, trial_warehouse
 
 TRIAL_CHUNKS = 20
 
@@ -76,12 +77,25 @@ def release_redelivery_diff(spark: SparkSession, path: str, year: int = RELEASE_
 
 
 def release_reload_changes(
-    spark: SparkSession, path: str, year: int = RELEASE_YEAR, load_date: date = REPORT_DATE
+    spark: SparkSession,
+    path: str,
+    year: int = RELEASE_YEAR,
+    load_date: date = REPORT_DATE,
+    compare_load_dates: bool = False,
 ) -> DataFrame:
     """The inserts, deletes and update pairs that reloading one year sends to downstream tables."""
     delivered = raw_rows(_read_release(spark, path).of_year(year).typed(load_date), "raw_claims")
     loaded = read_table(spark, path, "raw_claims").where(F.col("data_year") == year)
-    return with_report_types(snapshot_changes(loaded, delivered))
+    return with_report_types(snapshot_changes(loaded, delivered, compare_load_dates))
+
+
+def reload_change_log(spark: SparkSession, path: str, now: datetime = REPORT_TIME) -> DataFrame:
+    """The change log, shaped like `claim_changes`, that reloading each delivered year writes."""
+    release, warehouse = _read_release(spark, path), scratch_warehouse(spark)
+    import_raw_tables(warehouse, open_tables(spark, path), ["raw_claims"])
+    for year in release.years():
+        reload_year(warehouse, release, year, now, claims_only=True)
+    return with_report_types(claim_log(warehouse).read())
 
 
 def raw_tables_create(spark: SparkSession, path: str) -> DataFrame:

@@ -26,19 +26,21 @@ NUMERIC_COLUMNS = {name: kind for name, kind in RELEASE_COLUMNS.items() if kind
 _COMMA_OUTSIDE_QUOTES = r',(?=(?:[^"]*+"[^"]*+")*+[^"]*+\z)'
 # Left at their defaults, these would make the parser drop backslashes and NUL characters.
 _DOUBLED_QUOTES = {"escape": '"', "charToEscapeQuoteEscaping": '"'}
-_NAME_PADDING = r'(?U)^[\x{FEFF}\s"]+|[\s"]+\z'
+_PADDING = r"(?U)^[\x{FEFF}\s]+|\s+\z"
+_PADDING_AND_QUOTES = r'(?U)^[\x{FEFF}\s"]+|[\s"]+\z'
 
 
-def file_headers(records: DataFrame) -> DataFrame:
+def file_headers(records: DataFrame, read_quotes: bool = True) -> DataFrame:
     """Per file: the number of its first record, and the lower-case column `names` in it.
 
     The record numbers alone tell how far into the files headers can lie, and the scan skips the
-    text beyond that.
+    text beyond that. Without `read_quotes`, a quote is a character of a name like any other.
     """
+    comma, padding = (_COMMA_OUTSIDE_QUOTES, _PADDING_AND_QUOTES) if read_quotes else (",", _PADDING)
     starts = records.groupBy("file_name").agg(F.min("record_no").alias("start"))
     leading = records.where(F.col("record_no") <= starts.select(F.max("start")).scalar())
-    cells = F.split(F.min_by("record_text", "record_no"), _COMMA_OUTSIDE_QUOTES)
-    names = F.transform(cells, lambda cell: F.lower(F.regexp_replace(cell, _NAME_PADDING, "")))
+    cells = F.split(F.min_by("record_text", "record_no"), comma)
+    names = F.transform(cells, lambda cell: F.lower(F.regexp_replace(cell, padding, "")))
     return leading.groupBy("file_name").agg(
         F.min("record_no").alias("header_no"), names.alias("names")
     )
@@ -86,6 +88,10 @@ class Release:
         missing = [name for name, least in zip(RELEASE_COLUMNS, found["least"]) if least == 0]
         return cls(data, found["width"] or 0, missing)
 
+    def years(self) -> list[int]:
+        """The release years that have data records, in order."""
+        return sorted(year for (year,) in self.records.select("data_year").distinct().collect())
+
     def of_year(self, year: int) -> "Release":
         """The records of one release year."""
         return replace(self, records=self.records.where(F.col("data_year") == year))

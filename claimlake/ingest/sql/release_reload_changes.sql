@@ -1,15 +1,2 @@
--- uses: release_typed_claims
-WITH loaded AS (
-    SELECT rndrng_npi, hcpcs_cd, place_of_srvc, tot_benes::BIGINT AS tot_benes,
-           COLUMNS('^(avg_.*|tot_.*srvcs)$')::DOUBLE AS '\1', load_date, data_year
-    FROM raw_claims
-)
-SELECT change_action,
-       list_sort(list(change_action) OVER same_key) = ['DELETE', 'INSERT'] AS is_update,
-       * EXCLUDE (change_action)
-FROM (
-    SELECT 'DELETE' AS change_action, * FROM (FROM loaded EXCEPT ALL FROM release_typed_claims)
-    UNION ALL SELECT 'INSERT', * FROM (FROM release_typed_claims EXCEPT ALL FROM loaded)
-)
-WHERE data_year = 2022
-WINDOW same_key AS (PARTITION BY rndrng_npi, hcpcs_cd, place_of_srvc)
+-- uses: reload_differences
+FROM reload_differences WHERE data_year = 2022

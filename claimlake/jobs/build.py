@@ -2,15 +2,17 @@
 
 import logging
 from collections.abc import Iterable
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimlake.operators.shaping import union_all
 from claimlake.plans.staging import VIEWS
-from claimlake.plans.star import MART_MODELS, STATIC, Star
+from claimlake.plans.star import CALENDAR, MART_MODELS, STATIC, Star
 from claimlake.session import map_concurrently
 from claimlake.sources import catalog
+from claimlake.sources.stored import Snapshot
 from claimlake.sources.warehouse import MARTS, STAGING, Warehouse
 
 log = logging.getLogger(__name__)
@@ -23,11 +25,21 @@ def publish_views(warehouse: Warehouse, star: Star) -> list[str]:
         view_name = warehouse.catalog_name(STAGING, name)
         columns = ", ".join(view.select_list(star.loaded_at))
         query = f"SELECT {columns} FROM {star.tables.sql_name(view.source)}"
+        if condition := star.row_filters.get(view.source):
+            query += f" WHERE {condition}"
         catalog.ensure_layer(spark, view_name, warehouse.layer_path(STAGING))
         catalog.publish_view(spark, view_name, view.comment, view.column_comments(), query)
     return list(VIEWS)
 
 
+def stage_mart(warehouse: Warehouse, star: Star, name: str) -> Snapshot:
+    """Write a mart anew without publishing it. An extended calendar keeps its bounds."""
+    table, mart = warehouse.table(MARTS, name), MART_MODELS[name]
+    rows = mart.derive(star)
+    written = table.stage(rows, mart.definition(rows))
+    return replace(written, marks=table.marks()) if name == CALENDAR else written
+
+
 def build_marts(warehouse: Warehouse, star: Star, cadence: str | None = None) -> dict[str, int]:
     """Replace the marts of one cadence, by default all, from the staging models of `star`.
 
@@ -36,9 +48,9 @@ def build_marts(warehouse: Warehouse, star: Star, cadence: str | None = None) ->
     """
 
     def build(name: str) -> int:
-        mart = MART_MODELS[name]
-        rows = mart.derive(star)
-        stored = warehouse.table(MARTS, name).replace(rows, mart.definition(rows))
+        table = warehouse.table(MARTS, name)
+        before = table.latest()
+        stored = table.publish(stage_mart(warehouse, star, name), "replace", before)
         log.info("Built %s with %d rows", name, stored.row_count)
         return stored.row_count
 

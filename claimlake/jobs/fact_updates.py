@@ -2,7 +2,7 @@
 
 import logging
 import uuid
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from datetime import datetime
 from typing import Any, NamedTuple
 
@@ -20,7 +20,7 @@ from claimlake.sources.warehouse import MARTS, Warehouse
 
 log = logging.getLogger(__name__)
 
-_RAW_GRAIN = ["rndrng_npi", "hcpcs_cd", "data_year"]
+RAW_GRAIN = ["rndrng_npi", "hcpcs_cd", "data_year"]
 
 
 class LogPosition(NamedTuple):
@@ -67,16 +67,36 @@ def refresh_fact(fact: StoredTable, history: ClaimHistory, star: Star, through:
     if logged_by_then != applied.changes:
         log.warning("Changes before %s arrived late; going over the whole log", applied.through)
         since = BEFORE_LOG
-    keys = sized_for_join(history.between(since, until).select(*_RAW_GRAIN).distinct())
-    years = [int(year) for year in fact.parts_of(keys)]
-    if not years:
+    replace_facts(
+        fact,
+        history.between(since, until).select(*RAW_GRAIN),
+        lambda keys, years: history.of_years(years).of_keys(keys).at(through),
+        star,
+        **LogPosition(through, logged_by_now).as_marks(),
+    )
+
+
+def replace_facts(
+    fact: StoredTable,
+    keys: DataFrame,
+    claims_of: Callable[[DataFrame, list[int]], DataFrame],
+    star: Star,
+    **marks,
+) -> None:
+    """Work out the facts of some `RAW_GRAIN` keys anew, rewriting only the parts that hold them.
+
+    `claims_of` takes the distinct keys and their years, and gives the raw claims of just those.
+    """
+    keys = sized_for_join(keys.distinct())
+    fact_keys = keys.toDF(*GRAIN)
+    part = fact.snapshot().definition.part()
+    parts, years = fact_keys.agg(F.collect_set(part), F.collect_set("data_year")).first()
+    if not parts:
         log.info("The fact is already up to date")
         return
-    changed = _fact_over(history.of_years(years).of_keys(keys).at(through), star)
-    stored = fact.read(parts=years)
-    unchanged = lookup(stored, keys.toDF(*GRAIN), GRAIN, "left_anti", match_nulls=True)
-    position = LogPosition(through, logged_by_now)
-    fact.replace_parts(unchanged.unionByName(changed), years, **position.as_marks())
+    changed = _fact_over(claims_of(keys, years), star)
+    unchanged = lookup(fact.read(parts=parts), fact_keys, GRAIN, "left_anti", match_nulls=True)
+    fact.replace_parts(unchanged.unionByName(changed), parts, **marks)
 
 
 def rebuild_and_swap(

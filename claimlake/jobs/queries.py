@@ -1,22 +1,28 @@
 """The jobs as named queries: each is rehearsed on stored tables of its own and reports on them."""
 
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from claimlake.defaults import REPORT_TIME
 from claimlake.history.log import ClaimHistory
+from claimlake.ingest.raw_tables import import_raw_tables
 from claimlake.ingest.release import Release
+from claimlake.ingest.reload import reload_year
 from claimlake.jobs.build import build_marts, build_models, published_row_counts
 from claimlake.jobs.daily import DailyRun
+from claimlake.jobs.dimension_updates import extend_calendar, publish_provider_history
 from claimlake.jobs.fact_updates import rebuild_and_swap, refresh_fact
+from claimlake.jobs.quarantine import publish_screened
 from claimlake.operators.lineage import checkpoint
 from claimlake.operators.shaping import listed_rows, with_report_types
+from claimlake.plans.dimensions import CalendarSpan
 from claimlake.plans.star import FACT, MART_MODELS, Star
 from claimlake.session import map_concurrently
 from claimlake.sources.stored import StoredTable
-from claimlake.sources.tables import read_table
-from claimlake.sources.warehouse import trial_warehouse
+from claimlake.sources.tables import open_tables, read_table
+from claimlake.sources.warehouse import MARTS, scratch_warehouse, trial_warehouse
+from claimlake.streaming.live_fact import follow_loads
 
 
 def star_schema_build(spark: SparkSession, path: str, now: datetime = REPORT_TIME) -> DataFrame:
@@ -68,3 +74,43 @@ def mart_blue_green_swap(spark: SparkSession, path: str, now: datetime = REPORT_
         "model string, live_rows_before bigint, candidate_rows bigint, failed_tests int,"
         " warned_tests int, swapped boolean, live_rows_after bigint",
     )
+
+
+def release_to_fact_stream(
+    spark: SparkSession, path: str, now: datetime = REPORT_TIME
+) -> DataFrame:
+    """The live fact after each delivered year has been reloaded and streamed into it in turn."""
+    star = Star.at(spark, path, now)
+    release = Release.of(star.tables.read("release_records"))
+    warehouse = scratch_warehouse(spark)
+    import_raw_tables(warehouse, star.tables, ["raw_claims", "raw_providers"])
+    rows = MART_MODELS[FACT].derive(star)
+    warehouse.table(MARTS, FACT).replace(rows, MART_MODELS[FACT].definition(rows))
+    for year in release.years():
+        reload_year(warehouse, release, year, now)
+        follow_loads(warehouse).awaitTermination()
+    return with_report_types(warehouse.read(FACT))
+
+
+def quarantine_and_publish(
+    spark: SparkSession, path: str, now: datetime = REPORT_TIME
+) -> DataFrame:
+    """Set bad raw rows aside, then build and test the models of the rest and publish if they pass."""
+    with trial_warehouse(spark) as warehouse:
+        return publish_screened(warehouse, Star.at(spark, path, now))
+
+
+def calendar_extension(
+    spark: SparkSession,
+    path: str,
+    first_day: date = CalendarSpan.first,
+    last_day: date = CalendarSpan.last,
+) -> DataFrame:
+    """The calendar dimension, widened by whole years until it covers every loaded release year."""
+    star = Star(open_tables(spark, path), calendar_span=CalendarSpan(first_day, last_day))
+    return extend_calendar(scratch_warehouse(spark), star)
+
+
+def provider_history(spark: SparkSession, path: str) -> DataFrame:
+    """Every version of each provider's name, specialty and location, with the years it held."""
+    return publish_provider_history(scratch_warehouse(spark), Star.at(spark, path))
