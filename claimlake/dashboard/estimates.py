@@ -17,6 +17,9 @@ def estimated_provider_counts(staged_claims: DataFrame) -> DataFrame:
 
     The claims are sketched once at the finest level; the totals merge those sketches.
     """
+    even_without_claims = staged_claims.sparkSession.range(1).selectExpr(
+        "0L AS claim_rows", "0L AS approx_providers"
+    )
     return (
         staged_claims.groupBy(CODE, "data_year")
         .agg(F.count("*").alias("claim_rows"), distinct_sketch(NPI).alias("providers"))
@@ -25,6 +28,9 @@ def estimated_provider_counts(staged_claims: DataFrame) -> DataFrame:
             *summed("claim_rows"),
             distinct_estimate(merged_sketch("providers")).alias("approx_providers"),
         )
+        .unionByName(even_without_claims, allowMissingColumns=True)
+        .groupBy(CODE, "data_year")
+        .agg(*summed(*even_without_claims.columns))
     )
 
 

@@ -4,17 +4,15 @@ Facts are always summed per provider before they meet the provider dimension. Th
 large join as small as it can be, and turns the distinct count of providers into a plain count.
 """
 
-from collections.abc import Collection, Mapping, Sequence
-from typing import NamedTuple
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from claimlake.errors import ClaimlakeError
+from claimlake.dashboard.attributes import Attributes, Slicers, sliced
 from claimlake.functions.numbers import ratio
 from claimlake.operators.joins import lookup
 from claimlake.operators.lineage import checkpoint
-from claimlake.plans.fact import GRAIN
 from claimlake.plans.star import Star
 
 NPI = "provider_npi"
@@ -33,26 +31,6 @@ BASE_MEASURES = [PAYMENT, SERVICES, BENEFICIARIES, PROVIDERS, AVG_COST]
 # Beneficiaries add up only to an upper bound, as one person can see several providers.
 SUMS = [PAYMENT, STANDARDIZED, SERVICES, BENEFICIARIES]
 
-PROCEDURE_ATTRIBUTES = ("hcpcs_description", "drug_indicator", "hcpcs_level", "hcpcs_category")
-
-Slicers = Mapping[str, Collection]
-
-
-class Attributes(NamedTuple):
-    """Attribute names by the dimension that has them; keys of the fact need none."""
-
-    of_provider: list[str]
-    of_procedure: list[str]
-
-    @classmethod
-    def of(cls, star: Star, names: Sequence[str]) -> "Attributes":
-        """Sort the names, refusing those that the star schema does not have."""
-        names = [name for name in dict.fromkeys(names) if name not in GRAIN]
-        of_provider = [name for name in names if name not in PROCEDURE_ATTRIBUTES]
-        if unknown := [name for name in of_provider if name not in star.providers.columns]:
-            raise ClaimlakeError(f"The star schema has no attribute {', '.join(unknown)}")
-        return cls(of_provider, [name for name in names if name in PROCEDURE_ATTRIBUTES])
-
 
 def summed(*names: str) -> list[Column]:
     """The sums of columns under their own names."""
@@ -93,37 +71,32 @@ def provider_totals(star: Star, *attributes: str) -> DataFrame:
 def with_totals(providers: DataFrame, star: Star, how: str) -> DataFrame:
     """Join a selection of providers to their `totals`, leaving the facts of the rest unsummed."""
     providers = checkpoint(providers)
-    return providers.join(totals(star.facts_around(providers, [NPI]), NPI), NPI, how)
+    return providers.join(totals(star.facts_around(providers.select(NPI)), NPI), NPI, how)
 
 
 def measures(star: Star, by: Sequence[str] = (), slicers: Slicers | None = None) -> DataFrame:
     """All base measures per combination of `by`, over the facts that meet every slicer.
 
-    Both take keys of the fact and attributes of providers and procedures. A slicer lists the
+    Both take keys of the fact and `attributes` of any of the four dimensions. A slicer lists the
     values that it lets through; null meets none.
     """
-    slicers = slicers or {}
-    of_provider, of_procedure = Attributes.of(star, [*by, *slicers])
-    facts = star.facts
-    if of_procedure:
-        facts = lookup(facts, star.procedures.select(CODE, *of_procedure), [CODE])
-    finer = [name for name in by if name != NPI and name not in of_provider]
-    rows = totals(sliced(facts, slicers), NPI, *finer)
-    if of_provider and finer:
-        rows = with_provider(rows, star, *of_provider)
-    elif of_provider:
-        rows = rows.join(star.providers.select(NPI, *of_provider), NPI, "left")
     return (
-        sliced(rows, slicers)
+        per_provider(star, by, slicers or {})
         .groupBy(*by)
         .agg(*summed(*SUMS, FACT_ROWS), F.count(NPI).alias(PROVIDERS))
         .withColumn(AVG_COST, per_service())
     )
 
 
-def sliced(rows: DataFrame, slicers: Slicers) -> DataFrame:
-    """The rows that meet every slicer whose attribute they carry."""
-    for name, values in slicers.items():
-        if name in rows.columns:
-            rows = rows.where(F.col(name).isin(list(values)))
-    return rows
+def per_provider(star: Star, by: Sequence[str], slicers: Slicers) -> DataFrame:
+    """The `totals` per provider and combination of `by`; slicers narrow the claims beforehand."""
+    attributes = Attributes(star, [*by, *slicers])
+    facts = star.facts_around(*attributes.selections(slicers))
+    finer = [name for name in by if name != NPI and name not in attributes.of_provider]
+    rows = totals(attributes.by_procedure_and_year(facts, slicers), NPI, *finer)
+    if attributes.of_provider and not finer:
+        # With one row per provider there is no hot key, and the join can reuse the shuffle.
+        rows = rows.join(attributes.providers.select(NPI, *attributes.of_provider), NPI, "left")
+    else:
+        rows = attributes.by_provider(rows)
+    return sliced(rows, slicers)

@@ -1,8 +1,11 @@
 """The provider page: shares, rankings, search, detail cards and specialties."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from claimlake.dashboard.attributes import Slicers, is_about_provider, sliced
 from claimlake.dashboard.measures import (
     AVG_COST,
     CODE,
@@ -12,12 +15,14 @@ from claimlake.dashboard.measures import (
     SERVICES,
     by_payment,
     measures,
+    per_provider,
     per_service,
     provider_totals,
     share_of_total,
     summed,
     with_totals,
 )
+from claimlake.errors import ClaimlakeError
 from claimlake.functions.numbers import ratio
 from claimlake.operators.joins import lookup, sized_for_join
 from claimlake.operators.lineage import checkpoint
@@ -36,7 +41,7 @@ def shares_among_peers(star: Star) -> DataFrame:
     the most common procedure in one task.
     """
     peers = [CODE, "state_abbr", "data_year"]
-    facts = checkpoint(star.model(FACT).select(*GRAIN, "state_abbr", PAYMENT))
+    facts = star.reusable(star.model(FACT).select(*GRAIN, "state_abbr", PAYMENT))
     peer_totals = sized_for_join(
         facts.groupBy(*peers).agg(F.sum(PAYMENT).alias("all_providers_payment"))
     )
@@ -44,6 +49,30 @@ def shares_among_peers(star: Star) -> DataFrame:
     return lookup(facts, peer_totals, peers, match_nulls=True).withColumn("provider_share", share)
 
 
+def shares_in_context(star: Star, context: Sequence[str], slicers: Slicers) -> DataFrame:
+    """Each selected provider's share of the payment in each context, among all and the selected.
+
+    The context is any procedure, geography and calendar attributes, or none. Slicers on providers
+    select whose shares are shown; all others also narrow what they are shares of.
+    """
+    if unfit := [name for name in context if is_about_provider(name)]:
+        raise ClaimlakeError(f"{', '.join(unfit)} is no procedure, geography or calendar attribute")
+    selection = {name: values for name, values in slicers.items() if is_about_provider(name)}
+    narrowing = {name: values for name, values in slicers.items() if name not in selection}
+    columns = list(dict.fromkeys([NPI, *context, *selection]))
+    everyone = checkpoint(per_provider(star, columns, narrowing).select(*columns, PAYMENT))
+    shares = selected = sliced(everyone, selection).select(NPI, *context, PAYMENT)
+    wholes = {"all_providers_payment": everyone, "selected_providers_payment": selected}
+    for name, rows in wholes.items():
+        whole = rows.groupBy(*context).agg(F.sum(PAYMENT).alias(name))
+        if context:
+            shares = lookup(shares, sized_for_join(whole), context, match_nulls=True)
+        else:
+            shares = shares.withColumn(name, whole.scalar())
+    of_all, of_selected = (ratio(F.col(PAYMENT), F.col(name)) for name in wholes)
+    return shares.withColumns({"provider_share": of_all, "selected_share": of_selected})
+
+
 def highest_and_lowest_paid(star: Star, limit: int) -> DataFrame:
     """The `top` and `bottom` lists of providers by payment; those without any are not ranked."""
     columns = [NPI, "provider_name", "specialty", PAYMENT, SERVICES, AVG_COST]

@@ -8,8 +8,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from claimlake.dashboard import estimates, geography, overview, providers, scatter, security, trends
+from claimlake.dashboard.attributes import Slicers
 from claimlake.dashboard.extract import EXTRACT_TABLE, refresh_extract
-from claimlake.dashboard.measures import BASE_MEASURES, PAYMENT, Slicers, measures
+from claimlake.dashboard.measures import BASE_MEASURES, PAYMENT, measures
 from claimlake.dashboard.views import WHOLE, View
 from claimlake.defaults import RELEASE_YEAR
 from claimlake.operators.shaping import with_report_types
@@ -28,6 +29,22 @@ DEFAULT_SLICERS = {
     "entity_type": ("Individual",),
     "urban_rural_classification": ("Metropolitan", "Micropolitan"),
 }
+STAR_GROUPING = (
+    "fiscal_year",
+    "census_division",
+    "state_name",
+    "state_urban_rural",
+    "provider_urban_rural",
+    "hcpcs_category",
+)
+STAR_SLICERS = {
+    "fiscal_year": (2020, 2021, 2022),
+    "census_division": ("Middle Atlantic", "South Atlantic", "Mountain", "Pacific"),
+    "hcpcs_level": ("Level I (CPT)",),
+    "entity_type": ("Individual",),
+}
+SHARE_CONTEXT = ("census_region", "hcpcs_category")
+SHARE_SLICERS = {"data_year": (RELEASE_YEAR,), "specialty": ("Cardiology",)}
 
 
 def dashboard_extract(spark: SparkSession, path: str, year: int | None = None) -> DataFrame:
@@ -61,6 +78,17 @@ def sliced_measures(
     return with_report_types(rows.select(*by, *BASE_MEASURES))
 
 
+def star_sliced_measures(
+    spark: SparkSession,
+    path: str,
+    by: Sequence[str] = STAR_GROUPING,
+    slicers: Slicers = STAR_SLICERS,
+    view: View = WHOLE,
+) -> DataFrame:
+    """The five base measures across all four dimensions, geography and calendar included."""
+    return sliced_measures(spark, path, by, slicers, view)
+
+
 def slicer_totals(spark: SparkSession, path: str, view: View = WHOLE) -> DataFrame:
     """The overview's totals for every setting of its four slicers."""
     return with_report_types(overview.totals_for_all_slicers(view.at(spark, path)))
@@ -100,6 +128,17 @@ def provider_share(spark: SparkSession, path: str, view: View = WHOLE) -> DataFr
     return with_report_types(providers.shares_among_peers(view.at(spark, path)))
 
 
+def provider_share_in_context(
+    spark: SparkSession,
+    path: str,
+    context: Sequence[str] = SHARE_CONTEXT,
+    slicers: Slicers = SHARE_SLICERS,
+    view: View = WHOLE,
+) -> DataFrame:
+    """Selected providers' shares of the payment in each context, among all and among themselves."""
+    return with_report_types(providers.shares_in_context(view.at(spark, path), context, slicers))
+
+
 def top_bottom_providers(
     spark: SparkSession, path: str, limit: int = 10, view: View = WHOLE
 ) -> DataFrame:
@@ -154,7 +193,7 @@ def provider_cost_outliers(
     spark: SparkSession, path: str, min_peers: int = 10, factor: float = 2.0, view: View = WHOLE
 ) -> DataFrame:
     """Providers paid far more per service than their peers for the same procedure and year."""
-    return with_report_types(scatter.cost_outliers(view.at(spark, path).facts, min_peers, factor))
+    return with_report_types(scatter.cost_outliers(view.at(spark, path), min_peers, factor))
 
 
 def provider_yearly_growth(spark: SparkSession, path: str, view: View = WHOLE) -> DataFrame:

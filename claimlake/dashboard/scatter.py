@@ -38,11 +38,9 @@ _EXACT = "decimal(38,6)"
 
 def median_lines(facts: DataFrame) -> DataFrame:
     """The exact medians of services and cost per year, and over all years with a null year."""
-    facts = checkpoint(facts.select("data_year", *MEDIANS.values()))
-    values = _axis_values(facts, "data_year").withColumn(
-        "data_year", F.explode(F.array("data_year", F.lit(None)))
-    )
-    medians = exact_medians(values, ["data_year", "axis"], "value")
+    counts = _value_counts(facts, "data_year")
+    with_overall = counts.withColumn("data_year", F.explode(F.array("data_year", F.lit(None))))
+    medians = exact_medians(with_overall, ["data_year", "axis"], "value", F.col("count"))
     even_without_facts = facts.sparkSession.range(1).selectExpr("0L AS row_count")
     return (
         medians.unionByName(even_without_facts, allowMissingColumns=True)
@@ -53,8 +51,8 @@ def median_lines(facts: DataFrame) -> DataFrame:
 
 def quadrants(star: Star) -> DataFrame:
     """Every provider and procedure pair, placed strictly above or else below each median."""
-    facts = checkpoint(star.facts.select(NPI, CODE, SERVICES, BENEFICIARIES, PAYMENT, COST))
-    medians = exact_medians(_axis_values(facts), ["axis"], "value")
+    facts = star.reusable(star.facts.select(NPI, CODE, SERVICES, BENEFICIARIES, PAYMENT, COST))
+    medians = exact_medians(_value_counts(facts), ["axis"], "value", F.col("count"))
     lines = medians.agg(*_median_per_axis()).first()
     median_services, median_cost = (F.lit(lines[name]).cast(_EXACT) for name in MEDIANS)
     services, payment = F.col(SERVICES), F.col(PAYMENT).cast(_EXACT)
@@ -79,16 +77,17 @@ def best_paid_points(star: Star, limit: int) -> DataFrame:
     """The provider and procedure pairs with the highest payment, labelled for plotting."""
     labels = ["provider_name", "specialty", "city", "state_abbr"]
     pairs = totals(star.facts, NPI, CODE).select(NPI, CODE, PAYMENT, SERVICES, AVG_COST)
-    points = top(pairs, by_payment(NPI, CODE), limit, "payment_rank")
-    return with_provider(points, star, *labels).select(
+    points = checkpoint(top(pairs, by_payment(NPI, CODE), limit, "payment_rank"))
+    plotted = star.providers_among(sized_for_join(points.select(NPI).distinct()))
+    return lookup(points, plotted.select(NPI, *labels), [NPI]).select(
         "payment_rank", NPI, CODE, *labels, PAYMENT, SERVICES, AVG_COST
     )
 
 
-def cost_outliers(facts: DataFrame, min_peers: int, factor: float) -> DataFrame:
+def cost_outliers(star: Star, min_peers: int, factor: float) -> DataFrame:
     """The facts paid more than `factor` times the median for their procedure and year."""
     peers = [CODE, "data_year"]
-    paid = checkpoint(facts.select(*GRAIN, COST)).where(F.col(COST) > 0)
+    paid = star.reusable(star.facts.select(*GRAIN, COST)).where(F.col(COST) > 0)
     benchmarks = sized_for_join(
         exact_medians(paid, peers, COST)
         .where(F.col("value_count") >= min_peers)
@@ -102,8 +101,10 @@ def cost_outliers(facts: DataFrame, min_peers: int, factor: float) -> DataFrame:
     )
 
 
-def _axis_values(facts: DataFrame, *keys: str) -> DataFrame:
-    return facts.unpivot(list(keys), list(MEDIANS.values()), "axis", "value")
+def _value_counts(facts: DataFrame, *keys: str) -> DataFrame:
+    """The `count` of facts with each `value` of each `axis`; amounts repeat, so these are few."""
+    values = facts.unpivot(list(keys), list(MEDIANS.values()), "axis", "value")
+    return checkpoint(values.groupBy(*keys, "axis", "value").count())
 
 
 def _median_per_axis() -> list[Column]:

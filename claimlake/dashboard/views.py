@@ -6,8 +6,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from claimlake.dashboard import security
-from claimlake.dashboard.measures import CODE, NPI, Attributes, Slicers, sliced
-from claimlake.operators.joins import lookup
+from claimlake.dashboard.attributes import Attributes, Slicers, sliced
 from claimlake.plans.star import FACT, Star
 
 
@@ -39,7 +38,8 @@ class _ViewedStar(Star):
 
     @cached_property
     def providers(self) -> DataFrame:
-        return self._shown(self._whole.providers)
+        providers = Attributes(self._whole, self.view.slicers).providers
+        return self._shown(providers).select(*self._whole.providers.columns)
 
     @cached_property
     def _whole(self) -> Star:
@@ -51,12 +51,8 @@ class _ViewedStar(Star):
 
     def _shown_claims(self, claims: DataFrame) -> DataFrame:
         names = [*self.view.slicers, *(role.attribute for role in self._roles)]
-        needed = Attributes.of(self._whole, [name for name in names if name not in claims.columns])
-        rows = claims
-        if needed.of_procedure:
-            rows = lookup(rows, self.procedures.select(CODE, *needed.of_procedure), [CODE])
-        if needed.of_provider:
-            rows = lookup(rows, self._whole.providers.select(NPI, *needed.of_provider), [NPI])
+        needed = Attributes(self._whole, [name for name in names if name not in claims.columns])
+        rows = needed.by_provider(needed.by_procedure_and_year(claims, self.view.slicers))
         return self._shown(rows).select(*claims.columns)
 
     def _shown(self, rows: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ import pytest
 from claimlake.dashboard import security
 from claimlake.dashboard.extract import refresh_extract
 from claimlake.dashboard.measures import PAYMENT, PROVIDERS, measures
-from claimlake.dashboard.providers import search_by_name
+from claimlake.dashboard.providers import search_by_name, shares_in_context
 from claimlake.dashboard.queries import DEFAULT_USER
 from claimlake.dashboard.scatter import cost_outliers
 from claimlake.dashboard.views import View
@@ -44,6 +44,57 @@ def test_measures_under_any_slicers_equal_a_flat_join(spark, odd_tables, by, sli
     assert_same_rows(found.select(*by, PAYMENT, PROVIDERS).collect(), expected)
 
 
+@pytest.fixture
+def small_star(star_over):
+    """Each claim pays 200 dollars. California's mean RUCA code of 5.5 makes it micropolitan."""
+    years = {"city": [2018, 2021, 2022], "country": [2022], "texan": [2022], "unknown": [2022]}
+    return star_over(
+        raw_claims=[claim(npi, year=year) for npi in years for year in years[npi]],
+        raw_providers=[
+            provider("city", ruca=1),
+            provider("country", ruca=10, type="Urology"),
+            provider("texan", state="TX", ruca=1),
+        ],
+    )
+
+
+@pytest.mark.parametrize(
+    "by, slicers, expected",
+    [
+        (["fiscal_year"], {"census_division": ["Pacific"]}, [(None, 200), (2021, 200), (2022, 400)]),
+        (["census_division"], {"state_name": ["Texas"]}, [("West South Central", 200)]),
+        (
+            ["state_name", "state_urban_rural", "provider_urban_rural"],
+            {"fiscal_year": [2018, 2022]},
+            [
+                ("California", "Micropolitan", "Metropolitan", 200),
+                ("California", "Micropolitan", "Rural", 200),
+                ("Texas", "Metropolitan", "Metropolitan", 200),
+                (None, None, None, 200),
+            ],
+        ),
+    ],
+)
+def test_geography_and_calendar_slice_and_group(small_star, by, slicers, expected):
+    assert_same_rows(measures(small_star, by, slicers).select(*by, PAYMENT).collect(), expected)
+    viewed = View(slicers).at(small_star.spark, small_star.tables.path)
+    assert_same_rows(measures(viewed, by).select(*by, PAYMENT).collect(), expected)
+
+
+@pytest.mark.parametrize(
+    "context, slicers, expected",
+    [
+        ([], {}, {"city": (0.25, 0.5), "texan": (0.25, 0.5)}),
+        ([], {"state_abbr": ["CA"]}, {"city": (0.5, 1)}),
+        (["census_division"], {}, {"city": (0.5, 1), "texan": (1, 1)}),
+    ],
+)
+def test_only_provider_slicers_leave_the_whole_of_a_share(small_star, context, slicers, expected):
+    slicers = slicers | {"fiscal_year": [2022], "specialty": ["Cardiology"]}
+    shares = shares_in_context(small_star, context, slicers).collect()
+    assert {row.provider_npi: row[-2:] for row in shares} == expected
+
+
 def test_an_unknown_attribute_is_named(star_over):
     with pytest.raises(ClaimlakeError, match="shoe_size"):
         measures(star_over(), ["shoe_size"])
@@ -122,10 +173,10 @@ def test_a_search_text_has_no_wildcards(star_over):
 
 def test_an_outlier_lies_strictly_above_the_threshold_among_enough_peers(star_over):
     paid = {"a": 9, "b": 9, "c": 10, "d": 11, "on the line": 21, "above": 21.01, "not a peer": 0}
-    facts = star_over(raw_claims=[claim(npi, paid=amount) for npi, amount in paid.items()]).facts
-    outliers = cost_outliers(facts, min_peers=6, factor=2).collect()
+    star = star_over(raw_claims=[claim(npi, paid=amount) for npi, amount in paid.items()])
+    outliers = cost_outliers(star, min_peers=6, factor=2).collect()
     assert [(row.provider_npi, row.peer_median) for row in outliers] == [("above", 10.5)]
-    assert cost_outliers(facts, min_peers=7, factor=2).isEmpty()
+    assert cost_outliers(star, min_peers=7, factor=2).isEmpty()
 
 
 def test_each_refresh_replaces_the_extract(star_over, table):

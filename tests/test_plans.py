@@ -1,10 +1,23 @@
 """Properties of the physical plans on which the cost at scale depends."""
 
+import posixpath
 import re
+from unittest.mock import patch
 
 import pytest
 
+from claimlake.defaults import REPORT_TIME
+from claimlake.history.log import ClaimHistory
+from claimlake.ingest.raw_tables import import_raw_tables
+from claimlake.jobs.build import build_marts
+from claimlake.jobs.fact_updates import refresh_fact
 from claimlake.named import NAMED_QUERIES
+from claimlake.plans.star import FACT, MART_MODELS, Star
+from claimlake.sources.layout import BUCKETS_SETTING
+from claimlake.sources.tables import TableFolder
+from claimlake.sources.warehouse import MARTS, RAW, trial_warehouse
+from claimlake.streaming import claim_merge, payer_merge
+from tests import made_up
 from tests.support import final_plan, settings
 
 AS_IF_LARGE = {
@@ -15,9 +28,9 @@ AS_IF_LARGE = {
 
 @pytest.fixture
 def plan_of(spark, odd_tables):
-    def plan_of(name: str) -> str:
+    def plan_of(name: str, tables: str = odd_tables) -> str:
         with settings(spark, AS_IF_LARGE):
-            plan = final_plan(NAMED_QUERIES[name](spark, odd_tables))
+            plan = final_plan(NAMED_QUERIES[name](spark, tables))
         assert not re.search("Cartesian|NestedLoop|EvalPython", plan)
         return plan
 
@@ -42,14 +55,16 @@ def test_one_provider_is_looked_up_in_the_scan(plan_of):
 
 
 @pytest.mark.parametrize(
-    "name", ["raw_claims_suite", "fact_tests", "slicer_totals", "state_summary"]
+    "name",
+    ["raw_claims_suite", "staging_tests", "slicer_totals", "state_summary", "claims_as_of_offset"],
 )
 def test_the_claims_are_scanned_once(plan_of, name):
     assert plan_of(name).count("raw_claims.parquet") == 1
 
 
 def test_the_largest_points_are_picked_without_sorting_all_of_them(plan_of):
-    assert "TakeOrderedAndProject(limit=10000" in plan_of("top_scatter_points")
+    with patch("claimlake.dashboard.scatter.checkpoint", lambda rows: rows):
+        assert "TakeOrderedAndProject(limit=10000" in plan_of("top_scatter_points")
 
 
 @pytest.mark.parametrize(
@@ -57,3 +72,88 @@ def test_the_largest_points_are_picked_without_sorting_all_of_them(plan_of):
 )
 def test_no_window_runs_over_the_rows_of_a_hot_key(plan_of, name):
     assert not re.search("Window|SinglePartition", plan_of(name))
+
+
+@pytest.mark.parametrize("name", ["staging_tests", "fact_tests"])
+def test_data_tests_do_not_multiply_rows(plan_of, name):
+    _, *below_generators = plan_of(name).split("Generate")
+    sources = [re.search(r"HashAggregate\(keys=\[\]|Scan", below)[0] for below in below_generators]
+    assert "Scan" not in sources
+
+
+def test_the_tests_of_a_derived_fact_share_one_roll_up(plan_of):
+    assert "raw_claims.parquet" not in plan_of("fact_tests")
+
+
+def test_provider_slicers_narrow_the_claims_before_they_are_summed(plan_of):
+    above_claims = plan_of("sliced_measures").partition("raw_claims.parquet")[0]
+    assert above_claims.rindex("partial_sum") < above_claims.rindex("BroadcastHashJoin")
+
+
+def test_only_the_plotted_providers_are_worked_out(plan_of):
+    plan = plan_of("top_scatter_points")
+    assert plan.rindex("WindowGroupLimit") < plan.index("LeftSemi") < plan.index("raw_providers")
+
+
+@pytest.fixture(scope="module")
+def published(spark, odd_tables):
+    with trial_warehouse(spark) as warehouse:
+        import_raw_tables(warehouse, TableFolder(spark, odd_tables))
+        build_marts(warehouse, Star(warehouse))
+        warehouse.table(RAW, "raw_claims").append(warehouse.read("raw_claims"))
+        yield warehouse
+
+
+@pytest.mark.parametrize("layer, name", [(RAW, "raw_claims"), (MARTS, FACT)])
+def test_published_tables_are_pruned_by_year(spark, published, layer, name):
+    by_api, by_sql = published.read(name), spark.table(published.catalog_name(layer, name))
+    assert sorted(by_sql.columns) == sorted(by_api.columns)
+    for rows in (by_api.where("data_year = 2022"), by_sql.where("data_year = 2022")):
+        assert re.search(r"PartitionFilters: \[.*\(data_year#\d+ = 2022\)\]", final_plan(rows))
+        assert rows.count() == published.table(layer, name).read(parts=[2022]).count() > 0
+
+
+def test_a_calendar_slicer_prunes_the_published_fact(plan_of, published):
+    plan = plan_of("star_sliced_measures", published.root)
+    assert re.search(r"PartitionFilters: \[data_year#\d+ IN \(2020,2021,2022\)\]", plan)
+
+
+@pytest.mark.parametrize(
+    "name", ["provider_share", "services_cost_quadrants", "provider_cost_outliers"]
+)
+def test_visuals_read_a_published_fact_rather_than_a_copy_of_it(plan_of, published, name):
+    assert f"{MARTS}/{FACT}/data" in plan_of(name, published.root)
+
+
+@pytest.mark.parametrize("job", ["claims", "fact", "payer", "payer, inserts only"])
+def test_one_change_reads_and_rewrites_one_bucket(spark, star_over, table, job):
+    star = star_over(
+        raw_claims=[made_up.claim(f"{number}") for number in range(200)],
+        claim_changes=[made_up.change(1, "INSERT", made_up.claim("7", paid=1), update=True)],
+        payer_claims=[made_up.delivery(number, f"{number % 200}") for number in range(201)],
+    )
+    history, feed = ClaimHistory.read(spark, star.tables.path), star.tables.read("payer_claims")
+    with settings(spark, {BUCKETS_SETTING: "8"}):
+        if job == "claims":
+            claim_merge.seed_staging(table, history.base)
+        elif job == "fact":
+            table.replace(star.model(FACT), MART_MODELS[FACT].definition(star.model(FACT)))
+        else:
+            table.create(payer_merge.CLAIMS)
+            payer_merge.merge_deliveries(table, feed.where("feed_row_id > 0"))
+    before, read, opened = set(table.snapshot().folders), table.read, set()
+
+    def watched_read(*arguments, **named):
+        rows = read(*arguments, **named)
+        opened.update(map(posixpath.dirname, rows.inputFiles()))
+        return rows
+
+    with patch.object(table, "read", watched_read):
+        if job == "claims":
+            claim_merge.merge_backlog(table, history.changes, REPORT_TIME)
+        elif job == "fact":
+            refresh_fact(table, history, star, REPORT_TIME)
+        else:
+            updatable = payer_merge.UPDATABLE if job == "payer" else ()
+            payer_merge.merge_deliveries(table, feed.where("feed_row_id = 0"), updatable)
+    assert (len(before), len(opened), len(before - set(table.snapshot().folders))) == (8, 1, 1)
