@@ -8,6 +8,8 @@ from claimlake.errors import MissingInput
 from claimlake.ingest import inspection, raw_tables
 from claimlake.ingest.load import LoadMode, load_release
 from claimlake.ingest.release import Release
+from claimlake.ingest.reload import reload_year
+from claimlake.jobs.lock import exclusive_run
 from claimlake.schemas import RAW_TABLES
 from claimlake.sources.csv_files import read_csv_records
 from claimlake.sources.tables import TableFolder
@@ -35,6 +37,8 @@ def add_commands(commands: Commands) -> None:
         help="replace everything (default), replace only this year, or add to what is there",
     )
 
+    commands.add("reload", reload, warehouse_options, options.release_options)
+
 
 def create_tables(args: Namespace) -> None:
     """Create the raw tables that are missing and report their rows."""
@@ -43,9 +47,11 @@ def create_tables(args: Namespace) -> None:
         print(*map(raw_tables.describe_raw_table, names), sep="\n\n")
         return
     warehouse = warehouse_of(args)
-    _print_counts(raw_tables.create_raw_tables(warehouse, names, args.drop_first, args.force))
+    with exclusive_run(warehouse):
+        _print_counts(raw_tables.create_raw_tables(warehouse, names, args.drop_first, args.force))
 
 
+@options.exclusive
 def import_tables(args: Namespace) -> None:
     """Copy the input tables of a Parquet folder into the raw layer."""
     source = TableFolder(session_of(args), args.source)
@@ -57,11 +63,12 @@ def import_tables(args: Namespace) -> None:
 def inspect_release(args: Namespace) -> None:
     """Show a release's missing and new columns and its bad cells, without loading it."""
     records = read_csv_records(session_of(args), args.csv, args.year)
-    drift = inspection.schema_drift(records).where("status != 'present'")
+    drift = inspection.schema_drift(records, read_quotes=True).where("status != 'present'")
     for findings in (drift, inspection.cell_violations(Release.of(records).cells())):
         findings.orderBy("file_name", "column_name").show(args.rows, truncate=False)
 
 
+@options.exclusive
 def ingest(args: Namespace) -> None:
     """Load one year's CSV release into the three raw tables."""
     release, mode = options.release_of(args), LoadMode(args.mode)
@@ -69,6 +76,13 @@ def ingest(args: Namespace) -> None:
     _print_counts({audit.table_name: audit.rows_after for audit in audits})
 
 
+@options.exclusive
+def reload(args: Namespace) -> None:
+    """Replace one year of the raw tables and log what changed, for the streams and merges."""
+    logged = reload_year(warehouse_of(args), options.release_of(args), args.year, args.now)
+    print(f"{logged} claim changes logged")
+
+
 def _print_counts(rows_by_table: dict[str, int]) -> None:
     for name, rows in rows_by_table.items():
         print(f"{name}: {rows} rows")

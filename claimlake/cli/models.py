@@ -1,13 +1,15 @@
 """Commands that build and refresh the models."""
 
-from argparse import ArgumentParser, Namespace
+from argparse import Namespace
 
 from claimlake.cli import options
 from claimlake.cli.options import Commands, calendar_options, warehouse_of, warehouse_options
 from claimlake.errors import GateFailed
 from claimlake.jobs.build import build_models, published_row_counts, register_warehouse
 from claimlake.jobs.daily import FAILED, DailyRun
+from claimlake.jobs.dimension_updates import extend_calendar, publish_provider_history
 from claimlake.jobs.fact_updates import rebuild_and_swap, refresh_fact
+from claimlake.jobs.quarantine import publish_screened
 from claimlake.plans.star import DAILY, FACT, STATIC, Star
 from claimlake.sources.warehouse import MARTS
 
@@ -24,11 +26,15 @@ def add_commands(commands: Commands) -> None:
     parser.add_argument("--keep-other-years", action="store_true", help="replace only this year")
     parser.add_argument("--retry-seconds", type=float, default=DailyRun.retry_seconds)
 
-    commands.add("refresh-fact", refresh, warehouse_options, _change_log_option)
-    commands.add("swap-fact", swap, warehouse_options, _change_log_option)
+    commands.add("build-screened", build_screened, warehouse_options, calendar_options)
+    commands.add("extend-calendar", extend, warehouse_options, calendar_options)
+    commands.add("provider-history", keep_provider_history, warehouse_options)
+    commands.add("refresh-fact", refresh, warehouse_options, options.change_log_option)
+    commands.add("swap-fact", swap, warehouse_options, options.change_log_option)
     commands.add("register", register, warehouse_options)
 
 
+@options.exclusive
 def build(args: Namespace) -> None:
     """Publish the staging views and rebuild the marts."""
     warehouse = warehouse_of(args)
@@ -36,6 +42,28 @@ def build(args: Namespace) -> None:
     published_row_counts(warehouse, models).show(truncate=False)
 
 
+@options.exclusive
+def build_screened(args: Namespace) -> None:
+    """Quarantine bad raw rows, and publish the models of the rest if they pass their tests."""
+    report = publish_screened(warehouse_of(args), options.star_of(args))
+    report.show(truncate=False)
+    if failed := sum(model.failed for model in report.collect()):
+        raise GateFailed("The published models were left as they are", failed)
+
+
+@options.exclusive
+def extend(args: Namespace) -> None:
+    """Widen the calendar by whole years until it covers every loaded release year."""
+    print(f"dim_date: {extend_calendar(warehouse_of(args), options.star_of(args)).count()} days")
+
+
+@options.exclusive
+def keep_provider_history(args: Namespace) -> None:
+    """Replace the table of every version of each provider's name, specialty and location."""
+    warehouse = warehouse_of(args)
+    print(f"{publish_provider_history(warehouse, Star(warehouse, args.now)).count()} versions")
+
+
 def daily(args: Namespace) -> None:
     """Go from a CSV release to tested marts; a failed gate halts the run."""
     steps = DailyRun(
@@ -55,6 +83,7 @@ def daily(args: Namespace) -> None:
             raise GateFailed(f"The daily run halted at {step.step_name}", step.observed)
 
 
+@options.exclusive
 def refresh(args: Namespace) -> None:
     """Apply the claims change log to the stored fact, recomputing only what changed."""
     warehouse = warehouse_of(args)
@@ -62,6 +91,7 @@ def refresh(args: Namespace) -> None:
     refresh_fact(fact, options.history_of(args), star, args.now)
 
 
+@options.exclusive
 def swap(args: Namespace) -> None:
     """Rebuild the fact in a sandbox and swap it in only if it passes its tests."""
     warehouse = warehouse_of(args)
@@ -76,7 +106,3 @@ def register(args: Namespace) -> None:
     """Enter the warehouse's tables and views in a catalog that does not know them yet."""
     warehouse = warehouse_of(args)
     print(*register_warehouse(warehouse, Star(warehouse, args.now)), sep="\n")
-
-
-def _change_log_option(parser: ArgumentParser) -> None:
-    parser.add_argument("--changes", required=True, metavar="PATH", help="the claims change log")

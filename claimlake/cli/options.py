@@ -3,6 +3,7 @@
 from argparse import ArgumentParser, ArgumentTypeError, Namespace
 from collections.abc import Callable
 from datetime import date, datetime, timezone
+from functools import wraps
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,14 +12,14 @@ from claimlake.errors import NameTaken
 from claimlake.functions.calendar import utc_now
 from claimlake.history.log import ClaimHistory
 from claimlake.ingest.release import CHUNK_ROWS, Release
+from claimlake.ingest.reload import change_log
+from claimlake.jobs.lock import exclusive_run
 from claimlake.plans.dimensions import CalendarSpan
 from claimlake.plans.star import Star
 from claimlake.quality.gates import MART_MIN_ROWS
-from claimlake.schemas import CLAIM_CHANGES
 from claimlake.session import build_session
 from claimlake.sources.csv_files import read_csv_records
 from claimlake.sources.files import Folder
-from claimlake.sources.tables import Feed
 from claimlake.sources.warehouse import PRODUCTION, Warehouse
 
 Handler = Callable[[Namespace], None]
@@ -94,6 +95,17 @@ def warehouse_of(args: Namespace) -> Warehouse:
     )
 
 
+def exclusive(run: Handler) -> Handler:
+    """Make a command hold its warehouse, so that it cannot write between another run's gates."""
+
+    @wraps(run)
+    def run_alone(args: Namespace) -> None:
+        with exclusive_run(warehouse_of(args)):
+            run(args)
+
+    return run_alone
+
+
 def calendar_options(parser: ArgumentParser) -> None:
     """The span of the date dimension."""
     for option, day in {"--first-day": CalendarSpan.first, "--last-day": CalendarSpan.last}.items():
@@ -156,10 +168,17 @@ def _mart_minimum(text: str) -> tuple[str, int]:
     return mart, int(rows)
 
 
+def change_log_option(parser: ArgumentParser) -> None:
+    """Where the claims change log is."""
+    text = "the claims change log (default: the one that `reload` writes)"
+    parser.add_argument("--changes", metavar="PATH", help=text)
+
+
 def history_of(args: Namespace) -> ClaimHistory:
     """The warehouse's raw claims together with the change log at `--changes`."""
-    changes = Feed(session_of(args), args.changes, CLAIM_CHANGES)
-    return ClaimHistory(warehouse_of(args).read("raw_claims"), changes.read())
+    warehouse = warehouse_of(args)
+    log = change_log(warehouse, args.changes)
+    return ClaimHistory(warehouse.read("raw_claims"), log.read(), log.is_applied)
 
 
 def output_options(parser: ArgumentParser) -> None:

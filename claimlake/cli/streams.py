@@ -2,14 +2,15 @@
 
 from argparse import Namespace
 
+from claimlake.cli import options
 from claimlake.cli.options import Commands, warehouse_of, warehouse_options
 from claimlake.defaults import RETENTION
 from claimlake.monitoring import tasks
-from claimlake.schemas import CLAIM_CHANGES
-from claimlake.sources.tables import Feed
 from claimlake.sources.warehouse import STAGING
 from claimlake.streaming import claim_merge
 from claimlake.streaming.consumers import CONSUMERS, start_consumer
+from claimlake.streaming.live_fact import follow_loads
+from claimlake.streaming.resync import resync_staging
 from claimlake.streaming.run_log import recorded_runs
 
 
@@ -17,12 +18,21 @@ def add_commands(commands: Commands) -> None:
     """Register the commands of this module."""
     parser = commands.add("stream", stream, warehouse_options)
     parser.add_argument("name", choices=CONSUMERS)
-    parser.add_argument("--feed", required=True, metavar="PATH", help="a folder of Parquet files")
+    text = "a folder of Parquet files (default for claim changes: the log that `reload` writes)"
+    parser.add_argument("--feed", metavar="PATH", help=text)
     parser.add_argument("--hourly", action="store_true", help="keep running, with a batch an hour")
     parser.add_argument("--files-per-batch", type=int, help="cut a backlog into smaller commits")
 
+    parser = commands.add("stream-fact", stream_fact, warehouse_options)
+    parser.add_argument("--hourly", action="store_true", help="keep running, with a batch an hour")
+
+    parser = commands.add("resync", resync, warehouse_options, options.change_log_option)
+    options.output_options(parser)
+    parser.add_argument("--table", default=claim_merge.MERGED_TABLE, help="default: %(default)s")
+    parser.add_argument("--dry-run", action="store_true", help="only report the drift")
+
     parser = commands.add("merge-backlog", merge_backlog, warehouse_options)
-    parser.add_argument("--changes", required=True, metavar="PATH", help="the claims change log")
+    options.change_log_option(parser)
     parser.add_argument("--null-safe-keys", action="store_true", help="let null places match")
 
     parser = commands.add("stream-status", stream_status, warehouse_options)
@@ -36,13 +46,27 @@ def stream(args: Namespace) -> None:
     running.awaitTermination()
 
 
+def stream_fact(args: Namespace) -> None:
+    """Bring the fact up to date with what reloads have logged, once or every hour."""
+    follow_loads(warehouse_of(args), args.hourly).awaitTermination()
+
+
+@options.exclusive
+def resync(args: Namespace) -> None:
+    """List the keys on which a staging table has drifted from the raw claims, and repair them."""
+    table = warehouse_of(args).table(STAGING, args.table)
+    drift = resync_staging(table, options.history_of(args), args.now, repair=not args.dry_run)
+    options.deliver(drift, args)
+
+
+@options.exclusive
 def merge_backlog(args: Namespace) -> None:
     """Merge the change log in one batch into a staging table that starts as the raw claims."""
-    warehouse = warehouse_of(args)
-    changes = Feed(warehouse.spark, args.changes, CLAIM_CHANGES).read()
-    table = warehouse.table(STAGING, claim_merge.MERGED_TABLE)
-    claim_merge.seed_staging(table, warehouse.read("raw_claims"))
-    claim_merge.merge_backlog(table, changes, args.now, args.null_safe_keys)
+    history = options.history_of(args)
+    table = warehouse_of(args).table(STAGING, claim_merge.MERGED_TABLE)
+    in_base = claim_merge.taken_over_marks(history.changes) if history.is_applied else {}
+    claim_merge.seed_staging(table, history.base, **in_base)
+    claim_merge.merge_backlog(table, history.changes, args.now, args.null_safe_keys)
     print(f"{claim_merge.MERGED_TABLE}: {table.snapshot().row_count} rows")
 
 

@@ -24,6 +24,7 @@ def add_commands(commands: Commands) -> None:
 
     parser = commands.add("diff-claims", diff_claims, warehouse_options, output_options)
     parser.add_argument("--since", type=moment, required=True, help="time of the older version")
+    parser.add_argument("--load-dates", action="store_true", help="count a new load date as a change")
 
     parser = commands.add("copy", copy, _table_options, _replay_option)
     parser.add_argument("copy", metavar="LAYER.COPY")
@@ -59,7 +60,7 @@ def diff_claims(args: Namespace) -> None:
     """Derive the inserts, deletes and updates that loads have made to the raw claims."""
     table = _table(args, RAW_CLAIMS_TABLE)
     before = recovery.read_at(table, args.since, args.now)
-    options.deliver(audits.snapshot_changes(before, table.read()), args)
+    options.deliver(audits.snapshot_changes(before, table.read(), args.load_dates), args)
 
 
 def copy(args: Namespace) -> None:
@@ -71,6 +72,7 @@ def copy(args: Namespace) -> None:
     print(f"{args.copy} was made" if made else f"{args.copy} exists and was left as it is")
 
 
+@options.exclusive
 def rollback(args: Namespace) -> None:
     """Make a past version of a table the current one; the replaced one stays readable."""
     if args.changes and args.table == RAW_CLAIMS_TABLE:
@@ -80,6 +82,7 @@ def rollback(args: Namespace) -> None:
     print(f"{args.table}: {rows} rows restored")
 
 
+@options.exclusive
 def drop(args: Namespace) -> None:
     """Drop a table; no file is deleted."""
     if not args.force:
@@ -87,6 +90,7 @@ def drop(args: Namespace) -> None:
     _table(args, args.table).drop()
 
 
+@options.exclusive
 def undrop(args: Namespace) -> None:
     """Bring back a table that was dropped within the retention."""
     print(f"{args.table}: {recovery.undrop(_table(args, args.table), args.now)} rows restored")

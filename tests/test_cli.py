@@ -7,6 +7,7 @@ import pytest
 
 from claimlake.cli import main
 from claimlake.functions.calendar import utc_now
+from claimlake.jobs.lock import exclusive_run
 from claimlake.named import NAMED_QUERIES
 from claimlake.plain_sql import plain_sql
 from claimlake.sources.warehouse import RAW, REPORTS
@@ -21,6 +22,8 @@ REPORT_NAMES = [
     "state_drillthrough",
     "fact_negative_amounts",
     "slowest_queries",
+    "claim_changes_merge",
+    "claims_append_stream",
 ]
 SMALL_MARTS = " ".join(
     f"--mart-min {mart}=1"
@@ -120,6 +123,33 @@ def test_following_the_change_log(run_on_warehouse, warehouse, csv_of, tmp_path)
     assert warehouse.read("fct_claims").count() == 2
 
 
+def test_reloads_feed_the_streams_and_merges(run_on_warehouse, warehouse, csv_of):
+    first, second = csv_of(release_row("1")), csv_of(release_row("2"), release_row("3"))
+    assert run_on_warehouse(f"reload --csv {first} --year 2018") == "1 claim changes logged\n"
+    assert run_on_warehouse("build-screened").count("true") == 8
+    assert run_on_warehouse("merge-backlog") == "stg_claims_merged: 1 rows\n"
+    run_on_warehouse(f"reload --csv {second} --year 2018")
+    run_on_warehouse("stream-fact")
+    run_on_warehouse("stream live-totals")
+    totals = warehouse.table(REPORTS, "live_payment_totals").read()
+    assert totals.first().claim_rows == warehouse.read("fct_claims").count() == 2
+    assert run_on_warehouse("resync").count("2018") == 3
+    assert run_on_warehouse("extend-calendar") == "dim_date: 2557 days\n"
+    assert run_on_warehouse("provider-history") == "2 versions\n"
+    run_on_warehouse("stream payer-claims", status=1)
+
+
+@pytest.mark.parametrize(
+    "line", ["ingest --csv x", "reload --csv x", "build", "refresh-fact", "swap-fact", "resync"]
+)
+def test_nothing_is_written_while_another_run_holds_the_warehouse(
+    run_on_warehouse, warehouse, caplog, line
+):
+    with exclusive_run(warehouse):
+        run_on_warehouse(line, status=1)
+    assert "Another run holds" in caplog.text
+
+
 def test_reports_over_a_built_warehouse(
     spark, run, run_on_warehouse, warehouse, odd_tables, tmp_path
 ):
