@@ -8,7 +8,7 @@ from claimlake.plans.star import Star
 from claimlake.session import build_session
 from claimlake.sources.stored import StoredTable
 from claimlake.sources.warehouse import Warehouse
-from tests import made_up, odd_rows
+from tests import made_up, odd_rows, parallel
 
 # The tests run many small queries, on which the optimising compiler would only cost time.
 JVM_OPTIONS = (
@@ -17,6 +17,10 @@ JVM_OPTIONS = (
 )
 
 
+def pytest_runtestloop(session):
+    return parallel.run_in_workers(session) or None
+
+
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     """A session in a zone with daylight saving, so that any dependence on the zone shows."""
@@ -37,6 +41,8 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def data_dir() -> Path:
     """The folder that holds the sample tables in three sizes."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 

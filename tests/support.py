@@ -11,18 +11,15 @@ import duckdb
 import pytest
 from pyspark.sql import DataFrame, SparkSession
 
-from claimlake.schemas import INPUT_TABLES
 from claimlake.sources.stored import StoredTable
 
 
 def connect(folder: str | Path) -> duckdb.DuckDBPyConnection:
     """An in-process connection with a view for each table of the folder."""
     connection = duckdb.connect()
-    for name in INPUT_TABLES:
-        path = Path(folder) / f"{name}.parquet"
-        if path.exists():
-            files = path / "*.parquet" if path.is_dir() else path
-            connection.sql(f"CREATE VIEW {name} AS FROM '{files}'")
+    for path in Path(folder).glob("*.parquet"):
+        files = path / "*.parquet" if path.is_dir() else path
+        connection.sql(f"CREATE VIEW {path.stem} AS FROM '{files}'")
     return connection
 
 
