@@ -24,7 +24,7 @@ def add_commands(commands: Commands) -> None:
 
     parser = commands.add("diff-claims", diff_claims, warehouse_options, output_options)
     parser.add_argument("--since", type=moment, required=True, help="time of the older version")
-    parser.add_argument("--load-dates", action="store_true", help="count a new load date as a change")
+    parser.add_argument("--load-dates", action="store_true", help="count new load dates as changes")
 
     parser = commands.add("copy", copy, _table_options, _replay_option)
     parser.add_argument("copy", metavar="LAYER.COPY")

@@ -36,7 +36,8 @@ def file_headers(records: DataFrame, read_quotes: bool = True) -> DataFrame:
     The record numbers alone tell how far into the files headers can lie, and the scan skips the
     text beyond that. Without `read_quotes`, a quote is a character of a name like any other.
     """
-    comma, padding = (_COMMA_OUTSIDE_QUOTES, _PADDING_AND_QUOTES) if read_quotes else (",", _PADDING)
+    comma = _COMMA_OUTSIDE_QUOTES if read_quotes else ","
+    padding = _PADDING_AND_QUOTES if read_quotes else _PADDING
     starts = records.groupBy("file_name").agg(F.min("record_no").alias("start"))
     leading = records.where(F.col("record_no") <= starts.select(F.max("start")).scalar())
     cells = F.split(F.min_by("record_text", "record_no"), comma)

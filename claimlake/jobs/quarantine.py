@@ -51,7 +51,7 @@ def publish_screened(warehouse: Warehouse, star: Star) -> DataFrame:
     spark = warehouse.spark
     rules = {view.source: _rules(star, name) for name, view in VIEWS.items()}
     screened = replace(star, row_filters={name: _keeps(broken) for name, broken in rules.items()})
-    counts = map_concurrently(spark, lambda name: _set_aside(warehouse, star, name, rules[name]), rules)
+    counts = map_concurrently(spark, lambda raw: _set_aside(warehouse, star, *raw), rules.items())
 
     tables = {name: warehouse.table(MARTS, name) for name in MART_MODELS}
     before = {name: table.latest() for name, table in tables.items()}
@@ -92,12 +92,13 @@ def _keeps(rules: Mapping[str, str]) -> str:
 def _set_aside(
     warehouse: Warehouse, star: Star, name: str, rules: Mapping[str, str]
 ) -> tuple[int, int]:
-    """Store the rows of a raw table that break a rule; returns their number and that of the rest."""
+    """Store a raw table's rows that break a rule; returns their number and that of the rest."""
     raw = star.tables.read(name)
     broken = F.array(*(F.when(F.expr(condition), rule) for rule, condition in rules.items()))
     reasons = column("broken_rules", ArrayType(TEXT), "Every rule that the row breaks")
+    schema = StructType([*RAW_TABLES[name], reasons])
     stored = warehouse.table(REPORTS, f"quarantined_{name}").replace(
         raw.where(~F.expr(_keeps(rules))).withColumn(reasons.name, F.array_compact(broken)),
-        Definition(StructType([*RAW_TABLES[name], reasons]), f"Rows of {name} kept out of the marts"),
+        Definition(schema, f"Rows of {name} kept out of the marts"),
     )
     return stored.row_count, raw.count() - stored.row_count

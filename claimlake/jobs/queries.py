@@ -95,7 +95,7 @@ def release_to_fact_stream(
 def quarantine_and_publish(
     spark: SparkSession, path: str, now: datetime = REPORT_TIME
 ) -> DataFrame:
-    """Set bad raw rows aside, then build and test the models of the rest and publish if they pass."""
+    """Set bad raw rows aside, and publish the models of the rest if they pass their tests."""
     with trial_warehouse(spark) as warehouse:
         return publish_screened(warehouse, Star.at(spark, path, now))
 

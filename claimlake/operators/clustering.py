@@ -65,12 +65,13 @@ def _starts(points: DataFrame, k: int) -> list[Centres]:
 
 def _assign(points: DataFrame, starts: list[Centres], k: int) -> list[list[Row]]:
     """For each start, a summary of each of its clusters that has points."""
+    means = (_exact_sum(axis).cast("double") / F.count("*") for axis in "xy")
     summaries = (
         points.select("*", F.posexplode(F.lit(starts)).alias("start", "centres"))
         .select("start", "x", "y", nearest_centre("xy", F.col("centres"), k).alias("nearest"))
         .groupBy("start", "nearest.number")
         .agg(
-            F.array(*(_exact_sum(axis).cast("double") / F.count("*") for axis in "xy")).alias("mean"),
+            F.array(*means).alias("mean"),
             _exact_sum("nearest.distance").alias("cost"),
             F.max(F.struct("nearest.distance", "x", "y")).alias("farthest"),
         )

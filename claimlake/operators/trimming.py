@@ -50,7 +50,7 @@ def trim_outliers(rows: DataFrame, sigmas: int) -> DataFrame:
 
 
 def _sums(counts: DataFrame) -> DataFrame:
-    """Per group, all exact: the mean as `centre` + `rest` / `size`, and `squares` around `centre`."""
+    """Each group's exact mean, as `centre` + `rest` / `size`, and its `squares` around `centre`."""
     value = F.col("value").cast(_WHOLE)
     return (
         counts.groupBy("key")

@@ -16,7 +16,15 @@ from claimlake.operators.ranking import first_per_key
 from claimlake.plans.staging import LOADED_AT
 
 # The attributes of which a change starts a new version in a provider's history.
-TRACKED = ["last_org_name", "first_name", "specialty", "address_line_1", "city", "state_abbr", "zip5"]
+TRACKED = [
+    "last_org_name",
+    "first_name",
+    "specialty",
+    "address_line_1",
+    "city",
+    "state_abbr",
+    "zip5",
+]
 
 
 @dataclass(frozen=True)

@@ -22,17 +22,17 @@ def run_model_tests(star: Star, models: Collection[str] | None = None) -> DataFr
     """One row per test of the given models, by default all: its `failing_rows` and `status`."""
     results = []
     for model, rows, row_tests, key_tests in _subjects(star, models):
-        counts = (_entry(model, test, f"count_if({test.fails_when}) AS found") for test in row_tests)
+        counts = (_entry(model, t, f"count_if({t.fails_when}) AS failing_rows") for t in row_tests)
         results.append(rows.select(F.inline(F.array(*counts))))
         for test in key_tests:
-            total = _entry(model, test, "zeroifnull(sum(count)) AS found").alias("entry")
+            total = _entry(model, test, "zeroifnull(sum(count)) AS failing_rows").alias("entry")
             results.append(_failing_keys(star, rows, test).select(total).select("entry.*"))
     status = (
         F.when(F.col("failing_rows") == 0, PASS)
         .when(F.col("severity") == declared.WARN, WARN)
         .otherwise(FAIL)
     )
-    return union_all(results).withColumnRenamed("found", "failing_rows").withColumn("status", status)
+    return union_all(results).withColumn("status", status)
 
 
 def failing_values(star: Star, models: Collection[str] | None = None) -> DataFrame:
@@ -47,7 +47,8 @@ def failing_values(star: Star, models: Collection[str] | None = None) -> DataFra
         failing = rows.where(" OR ".join(test.fails_when for test in row_tests))
         listed = failing.select(F.explode(F.array(*entries)).alias("entry"))
         results.append(listed.where("entry IS NOT NULL").groupBy("entry").count())
-        results += [_failing_keys(star, rows, t).select(showing(model, t), "count") for t in key_tests]
+        for test in key_tests:
+            results.append(_failing_keys(star, rows, test).select(showing(model, test), "count"))
     return union_all(results).selectExpr("entry.*", "count AS failing_rows")
 
 
@@ -74,7 +75,8 @@ def _subjects(
         tests, rows = by_model[model], star.model(model)
         if any(test.parent for test in tests):
             rows = star.reusable(rows)
-        yield model, rows, [t for t in tests if t.fails_when], [t for t in tests if not t.fails_when]
+        row_tests = [test for test in tests if test.fails_when]
+        yield model, rows, row_tests, [test for test in tests if test not in row_tests]
 
 
 def _entry(model: str, test: DataTest, finding: str) -> Column:

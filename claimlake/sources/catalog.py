@@ -8,11 +8,12 @@ from collections.abc import Mapping
 from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import StructField
 
 from claimlake.errors import NameTaken
 from claimlake.functions.literals import quoted
 from claimlake.sources.files import Folder
+from claimlake.sources.layout import Definition
 
 
 def ensure_layer(spark: SparkSession, qualified_name: str, location: str) -> None:
@@ -24,23 +25,21 @@ def ensure_layer(spark: SparkSession, qualified_name: str, location: str) -> Non
         raise NameTaken(f"The database {database} belongs to {actual}; choose a catalog prefix")
 
 
-def publish_table(
-    spark: SparkSession,
-    name: str,
-    schema: StructType,
-    comment: str,
-    location: str,
-    options: Mapping[str, str],
-) -> None:
+def publish_table(spark: SparkSession, name: str, definition: Definition, location: str) -> None:
     """Point a table at a pattern of Parquet folders, creating it with its comments if it is new."""
     if _is_published(spark, name):
         spark.sql(f"ALTER TABLE {name} SET LOCATION {quoted(location)}")
-    else:
-        spark.sql(
-            f"CREATE TABLE {name} ({', '.join(map(_column_sql, schema))}) USING parquet "
-            f"OPTIONS ({', '.join(f'{key} {quoted(value)}' for key, value in options.items())}) "
-            f"COMMENT {quoted(comment)} LOCATION {quoted(location)}"
-        )
+        return
+    options = (f"{key} {quoted(value)}" for key, value in definition.read_options(location).items())
+    spark.sql(
+        f"CREATE TABLE {name} ({', '.join(map(_column_sql, definition.schema))}) USING parquet "
+        f"OPTIONS ({', '.join(options)}) "
+        f"COMMENT {quoted(definition.comment)} LOCATION {quoted(location)}"
+    )
+    # Spark takes a partition column from the folder names, and so loses its comment.
+    for field in definition.schema:
+        if field.name == definition.part_by and (comment := field.metadata.get("comment")):
+            spark.sql(f"ALTER TABLE {name} ALTER COLUMN {field.name} COMMENT {quoted(comment)}")
 
 
 def withdraw_table(spark: SparkSession, name: str) -> None:

@@ -3,7 +3,7 @@
 Spark's CSV reader must give a whole file to one task as soon as a quoted cell may hold a line
 break, and it does not tell where in the file a record stood. Here files are read as lines in
 parallel blocks. A line with an odd number of quotes opens or closes a record of several lines, and
-only the lines of such records are shuffled to be put back together. The text itself is never copied.
+only the lines of such records are shuffled to be put back together. The text is never copied.
 """
 
 from pyspark.errors import AnalysisException

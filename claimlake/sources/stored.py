@@ -16,7 +16,6 @@ from datetime import datetime
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from claimlake.errors import ConcurrentRun, MissingInput
@@ -209,15 +208,8 @@ class StoredTable:
         if not (snapshot and previous and snapshot.definition == previous.definition):
             catalog.withdraw_table(self.spark, self.catalog_name)
         if snapshot:
-            definition, location = snapshot.definition, self.location(snapshot)
-            catalog.publish_table(
-                self.spark,
-                self.catalog_name,
-                definition.schema,
-                definition.comment,
-                location,
-                definition.read_options(location),
-            )
+            location = self.location(snapshot)
+            catalog.publish_table(self.spark, self.catalog_name, snapshot.definition, location)
 
 
 def _distinct(rows: DataFrame, name: Column) -> list[str]:

@@ -93,8 +93,9 @@ class LogExtent(NamedTuple):
 
 def taken_over_marks(log: DataFrame) -> dict:
     """The marks of a table that reflects all of `log` without having merged it."""
-    extent = LogExtent.of(log)
-    return {LAST_CHANGE: extent.last_change_id, BACKLOG: extent, TAKEN_OVER: extent} if extent else {}
+    if (extent := LogExtent.of(log)) is None:
+        return {}
+    return {LAST_CHANGE: extent.last_change_id, BACKLOG: extent, TAKEN_OVER: extent}
 
 
 def seed_staging(table: StoredTable, raw_claims: DataFrame, **marks) -> None:
@@ -174,7 +175,7 @@ def merge_changes(
     changes = effective_changes(batch)
     if taken_over := LogExtent.marked(table, TAKEN_OVER):
         if not changes.where(~taken_over.follows()).isEmpty() and taken_over.has_late_changes(log):
-            raise BrokenInput(f"Changes from before the resync of {table.path} came late; repeat it")
+            raise BrokenInput(f"Changes came too late for the last resync of {table.path}; redo it")
         changes = changes.where(taken_over.follows())
     first, last, parts = changes.agg(
         F.min("change_id"), F.max("change_id"), F.collect_set(table.snapshot().definition.part())

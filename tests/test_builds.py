@@ -58,7 +58,7 @@ def test_daily_and_static_models_are_built_apart_and_described(spark, warehouse,
         name = f"{warehouse.catalog_prefix}dev_{layer}.{model}"
         entry = spark.catalog.getTable(name)
         assert entry.tableType == kind and entry.description
-        assert all(listed.description for listed in spark.catalog.listColumns(name))
+        assert all(listed.comment for listed in spark.sql(f"DESCRIBE {name}").collect())
     assert all(isinstance(dev.read(FACT).schema[name].dataType, DecimalType) for name in AMOUNTS)
 
 

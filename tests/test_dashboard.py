@@ -61,7 +61,11 @@ def small_star(star_over):
 @pytest.mark.parametrize(
     "by, slicers, expected",
     [
-        (["fiscal_year"], {"census_division": ["Pacific"]}, [(None, 200), (2021, 200), (2022, 400)]),
+        (
+            ["fiscal_year"],
+            {"census_division": ["Pacific"]},
+            [(None, 200), (2021, 200), (2022, 400)],
+        ),
         (["census_division"], {"state_name": ["Texas"]}, [("West South Central", 200)]),
         (
             ["state_name", "state_urban_rural", "provider_urban_rural"],

@@ -31,7 +31,8 @@ def test_bad_rows_are_set_aside_and_only_passing_models_are_published(spark, war
     assert not any(row.published for row in again) and sum(row.failed for row in again) == 1
     assert warehouse.table(MARTS, FACT).latest() == published
     assert spark.table(warehouse.catalog_name(STAGING, "stg_claims")).count() == 2
-    rules = ["place_of_srvc_accepted_values", "tot_benes_not_negative", "avg_mdcr_pymt_amt_plausible"]
+    rules = ["place_of_srvc_accepted_values", "tot_benes_not_negative"]
+    rules.append("avg_mdcr_pymt_amt_plausible")
     set_aside = warehouse.table(REPORTS, "quarantined_raw_claims").read().collect()
     assert [row.asDict() for row in set_aside] == [bad | {"broken_rules": rules}] * 2
 
@@ -43,7 +44,8 @@ def test_a_widened_calendar_passes_its_tests_and_outlasts_a_build(warehouse, sta
     days = sorted(row.date_day for row in extend_calendar(warehouse, star).collect())
     assert (days[0], days[-1], len(days)) == (date(2017, 1, 1), date(2026, 1, 31), 3_318)
     assert build_marts(warehouse, Star(warehouse), STATIC)[CALENDAR] == len(days)
-    assert {test.status for test in run_model_tests(Star(warehouse), [CALENDAR]).collect()} == {"pass"}
+    tests = run_model_tests(Star(warehouse), [CALENDAR]).collect()
+    assert {test.status for test in tests} == {"pass"}
 
 
 def test_a_version_starts_with_each_change_but_not_after_a_skipped_year(warehouse, star_over):
