@@ -1,4 +1,4 @@
-"""Running Python over Arrow batches of bounded size, and the array helpers that such code shares."""
+"""Running Python over Arrow batches of bounded size, and the array helpers for such code."""
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
 

@@ -42,10 +42,17 @@ def uniform(*parts: Column | str) -> Column:
     return (F.shiftrightunsigned(F.xxhash64(*parts), 12) + 0.5) / 2**52
 
 
-def label_per_document(labels: DataFrame, column: str) -> DataFrame:
-    """One `label` for each `doc_id` that has any; where they disagree, the greatest."""
+def sampled_labels(labels: DataFrame, column: str, limit: int) -> DataFrame:
+    """The `label` of up to `limit` documents, chosen by a hash of `doc_id`, ready for a join.
+
+    Null ids and labels are ignored. Where a document's labels disagree, the greatest counts.
+    """
     known = labels.select(long_id(), F.col(column).cast("int").alias("label")).dropna()
-    return known.groupBy("doc_id").agg(F.max("label").alias("label"))
+    luck = uniform("doc_id")
+    # Thinning first keeps every partition from sending its own first `limit` rows to one task.
+    thinned = known.where(luck * known.count() < limit)
+    distinct = thinned.groupBy("doc_id").agg(F.max("label").alias("label"))
+    return sized_for_join(distinct.orderBy(luck).limit(limit))
 
 
 def packed(docs: DataFrame, *own: Column) -> DataFrame:

@@ -12,6 +12,9 @@ from typing import NamedTuple
 # How long a term must be to be recognised with one edit, and with two.
 LETTERS_FOR_EDITS = (5, 10)
 
+# A term that ends with this is a stem: it matches every longer word that begins with just it.
+ANY_ENDING = "*"
+
 MAX_REMEMBERED_STATES = 50_000
 
 
@@ -23,7 +26,9 @@ class Match(NamedTuple):
 
 
 def allowed_edits(term: str) -> int:
-    """Short terms must be exact, since too many innocent words lie close to them."""
+    """Stems and short terms must be exact, since too many innocent words lie close to them."""
+    if term.endswith(ANY_ENDING):
+        return 0
     return sum(len(term) >= letters for letters in LETTERS_FOR_EDITS)
 
 
@@ -31,6 +36,8 @@ class _Node:
     def __init__(self) -> None:
         self.children: dict[str, _Node] = {}
         self.term: str | None = None
+        # Where any letter leads once a stem is complete.
+        self.ending: _Node | None = None
         # The most edits that any term at or below this node allows.
         self.budget = 0
 
@@ -49,9 +56,13 @@ class FuzzyLexicon:
         self._root.budget = len(LETTERS_FOR_EDITS)
         for term in terms:
             node, budget = self._root, allowed_edits(term)
-            for letter in term:
+            for letter in term.removesuffix(ANY_ENDING):
                 node = node.children.setdefault(letter, _Node())
                 node.budget = max(node.budget, budget)
+            if term.endswith(ANY_ENDING):
+                node.ending = _Node()
+                node = node.ending
+                node.ending = node
             node.term = term
         self._forget()
 
@@ -80,6 +91,8 @@ class FuzzyLexicon:
                 steps += [(other, edits + 1) for other in (node, *node.children.values())]
             if letter in node.children:
                 steps.append((node.children[letter], edits))
+            if node.ending:
+                steps.append((node.ending, edits))
         return self._state(steps)
 
     def _state(self, steps: list[tuple[_Node, int]]) -> _State | None:

@@ -25,29 +25,31 @@ from claimlake.llm.batches import (
     scrambled,
 )
 from claimlake.llm.documents import (
-    label_per_document,
     long_id,
+    sampled_labels,
     text_bytes,
     text_hash,
     uniform,
     without,
 )
-from claimlake.operators.joins import lookup, sized_for_join
+from claimlake.operators.joins import lookup
 from claimlake.operators.lineage import checkpoint
 from claimlake.operators.ranking import number_rows
 
 BUCKETS = 10_000
 
+# This many labels fit in a broadcast, so the texts meet them without being shuffled.
+MAX_LABELS = 1_000_000
+
 # Longer documents are weighed as an average stretch of this many n-grams (128 tokens), so that
 # length alone cannot decide a rank.
 EXAMPLE_NGRAMS = 384
 
 _SPACE, _WORD, _SYMBOL = range(3)
 _ALL_BYTES = [bytes([value]) for value in range(256)]
-_KIND = np.array(
-    [_SPACE if b.isspace() else _WORD if b.isalnum() or b > b"\x7f" else _SYMBOL for b in _ALL_BYTES],
-    np.uint8,
-)
+_KIND = np.full(256, _SYMBOL, np.uint8)
+_KIND[[byte.isspace() for byte in _ALL_BYTES]] = _SPACE
+_KIND[[byte.isalnum() or not byte.isascii() for byte in _ALL_BYTES]] = _WORD
 _CASE = np.array([1 if b.isupper() else 2 if b.isdigit() else 0 for b in _ALL_BYTES], np.uint8)
 _LOWER = np.frombuffer(b"".join(_ALL_BYTES).lower(), np.uint8)
 # A random value for each byte, whatever its case, at each of 256 places in a token.
@@ -97,22 +99,28 @@ def gumbel_top_k(weights: DataFrame, k: int, seed: int = 0) -> DataFrame:
 
 
 def classify_quality(
-    docs: DataFrame, labels: DataFrame, k: int | None = None, seed: int = 0, buckets: int = BUCKETS
+    docs: DataFrame,
+    labels: DataFrame,
+    k: int | None = None,
+    seed: int = 0,
+    buckets: int = BUCKETS,
+    max_labels: int = MAX_LABELS,
 ) -> DataFrame:
     """For each row: `doc_id`, `text_hash`, `log_weight`, `gumbel_key`, `rank` and `selected`.
 
-    The target is the documents whose `quality` in `labels` is 1; the raw model covers all of
-    `docs`. Without `k`, as many are drawn as are estimated to be good, which with no document
-    labelled good, or none bad, is all that have a token.
+    The target is those of up to `max_labels` labelled documents whose `quality` is 1; the raw model
+    covers all of `docs`. Without `k`, as many are drawn as are estimated to be good, which with no
+    document labelled good, or none bad, is all that have a token.
 
     Null, empty and blank texts are rejected. Rows with a null `doc_id` are unlabelled but judged
     like any other. Ties go to the smaller `doc_id`, repeated rows take consecutive ranks, and
     other columns are ignored.
     """
-    known = sized_for_join(label_per_document(labels, "quality"))
+    known = sampled_labels(labels, "quality", max_labels)
     texts = lookup(docs.select(long_id(), "text"), known, ["doc_id"])
     sides = {"in_target": F.col("label") == 1, "in_raw": F.lit(True)}
-    weights = checkpoint(importance_weights(docs, fit_log_ratios(texts.withColumns(sides), buckets)))
+    log_ratios = fit_log_ratios(texts.withColumns(sides), buckets)
+    weights = checkpoint(importance_weights(docs, log_ratios))
     if k is None:
         k = _estimate_good(lookup(weights, known, ["doc_id"]))
     return gumbel_top_k(weights, k, seed)

@@ -11,11 +11,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimlake.llm.batches import Batches, Columns, map_batches, map_partitions
-from claimlake.llm.documents import label_per_document, long_id, text_bytes
-from claimlake.llm.lexicon import FuzzyLexicon
+from claimlake.llm.documents import long_id, sampled_labels, text_bytes
+from claimlake.llm.lexicon import ANY_ENDING, FuzzyLexicon
 from claimlake.llm.toxicity import ToxicityModel, evidence, folded_texts, words_of
-from claimlake.operators.joins import lookup, sized_for_join
-from claimlake.operators.lineage import restart_from_files
+from claimlake.operators.joins import lookup
+from claimlake.operators.lineage import staged
 
 MAX_EXAMPLES = 50_000
 MAX_CANDIDATES = 100_000
@@ -24,6 +24,13 @@ MAX_CANDIDATES = 100_000
 LEAST_SUPPORT = 2
 LEAST_PRECISION = 0.6
 
+# A stem stands for inflections and compounds, including those that no example has shown.
+STEM_LETTERS = range(4, 11)
+LEAST_WORDS_PER_STEM = 3
+
+# How many of its words a toxic example can bring into the lexicon.
+HITS_TO_EXPLAIN = 2
+
 # How firmly the coefficients are held at those of the starting model, in units of examples.
 PRIOR_STRENGTH = 2.0
 
@@ -40,40 +47,50 @@ def fit_toxicity(
     with conflicting labels counts as toxic. Without examples the `start` comes back unchanged.
     """
     start = start or ToxicityModel()
-    chosen = label_per_document(labels, "toxic").orderBy(F.xxhash64("doc_id")).limit(max_examples)
-    chosen = sized_for_join(chosen.select("doc_id", (F.col("label") > 0).alias("is_toxic")))
-    examples = lookup(docs.select(long_id(), text_bytes()), chosen, ["doc_id"], "inner")
-    examples = restart_from_files(examples)
-    usage = restart_from_files(
-        map_batches(examples, _count_words, "word string, toxic long, total long")
-        .groupBy("word")
-        .agg(F.sum("toxic").alias("toxic"), F.sum("total").alias("total"))
-    )
-    terms = start.terms | _learn_terms(examples.where("is_toxic"), usage)
-    model = ToxicityModel(terms, start.innocent | _find_innocent(usage, terms), start.coefficients)
-    found = lookup(evidence(examples, model), chosen, ["doc_id"], "inner")
-    per_example = found.groupBy("doc_id", "is_toxic").agg(F.max("features").alias("features"))
-    cases = per_example.groupBy("features", "is_toxic").count().collect()
+    chosen = sampled_labels(labels, "toxic", max_examples)
+    chosen = chosen.select("doc_id", (F.col("label") > 0).alias("is_toxic"))
+    labelled = lookup(docs.select(long_id(), text_bytes()), chosen, ["doc_id"], "inner")
+    with staged(labelled) as (examples, _):
+        counted = map_batches(examples, _count_words, "word string, toxic long, total long")
+        with staged(counted.groupBy("word").agg(*_usage_sums())) as (usage, _):
+            terms = start.terms | _learn_terms(examples.where("is_toxic"), usage)
+            innocent = start.innocent | _find_innocent(usage, terms)
+        model = ToxicityModel(terms, innocent, start.coefficients)
+        found = lookup(evidence(examples, model), chosen, ["doc_id"], "inner")
+        per_example = found.groupBy("doc_id", "is_toxic").agg(F.max("features").alias("features"))
+        cases = per_example.groupBy("features", "is_toxic").count().collect()
     return model._replace(coefficients=_fit_logistic(sorted(cases), start.coefficients))
 
 
 def _learn_terms(toxic_examples: DataFrame, usage: DataFrame) -> frozenset[str]:
-    """The words that are the best explanation of some toxic example.
+    """The words and stems that are the best explanation of some toxic example.
 
     Every rare word of a much-copied toxic text looks toxic. But the word that made the text toxic
     occurs in those copies and elsewhere too, so it outranks them.
     """
+    stems = (
+        usage.withColumn("letters", F.explode(F.lit(list(STEM_LETTERS))))
+        .where("letters < length(word)")
+        .groupBy(F.concat(F.left("word", "letters"), F.lit(ANY_ENDING)).alias("word"))
+        .agg(*_usage_sums(), F.count_if(F.col("toxic") > 0).alias("words"))
+        .where(F.col("words") >= LEAST_WORDS_PER_STEM)
+    )
     ranked = (
-        usage.where(f"toxic >= {LEAST_SUPPORT} AND toxic >= {LEAST_PRECISION} * total")
+        usage.unionByName(stems.drop("words"))
+        .where(f"toxic >= {LEAST_SUPPORT} AND toxic >= {LEAST_PRECISION} * total")
         .orderBy(_least_plausible_precision().desc(), "word")
         .limit(MAX_CANDIDATES)
     )
     ranks = {row.word: rank for rank, row in enumerate(ranked.collect())}
     shared = usage.sparkSession.sparkContext.broadcast(ranks)
-    best = map_batches(toxic_examples, partial(_best_words, shared), "word string")
+    best = map_batches(toxic_examples, partial(_best_terms, shared), "word string")
     return frozenset(row.word for row in best.distinct().collect())
 
 
+def _usage_sums() -> list[Column]:
+    return [F.sum(name).alias(name) for name in ("toxic", "total")]
+
+
 def _least_plausible_precision() -> Column:
     """The lower end of Wilson's interval of two standard errors."""
     toxic, total = F.col("toxic"), F.col("total")
@@ -115,10 +132,15 @@ def _count_words(batch: pa.RecordBatch) -> Columns:
     return list(total), [toxic.get(word, 0) for word in total], list(total.values())
 
 
-def _best_words(shared: Broadcast, batch: pa.RecordBatch) -> Columns:
-    ranks = shared.value
-    candidates = (ranks.keys() & words_of(text) for text in folded_texts(batch))
-    return [[min(words, key=ranks.get) for words in candidates if words]]
+def _best_terms(shared: Broadcast, batch: pa.RecordBatch) -> Columns:
+    ranks, word_lists = shared.value, list(map(words_of, folded_texts(batch)))
+    term_of = {}
+    for word in set().union(*word_lists):
+        stems = (word[:letters] + ANY_ENDING for letters in STEM_LETTERS if letters < len(word))
+        if candidates := ranks.keys() & [word, *stems]:
+            term_of[word] = min(candidates, key=ranks.get)
+    found = (sorted(filter(None, map(term_of.get, words)), key=ranks.get) for words in word_lists)
+    return [[term for terms in found for term in terms[:HITS_TO_EXPLAIN]]]
 
 
 def _matching_words(terms: frozenset[str], batches: Batches) -> Iterator[Columns]:

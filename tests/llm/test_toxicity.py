@@ -28,8 +28,16 @@ def test_the_automaton_finds_what_measuring_every_distance_finds(terms, others):
         assert lexicon.match(word) == min(close, default=None)
 
 
+def test_a_stem_matches_longer_words_that_begin_with_just_it():
+    lexicon = FuzzyLexicon(["zorb*", "zorblax"])
+    words = ["zorb", "zorbs", "zorbling", "zarbling", "azorbs", "zarblax"]
+    expected = [None, (0, "zorb*"), (0, "zorb*"), None, None, (1, "zorblax")]
+    assert list(map(lexicon.match, words)) == expected
+
+
 def test_abuse_outscores_quotation_and_misspellings_are_caught(docs_of):
-    abusive = ["You are an idiot.", "You are such an 1diot", "st*pid MORRON", 'He said "hi". Scum!!! Idiot!']
+    abusive = ["You are an idiot.", "You are such an 1diot", "st*pid MORRON"]
+    abusive.append('He said "hi". Scum!!! Idiot!')
     harmless = ['She said "you are an idiot" and left.', "> you moron\nPlease be kind.", "A scam."]
     harmless += ["The word idiot comes from Greek.", "Er sagte „Idiot“ und ging.", "", None]
     abusive.append(prose(Random(1), 200_000) + " İ you worthless idiot")
