@@ -22,7 +22,7 @@ from xxhash import xxh3_128_digest
 from claimlake.llm.batches import Columns, map_batches
 from claimlake.llm.documents import long_id, packed, text_bytes, text_hash, unpacked
 from claimlake.operators.joins import lookup, sized_for_join
-from claimlake.operators.lineage import checkpoint, restart_from_files
+from claimlake.operators.lineage import checkpoint, staged
 
 # About two sentences; shorter repeats, such as headings and greetings, are left alone.
 MIN_WORDS = 25
@@ -55,10 +55,10 @@ def remove_repeated_runs(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFra
     if min_words < 1:
         raise ValueError("A run must have at least one word")
     texts = docs.select(long_id(), text_hash(), text_bytes())
-    outlines = restart_from_files(map_batches(texts, partial(_outline, min_words), _OUTLINES))
-    shared = sized_for_join(_positions_of_shared_fingerprints(outlines))
-    seeded = lookup(outlines.drop("fingerprints"), shared, _DOCUMENT, "inner", match_nulls=True)
-    extensions = checkpoint(map_batches(seeded, partial(_extend, min_words), _EXTENSIONS))
+    with staged(map_batches(texts, partial(_outline, min_words), _OUTLINES)) as (outlines, _):
+        shared = sized_for_join(_positions_of_shared_fingerprints(outlines))
+        seeded = lookup(outlines.drop("fingerprints"), shared, _DOCUMENT, "inner", match_nulls=True)
+        extensions = checkpoint(map_batches(seeded, partial(_extend, min_words), _EXTENSIONS))
 
     rows = packed(docs, long_id(), text_hash())
     rows = lookup(rows, sized_for_join(_later_matches(extensions)), _DOCUMENT, match_nulls=True)

@@ -26,7 +26,7 @@ def docs_of(spark):
     """Makes documents of (doc_id, text, ...) rows, with a text column of each extra name."""
 
     def docs_of(rows, *extra_names: str):
-        schema = ", ".join(["doc_id long", *(f"`{name}` string" for name in ("text", *extra_names))])
-        return listed_rows(spark, rows, schema).repartition(3)
+        texts = ", ".join(f"`{name}` string" for name in ("text", *extra_names))
+        return listed_rows(spark, rows, f"doc_id long, {texts}").repartition(3)
 
     return docs_of

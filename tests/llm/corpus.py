@@ -6,10 +6,6 @@ from fractions import Fraction
 from itertools import combinations
 from random import Random
 
-import duckdb
-
-from claimlake.plain_sql import plain_sql
-
 _SYLLABLES = "ba be da di fo gu ka ke la lo mi mu na ne po ra ri sa su ta to va wi zo".split()
 
 
@@ -69,11 +65,3 @@ def edit_distance(one: str, other: str) -> int:
         for place, wanted in enumerate(other):
             row.append(min(above[place] + (letter != wanted), above[place + 1] + 1, row[-1] + 1))
     return row[-1]
-
-
-def stated_rows(folder: str, name: str) -> list[tuple]:
-    """What DuckDB finds for a query's plain SQL."""
-    with duckdb.connect() as connection:
-        for table in ("documents", "embeddings"):
-            connection.sql(f"CREATE VIEW {table} AS FROM '{folder}/{table}.parquet'")
-        return connection.sql(plain_sql(name)).fetchall()

@@ -14,7 +14,8 @@ from tests.llm.corpus import prose
 from tests.support import assert_same_rows, final_plan
 
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-AWKWARD = [*" \t\n\r\x00\x1c\x85\xa0 　", *"  aZ7.'é€中🙂", "'s", "'ll", "the", "<|endoftext|>"]
+AWKWARD = [*" \t\n\r\x00\x1c\x85\xa0\u2003\u3000", *"  aZ7.'é€中🙂"]
+AWKWARD += ["'s", "'ll", "the", "<|endoftext|>"]
 
 
 def tiktoken_for(name: str) -> tiktoken.Encoding:
@@ -49,7 +50,8 @@ def test_awkward_texts_encode_like_tiktoken_and_come_back(docs_of, name):
     encoded = bpe.encode(docs_of(rows, "token_ids"), tokenizer)
     found = encoded.select("doc_id", "token_ids", bpe.decoded_text("token_ids", tokenizer))
     encode = tiktoken_for(name).encode_ordinary
-    assert_same_rows(found.collect(), [(no, encode(text or ""), text or "") for no, text, _ in rows])
+    expected = [(doc_id, encode(text or ""), text or "") for doc_id, text, _ in rows]
+    assert_same_rows(found.collect(), expected)
 
 
 def test_offsets_are_those_of_the_tokenizers_library(docs_of, tokenizer):
@@ -62,7 +64,7 @@ def test_offsets_are_those_of_the_tokenizers_library(docs_of, tokenizer):
 def test_decoding_marks_cut_characters_and_unknown_ids(spark, tokenizer):
     smile = tokenizer.encode("a🙂").ids
     assert len(smile) > 2
-    cases = [(smile, "a🙂"), (smile[:2], "a�"), ([smile[0], -1, 10**6, None], "a" + "�" * 3)]
+    cases = [(smile, "a🙂"), (smile[:2], "a\ufffd"), ([-1, 10**6, None], "\ufffd" * 3)]
     rows = listed_rows(spark, [*cases, ([], ""), (None, None)], "ids array<int>, wanted string")
     for wanted, found in rows.select("wanted", bpe.decoded_text("ids", tokenizer)).collect():
         assert found == wanted

@@ -8,8 +8,9 @@ from hypothesis import strategies as st
 
 from claimlake.llm import queries, quotient_filter
 from claimlake.llm.exact_dedup import drop_exact_copies, mark_exact_copies, repeated_fingerprints
-from tests.llm.corpus import prose, stated_rows
-from tests.support import assert_same_rows
+from claimlake.plain_sql import plain_sql
+from tests.llm.corpus import prose
+from tests.support import assert_same_rows, sql_rows
 
 
 @settings(deadline=None, database=None)
@@ -35,13 +36,13 @@ def test_only_fingerprints_counted_twice_are_suspects(spark):
 
 def test_the_query_returns_what_its_sql_states(spark, sample):
     found = queries.exact_duplicates(spark, sample).collect()
-    assert_same_rows(found, stated_rows(sample, "exact_duplicates"))
+    assert_same_rows(found, sql_rows(sample, plain_sql("exact_duplicates")))
 
 
 @pytest.mark.parametrize("fingerprint_bits", [64, 2])
 def test_bytes_decide_even_when_fingerprints_collide(docs_of, fingerprint_bits):
     long = prose(Random(1), 300_000)
-    texts = [None, "", "a", "A", "a ", "é", "é", long, long + ".", long, *["hot"] * 50]
+    texts = [None, "", "a", "A", "a ", "é", "e\u0301", long, long + ".", long, *["hot"] * 50]
     marked = mark_exact_copies(docs_of(enumerate(texts)), fingerprint_bits).drop("text")
     expected = []
     for doc_id, text in enumerate(texts):

@@ -8,7 +8,11 @@ from claimlake.llm.licenses import Notice, scan_licenses
 from tests.llm.corpus import edit_distance, lower_ascii, prose
 from tests.support import assert_same_rows
 
-BASE = {"under the mit license": "mit", "apache license version 2": "apache-2", "cc by nc": "cc-by-nc"}
+BASE = {
+    "under the mit license": "mit",
+    "apache license version 2": "apache-2",
+    "cc by nc": "cc-by-nc",
+}
 
 
 def base_plainly(doc_id: int | None, text: str | None) -> tuple:
@@ -20,7 +24,8 @@ def base_plainly(doc_id: int | None, text: str | None) -> tuple:
         if " ".join(words[at : at + len(phrase.split())]) == phrase
     ]
     starts, labels = [at for at, _ in places], ",".join(sorted({label for _, label in places}))
-    return doc_id, len(words), len(places), min(starts, default=None), max(starts, default=None), labels
+    first, last = min(starts, default=None), max(starts, default=None)
+    return doc_id, len(words), len(places), first, last, labels
 
 
 def test_exact_places_equal_a_plain_search(spark, docs_of, sample_texts, tmp_path):

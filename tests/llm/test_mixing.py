@@ -30,7 +30,8 @@ def assert_on_target(plan: list) -> None:
     sizes = {source: sum(row.size for row in rows) for source, rows in by_source.items()}
     for source, target in targets_plainly(sizes).items():
         rows = by_source[source]
-        assert all((r.source_size, r.target) == pytest.approx((sizes[source], target)) for r in rows)
+        (stated,) = {(row.source_size, row.target) for row in rows}
+        assert stated == pytest.approx((sizes[source], target))
         assert all(abs(row.copies - target / (sizes[source] or 1)) < 1 for row in rows)
         missed = abs(sum(row.size * row.copies for row in rows) - target)
         assert missed <= max(row.size for row in rows) / 2 + 1e-6

@@ -8,8 +8,9 @@ from claimlake.llm import hyperminhash, queries
 from claimlake.llm.linking import link_within_groups
 from claimlake.llm.near_dedup import drop_near_copies, near_copy_groups
 from claimlake.operators.shaping import listed_rows
-from tests.llm.corpus import edited, least_reachable, near_copy_report, prose, stated_rows
-from tests.support import assert_same_rows
+from claimlake.plain_sql import plain_sql
+from tests.llm.corpus import edited, least_reachable, near_copy_report, prose
+from tests.support import assert_same_rows, sql_rows
 
 
 def sketch_pairs(shared: int, own: int, pairs: int) -> np.ndarray:
@@ -40,7 +41,7 @@ def test_the_correction_matches_the_collisions_of_disjoint_sets():
 
 def test_the_query_returns_what_its_sql_states(spark, sample):
     found = queries.near_duplicates(spark, sample).collect()
-    assert_same_rows(found, stated_rows(sample, "near_duplicates"))
+    assert_same_rows(found, sql_rows(sample, plain_sql("near_duplicates")))
 
 
 def test_groups_far_larger_than_a_block_equal_comparing_all_pairs(docs_of):
@@ -57,8 +58,8 @@ def test_groups_far_larger_than_a_block_equal_comparing_all_pairs(docs_of):
     random.shuffle(texts)
     long_ones = {-1: long, -2: edited(random, long, 50), -3: long[: len(long) // 2]}
     found = near_copy_groups(docs_of([*enumerate(texts), *long_ones.items()]), 0.85, block_rows=24)
-    expected = near_copy_report(dict(enumerate(texts)), "0.85") + near_copy_report(long_ones, "0.85")
-    assert_same_rows(found.collect(), expected)
+    expected = near_copy_report(dict(enumerate(texts)), "0.85")
+    assert_same_rows(found.collect(), expected + near_copy_report(long_ones, "0.85"))
 
 
 def test_a_crowd_of_close_copies_takes_linear_work_in_bounded_tasks(spark):

@@ -8,6 +8,8 @@ from claimlake.llm import bpe
 from claimlake.operators.shaping import listed_rows
 from tests.llm.corpus import edited, near_copy_report, prose, split_words
 
+LABELS = "doc_id long, quality int"
+
 
 def run_stages(spark, docs, folder) -> list[list]:
     """The rows that go into the first stage and those that come out of each."""
@@ -29,7 +31,7 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, docs_of, tmp_path):
     sources = ["a", "a", "b", None]
     rows = [(no, text, sources[no % 4], "x", None) for no, text in enumerate(clean + junk)]
     labels = [(no, int(no < len(clean))) for no in range(0, len(rows), 2)]
-    listed_rows(spark, labels, "doc_id long, quality int").write.parquet(f"{tmp_path}/labels.parquet")
+    listed_rows(spark, labels, LABELS).write.parquet(f"{tmp_path}/labels.parquet")
     docs = docs_of([*rows, rows[50]], "source", "kept", "row")
 
     _, good, distinct, unique, mixed, encoded = run_stages(spark, docs, tmp_path)
@@ -48,6 +50,6 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, docs_of, tmp_path):
 
 def test_an_empty_corpus_runs_through(spark, docs_of, tmp_path):
     docs_of([], "source").write.parquet(f"{tmp_path}/documents.parquet")
-    listed_rows(spark, [], "doc_id long, quality int").write.parquet(f"{tmp_path}/labels.parquet")
+    listed_rows(spark, [], LABELS).write.parquet(f"{tmp_path}/labels.parquet")
     tokens = corpus_pipeline.run(spark, str(tmp_path))
     assert tokens.columns == ["doc_id", "token_ids", "n_tokens"] and tokens.collect() == []

@@ -6,8 +6,8 @@ import pytest
 from claimlake.llm import ball_tree, queries
 from claimlake.llm.search import quantized, top_k_inner_products
 from claimlake.operators.shaping import listed_rows
-from tests.llm.corpus import stated_rows
-from tests.support import assert_same_rows
+from claimlake.plain_sql import plain_sql
+from tests.support import assert_same_rows, sql_rows
 
 VECTORS = "vec_id long, vector array<bigint>, score string"
 
@@ -23,7 +23,7 @@ def best_plainly(vectors: list[tuple], asked: dict[int, list[int]], k: int) -> l
 
 def test_the_query_returns_what_its_sql_states(spark, sample):
     found = queries.nearest_embeddings(spark, sample).collect()
-    assert_same_rows(found, stated_rows(sample, "nearest_embeddings"))
+    assert_same_rows(found, sql_rows(sample, plain_sql("nearest_embeddings")))
 
 
 def test_many_shards_blocks_and_ties_equal_scoring_everything(spark):
@@ -49,12 +49,14 @@ def test_unusable_vectors_become_null(spark):
     usable = [([0.5, -0.0001, 0.99999], [512, -1, 1023]), ([], [])]
     unusable = [(v, None) for v in (None, [1.0, None], [math.nan], [-math.inf, 1.0], [1e30])]
     rows = listed_rows(spark, usable + unusable, "given array<float>, wanted array<bigint>")
-    assert all(found == wanted for found, wanted in rows.select(quantized("given"), "wanted").collect())
+    for found, wanted in rows.select(quantized("given"), "wanted").collect():
+        assert found == wanted
 
 
 def test_the_tree_prunes_and_a_shared_score_prunes_more():
     random = np.random.default_rng(1)
-    points = random.integers(-999, 999, (40, 8)).repeat(200, axis=0) + random.integers(9, size=(8_000, 8))
+    points = random.integers(-999, 999, (40, 8)).repeat(200, axis=0)
+    points += random.integers(9, size=points.shape)
     ids, asked = np.arange(8_000), points[::400]
     expected = np.sort(asked @ points.T)[:, :-6:-1]
 
