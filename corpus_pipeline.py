@@ -24,7 +24,7 @@ def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def deduplicate_exactly(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row of each text, that with the largest `doc_id`; a null text equals an empty one."""
+    """Keep one row of each text, that with the largest `doc_id`; null equals empty text."""
     return drop_exact_copies(docs)
 
 
