@@ -87,7 +87,7 @@ def replace_facts(
 
     `claims_of` takes the distinct keys and their years, and gives the raw claims of just those.
     """
-    keys = sized_for_join(keys.distinct())
+    keys, seen = sized_for_join(keys.distinct()), fact.latest()
     fact_keys = keys.toDF(*GRAIN)
     part = fact.snapshot().definition.part()
     parts, years = fact_keys.agg(F.collect_set(part), F.collect_set("data_year")).first()
@@ -96,7 +96,7 @@ def replace_facts(
         return
     changed = _fact_over(claims_of(keys, years), star)
     unchanged = lookup(fact.read(parts=parts), fact_keys, GRAIN, "left_anti", match_nulls=True)
-    fact.replace_parts(unchanged.unionByName(changed), parts, **marks)
+    fact.replace_parts(unchanged.unionByName(changed), parts, seen, **marks)
 
 
 def rebuild_and_swap(

@@ -149,13 +149,18 @@ class StoredTable:
         staged = self.stage(rows, definition or self.snapshot(latest).definition)
         return self.publish(Snapshot(staged.definition, staged.folders, marks), "replace", latest)
 
-    def replace_parts(self, rows: DataFrame, parts: Iterable, **marks) -> Snapshot:
-        """Empty the given parts and add the rows; the files of all other parts stay as they are."""
-        return self._change(rows, parts, marks, "replace parts")
+    def replace_parts(
+        self, rows: DataFrame, parts: Iterable, seen: Version | None = None, **marks
+    ) -> Snapshot:
+        """Empty the given parts and add the rows; the files of all other parts stay as they are.
+
+        If the rows were worked out from the version `seen`, that must still be the newest.
+        """
+        return self._change(rows, parts, marks, "replace parts", seen or self.latest())
 
     def append(self, rows: DataFrame, **marks) -> Snapshot:
         """Add rows."""
-        return self._change(rows, (), marks, "append")
+        return self._change(rows, (), marks, "append", self.latest())
 
     def drop(self) -> None:
         """Drop the table if it exists; its earlier versions can still be restored."""
@@ -180,8 +185,9 @@ class StoredTable:
         self._claim_layer()
         self._update_catalog(snapshot, previous=snapshot)
 
-    def _change(self, rows: DataFrame, parts: Iterable, marks: Mapping, operation: str) -> Snapshot:
-        latest = self.latest()
+    def _change(
+        self, rows: DataFrame, parts: Iterable, marks: Mapping, operation: str, latest: Version
+    ) -> Snapshot:
         old = self.snapshot(latest)
         emptied = set(folders_of(old.folders, parts))
         staged = self.stage(rows, old.definition)

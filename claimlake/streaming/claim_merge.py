@@ -172,7 +172,7 @@ def merge_changes(
     If the batch holds changes that later ones have overtaken, those later ones are read again from
     `log` for the same keys, so the order of arrival never shows in the table.
     """
-    changes = effective_changes(batch)
+    changes, seen = effective_changes(batch), table.latest()
     if taken_over := LogExtent.marked(table, TAKEN_OVER):
         if not changes.where(~taken_over.follows()).isEmpty() and taken_over.has_late_changes(log):
             raise BrokenInput(f"Changes came too late for the last resync of {table.path}; redo it")
@@ -189,7 +189,7 @@ def merge_changes(
         changes = changes.unionByName(lookup(later, keys, KEY, "left_semi", null_safe_keys))
         last = max(last, applied)
     merged = apply_changes(table.read(parts=parts), changes, now, null_safe_keys)
-    table.replace_parts(merged, parts, **marks, **{LAST_CHANGE: last})
+    table.replace_parts(merged, parts, seen, **marks, **{LAST_CHANGE: last})
 
 
 def merge_backlog(

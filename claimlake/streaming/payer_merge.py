@@ -49,8 +49,8 @@ def merge_deliveries(
     Only the buckets of the arriving claims are searched for them. Without `updatable` columns,
     claims that the table holds are skipped and the rest is appended.
     """
-    arriving = as_claims(batch)
-    if table.snapshot().row_count == 0:
+    arriving, seen = as_claims(batch), table.latest()
+    if table.snapshot(seen).row_count == 0:
         table.append(combine_claims(arriving, updatable), **marks)
         return
     claim = ["claim_id"]
@@ -63,7 +63,7 @@ def merge_deliveries(
     stored = table.read(parts=parts)
     merged = combine_claims(lookup(stored, earliest, claim, "left_semi").union(arriving), updatable)
     unchanged = lookup(stored, earliest, claim, "left_anti")
-    table.replace_parts(unchanged.unionByName(merged), parts, **marks)
+    table.replace_parts(unchanged.unionByName(merged), parts, seen, **marks)
 
 
 def merge_payer_feed(

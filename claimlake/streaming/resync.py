@@ -32,7 +32,7 @@ def resync_staging(
     With `repair`, one commit gives those keys the rows of the source and moves the table's place in
     the log to the end, so that later merges take only what follows.
     """
-    source = history.at(END_OF_LOG).withColumnsRenamed(STAGING_NAMES)
+    source, seen = history.at(END_OF_LOG).withColumnsRenamed(STAGING_NAMES), table.latest()
     drift = checkpoint(drifted_keys(source, table.read()))
     if not repair:
         return drift
@@ -42,7 +42,8 @@ def resync_staging(
         sound = lookup(table.read(parts=parts), keys, KEY, "left_anti", match_nulls=True)
         mended = lookup(source, keys, KEY, "left_semi", match_nulls=True)
         stamped = mended.withColumn("stream_processed_at", moment_literal(now))
-        table.replace_parts(sound.unionByName(stamped, allowMissingColumns=True), parts, **marks)
+        rows = sound.unionByName(stamped, allowMissingColumns=True)
+        table.replace_parts(rows, parts, seen, **marks)
     return drift
 
 

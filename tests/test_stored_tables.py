@@ -59,6 +59,8 @@ def test_a_writer_that_was_overtaken_publishes_nothing(table, notes):
     table.append(notes((1, "fast")))
     with pytest.raises(ConcurrentRun):
         table.publish(slow, "replace", seen)
+    with pytest.raises(ConcurrentRun):
+        table.replace_parts(notes((1, "merged from a stale read")), [1], seen)
     assert notes_in(table.read()) == ["fast"]
 
 
