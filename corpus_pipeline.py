@@ -2,9 +2,12 @@
 
 Each stage takes a session, the documents that the stage before it kept, and the folder of the
 tables. All but the last return the columns that they were given, whatever their names, and an
-empty table gives an empty one.
+empty table gives an empty one. Texts of any length are taken whole. The operator that a stage calls
+states in full what becomes of nulls, ties and repeated rows.
 """
 
+from contextlib import ExitStack
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,7 +18,7 @@ from claimlake.llm.mixing import mix_sources
 from claimlake.llm.near_dedup import drop_near_copies
 from claimlake.llm.quality import classify_quality, keep_selected
 from claimlake.llm.queries import MIX
-from claimlake.operators.lineage import restart_from_files
+from claimlake.operators.lineage import restart_from_files, staged
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -54,8 +57,13 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to a folder's documents, passing each result on as Parquet files."""
+    """Apply the stages to a folder's documents, passing each result on as Parquet files.
+
+    Only the last stage's files remain in the shared folder.
+    """
     docs = read_corpus_table(spark, sf_dir, "documents")
-    for name, stage in STAGES:
-        docs = restart_from_files(stage(spark, docs, sf_dir), name)
-    return docs
+    *earlier, (last_name, last_stage) = STAGES
+    with ExitStack() as files:
+        for _, stage in earlier:
+            docs, _ = files.enter_context(staged(stage(spark, docs, sf_dir)))
+        return restart_from_files(last_stage(spark, docs, sf_dir), last_name)
