@@ -75,7 +75,8 @@ def encode(docs: DataFrame, tokenizer: Tokenizer) -> DataFrame:
 
     Offsets count characters from 0, the end excluded. Tokens that share the bytes of one character
     each cover that character. A null or empty text has no tokens, a null `doc_id` stays null,
-    repeated rows are each encoded, and other columns are ignored. Nothing is shuffled.
+    repeated rows are each encoded, and other columns are ignored. Nothing is shuffled. An empty
+    table gives no rows.
     """
     lengths = np.diff(flat_bytes(_token_bytes(tokenizer))[1])
     shared = docs.sparkSession.sparkContext.broadcast((tokenizer, lengths))

@@ -30,7 +30,8 @@ def mark_exact_copies(docs: DataFrame, fingerprint_bits: int = 64) -> DataFrame:
     Texts are compared byte for byte, however long, and null equals empty. Exactly one row of each
     text is kept: a null `doc_id` loses to any other, and of rows that tie the last one read stays.
     Other columns are passed on, unless they have one of the three new names. Fewer
-    `fingerprint_bits` give smaller filters and more suspects, never another result.
+    `fingerprint_bits` give smaller filters and more suspects, never another result. An empty table
+    gives no rows.
     """
     fingerprint = F.shiftrightunsigned(text_hash(), 64 - fingerprint_bits).alias("fingerprint")
     rows = packed(docs, fingerprint)

@@ -76,8 +76,8 @@ def scan_licenses(docs: DataFrame, notices: Sequence[Notice] = NOTICES) -> DataF
     number of its first `word`, and its `start` and `end` in characters of the text, all from 0.
     Words are runs of ASCII letters, digits and anything beyond ASCII; a notice covers whole words.
 
-    Null and empty texts have no words and no notices. A null `doc_id` stays null, repeated rows
-    are each scanned, and other columns are ignored. Nothing is shuffled.
+    Null and empty texts have no words and no notices. A null `doc_id` stays null, repeated rows are
+    each scanned, and other columns are ignored. Nothing is shuffled. An empty table gives no rows.
     """
     texts = docs.select(long_id(), text_bytes())
     return map_partitions(texts, partial(_scan, tuple(notices)), _SCANNED)

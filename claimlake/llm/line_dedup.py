@@ -50,7 +50,8 @@ def remove_repeated_runs(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFra
 
     Every row comes back with its other columns, unless they have one of the new names. Null and
     empty texts stay as they are. A null `doc_id` comes last, texts under one `doc_id` are ordered
-    by their hash, and rows equal in both are one document and edited alike.
+    by their hash, and rows equal in both are one document and edited alike. Texts of any length
+    count whole, and an empty table gives no rows.
     """
     if min_words < 1:
         raise ValueError("A run must have at least one word")

@@ -51,7 +51,7 @@ def plan_mix(
     Null and empty texts have size 0 and take their source's whole copies only. A null `doc_id` is
     mixed like any other. Rows equal in id, source and text are rounded as one and get the same
     copies. Other columns are ignored. The result depends on the rows and the seed alone, not on
-    partitioning or retries.
+    partitioning or retries. Texts of any length count whole, and an empty table gives no rows.
     """
     rounded = _round_documents(docs, weights, budget, max_epochs, seed, fan_in)
     return repeat_rows(rounded.drop("text_hash"), "rows")

@@ -113,8 +113,8 @@ def classify_quality(
     document labelled good, or none bad, is all that have a token.
 
     Null, empty and blank texts are rejected. Rows with a null `doc_id` are unlabelled but judged
-    like any other. Ties go to the smaller `doc_id`, repeated rows take consecutive ranks, and
-    other columns are ignored.
+    like any other. Ties go to the smaller `doc_id`, repeated rows take consecutive ranks, and other
+    columns are ignored. Texts of any length count whole, and an empty table gives no rows.
     """
     known = sampled_labels(labels, "quality", max_labels)
     texts = lookup(docs.select(long_id(), "text"), known, ["doc_id"])

@@ -50,7 +50,8 @@ def top_k_inner_products(
     Both tables have a `vec_id` and a `vector` of whole numbers; other columns are ignored. Ties go
     to the smaller `vec_id`. A query never matches a row with its own id. Rows with a null id or
     vector take no part, and shorter vectors count as padded with zeros. Repeated vectors each take
-    a rank; a repeated query id is answered once, for the least of its vectors.
+    a rank; a repeated query id is answered once, for the least of its vectors. If either table is
+    empty, there are no rows.
     """
     if k < 1:
         raise ValueError("Ask for at least one match")

@@ -80,8 +80,9 @@ class Hit(NamedTuple):
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """For each row: `doc_id`, a `score` from 0 to 1 for its whole text, and the `hits` behind it.
 
-    The score depends on the text alone, so repeated rows score alike and `doc_id` may be null.
-    Null and empty texts get the score of a text without hits. Other columns are ignored.
+    The score depends on the text alone, so repeated rows score alike and `doc_id` may be null. Null
+    and empty texts get the score of a text without hits. Other columns are ignored. An empty table
+    gives no rows.
     """
     logit = sum(F.col("features")[no] * weight for no, weight in enumerate(model.coefficients))
     return evidence(docs, model).select("doc_id", (1 / (1 + F.exp(-logit))).alias("score"), "hits")
