@@ -21,6 +21,8 @@ MAX_SHARD_BYTES = 64 * 1024**2
 HASH_BITS = 63
 BITS_PER_LEVEL = 6
 
+# The first level goes this much deeper than evenly spread rows need, so one level is the rule.
+_SPARE_BITS = 2
 _ADDED = ("shard", "shard_depth", "n_bytes")
 
 
@@ -31,8 +33,37 @@ def assign_shards(docs: DataFrame, max_bytes: int = MAX_SHARD_BYTES, seed: int =
     1. The hash covers `doc_id` and text, either of which may be null. No shard exceeds `max_bytes`
     unless it is a single row. Rows that repeat in both columns cannot be parted by any bit; if they
     alone exceed the limit they fill overflow shards such as `s0110-2`. Other columns are passed on,
-    unless they have one of the new names.
+    unless they have one of the new names. An empty table gives no rows.
     """
+    return _assign(docs, max_bytes, seed)[0]
+
+
+def arrange_shards(docs: DataFrame, max_bytes: int = MAX_SHARD_BYTES, seed: int = 0) -> DataFrame:
+    """The result of `assign_shards` with each shard's rows together, in the order of `doc_id`.
+
+    The leading bits of a shard name its partition, so a task gets about one shard's worth of text
+    however large the corpus is.
+    """
+    assigned, depth = _assign(docs, max_bytes, seed)
+    leading_bits = F.conv(F.rpad(F.translate("shard", "s", "0"), depth + 1, "0"), 2, 10).cast("int")
+    partition = F.when(F.col("shard").contains("-"), F.hash("shard")).otherwise(leading_bits)
+    return assigned.repartitionById(2**depth, partition).sortWithinPartitions("shard", "doc_id")
+
+
+def write_shards(
+    docs: DataFrame, path: str, max_bytes: int = MAX_SHARD_BYTES, seed: int = 0
+) -> DataFrame:
+    """Write one Parquet file per shard under a new `path`; gives each one's rows and bytes."""
+    arranged = arrange_shards(docs, max_bytes, seed)
+    arranged.write.partitionBy("shard").parquet(path)
+    written = docs.sparkSession.read.schema(arranged.schema).parquet(path)
+    return written.groupBy("shard", "shard_depth").agg(
+        F.count("*").alias("documents"), F.sum("n_bytes").alias("n_bytes")
+    )
+
+
+def _assign(docs: DataFrame, max_bytes: int, seed: int) -> tuple[DataFrame, int]:
+    """The assigned rows, and the depth at which they would fit if they were spread evenly."""
     if max_bytes < 1:
         raise ValueError("A shard must have room for at least one byte")
     row_hash = F.xxhash64(F.lit(seed), long_id(), text_bytes())
@@ -54,25 +85,8 @@ def assign_shards(docs: DataFrame, max_bytes: int = MAX_SHARD_BYTES, seed: int =
         bucket["depth"].alias("shard_depth"),
         bucket["page_rows"].alias("page_rows"),
     )
-    return unpacked(_page_overflows(rows) if overflows else rows, *_ADDED)
-
-
-def arrange_shards(docs: DataFrame, max_bytes: int = MAX_SHARD_BYTES, seed: int = 0) -> DataFrame:
-    """The result of `assign_shards` with each shard's rows together, in the order of `doc_id`."""
-    assigned = assign_shards(docs, max_bytes, seed)
-    return assigned.repartition("shard").sortWithinPartitions("shard", "doc_id")
-
-
-def write_shards(
-    docs: DataFrame, path: str, max_bytes: int = MAX_SHARD_BYTES, seed: int = 0
-) -> DataFrame:
-    """Write one Parquet file per shard under a new `path`; gives each one's rows and bytes."""
-    arranged = arrange_shards(docs, max_bytes, seed)
-    arranged.write.partitionBy("shard").parquet(path)
-    written = docs.sparkSession.read.schema(arranged.schema).parquet(path)
-    return written.groupBy("shard", "shard_depth").agg(
-        F.count("*").alias("documents"), F.sum("n_bytes").alias("n_bytes")
-    )
+    rows = _page_overflows(rows) if overflows else rows
+    return unpacked(rows, *_ADDED), min(levels) - _SPARE_BITS
 
 
 def _prefix(depth: int) -> Column:
@@ -84,8 +98,7 @@ def _directory(sizes: DataFrame, max_bytes: int) -> tuple[dict[int, DataFrame],
     levels, overflows = {}, 0
     with LoopState(sizes) as unplaced:
         total = unplaced.rows.agg(F.sum("n_bytes")).first()[0] or 0
-        # Evenly spread rows would fit two bits earlier, so one level is the rule.
-        shallowest, deepest = 0, (total // max_bytes).bit_length() + 2
+        shallowest, deepest = 0, (total // max_bytes).bit_length() + _SPARE_BITS
         while True:
             deepest = min(deepest, HASH_BITS)
             slots, found = checkpoint_measured(
