@@ -36,96 +36,98 @@ def link_within_groups(members: DataFrame, judge: Judge, block_rows: int = BLOCK
     `members` has a long `group` and `node`, a long `size` and a binary `content`; the judge sees
     the last two.
     """
-    members = checkpoint(members.withColumn("member", F.monotonically_increasing_id()))
     load = F.greatest(F.octet_length("content") / BLOCK_BYTES, F.lit(1 / block_rows))
-    members = members.withColumn("load", load)
-    large = members.groupBy("group").agg(_blocks_needed("blocks")).where("blocks > 1")
-    members = lookup(members, sized_for_join(large), ["group"]).fillna({"blocks": 1})
-    members = members.withColumn("home", F.pmod(F.xxhash64("member"), "blocks"))
+    added = {"member": F.monotonically_increasing_id(), "load": load}
+    members = checkpoint(members.withColumns(added))
+    sizes = members.groupBy("group").agg(F.ceil(F.sum("load")).alias("blocks"))
+    members = lookup(members, sized_for_join(sizes.where("blocks > 1")), ["group"])
+    members = members.fillna({"blocks": 1}).withColumn("home", _dealt_to("blocks"))
 
-    is_scout = F.pmod(F.xxhash64("member", "group"), F.col("blocks") * ROWS_PER_SCOUT) == 0
-    visits = F.when(is_scout, _all_below("blocks")).otherwise(F.array("home"))
-    blocks = members.withColumns({"leader": F.col("node"), "preferred": is_scout & _is_split()})
-    blocks = blocks.withColumn("block", F.explode(visits))
     first, found = checkpoint_measured(
-        _connect(blocks, ["group", "block"], judge, side=F.lit(True), other_side=F.lit(True)),
-        split=F.count_if(_is_split()),
+        _connect_blocks(members, judge), unfinished=F.count_if("may_straggle")
     )
     links = first
-    if found["split"]:
-        at_home = first.where(_is_split() & F.col("at_home")).select("member", "leader")
-        links = links.unionByName(_meet_stragglers(members.where(_is_split()), at_home, judge))
+    if found["unfinished"]:
+        leaders = sized_for_join(first.where("may_straggle").select("member", "leader"))
+        links = first.union(_meet_stragglers(lookup(members, leaders, ["member"], "inner"), judge))
     return links.where("node != leader").selectExpr("node", "leader AS neighbour").distinct()
 
 
-def _meet_stragglers(members: DataFrame, leaders: DataFrame, judge: Judge) -> DataFrame:
-    """Compare each block of stragglers with each block of the whole group."""
-    members = lookup(members, sized_for_join(leaders), ["member"], "inner")
+def _connect_blocks(members: DataFrame, judge: Judge) -> DataFrame:
+    """Connect each block with the scouts of its group, who are the preferred leaders."""
+    is_split = F.col("blocks") > 1
+    is_scout = is_split & (_dealt_to(F.col("blocks") * ROWS_PER_SCOUT, "scouts") == 0)
+    visits = F.when(is_scout, _all_below("blocks")).otherwise(F.array("home"))
+    roles = {
+        "leader": F.col("node"),
+        "preferred": is_scout,
+        "is_guest": F.lit(True),
+        "is_host": F.lit(True),
+        "may_straggle": is_split & (F.col("block") == F.col("home")),
+    }
+    return _connect(members.withColumn("block", F.explode(visits)).withColumns(roles), [], judge)
+
+
+def _meet_stragglers(members: DataFrame, judge: Judge) -> DataFrame:
+    """Cut each group's stragglers into parties, and send every party to every block."""
     crowds = members.groupBy("group", "leader").agg(F.sum("load").alias("load"))
     largest = F.max(F.struct("load", "leader"))
-    rest = crowds.groupBy("group").agg(
+    plans = crowds.groupBy("group").agg(
         largest["leader"].alias("crowd"),
-        F.greatest(F.ceil(F.sum("load") - largest["load"]), F.lit(1)).alias("rest_blocks"),
+        F.greatest(F.ceil(F.sum("load") - largest["load"]), F.lit(1)).alias("parties"),
         F.count("*").alias("leaders"),
     )
-    members = lookup(members, sized_for_join(rest.where("leaders > 1")), ["group"], "inner")
-    members = members.withColumn("preferred", F.col("leader") == F.col("crowd"))
-    own_rest_block = F.pmod(F.xxhash64("member", "leader"), "rest_blocks")
-
-    def tile(block: Column, rest_block: Column, seeks: bool) -> Column:
-        return F.struct(block.alias("block"), rest_block.alias("rest"), F.lit(seeks).alias("seeks"))
-
-    as_host = F.transform(_all_below("rest_blocks"), lambda rest: tile(F.col("home"), rest, False))
-    as_guest = F.transform(_all_below("blocks"), lambda block: tile(block, own_rest_block, True))
-    tiles = F.when(F.col("preferred"), as_host).otherwise(F.concat(as_host, as_guest))
-    tiled = members.select("*", F.inline(tiles))
-    return _connect(tiled, ["group", "block", "rest"], judge, F.col("seeks"), ~F.col("seeks"))
+    members = lookup(members, sized_for_join(plans.where("leaders > 1")), ["group"], "inner")
 
+    def meeting(block: Column, party: Column, is_guest: bool) -> Column:
+        fields = {"block": block, "party": party, "is_guest": F.lit(is_guest)}
+        return F.struct(*(value.alias(name) for name, value in fields.items()))
 
-def _blocks_needed(name: str) -> Column:
-    return F.ceil(F.sum("load")).alias(name)
+    own_party, in_crowd = _dealt_to("parties", "parties"), F.col("leader") == F.col("crowd")
+    as_host = F.transform(_all_below("parties"), lambda party: meeting(F.col("home"), party, False))
+    as_guest = F.transform(_all_below("blocks"), lambda block: meeting(block, own_party, True))
+    meetings = F.when(in_crowd, as_host).otherwise(F.concat(as_host, as_guest))
+    roles = {"preferred": in_crowd, "is_host": ~F.col("is_guest"), "may_straggle": F.lit(False)}
+    return _connect(members.select("*", F.inline(meetings)).withColumns(roles), ["party"], judge)
 
 
-def _is_split() -> Column:
-    return F.col("blocks") > 1
+def _dealt_to(count: Column | str, purpose: str = "blocks") -> Column:
+    return F.pmod(F.xxhash64(F.lit(purpose), "member"), count)
 
 
 def _all_below(count: str) -> Column:
     return F.sequence(F.lit(0).cast("long"), F.col(count) - 1)
 
 
-def _connect(
-    tiles: DataFrame, keys: list[str], judge: Judge, side: Column, other_side: Column
-) -> DataFrame:
-    given = tiles.select(
-        *keys,
-        *("member", "node", "blocks", "leader", "preferred", "size", "content"),
-        (F.col("block") == F.col("home")).alias("at_home"),
-        side.alias("side"),
-        other_side.alias("other_side"),
+def _connect(tiles: DataFrame, further_keys: list[str], judge: Judge) -> DataFrame:
+    keys = ["group", "block", *further_keys]
+    roles = ["leader", "preferred", "is_guest", "is_host", "may_straggle"]
+    return map_groups(
+        tiles.select(*keys, *roles, "member", "node", "size", "content"),
+        keys,
+        partial(_connect_tile, judge),
+        "member long, node long, may_straggle boolean, leader long",
     )
-    schema = "member long, node long, blocks long, at_home boolean, leader long"
-    return map_groups(given, keys, partial(_connect_tile, judge), schema)
 
 
 def _connect_tile(judge: Judge, tile: pa.Table) -> Columns:
-    """Compare the members of one side with those of the other that they are not connected to yet.
+    """Compare each guest with the hosts that it is not connected to yet.
 
     Members with the same leader start out connected. What gets connected takes the least of its
-    preferred leaders, or else the least of all.
+    preferred leaders, or else the least of all. Any host that is not preferred is a guest
+    somewhere too, so of two such members only the one with the smaller number asks.
     """
     similar = judge(tile)
-    leaders, preferred, side, other_side = (
-        tile[name].to_numpy() for name in ("leader", "preferred", "side", "other_side")
+    numbers, leaders, preferred, is_guest, is_host = (
+        tile[name].to_numpy() for name in ("member", "leader", "preferred", "is_guest", "is_host")
     )
     names, parts = np.unique(leaders, return_inverse=True)
-    parts = np.where(np.isin(parts, parts[preferred]), parts, parts + len(names))
-    waiting = other_side.copy()
-    for member in np.flatnonzero(side):
-        waiting[member] = False
-        others = np.flatnonzero(waiting & (parts != parts[member]))
-        if len(others) and len(linked := others[similar(member, others)]):
-            joined = np.append(parts[linked], parts[member])
-            parts[np.isin(parts, joined)] = joined.min()
-    kept = (tile[name] for name in ("member", "node", "blocks", "at_home"))
-    return *kept, names[parts % len(names)]
+    parts[~preferred] += len(names)
+    for guest in np.flatnonzero(is_guest):
+        is_asked = is_host & (preferred | (numbers > numbers[guest]))
+        others = np.flatnonzero(is_asked & (parts != parts[guest]))
+        if len(others) and len(linked := others[similar(guest, others)]):
+            joins = np.zeros(2 * len(names), bool)
+            joins[parts[linked]] = joins[parts[guest]] = True
+            parts[joins[parts]] = joins.argmax()
+    return tile["member"], tile["node"], tile["may_straggle"], names[parts % len(names)]

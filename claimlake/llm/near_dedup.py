@@ -30,7 +30,7 @@ from claimlake.llm.hyperminhash import (
 from claimlake.llm.linking import BLOCK_ROWS, Similar, link_within_groups
 from claimlake.operators.components import connected_components
 from claimlake.operators.joins import lookup, sized_for_join
-from claimlake.operators.lineage import restart_from_files
+from claimlake.operators.lineage import checkpoint, staged
 
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
@@ -47,29 +47,21 @@ def near_copy_groups(
     """For each row: `doc_id`, `n_shingles`, `component_id` (the least id in reach) and `kept`.
 
     Two documents are linked if the Jaccard similarity of their whole texts' shingle sets is at
-    least `similarity`; a tie counts. Null, empty and blank texts link with nothing. Rows that
-    share a `doc_id` are one document, whose texts all link. A row without a `doc_id` cannot be
-    named, so it links with nothing and is kept. Other columns are ignored.
+    least `similarity`; a tie counts. Null, empty and blank texts link with nothing. Rows that share
+    a `doc_id` are one document, whose texts all link. A row without a `doc_id` cannot be named, so
+    it links with nothing and is kept. Other columns are ignored. An empty table gives no rows.
     """
     if not 0 < similarity <= 1:
         raise ValueError("The similarity must be above 0 and at most 1")
     texts = docs.select(long_id(), text_hash(), text_bytes())
-    sketched = restart_from_files(map_batches(texts, partial(_sketch, shingle_words), _SKETCHED))
-    nodes, equal_sets = _collapse_equal_sets(sketched.where("n_shingles > 0").dropna())
-
-    clusters = connected_components(_plausible_links(nodes, similarity, block_rows))
-    wanted = lookup(nodes.select("node", "text_hash"), clusters, ["node"], "inner").distinct()
-    candidates = lookup(
-        texts.withColumnRenamed("doc_id", "node"),
-        sized_for_join(wanted),
-        ["node", "text_hash"],
-        "inner",
-    ).selectExpr("leader AS group", "node", "0L AS size", "text AS content")
     exact = partial(_judge_texts, Fraction(similarity).limit_denominator(), shingle_words)
-    confirmed = link_within_groups(candidates, exact, block_rows)
-
-    components = connected_components(confirmed.unionByName(equal_sets))
-    named = lookup(sketched, sized_for_join(components.toDF("doc_id", "leader")), ["doc_id"])
+    with staged(map_batches(texts, partial(_sketch, shingle_words), _SKETCHED)) as (sketched, _):
+        nodes, equal_sets = _collapse_equal_sets(sketched)
+        clusters = connected_components(_plausible_links(nodes, similarity, block_rows))
+        confirmed = link_within_groups(_texts_by_cluster(texts, nodes, clusters), exact, block_rows)
+        components = connected_components(confirmed.unionByName(equal_sets))
+        sizes = checkpoint(sketched.select("doc_id", "n_shingles"))
+    named = lookup(sizes, sized_for_join(components.toDF("doc_id", "leader")), ["doc_id"])
     return named.selectExpr(
         "doc_id",
         "n_shingles",
@@ -86,6 +78,7 @@ def drop_near_copies(docs: DataFrame, similarity: float = SIMILARITY) -> DataFra
 
 def _collapse_equal_sets(sketched: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The first document of each distinct set as a `node`, and edges to it from the others."""
+    sketched = sketched.where("n_shingles > 0 AND doc_id IS NOT NULL")
     shared = (
         sketched.groupBy("set_digest")
         .agg(F.min("doc_id").alias("neighbour"), F.count("*").alias("rows"))
@@ -121,6 +114,13 @@ def _plausible_links(nodes: DataFrame, similarity: float, block_rows: int) -> Da
     return link_within_groups(members, plausible, block_rows)
 
 
+def _texts_by_cluster(texts: DataFrame, nodes: DataFrame, clusters: DataFrame) -> DataFrame:
+    key = ["node", "text_hash"]
+    wanted = sized_for_join(lookup(nodes.select(*key), clusters, ["node"], "inner").distinct())
+    members = lookup(texts.withColumnRenamed("doc_id", "node"), wanted, key, "inner")
+    return members.selectExpr("leader AS group", "node", "0L AS size", "text AS content")
+
+
 def _sketch(shingle_words: int, batch: pa.RecordBatch) -> Columns:
     sets = [shingle_set(text, shingle_words) for text in batch["text"].to_pylist()]
     return (
@@ -154,13 +154,13 @@ def _judge_sketches(least_estimate: float, tile: pa.Table) -> Similar:
 def _judge_texts(similarity: Fraction, shingle_words: int, tile: pa.Table) -> Similar:
     sets = [shingle_set(text, shingle_words) for text in tile["content"].to_pylist()]
     sizes = np.array([len(shingles) for shingles in sets])
-    bounds = bounds_of(sizes)
     universe, numbers = np.unique(np.concatenate(sets), return_inverse=True)
+    numbered = np.split(numbers, bounds_of(sizes)[1:-1])
 
     def similar(one: int, others: np.ndarray) -> np.ndarray:
         in_one = np.zeros(len(universe), bool)
-        in_one[numbers[bounds[one] : bounds[one + 1]]] = True
-        theirs = np.concatenate([numbers[bounds[other] : bounds[other + 1]] for other in others])
+        in_one[numbered[one]] = True
+        theirs = np.concatenate([numbered[other] for other in others.tolist()])
         shared = np.add.reduceat(in_one[theirs], bounds_of(sizes[others])[:-1], dtype=np.int64)
         united = sizes[one] + sizes[others] - shared
         return shared * similarity.denominator >= united * similarity.numerator
