@@ -13,7 +13,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimlake.llm.batches import (
@@ -26,11 +26,12 @@ from claimlake.llm.batches import (
 )
 from claimlake.llm.documents import (
     long_id,
+    packed,
     sampled_labels,
     text_bytes,
     text_hash,
     uniform,
-    without,
+    unpacked,
 )
 from claimlake.operators.joins import lookup
 from claimlake.operators.lineage import checkpoint
@@ -92,8 +93,7 @@ def gumbel_top_k(weights: DataFrame, k: int, seed: int = 0) -> DataFrame:
     The noise depends only on the seed and the document, so retries and reruns draw alike. A row
     without a weight ranks last and is never selected.
     """
-    noise = -F.log(-F.log(uniform(F.lit(seed), "doc_id", "text_hash")))
-    keyed = weights.withColumn("gumbel_key", F.col("log_weight") + noise)
+    keyed = weights.withColumn("gumbel_key", _gumbel_key(seed))
     ranked = number_rows(keyed, [F.desc_nulls_last("gumbel_key"), "doc_id", "text_hash"], "rank")
     return ranked.withColumn("selected", (F.col("rank") <= k) & F.col("log_weight").isNotNull())
 
@@ -116,6 +116,52 @@ def classify_quality(
     like any other. Ties go to the smaller `doc_id`, repeated rows take consecutive ranks, and other
     columns are ignored. Texts of any length count whole, and an empty table gives no rows.
     """
+    _, weights, k = _prepare_draw(docs, labels, k, buckets, max_labels)
+    return gumbel_top_k(weights, k, seed)
+
+
+def drop_low_quality(
+    docs: DataFrame,
+    labels: DataFrame,
+    k: int | None = None,
+    seed: int = 0,
+    buckets: int = BUCKETS,
+    max_labels: int = MAX_LABELS,
+) -> DataFrame:
+    """The rows of `docs`, with all their columns, that `classify_quality` selects.
+
+    Joining its verdicts to a large corpus would shuffle the texts. Instead each text is weighed
+    again where it lies and compared with the last one drawn, so repeats of that row all stay.
+    """
+    log_ratios, weights, k = _prepare_draw(docs, labels, k, buckets, max_labels)
+    last = gumbel_top_k(weights, k, seed).where("selected").orderBy(F.desc("rank")).first()
+    if last is None:
+        return docs.limit(0)
+
+    @F.arrow_udf("double")
+    def weigh(texts: pa.Array) -> pa.Array:
+        return _log_weights(log_ratios, texts)
+
+    rows = packed(docs, long_id(), text_hash(), weigh(text_bytes()).alias("log_weight"))
+    turn = _turn(_gumbel_key(seed), F.col("doc_id"), F.col("text_hash"))
+    last_turn = _turn(*map(F.lit, (last.gumbel_key, last.doc_id, last.text_hash)))
+    return unpacked(rows.where(F.col("log_weight").isNotNull() & (turn <= last_turn)))
+
+
+def _gumbel_key(seed: int) -> Column:
+    return F.col("log_weight") - F.log(-F.log(uniform(F.lit(seed), "doc_id", "text_hash")))
+
+
+def _turn(key: Column, doc_id: Column, hashed: Column) -> Column:
+    """A value that ascends in the order in which `gumbel_top_k` draws."""
+    fields = {"key": -key, "doc_id": doc_id.cast("long"), "text_hash": hashed.cast("long")}
+    return F.struct(*(value.alias(name) for name, value in fields.items()))
+
+
+def _prepare_draw(
+    docs: DataFrame, labels: DataFrame, k: int | None, buckets: int, max_labels: int
+) -> tuple[np.ndarray, DataFrame, int]:
+    """The models' log ratios, every row's weight, and how many rows to draw."""
     known = sampled_labels(labels, "quality", max_labels)
     texts = lookup(docs.select(long_id(), "text"), known, ["doc_id"])
     sides = {"in_target": F.col("label") == 1, "in_raw": F.lit(True)}
@@ -123,13 +169,7 @@ def classify_quality(
     weights = checkpoint(importance_weights(docs, log_ratios))
     if k is None:
         k = _estimate_good(lookup(weights, known, ["doc_id"]))
-    return gumbel_top_k(weights, k, seed)
-
-
-def keep_selected(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
-    """The rows of `docs`, with all their columns, that `classify_quality` has not rejected."""
-    rejected = verdicts.where("NOT selected").select("doc_id", "text_hash")
-    return without(docs, rejected, long_id(), text_hash())
+    return log_ratios, weights, k
 
 
 def _estimate_good(weights: DataFrame) -> int:
@@ -165,11 +205,15 @@ def _count_ngrams(buckets: int, batches: Batches) -> Iterator[Columns]:
 
 
 def _weigh(log_ratios: np.ndarray, batch: pa.RecordBatch) -> Columns:
-    rows, ngrams = hashed_ngrams(batch["text"], len(log_ratios))
-    sizes = np.bincount(rows, minlength=batch.num_rows)
-    totals = np.bincount(rows, log_ratios[ngrams], minlength=batch.num_rows)
-    weights = totals * EXAMPLE_NGRAMS / np.maximum(sizes, EXAMPLE_NGRAMS)
-    return batch["doc_id"], batch["text_hash"], pa.array(weights, mask=sizes == 0)
+    return batch["doc_id"], batch["text_hash"], _log_weights(log_ratios, batch["text"])
+
+
+def _log_weights(log_ratios: np.ndarray, texts: pa.Array) -> pa.Array:
+    """A text's terms are added in the same order in any batch, so its weight repeats to the bit."""
+    rows, ngrams = hashed_ngrams(texts, len(log_ratios))
+    sizes = np.bincount(rows, minlength=len(texts))
+    totals = np.bincount(rows, log_ratios[ngrams], minlength=len(texts))
+    return pa.array(totals * EXAMPLE_NGRAMS / np.maximum(sizes, EXAMPLE_NGRAMS), mask=sizes == 0)
 
 
 def hashed_ngrams(texts: pa.Array, buckets: int) -> tuple[np.ndarray, np.ndarray]:

@@ -1,7 +1,9 @@
 import pyarrow.parquet as pq
 import pytest
 
+from claimlake.operators import joins
 from claimlake.operators.shaping import listed_rows
+from tests.support import settings
 
 
 @pytest.fixture(scope="session")
@@ -30,3 +32,11 @@ def docs_of(spark):
         return listed_rows(spark, rows, f"doc_id long, {texts}").repartition(3)
 
     return docs_of
+
+
+@pytest.fixture
+def no_broadcasts(spark, monkeypatch):
+    """Joins shuffle both sides, as they do over a large corpus."""
+    monkeypatch.setattr(joins, "BROADCAST_BUDGET_BYTES", -1)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        yield

@@ -6,10 +6,11 @@ import pyarrow as pa
 import pytest
 
 from claimlake.llm import queries
-from claimlake.llm.quality import classify_quality, gumbel_top_k, hashed_ngrams, keep_selected
+from claimlake.llm.batches import BATCH_BYTES_SETTING
+from claimlake.llm.quality import classify_quality, drop_low_quality, gumbel_top_k, hashed_ngrams
 from claimlake.operators.shaping import listed_rows
 from tests.llm.corpus import prose, words
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, final_plan, settings
 
 # Deliberately corrupted text, made up for the test.
 JUNK = [
@@ -50,11 +51,28 @@ def test_junk_and_blank_texts_go_and_odd_rows_stay_whole(docs_of, labels_of):
     labels = [(no, 1) for no in range(10, 301, 2)] + [(no, 0) for no in range(1000, 1150, 2)]
     labels += [(10, 1), (11, None), (None, 0), (5000, 1)]
     docs = docs_of(good + junk + blank, "selected", "row")
-    kept = keep_selected(docs, classify_quality(docs, labels_of(labels)))
+    kept = drop_low_quality(docs, labels_of(labels))
     assert kept.columns == docs.columns
     assert_same_rows(kept.collect(), good)
 
 
+@pytest.mark.parametrize("k", [None, 333])
+def test_dropping_follows_the_verdicts_without_moving_a_text(spark, sample, no_broadcasts, k):
+    docs, labels = (spark.read.parquet(f"{sample}/{t}.parquet") for t in ("documents", "labels"))
+    selected = classify_quality(docs, labels, k, seed=3).where("selected").select("doc_id")
+    kept = drop_low_quality(docs, labels, k, seed=3)
+    with settings(spark, {BATCH_BYTES_SETTING: "5000"}):
+        plan = final_plan(kept)
+        assert_same_rows(kept.select("doc_id").collect(), selected.collect())
+    assert "Exchange" not in plan and plan.count("ArrowEvalPython") == 1
+
+
+def test_repeats_of_the_last_row_drawn_all_stay(docs_of, labels_of):
+    repeated = [(None, "the only text")] * 3
+    kept = drop_low_quality(docs_of([*repeated, (1, None)]), labels_of([]), k=1)
+    assert_same_rows(kept.collect(), repeated)
+
+
 @pytest.mark.parametrize("texts", [[], ["one text", "another", None]])
 def test_without_labels_everything_with_a_token_is_selected(docs_of, labels_of, texts):
     verdicts = classify_quality(docs_of(enumerate(texts)), labels_of([]))
