@@ -16,14 +16,14 @@ from claimlake.llm.documents import read_corpus_table
 from claimlake.llm.exact_dedup import drop_exact_copies
 from claimlake.llm.mixing import mix_sources
 from claimlake.llm.near_dedup import drop_near_copies
-from claimlake.llm.quality import classify_quality, keep_selected
+from claimlake.llm.quality import drop_low_quality
 from claimlake.llm.queries import MIX
 from claimlake.operators.lineage import restart_from_files, staged
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what the classifier rejects, as it does null and blank texts; repeated rows all stay."""
-    return keep_selected(docs, classify_quality(docs, read_corpus_table(spark, sf_dir, "labels")))
+    """Drop what the classifier rejects, as it does null and blank texts; repeats fare alike."""
+    return drop_low_quality(docs, read_corpus_table(spark, sf_dir, "labels"))
 
 
 def deduplicate_exactly(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
