@@ -33,24 +33,30 @@ def mark_exact_copies(docs: DataFrame, fingerprint_bits: int = 64) -> DataFrame:
     `fingerprint_bits` give smaller filters and more suspects, never another result. An empty table
     gives no rows.
     """
-    fingerprint = F.shiftrightunsigned(text_hash(), 64 - fingerprint_bits).alias("fingerprint")
-    rows = packed(docs, fingerprint)
-    repeated = repeated_fingerprints(rows.select("fingerprint"), fingerprint_bits)
-    routed = lookup(rows, sized_for_join(repeated), ["fingerprint"])
-    alone = routed.where("occurrences IS NULL").select(
+    alone, suspects = _route(docs, fingerprint_bits)
+    alone = alone.select(
         "row",
         long_id("row.doc_id").alias("keep_id"),
         F.lit(1).cast("long").alias("group_size"),
         F.lit(True).alias("kept"),
     )
-    verified = _verify(routed.where("occurrences IS NOT NULL").select("row"))
-    return unpacked(alone.unionByName(verified), "keep_id", "group_size", "kept")
+    return unpacked(alone.unionByName(_verify(suspects)), "keep_id", "group_size", "kept")
+
 
+def drop_exact_copies(docs: DataFrame, fingerprint_bits: int = 64) -> DataFrame:
+    """The rows that `mark_exact_copies` keeps, with the columns of `docs` unchanged.
 
-def drop_exact_copies(docs: DataFrame) -> DataFrame:
-    """The rows that `mark_exact_copies` keeps, with the columns of `docs` unchanged."""
-    marked = mark_exact_copies(packed(docs, F.col("doc_id"), F.col("text")))
-    return unpacked(marked.where("kept"))
+    Of rows that tie in text and id, any one stays whole. As the copies need no verdict, they go in
+    the partition that holds them, and only one row of each suspect text is sent on.
+    """
+    alone, suspects = _route(docs, fingerprint_bits)
+    # The text travels as the key alone. What is left of it in the row tells null from empty.
+    emptied = F.col("row").withField("text", F.left("row.text", F.lit(0)))
+    keepers = suspects.groupBy(text_bytes("row.text")).agg(
+        F.max_by(emptied, F.struct(long_id("row.doc_id"))).alias("row")
+    )
+    text = F.concat("row.text", F.col("text").cast(docs.select("text").schema[0].dataType))
+    return unpacked(alone.union(keepers.select(F.col("row").withField("text", text))))
 
 
 def repeated_fingerprints(fingerprints: DataFrame, bits: int = 64) -> DataFrame:
@@ -65,6 +71,15 @@ def repeated_fingerprints(fingerprints: DataFrame, bits: int = 64) -> DataFrame:
     )
 
 
+def _route(docs: DataFrame, bits: int) -> tuple[DataFrame, DataFrame]:
+    """Each `row` whose text is certainly alone, and each whose bytes must be compared."""
+    rows = packed(docs, F.shiftrightunsigned(text_hash(), 64 - bits).alias("fingerprint"))
+    repeated = repeated_fingerprints(rows.select("fingerprint"), bits)
+    routed = lookup(rows, sized_for_join(repeated), ["fingerprint"])
+    is_alone = F.isnull("occurrences")
+    return routed.where(is_alone).select("row"), routed.where(~is_alone).select("row")
+
+
 def _build_filters(low_bits: int, batches: Batches) -> Iterator[Columns]:
     """One filter for each range, and further ones should the partition outgrow a task's memory."""
     held, size = [], 0

@@ -10,7 +10,7 @@ from claimlake.llm import queries, quotient_filter
 from claimlake.llm.exact_dedup import drop_exact_copies, mark_exact_copies, repeated_fingerprints
 from claimlake.plain_sql import plain_sql
 from tests.llm.corpus import prose
-from tests.support import assert_same_rows, sql_rows
+from tests.support import assert_same_rows, final_plan, sql_rows
 
 
 @settings(deadline=None, database=None)
@@ -49,17 +49,30 @@ def test_bytes_decide_even_when_fingerprints_collide(docs_of, fingerprint_bits):
         equal = [other for other, theirs in enumerate(texts) if (theirs or "") == (text or "")]
         expected.append((doc_id, max(equal), len(equal), doc_id == max(equal)))
     assert_same_rows(marked.collect(), expected)
+    kept = drop_exact_copies(docs_of(enumerate(texts)), fingerprint_bits)
+    assert_same_rows(kept.collect(), [(no, texts[no]) for no, *_, stays in expected if stays])
 
 
 def test_one_row_of_each_text_stays_with_all_its_columns(docs_of):
     stay = [(7, "tied", "x", "y"), (None, "unnamed", None, None), (-5, "named", "x", None)]
-    docs = docs_of([*stay, *stay, (None, "named", "", "")], "kept", "a.row")
+    stay.append((9, None, "null", "stays null"))
+    docs = docs_of([*stay, *stay, (None, "named", "", ""), (8, "", "", "")], "kept", "a.row")
     kept = drop_exact_copies(docs)
     assert kept.dtypes == docs.dtypes
     assert_same_rows(kept.collect(), stay)
 
 
+def test_dropping_without_broadcasts_reads_and_routes_the_texts_once(
+    spark, sample, sample_texts, no_broadcasts
+):
+    kept = drop_exact_copies(spark.read.parquet(f"{sample}/documents.parquet"))
+    last_ids = {text or "": doc_id for doc_id, text in sorted(sample_texts.items())}
+    assert sorted(row.doc_id for row in kept.collect()) == sorted(last_ids.values())
+    plan = final_plan(kept)
+    assert "ReusedExchange" in plan and plan.count("Scan parquet") == 1
+
+
 def test_an_empty_table_gives_no_rows_and_new_columns_replace_old_ones(docs_of):
     marked = mark_exact_copies(docs_of([], "KEPT", "fingerprint"))
     assert marked.columns == ["doc_id", "text", "fingerprint", "keep_id", "group_size", "kept"]
-    assert marked.collect() == []
+    assert marked.collect() == [] and drop_exact_copies(docs_of([])).collect() == []
