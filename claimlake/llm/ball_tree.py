@@ -2,7 +2,8 @@
 
 No point in a ball of centre c and radius r can score more than q·c + |q|r against a query q. Balls
 are opened in falling order of that bound, and each only for the queries whose current k-th score
-it can still reach. Scores are whole numbers and exact; bounds are doubles, rounded upwards.
+it can still beat. Scores are whole numbers and exact; bounds are doubles, rounded upwards. A ball
+that can at best tie must also hold a smaller id, which prunes the copies of a much-repeated point.
 """
 
 import heapq
@@ -12,6 +13,7 @@ import numpy as np
 
 LEAF_POINTS = 256
 NO_SCORE = np.iinfo(np.int64).min
+LAST_ID = np.iinfo(np.int64).max
 
 _ROUNDING_ALLOWANCE = 1e-9
 
@@ -36,18 +38,28 @@ class Ball:
 
 
 class Leaders:
-    """The best k ids and scores so far for each query; free places have `NO_SCORE`."""
+    """The best k ids and scores so far for each query; free places have `NO_SCORE`.
 
-    def __init__(self, floors: np.ndarray, k: int):
+    `floors` and `floor_ids` are the k-th match known from anywhere. Only better ones get a place.
+    """
+
+    def __init__(self, floors: np.ndarray, k: int, floor_ids: np.ndarray | int = LAST_ID):
         self.floors = floors.copy()
+        self.floor_ids = np.full(len(floors), floor_ids)
         self.scores = np.full((len(floors), k), NO_SCORE)
         self.ids = np.zeros((len(floors), k), np.int64)
 
+    def beaten_by(self, queries: np.ndarray, ids: np.ndarray, scores: np.ndarray) -> np.ndarray:
+        """Whether these ids with these scores would rank before the queries' k-th matches."""
+        floors = self.floors[queries]
+        return (scores > floors) | (scores == floors) & (ids < self.floor_ids[queries])
+
     def offer(self, queries: np.ndarray, ids: np.ndarray, scores: np.ndarray) -> None:
         """Take in a matrix of scores of some queries against some ids; ties go to smaller ids."""
         k = self.ids.shape[1]
         improving = scores.max(axis=1) >= self.floors[queries]
         queries, scores = queries[improving], scores[improving]
+        scores = np.where(self.beaten_by(queries[:, None], ids, scores), scores, NO_SCORE)
         by_id = ids.argsort()
         best = by_id[np.argsort(~scores[:, by_id], axis=1, kind="stable")[:, :k]]
         scores = np.hstack([self.scores[queries], np.take_along_axis(scores, best, axis=1)])
@@ -55,7 +67,8 @@ class Leaders:
         order = np.lexsort((ids, ~scores))[:, :k]
         self.scores[queries] = np.take_along_axis(scores, order, axis=1)
         self.ids[queries] = np.take_along_axis(ids, order, axis=1)
-        self.floors[queries] = np.maximum(self.floors[queries], self.scores[queries, -1])
+        rising = queries[self.beaten_by(queries, self.ids[queries, -1], self.scores[queries, -1])]
+        self.floors[rising], self.floor_ids[rising] = self.scores[rising, -1], self.ids[rising, -1]
 
 
 def search(
@@ -84,7 +97,7 @@ def search(
     enqueue(Ball(real_points, np.arange(len(points))), np.arange(len(queries)))
     while waiting:
         *_, ball, asking, bounds = heapq.heappop(waiting)
-        asking = asking[bounds >= leaders.floors[asking]]
+        asking = asking[leaders.beaten_by(asking, point_ids[ball.rows].min(), np.floor(bounds))]
         if len(asking) and len(ball.rows) > leaf_points:
             for half in ball.halves(real_points):
                 enqueue(half, asking)

@@ -1,9 +1,9 @@
 """Exact top-k search by inner product over sharded ball trees.
 
 Vectors are hashed into shards and queries into blocks, both of a size that fits a task. The shards
-are searched in waves of growing size. After each wave every query's k-th score is shared with the
-next, whose trees prune against it from the start. A wave thus returns a few times k rows per
-query, however many shards it has, and neither side is ever broadcast or collected.
+are searched in waves of growing size. After each wave every query's k-th score and id are shared
+with the next, whose trees prune against them from the start. A wave thus returns a few times k rows
+per query, however many shards and ties it has, and neither side is ever broadcast or collected.
 """
 
 from functools import partial
@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from claimlake.llm.ball_tree import NO_SCORE, Leaders, search
+from claimlake.llm.ball_tree import LAST_ID, NO_SCORE, Leaders, search
 from claimlake.operators.joins import lookup
 from claimlake.operators.lineage import checkpoint_measured, restart_from_files
 from claimlake.operators.ranking import top_per_key
@@ -64,7 +64,8 @@ def top_k_inner_products(
     done = 0
     while done < shards:
         wave = range(done, min(done * WAVE_GROWTH + 1, shards))
-        floors = best.where(F.col("rank") == k).selectExpr("query_id", "score AS floor")
+        kth = best.where(F.col("rank") == k)
+        floors = kth.selectExpr("query_id", "score AS floor", "vec_id AS floor_id")
         asking = lookup(queries, floors, ["query_id"]).withColumn("shard", _each_of(wave))
         searched = vectors.where(F.col("shard").between(wave[0], wave[-1]))
         searched = searched.withColumn("block", _each_of(range(blocks)))
@@ -81,9 +82,11 @@ def _usable(rows: DataFrame) -> DataFrame:
 
 def _cut_up(rows: DataFrame, part: str, components: int) -> tuple[DataFrame, int]:
     """Add the number of each row's part, and tell how many parts there are."""
-    saved, found = checkpoint_measured(rows, width=F.max(F.size("vector")))
+    # Row numbers, stable once saved, spread even the rows that repeat one id and vector.
+    numbered = rows.withColumn(part, F.monotonically_increasing_id())
+    saved, found = checkpoint_measured(numbered, width=F.max(F.size("vector")))
     parts = found["rows"] * (found["width"] or 1) // components + 1
-    return saved.withColumn(part, F.pmod(F.xxhash64("vec_id"), parts).cast("int")), parts
+    return saved.withColumn(part, F.pmod(F.xxhash64(part), parts).cast("int")), parts
 
 
 def _each_of(numbers: range) -> Column:
@@ -92,7 +95,8 @@ def _each_of(numbers: range) -> Column:
 
 def _search_tile(k: int, shard: pa.Table, block: pa.Table) -> pa.Table:
     query_ids = block["query_id"].to_numpy()
-    leaders = Leaders(block["floor"].fill_null(NO_SCORE).to_numpy(), k)
+    floors, floor_ids = block["floor"].fill_null(NO_SCORE), block["floor_id"].fill_null(LAST_ID)
+    leaders = Leaders(floors.to_numpy(), k, floor_ids.to_numpy())
     if shard.num_rows and block.num_rows:
         both = _matrix(pa.concat_arrays(shard["vector"].chunks + block["vector"].chunks))
         points, queries = np.split(both, [shard.num_rows])

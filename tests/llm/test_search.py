@@ -68,3 +68,26 @@ def test_the_tree_prunes_and_a_shared_score_prunes_more():
     assert (scores == expected).all() and alone < 20 * 8_000 / 3
     informed, scores = products_from(expected[:, -1])
     assert (scores == expected).all() and informed < alone
+
+
+def test_copies_that_only_tie_with_the_shared_match_are_neither_scored_nor_returned():
+    ids, points = np.arange(100, 5_100), np.full((5_000, 4), 7)
+
+    def found_after(floor_id: int) -> tuple[int, list[int]]:
+        leaders = ball_tree.Leaders(np.array([4 * 7 * 7]), 5, floor_id)
+        products = ball_tree.search(ids, points, np.array([-1]), points[:1], leaders)
+        return products, leaders.ids[leaders.scores != ball_tree.NO_SCORE].tolist()
+
+    assert found_after(100) == (0, [])
+    products, found = found_after(102)
+    assert found == [100, 101] and products <= 2 * ball_tree.LEAF_POINTS
+
+
+def test_a_row_that_makes_up_a_third_of_the_table_takes_its_ranks(spark):
+    vectors = list(enumerate(np.random.default_rng(2).integers(-3, 4, (200, 4)).tolist()))
+    vectors += [(50, [3, 0, 3, 0])] * 100
+    asked = dict(vectors[:200:5])
+    given = ([(*row, None) for row in rows] for rows in (vectors, asked.items()))
+    frames = (listed_rows(spark, rows, VECTORS) for rows in given)
+    found = top_k_inner_products(*frames, k=8, shard_components=80)
+    assert_same_rows(found.collect(), best_plainly(vectors, asked, 8))
