@@ -47,10 +47,14 @@ def row_bytes(table: DataFrame) -> Column:
     return F.expr(" + ".join(sizes))
 
 
+def fits_broadcast(measured_bytes: int | None) -> bool:
+    """Whether a table with this sum of `row_bytes` may be broadcast."""
+    return (measured_bytes or 0) <= BROADCAST_BUDGET_BYTES
+
+
 def broadcast_if_small(table: DataFrame, measured_bytes: int | None) -> DataFrame:
     """Mark a table for broadcast if the sum of its `row_bytes` fits, and else for a shuffle."""
-    fits = (measured_bytes or 0) <= BROADCAST_BUDGET_BYTES
-    return F.broadcast(table) if fits else table.hint("merge")
+    return F.broadcast(table) if fits_broadcast(measured_bytes) else table.hint("merge")
 
 
 def sized_for_join(table: DataFrame) -> DataFrame:
