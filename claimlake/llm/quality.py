@@ -32,8 +32,9 @@ from claimlake.llm.documents import (
     text_hash,
     uniform,
     unpacked,
+    without,
 )
-from claimlake.operators.joins import lookup
+from claimlake.operators.joins import fits_broadcast, lookup, row_bytes
 from claimlake.operators.lineage import checkpoint
 from claimlake.operators.ranking import number_rows
 
@@ -130,22 +131,26 @@ def drop_low_quality(
 ) -> DataFrame:
     """The rows of `docs`, with all their columns, that `classify_quality` selects.
 
-    Joining its verdicts to a large corpus would shuffle the texts. Instead each text is weighed
-    again where it lies and compared with the last one drawn, so repeats of that row all stay.
+    Every row is compared with the last one drawn, so repeats of that row all stay. The texts are
+    never shuffled: if the rejected are too many to broadcast, each is weighed again where it lies.
     """
     log_ratios, weights, k = _prepare_draw(docs, labels, k, buckets, max_labels)
     last = gumbel_top_k(weights, k, seed).where("selected").orderBy(F.desc("rank")).first()
     if last is None:
         return docs.limit(0)
+    turn = _turn(_gumbel_key(seed), F.col("doc_id"), F.col("text_hash"))
+    last_turn = _turn(*map(F.lit, (last.gumbel_key, last.doc_id, last.text_hash)))
+    is_drawn = F.col("log_weight").isNotNull() & (turn <= last_turn)
+    rejected = weights.where(~is_drawn).select("doc_id", "text_hash")
+    if fits_broadcast(rejected.agg(F.sum(row_bytes(rejected))).first()[0]):
+        return without(docs, rejected, long_id(), text_hash())
 
     @F.arrow_udf("double")
     def weigh(texts: pa.Array) -> pa.Array:
         return _log_weights(log_ratios, texts)
 
     rows = packed(docs, long_id(), text_hash(), weigh(text_bytes()).alias("log_weight"))
-    turn = _turn(_gumbel_key(seed), F.col("doc_id"), F.col("text_hash"))
-    last_turn = _turn(*map(F.lit, (last.gumbel_key, last.doc_id, last.text_hash)))
-    return unpacked(rows.where(F.col("log_weight").isNotNull() & (turn <= last_turn)))
+    return unpacked(rows.where(is_drawn))
 
 
 def _gumbel_key(seed: int) -> Column:

@@ -25,6 +25,12 @@ def labels_of(spark):
     return lambda rows: listed_rows(spark, rows, "doc_id long, quality int")
 
 
+@pytest.fixture(params=["broadcast", "weighed again"])
+def either_way(request):
+    if request.param != "broadcast":
+        request.getfixturevalue("no_broadcasts")
+
+
 def test_labels_that_the_classifier_has_not_seen_are_predicted(spark, sample, sample_labels):
     docs, labels = (spark.read.parquet(f"{sample}/{t}.parquet") for t in ("documents", "labels"))
     verdicts = classify_quality(docs, labels.where("doc_id % 3 != 0"))
@@ -41,7 +47,7 @@ def test_the_query_selects_the_top_of_a_ranking_of_all_documents(spark, sample,
         assert [row[column] for row in rows] == sorted((row[column] for row in rows), reverse=True)
 
 
-def test_junk_and_blank_texts_go_and_odd_rows_stay_whole(docs_of, labels_of):
+def test_junk_and_blank_texts_go_and_odd_rows_stay_whole(docs_of, labels_of, either_way):
     random = Random(1)
     good = [(no, prose(random, 300), "a", None) for no in range(300)]
     good += [good[1], (None, prose(random, 80), "b", "c"), (300, prose(random, 200_000), "", "")]
@@ -57,17 +63,18 @@ def test_junk_and_blank_texts_go_and_odd_rows_stay_whole(docs_of, labels_of):
 
 
 @pytest.mark.parametrize("k", [None, 333])
-def test_dropping_follows_the_verdicts_without_moving_a_text(spark, sample, no_broadcasts, k):
+def test_dropping_follows_the_verdicts_without_moving_a_text(spark, sample, either_way, k):
     docs, labels = (spark.read.parquet(f"{sample}/{t}.parquet") for t in ("documents", "labels"))
     selected = classify_quality(docs, labels, k, seed=3).where("selected").select("doc_id")
     kept = drop_low_quality(docs, labels, k, seed=3)
     with settings(spark, {BATCH_BYTES_SETTING: "5000"}):
         plan = final_plan(kept)
         assert_same_rows(kept.select("doc_id").collect(), selected.collect())
-    assert "Exchange" not in plan and plan.count("ArrowEvalPython") == 1
+    assert " Exchange" not in plan
+    assert plan.count("ArrowEvalPython") + plan.count("BroadcastHashJoin") == 1
 
 
-def test_repeats_of_the_last_row_drawn_all_stay(docs_of, labels_of):
+def test_repeats_of_the_last_row_drawn_all_stay(docs_of, labels_of, either_way):
     repeated = [(None, "the only text")] * 3
     kept = drop_low_quality(docs_of([*repeated, (1, None)]), labels_of([]), k=1)
     assert_same_rows(kept.collect(), repeated)
