@@ -9,6 +9,7 @@ each member that it was given.
 
 from collections.abc import Callable
 from functools import partial
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -34,12 +35,15 @@ def link_within_groups(members: DataFrame, judge: Judge, block_rows: int = BLOCK
     """Edges from a `node` to a `neighbour` that connect what the judge's links would connect.
 
     `members` has a long `group` and `node`, a long `size` and a binary `content`; the judge sees
-    the last two.
+    the last two. If a group is named after one of its nodes, that node is among its scouts.
     """
     load = F.greatest(F.octet_length("content") / BLOCK_BYTES, F.lit(1 / block_rows))
     added = {"member": F.monotonically_increasing_id(), "load": load}
     members = checkpoint(members.withColumns(added))
-    sizes = members.groupBy("group").agg(F.ceil(F.sum("load")).alias("blocks"))
+    sizes = members.groupBy("group").agg(
+        F.ceil(F.sum("load")).alias("blocks"),
+        F.min(F.when(F.col("node") == F.col("group"), F.col("member"))).alias("namesake"),
+    )
     members = lookup(members, sized_for_join(sizes.where("blocks > 1")), ["group"])
     members = members.fillna({"blocks": 1}).withColumn("home", _dealt_to("blocks"))
 
@@ -56,7 +60,8 @@ def link_within_groups(members: DataFrame, judge: Judge, block_rows: int = BLOCK
 def _connect_blocks(members: DataFrame, judge: Judge) -> DataFrame:
     """Connect each block with the scouts of its group, who are the preferred leaders."""
     is_split = F.col("blocks") > 1
-    is_scout = is_split & (_dealt_to(F.col("blocks") * ROWS_PER_SCOUT, "scouts") == 0)
+    is_drawn = _dealt_to(F.col("blocks") * ROWS_PER_SCOUT, "scouts") == 0
+    is_scout = is_split & (is_drawn | F.col("member").eqNullSafe(F.col("namesake")))
     visits = F.when(is_scout, _all_below("blocks")).otherwise(F.array("home"))
     roles = {
         "leader": F.col("node"),
@@ -114,8 +119,9 @@ def _connect_tile(judge: Judge, tile: pa.Table) -> Columns:
     """Compare each guest with the hosts that it is not connected to yet.
 
     Members with the same leader start out connected. What gets connected takes the least of its
-    preferred leaders, or else the least of all. Any host that is not preferred is a guest
-    somewhere too, so of two such members only the one with the smaller number asks.
+    preferred leaders, or else the least of all. Preferred hosts are asked first, as they tend to
+    connect everyone. Any other host is a guest somewhere too, so of two such members only the one
+    with the smaller number asks.
     """
     similar = judge(tile)
     numbers, leaders, preferred, is_guest, is_host = (
@@ -123,9 +129,12 @@ def _connect_tile(judge: Judge, tile: pa.Table) -> Columns:
     )
     names, parts = np.unique(leaders, return_inverse=True)
     parts[~preferred] += len(names)
-    for guest in np.flatnonzero(is_guest):
-        is_asked = is_host & (preferred | (numbers > numbers[guest]))
-        others = np.flatnonzero(is_asked & (parts != parts[guest]))
+    guests, first, rest = map(np.flatnonzero, (is_guest, is_host & preferred, is_host & ~preferred))
+    for guest, hosts in chain(
+        ((guest, first) for guest in guests),
+        ((guest, rest[numbers[rest] > numbers[guest]]) for guest in guests),
+    ):
+        others = hosts[parts[hosts] != parts[guest]]
         if len(others) and len(linked := others[similar(guest, others)]):
             joins = np.zeros(2 * len(names), bool)
             joins[parts[linked]] = joins[parts[guest]] = True

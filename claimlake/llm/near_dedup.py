@@ -4,9 +4,12 @@
 2. Nodes that share a band and whose estimated similarity is plausible form candidate clusters.
 3. Only the texts in those clusters are read again, and linked by their exact similarity.
 
-Steps 2 and 3 both go through `linking`, so no bucket or cluster is capped or gathered whole.
+No bucket or cluster is capped or gathered whole. A bucket too large for one task joins a cluster
+unestimated, and `rare_overlap` breaks up such clusters without losing a link. Texts that merely
+share boilerplate thus leave before step 3, and `linking` connects the copies that remain.
 """
 
+from collections.abc import Callable
 from fractions import Fraction
 from functools import partial
 
@@ -28,14 +31,16 @@ from claimlake.llm.hyperminhash import (
     sketches,
 )
 from claimlake.llm.linking import BLOCK_ROWS, Similar, link_within_groups
+from claimlake.llm.rare_overlap import split_groups
 from claimlake.operators.components import connected_components
-from claimlake.operators.joins import lookup, sized_for_join
-from claimlake.operators.lineage import checkpoint, staged
+from claimlake.operators.joins import broadcast_if_small, lookup, row_bytes, sized_for_join
+from claimlake.operators.lineage import checkpoint, checkpoint_measured, staged
 
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 
 _SKETCHED = "doc_id long, text_hash long, n_shingles long, set_digest binary, sketch binary"
+_SHINGLED = "group long, node long, elements array<long>"
 
 
 def near_copy_groups(
@@ -54,11 +59,14 @@ def near_copy_groups(
     if not 0 < similarity <= 1:
         raise ValueError("The similarity must be above 0 and at most 1")
     texts = docs.select(long_id(), text_hash(), text_bytes())
-    exact = partial(_judge_texts, Fraction(similarity).limit_denominator(), shingle_words)
+    threshold = Fraction(similarity).limit_denominator()
+    exact = partial(_judge_texts, threshold, shingle_words)
     with staged(map_batches(texts, partial(_sketch, shingle_words), _SKETCHED)) as (sketched, _):
         nodes, equal_sets = _collapse_equal_sets(sketched)
+        texts_of = partial(_texts_by_cluster, texts, nodes)
         clusters = connected_components(_plausible_links(nodes, similarity, block_rows))
-        confirmed = link_within_groups(_texts_by_cluster(texts, nodes, clusters), exact, block_rows)
+        clusters = _break_up(clusters, texts_of, threshold, shingle_words, block_rows)
+        confirmed = link_within_groups(texts_of(clusters), exact, block_rows)
         components = connected_components(confirmed.unionByName(equal_sets))
         sizes = checkpoint(sketched.select("doc_id", "n_shingles"))
     named = lookup(sizes, sized_for_join(components.toDF("doc_id", "leader")), ["doc_id"])
@@ -99,19 +107,41 @@ def _plausible_links(nodes: DataFrame, similarity: float, block_rows: int) -> Da
         .agg(
             F.sum(F.xxhash64("node").cast("decimal(20,0)")).alias("members"),
             (F.min("node") != F.max("node")).alias("is_shared"),
+            F.when(F.count("*") > block_rows, F.min("node")).alias("hub"),
         )
         .where("is_shared")
-        .select("band", F.xxhash64("members").alias("group"))
+        .select("band", "hub", F.when(F.isnull("hub"), F.xxhash64("members")).alias("group"))
     )
     groups = (
         lookup(banded, sized_for_join(buckets), ["band"], "inner")
         .groupBy("node")
-        .agg(F.collect_set("group").alias("groups"))
+        .agg(F.collect_set("group").alias("groups"), F.collect_set("hub").alias("hubs"))
     )
-    members = lookup(sketched, sized_for_join(groups), ["node"], "inner")
+    groups, found = checkpoint_measured(groups, bytes=F.sum(row_bytes(groups)))
+    members = lookup(sketched, broadcast_if_small(groups, found["bytes"]), ["node"], "inner")
     members = members.select(F.explode("groups").alias("group"), "node", "size", "content")
     plausible = partial(_judge_sketches, least_plausible_estimate(similarity))
-    return link_within_groups(members, plausible, block_rows)
+    crowded = groups.select("node", F.explode("hubs").alias("neighbour"))
+    return link_within_groups(members, plausible, block_rows).unionByName(crowded)
+
+
+def _break_up(
+    clusters: DataFrame,
+    texts_of: Callable[[DataFrame], DataFrame],
+    similarity: Fraction,
+    shingle_words: int,
+    block_rows: int,
+) -> DataFrame:
+    """Replace each cluster of more than a block by the parts within which links are possible."""
+    large = clusters.groupBy("leader").count().where(F.col("count") > block_rows)
+    large, found = checkpoint_measured(large, bytes=F.sum(row_bytes(large)))
+    if not found["rows"]:
+        return clusters
+    clusters = lookup(clusters, broadcast_if_small(large, found["bytes"]), ["leader"])
+    is_small = F.isnull("count")
+    crowded = texts_of(clusters.where(~is_small).drop("count"))
+    sets = map_batches(crowded, partial(_shingle, shingle_words), _SHINGLED)
+    return clusters.where(is_small).drop("count").unionByName(split_groups(sets, similarity))
 
 
 def _texts_by_cluster(texts: DataFrame, nodes: DataFrame, clusters: DataFrame) -> DataFrame:
@@ -132,6 +162,11 @@ def _sketch(shingle_words: int, batch: pa.RecordBatch) -> Columns:
     )
 
 
+def _shingle(shingle_words: int, batch: pa.RecordBatch) -> Columns:
+    sets = (shingle_set(text, shingle_words) for text in batch["content"].to_pylist())
+    return batch["group"], batch["node"], [shingles.view(np.int64) for shingles in sets]
+
+
 def _registers(column: pa.Array) -> np.ndarray:
     return flat_bytes(column)[0].view(np.uint16).reshape(-1, BUCKETS)
 

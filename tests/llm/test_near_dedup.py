@@ -84,6 +84,25 @@ def test_a_crowd_of_close_copies_takes_linear_work_in_bounded_tasks(spark):
     assert compared.value < 20 * len(kinds)
 
 
+def test_copies_that_resemble_only_their_original_take_linear_work(spark):
+    compared = spark.sparkContext.accumulator(0)
+
+    def judge(tile):
+        is_original = tile["size"].to_numpy() == 1
+
+        def similar(one, others):
+            compared.add(len(others))
+            return is_original[others] | is_original[one]
+
+        return similar
+
+    rows = [(777, node, int(node == 777), b"") for node in range(5_000)]
+    members = listed_rows(spark, rows, "group long, node long, size long, content binary")
+    leaders = dict(link_within_groups(members, judge, block_rows=500).collect())
+    assert len(set(leaders.values())) == 1 and len(leaders) == len(rows) - 1
+    assert compared.value < 40 * len(rows)
+
+
 def test_links_between_blocks_are_never_lost(spark):
     def judge(tile):
         values = tile["size"].to_numpy()
