@@ -3,6 +3,7 @@
 Winnowing (Schleimer, Wilkerson and Aiken, SIGMOD 2003) picks the line with the least hash from
 every window. Here a window is a shortest run of lines that holds `min_words` words, so any repeated
 run of that size has the same fingerprints in every copy, be it one long line or many short ones.
+By default that is a single line, as a wider window would miss a header between unique lines.
 
 Only where a fingerprint occurs at several positions is it extended up and down, to the windows
 that picked it. Equal extensions are matches. Each is compared with the earliest of its kind rather
@@ -24,8 +25,8 @@ from claimlake.llm.documents import long_id, packed, text_bytes, text_hash, unpa
 from claimlake.operators.joins import lookup, sized_for_join
 from claimlake.operators.lineage import checkpoint, staged
 
-# About two sentences; shorter repeats, such as headings and greetings, are left alone.
-MIN_WORDS = 25
+# Every line that is not blank counts, since a header or footer can be a single word.
+MIN_WORDS = 1
 
 _HASH_BYTES = 16
 _DOCUMENT = ["doc_id", "text_hash"]
@@ -46,7 +47,7 @@ def remove_repeated_runs(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFra
     A line goes if it lies in a run of at least `min_words` words that also begins at an earlier
     place, in a document with a smaller `doc_id` or further up in its own. Lines end at a line feed
     and are compared without the white space around them. Blank lines do not count in a comparison,
-    and go only from the inside of a run.
+    and go only from the inside of a run. By default, just the first copy of any other line stays.
 
     Every row comes back with its other columns, unless they have one of the new names. Null and
     empty texts stay as they are. A null `doc_id` comes last, texts under one `doc_id` are ordered

@@ -47,7 +47,7 @@ def quality_selection(spark: SparkSession, path: str) -> DataFrame:
 
 
 def repeated_lines_removed(spark: SparkSession, path: str) -> DataFrame:
-    """Each document's text without the runs of lines seen earlier, and where those were."""
+    """Each document's text without the lines seen earlier, however short, and where they were."""
     shortened = remove_repeated_runs(read_corpus_table(spark, path, "documents"))
     return shortened.select("doc_id", "text", "removed_lines", "removed_runs")
 

@@ -1,3 +1,4 @@
+from collections import Counter
 from random import Random
 
 import pytest
@@ -37,7 +38,31 @@ def test_the_query_equals_comparing_all_runs(spark, sample, sample_texts):
     assert 0 < sum(row.removed_lines > 0 for row in found) < len(found) / 2
 
 
-@pytest.mark.parametrize("min_words", [1, 9])
+def test_frequent_boilerplate_keeps_only_its_first_copy(spark, sample, sample_texts):
+    def filled_lines(texts) -> list[tuple[str, int]]:
+        lines = ((line.strip(), no) for no, text in sorted(texts) for line in text.split("\n"))
+        return [(line, no) for line, no in lines if line]
+
+    before, first_copies = filled_lines(sample_texts.items()), {}
+    for line, doc_id in before:
+        first_copies.setdefault(line, doc_id)
+    ((commonest, copies),) = Counter(line for line, _ in before).most_common(1)
+    assert copies > 100 and len(split_words(commonest)) < 10
+    found = queries.repeated_lines_removed(spark, sample).select("doc_id", "text").collect()
+    assert filled_lines(found) == list(first_copies.items())
+
+
+def test_short_lines_and_runs_go_from_their_second_copy_on(docs_of):
+    texts = ["Home\nfirst\nSign in\nHelp", "second\nHome\nthird\nthird", "Sign in\n\nHelp\nfourth"]
+    expected = [
+        (0, texts[0], 0, []),
+        (1, "second\nthird", 2, [(1, 1), (3, 3)]),
+        (2, "fourth", 3, [(0, 2)]),
+    ]
+    assert_same_rows(remove_repeated_runs(docs_of(enumerate(texts))).collect(), expected)
+
+
+@pytest.mark.parametrize("min_words", [1, 9, 25])
 def test_lines_from_a_tiny_stock_equal_comparing_all_runs(docs_of, min_words):
     random = Random(min_words)
     stock = ["", " ", "hot", "hot", "hot\r", *(prose(random, size) for size in (1, 2, 2, 3, 5, 12))]
