@@ -12,7 +12,8 @@ from typing import NamedTuple
 # How long a term must be to be recognised with one edit, and with two.
 LETTERS_FOR_EDITS = (5, 10)
 
-# A term that ends with this is a stem: it matches every longer word that begins with just it.
+# A term that ends with this is a stem: it matches every longer word that begins with it, or
+# with something within its edits.
 ANY_ENDING = "*"
 
 MAX_REMEMBERED_STATES = 50_000
@@ -26,10 +27,8 @@ class Match(NamedTuple):
 
 
 def allowed_edits(term: str) -> int:
-    """Stems and short terms must be exact, since too many innocent words lie close to them."""
-    if term.endswith(ANY_ENDING):
-        return 0
-    return sum(len(term) >= letters for letters in LETTERS_FOR_EDITS)
+    """Short words and stems must be exact, since too many innocent words lie close to them."""
+    return sum(len(term.removesuffix(ANY_ENDING)) >= letters for letters in LETTERS_FOR_EDITS)
 
 
 class _Node:
@@ -62,7 +61,7 @@ class FuzzyLexicon:
             if term.endswith(ANY_ENDING):
                 node.ending = _Node()
                 node = node.ending
-                node.ending = node
+                node.ending, node.budget = node, budget
             node.term = term
         self._forget()
 

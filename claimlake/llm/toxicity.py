@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from claimlake.llm.batches import Batches, Columns, map_partitions
 from claimlake.llm.documents import long_id, text_bytes
-from claimlake.llm.lexicon import FuzzyLexicon, Match
+from claimlake.llm.lexicon import ANY_ENDING, FuzzyLexicon, Match
 
 # Common English insults, the lexicon before anything is learnt.
 SEED_TERMS = frozenset(
@@ -60,7 +60,7 @@ _EVIDENCE = (
 
 
 class ToxicityModel(NamedTuple):
-    """The lexicon, the `innocent` words that merely resemble it, and the weights of `features`."""
+    """The lexicon, the `innocent` forms that merely resemble it, and the weights of `features`."""
 
     terms: frozenset[str] = SEED_TERMS
     innocent: frozenset[str] = frozenset()
@@ -108,13 +108,22 @@ def words_of(text: str) -> list[str]:
     return _WORD.findall(text)
 
 
+def forms_of(word: str, match: Match) -> set[str]:
+    """The forms in which a word can be innocent: whole, or by a beginning that resembles a stem."""
+    stem = match.term.removesuffix(ANY_ENDING)
+    return {word, word[: len(stem)] + ANY_ENDING} if match.edits and stem != match.term else {word}
+
+
 def _examine(model: ToxicityModel, batches: Batches) -> Iterator[Columns]:
     lexicon = FuzzyLexicon(model.terms)
     for batch in batches:
         texts = folded_texts(batch)
         word_lists = list(map(words_of, texts))
-        suspects = set().union(*word_lists) - model.innocent
-        matches = {word: match for word in suspects if (match := lexicon.match(word))}
+        matches = {
+            word: match
+            for word in set().union(*word_lists)
+            if (match := lexicon.match(word)) and model.innocent.isdisjoint(forms_of(word, match))
+        }
         found = [_hits(text, words, matches) for text, words in zip(texts, word_lists)]
         features = [_features(hits, len(words)) for hits, words in zip(found, word_lists)]
         yield batch["doc_id"], features, [list(hits.values()) for hits in found]

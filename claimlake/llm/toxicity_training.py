@@ -1,7 +1,7 @@
 """Learning a toxicity lexicon, its innocent look-alikes and the score's weights from labels."""
 
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import partial
 
 import numpy as np
@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 from claimlake.llm.batches import Batches, Columns, map_batches, map_partitions
 from claimlake.llm.documents import long_id, sampled_labels, text_bytes
-from claimlake.llm.lexicon import ANY_ENDING, FuzzyLexicon
-from claimlake.llm.toxicity import ToxicityModel, evidence, folded_texts, words_of
+from claimlake.llm.lexicon import ANY_ENDING, FuzzyLexicon, allowed_edits
+from claimlake.llm.toxicity import ToxicityModel, evidence, folded_texts, forms_of, words_of
 from claimlake.operators.joins import lookup
 from claimlake.operators.lineage import staged
 
@@ -34,6 +34,8 @@ HITS_TO_EXPLAIN = 2
 # How firmly the coefficients are held at those of the starting model, in units of examples.
 PRIOR_STRENGTH = 2.0
 
+_USAGE = "word string, toxic long, total long"
+
 
 def fit_toxicity(
     docs: DataFrame,
@@ -51,10 +53,10 @@ def fit_toxicity(
     chosen = chosen.select("doc_id", (F.col("label") > 0).alias("is_toxic"))
     labelled = lookup(docs.select(long_id(), text_bytes()), chosen, ["doc_id"], "inner")
     with staged(labelled) as (examples, _):
-        counted = map_batches(examples, _count_words, "word string, toxic long, total long")
+        counted = map_batches(examples, _count_words, _USAGE)
         with staged(counted.groupBy("word").agg(*_usage_sums())) as (usage, _):
             terms = start.terms | _learn_terms(examples.where("is_toxic"), usage)
-            innocent = start.innocent | _find_innocent(usage, terms)
+        innocent = start.innocent | _find_innocent(examples, terms)
         model = ToxicityModel(terms, innocent, start.coefficients)
         found = lookup(evidence(examples, model), chosen, ["doc_id"], "inner")
         per_example = found.groupBy("doc_id", "is_toxic").agg(F.max("features").alias("features"))
@@ -97,10 +99,10 @@ def _least_plausible_precision() -> Column:
     return (toxic + 2 - 2 * F.sqrt(toxic * (total - toxic) / total + 1)) / (total + 4)
 
 
-def _find_innocent(usage: DataFrame, terms: frozenset[str]) -> frozenset[str]:
-    """The words that match the lexicon although they mostly occur in harmless examples."""
-    harmless = usage.where("2 * toxic < total").select("word")
-    found = map_partitions(harmless, partial(_matching_words, terms), "word string")
+def _find_innocent(examples: DataFrame, terms: frozenset[str]) -> frozenset[str]:
+    """The words and beginnings that match the lexicon but mostly occur in harmless examples."""
+    counted = map_partitions(examples, partial(_count_matches, terms), _USAGE)
+    found = counted.groupBy("word").agg(*_usage_sums()).where("2 * toxic < total")
     return frozenset(row.word for row in found.collect())
 
 
@@ -123,9 +125,12 @@ def _fit_logistic(cases: list, prior: tuple[float, ...]) -> tuple[float, ...]:
 
 
 def _count_words(batch: pa.RecordBatch) -> Columns:
+    return _usage(batch, (set(words_of(text)) for text in folded_texts(batch)))
+
+
+def _usage(batch: pa.RecordBatch, word_sets: Iterable[set[str]]) -> Columns:
     toxic, total = Counter(), Counter()
-    for text, is_toxic in zip(folded_texts(batch), batch["is_toxic"].to_pylist()):
-        words = set(words_of(text))
+    for words, is_toxic in zip(word_sets, batch["is_toxic"].to_pylist()):
         total.update(words)
         if is_toxic:
             toxic.update(words)
@@ -139,11 +144,19 @@ def _best_terms(shared: Broadcast, batch: pa.RecordBatch) -> Columns:
         stems = (word[:letters] + ANY_ENDING for letters in STEM_LETTERS if letters < len(word))
         if candidates := ranks.keys() & [word, *stems]:
             term_of[word] = min(candidates, key=ranks.get)
-    found = (sorted(filter(None, map(term_of.get, words)), key=ranks.get) for words in word_lists)
-    return [[term for terms in found for term in terms[:HITS_TO_EXPLAIN]]]
+    rank_of = {word: ranks[term] for word, term in term_of.items()}
+    found = (sorted(filter(term_of.get, words), key=rank_of.get) for words in word_lists)
+    best = {word for words in found for word in words[:HITS_TO_EXPLAIN]}
+    # A word with support of its own stays beside a stem that is too short to allow edits.
+    beside = (word for word in best if word in ranks and not allowed_edits(term_of[word]))
+    return [[*map(term_of.get, best), *beside]]
 
 
-def _matching_words(terms: frozenset[str], batches: Batches) -> Iterator[Columns]:
+def _count_matches(terms: frozenset[str], batches: Batches) -> Iterator[Columns]:
     lexicon = FuzzyLexicon(terms)
     for batch in batches:
-        yield [list(filter(lexicon.match, batch["word"].to_pylist()))]
+        word_sets = [set(words_of(text)) for text in folded_texts(batch)]
+        matches = ((word, lexicon.match(word)) for word in set().union(*word_sets))
+        forms = {word: forms_of(word, match) for word, match in matches if match}
+        found = (set().union(*map(forms.get, forms.keys() & words)) for words in word_sets)
+        yield _usage(batch, found)

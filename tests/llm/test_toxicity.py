@@ -35,6 +35,42 @@ def test_a_stem_matches_longer_words_that_begin_with_just_it():
     assert list(map(lexicon.match, words)) == expected
 
 
+def test_a_long_stem_is_found_despite_a_wrong_letter():
+    lexicon = FuzzyLexicon(["réeux*", "achlich*"])
+    words = ["reeuxment", "achl1chst", "achlchst", "achliichst", "achlichst", "axhl1chst"]
+    expected = [(1, "réeux*"), *[(1, "achlich*")] * 3, (0, "achlich*"), None]
+    assert list(map(lexicon.match, words)) == expected
+
+
+@settings(deadline=None, database=None)
+@given(WORDS, WORDS, WORDS)
+def test_stems_match_as_measuring_the_distance_to_every_beginning_does(stems, wholes, others):
+    lexicon = FuzzyLexicon([*wholes, *(f"{stem}*" for stem in stems)])
+    for word in [*others, *(variant for s in stems for variant in (s, f"{s[1:]}ab", f"é{s}a"))]:
+        distances = [(edit_distance(word, term), term) for term in wholes]
+        for letters in range(len(word)):
+            distances += [(edit_distance(word[:letters], stem), f"{stem}*") for stem in stems]
+        close = [(edits, term) for edits, term in distances if edits <= allowed_edits(term)]
+        assert lexicon.match(word) == min(close, default=None)
+
+
+def test_words_learnt_under_a_short_stem_are_still_found_misspelled(spark, docs_of):
+    toxic = ["zorblax", "zorbing", "zorbest"] * 5
+    labels = listed_rows(spark, [(no, int(no < len(toxic))) for no in range(30)], LABELS)
+    model = fit_toxicity(docs_of(enumerate(toxic + ["good day"] * 15)), labels)
+    assert "zorb*" in model.terms
+    (scored,) = score_toxicity(docs_of([(1, "you z0rblax")]), model).collect()
+    assert [(hit.term, hit.edits) for hit in scored.hits] == [("zorblax", 1)]
+
+
+def test_a_harmless_beginning_close_to_a_stem_is_innocent_with_any_ending(spark, docs_of):
+    docs = docs_of(enumerate(["marble", "marbles", "marbled"]))
+    labels = listed_rows(spark, [(no, 0) for no in range(3)], LABELS)
+    model = fit_toxicity(docs, labels, ToxicityModel(frozenset({"zarbl*"})))
+    scored = score_toxicity(docs_of(enumerate(["marbling", "z4rbling"])), model).collect()
+    assert {row.doc_id: len(row.hits) for row in scored} == {0: 0, 1: 1}
+
+
 def test_abuse_outscores_quotation_and_misspellings_are_caught(docs_of):
     abusive = ["You are an idiot.", "You are such an 1diot", "st*pid MORRON"]
     abusive.append('He said "hi". Scum!!! Idiot!')
