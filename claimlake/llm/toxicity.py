@@ -108,6 +108,11 @@ def words_of(text: str) -> list[str]:
     return _WORD.findall(text)
 
 
+def unquoted(text: str) -> str:
+    """A text without its quotations."""
+    return _QUOTATION.sub(" ", text)
+
+
 def forms_of(word: str, match: Match) -> set[str]:
     """The forms in which a word can be innocent: whole, or by a beginning that resembles a stem."""
     stem = match.term.removesuffix(ANY_ENDING)

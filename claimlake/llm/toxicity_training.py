@@ -13,7 +13,14 @@ from pyspark.sql import functions as F
 from claimlake.llm.batches import Batches, Columns, map_batches, map_partitions
 from claimlake.llm.documents import long_id, sampled_labels, text_bytes
 from claimlake.llm.lexicon import ANY_ENDING, FuzzyLexicon, allowed_edits
-from claimlake.llm.toxicity import ToxicityModel, evidence, folded_texts, forms_of, words_of
+from claimlake.llm.toxicity import (
+    ToxicityModel,
+    evidence,
+    folded_texts,
+    forms_of,
+    unquoted,
+    words_of,
+)
 from claimlake.operators.joins import lookup
 from claimlake.operators.lineage import staged
 
@@ -28,6 +35,9 @@ LEAST_PRECISION = 0.6
 STEM_LETTERS = range(4, 11)
 LEAST_WORDS_PER_STEM = 3
 
+# A look-alike is innocent only if this many harmless examples use it outside quotations.
+LEAST_HARMLESS = 3
+
 # How many of its words a toxic example can bring into the lexicon.
 HITS_TO_EXPLAIN = 2
 
@@ -56,7 +66,8 @@ def fit_toxicity(
         counted = map_batches(examples, _count_words, _USAGE)
         with staged(counted.groupBy("word").agg(*_usage_sums())) as (usage, _):
             terms = start.terms | _learn_terms(examples.where("is_toxic"), usage)
-        innocent = start.innocent | _find_innocent(examples, terms)
+        # A term itself is never innocent; its context decides how much it counts.
+        innocent = (start.innocent | _find_innocent(examples, terms)) - terms
         model = ToxicityModel(terms, innocent, start.coefficients)
         found = lookup(evidence(examples, model), chosen, ["doc_id"], "inner")
         per_example = found.groupBy("doc_id", "is_toxic").agg(F.max("features").alias("features"))
@@ -102,7 +113,8 @@ def _least_plausible_precision() -> Column:
 def _find_innocent(examples: DataFrame, terms: frozenset[str]) -> frozenset[str]:
     """The words and beginnings that match the lexicon but mostly occur in harmless examples."""
     counted = map_partitions(examples, partial(_count_matches, terms), _USAGE)
-    found = counted.groupBy("word").agg(*_usage_sums()).where("2 * toxic < total")
+    usage = counted.groupBy("word").agg(*_usage_sums())
+    found = usage.where(f"2 * toxic < total AND total - toxic >= {LEAST_HARMLESS}")
     return frozenset(row.word for row in found.collect())
 
 
@@ -155,7 +167,10 @@ def _best_terms(shared: Broadcast, batch: pa.RecordBatch) -> Columns:
 def _count_matches(terms: frozenset[str], batches: Batches) -> Iterator[Columns]:
     lexicon = FuzzyLexicon(terms)
     for batch in batches:
-        word_sets = [set(words_of(text)) for text in folded_texts(batch)]
+        word_sets = [
+            set(words_of(text if is_toxic else unquoted(text)))
+            for text, is_toxic in zip(folded_texts(batch), batch["is_toxic"].to_pylist())
+        ]
         matches = ((word, lexicon.match(word)) for word in set().union(*word_sets))
         forms = {word: forms_of(word, match) for word, match in matches if match}
         found = (set().union(*map(forms.get, forms.keys() & words)) for words in word_sets)

@@ -104,6 +104,16 @@ def test_terms_are_learnt_but_not_the_rest_of_a_much_copied_text(spark, docs_of)
     assert scores[0] > 0.9 and scores[1] < 0.1
 
 
+def test_only_look_alikes_in_several_unquoted_examples_become_innocent(spark, docs_of):
+    harmless = ['He wrote "dimwit" once.', "a stray 1diot"]
+    harmless += ["Skim the scum off.", 'The sign read "morron".', "come closer"] * 3
+    labels = listed_rows(spark, [(no, 0) for no in range(len(harmless))], LABELS)
+    model = fit_toxicity(docs_of(enumerate(harmless)), labels)
+    assert model.innocent == {"closer"}
+    unseen = docs_of(enumerate(["you dimwit", "you 1diot", "you scum", "you morron"]))
+    assert [len(row.hits) for row in score_toxicity(unseen, model).collect()] == [1] * 4
+
+
 def test_an_empty_table_teaches_nothing_and_gives_no_rows(spark, docs_of):
     model = fit_toxicity(docs_of([]), listed_rows(spark, [], LABELS))
     assert model == ToxicityModel() and score_toxicity(docs_of([]), model).collect() == []
