@@ -97,7 +97,7 @@ def undrop(args: Namespace) -> None:
 
 
 def clone(args: Namespace) -> None:
-    """Make a sandbox with every table of the warehouse, without copying any rows."""
+    """Make a sandbox with its own copy of every table of the warehouse."""
     warehouse = warehouse_of(args)
     sandbox = replace(warehouse, root=args.sandbox, in_catalog=False)
     for layer, name in warehouse.clone_into(sandbox):

@@ -4,7 +4,7 @@ import re
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -84,13 +84,16 @@ class Warehouse:
         return table.catalog_name
 
     def clone_into(self, sandbox: "Warehouse") -> list[tuple[str, str]]:
-        """Give `sandbox` every table that it lacks, without copying rows; returns their names."""
+        """Give `sandbox` its own copy of every table that it lacks; returns their names."""
         cloned = []
         for layer, name in self.table_names():
             copy = sandbox.table(layer, name)
             latest = copy.latest()
             if latest.snapshot is None:
-                copy.publish(self.table(layer, name).snapshot(), "clone", latest)
+                origin = self.table(layer, name)
+                snapshot = origin.snapshot()
+                written = copy.stage(origin.read(snapshot), snapshot.definition)
+                copy.publish(replace(written, marks=snapshot.marks), "clone", latest)
                 cloned.append((layer, name))
         return cloned
 

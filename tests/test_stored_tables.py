@@ -129,7 +129,8 @@ def test_a_clone_and_its_origin_go_separate_ways(warehouse, notes, tmp_path):
     origin, clone = warehouse.table(MARTS, "notes"), sandbox.table(MARTS, "notes")
     origin.replace(notes((1, "a")), NOTES)
     assert warehouse.clone_into(sandbox) == [(MARTS, "notes")]
-    assert clone.snapshot().folders == origin.snapshot().folders
+    assert clone.read().collect() == origin.read().collect()
+    assert clone.snapshot().folders.keys().isdisjoint(origin.snapshot().folders)
     clone.append(notes((1, "in sandbox")))
     origin.replace(notes((1, "in production")))
     assert warehouse.clone_into(sandbox) == []
@@ -137,6 +138,22 @@ def test_a_clone_and_its_origin_go_separate_ways(warehouse, notes, tmp_path):
     assert notes_in(origin.read()) == ["in production"]
 
 
+@pytest.mark.parametrize("definition", [NOTES, replace(NOTES, bucket_by="note", buckets=2)])
+def test_a_clone_holds_everything_in_files_of_its_own(warehouse, notes, tmp_path, definition):
+    sandbox = replace(warehouse, root=str(tmp_path / "sandbox"), in_catalog=False)
+    rows = notes((1, "a"), (1, "a"), (2, "b"), (None, "c"))
+    original = warehouse.table(MARTS, "notes").replace(rows, definition, seen=7)
+    warehouse.table(MARTS, "empty").create(definition)
+    warehouse.clone_into(sandbox)
+    clone = sandbox.table(MARTS, "notes")
+    copied = clone.snapshot()
+    assert all(folder.startswith(clone.path) for folder in copied.folders)
+    assert (copied.definition, copied.marks) == (definition, {"seen": 7})
+    assert copied.rows_by_part() == original.rows_by_part()
+    assert notes_in(clone.read()) == ["a", "a", "b", "c"]
+    assert sandbox.table(MARTS, "empty").read().isEmpty()
+
+
 @pytest.mark.parametrize(
     "target, isolated, name",
     [("dev", True, "dev_marts"), ("dev", False, "marts"), ("prod", True, "marts")],
