@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from claimlake.errors import MissingInput
 from claimlake.functions.numbers import claim_payment, in_millions
 from claimlake.history.log import COPIES, DELETE, INSERT, ClaimHistory, change_sign, is_action
-from claimlake.operators.joins import lookup, sized_for_join
+from claimlake.operators.joins import sized_for_join
+from claimlake.operators.key_sets import KeySet
 from claimlake.operators.lineage import checkpoint
 from claimlake.operators.ranking import running_totals
 from claimlake.operators.shaping import repeat_rows
@@ -183,8 +184,8 @@ def as_changes(gains: DataFrame) -> DataFrame:
         )
     )
     one_of_each = (F.sum(COPIES) == 2) & (F.sum(change_sign()) == 0)
-    updates = differing.groupBy(*key).agg(one_of_each.alias("is_update"))
-    marked = lookup(repeat_rows(differing, COPIES), updates, key, match_nulls=True)
+    updates = differing.groupBy(*key).agg(one_of_each.alias("is_update")).where("is_update")
+    marked = KeySet.of(updates.select(*key)).mark(repeat_rows(differing, COPIES), "is_update")
     return marked.select("change_action", "is_update", *RAW_CLAIMS.names)
 
 

@@ -21,10 +21,12 @@ from claimlake.ingest.raw_tables import DEFINITIONS
 from claimlake.ingest.release import Release, raw_rows
 from claimlake.operators.lineage import checkpoint_measured, staged
 from claimlake.operators.ranking import number_rows
-from claimlake.operators.shaping import repeat_rows
+from claimlake.operators.shaping import repeat_rows, union_all
+from claimlake.operators.sieve import sift
 from claimlake.schemas import CLAIM_CHANGES, RAW_CLAIMS, RAW_KEYS, RAW_PROVIDERS
 from claimlake.session import map_concurrently
 from claimlake.sources.files import Folder
+from claimlake.sources.layout import COMPRESSION
 from claimlake.sources.tables import Feed, LoadLog
 from claimlake.sources.warehouse import RAW, Warehouse
 
@@ -81,7 +83,8 @@ class _LoggedTable:
         """Replace a year's rows, and log the `changes` if there are any."""
         name = uuid.uuid4().hex
         if changes is not None:
-            changes.to(self.log.schema).write.parquet(self._waiting(name).path)
+            delivery = changes.to(self.log.schema)
+            delivery.write.parquet(self._waiting(name).path, compression=COMPRESSION)
         self.table.replace_parts(rows, [year], **{_WAITING: name})
         self._deliver()
 
@@ -97,7 +100,7 @@ class _LoggedTable:
 def _reload_claims(warehouse: Warehouse, typed: DataFrame, year: int, now: datetime) -> int:
     claims = _LoggedTable(warehouse, "raw_claims", claim_log(warehouse))
     counted, found = checkpoint_measured(
-        reconcile(claims.table.read(parts=[year]), raw_rows(typed, "raw_claims")),
+        _differences(claims.table.read(parts=[year]), raw_rows(typed, "raw_claims")),
         changes=F.sum(F.abs(COPIES)),
     )
     if found["changes"]:
@@ -106,6 +109,20 @@ def _reload_claims(warehouse: Warehouse, typed: DataFrame, year: int, now: datet
     return found["changes"]
 
 
+def _differences(old: DataFrame, new: DataFrame) -> DataFrame:
+    """Reconcile stored claims; rows that one side surely lacks are listed per copy, unshuffled."""
+    values = [name for name in RAW_CLAIMS.names if name != "load_date"]
+    old, gone = sift(old, new, values)
+    new, added = sift(new, old, values)
+    return union_all(
+        [
+            reconcile(old, new),
+            gone.withColumns({"held": F.lit(1), COPIES: F.lit(-1)}),
+            added.withColumns({"held": F.lit(0), COPIES: F.lit(1)}),
+        ]
+    )
+
+
 def _statement(changes: DataFrame, log: DataFrame, now: datetime) -> DataFrame:
     """The changes as the next statement of a log: deletes first, an update's halves one row."""
     highest = (F.zeroifnull(F.max(name)) for name in ("change_id", "statement_id"))

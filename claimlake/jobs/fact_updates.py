@@ -10,9 +10,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimlake.history.log import BEFORE_LOG, ClaimHistory, committed_by
-from claimlake.operators.joins import lookup, sized_for_join
+from claimlake.operators.joins import sized_for_join
+from claimlake.operators.key_sets import KeySet
 from claimlake.plans import staging
-from claimlake.plans.fact import GRAIN, payment_fact
+from claimlake.plans.fact import GRAIN, claim_key, payment_fact
 from claimlake.plans.star import FACT, Star
 from claimlake.quality.testing import run_model_tests, summarise_tests
 from claimlake.sources.stored import StoredTable
@@ -70,7 +71,7 @@ def refresh_fact(fact: StoredTable, history: ClaimHistory, star: Star, through:
     replace_facts(
         fact,
         history.between(since, until).select(*RAW_GRAIN),
-        lambda keys, years: history.of_years(years).of_keys(keys).at(through),
+        lambda keys, years: history.of_years(years).of_keys(sized_for_join(keys.keys)).at(through),
         star,
         **LogPosition(through, logged_by_now).as_marks(),
     )
@@ -79,24 +80,27 @@ def refresh_fact(fact: StoredTable, history: ClaimHistory, star: Star, through:
 def replace_facts(
     fact: StoredTable,
     keys: DataFrame,
-    claims_of: Callable[[DataFrame, list[int]], DataFrame],
+    claims_of: Callable[[KeySet, list[int]], DataFrame],
     star: Star,
     **marks,
 ) -> None:
     """Work out the facts of some `RAW_GRAIN` keys anew, rewriting only the parts that hold them.
 
     `claims_of` takes the distinct keys and their years, and gives the raw claims of just those.
+    The other facts of these parts are written again by the tasks that read them.
     """
-    keys, seen = sized_for_join(keys.distinct()), fact.latest()
-    fact_keys = keys.toDF(*GRAIN)
+    raw_keys, seen = KeySet.of(keys), fact.latest()
+    fact_keys = raw_keys.named(*GRAIN)
     part = fact.snapshot().definition.part()
-    parts, years = fact_keys.agg(F.collect_set(part), F.collect_set("data_year")).first()
+    parts, years = fact_keys.keys.agg(F.collect_set(part), F.collect_set("data_year")).first()
     if not parts:
         log.info("The fact is already up to date")
         return
-    changed = _fact_over(claims_of(keys, years), star)
-    unchanged = lookup(fact.read(parts=parts), fact_keys, GRAIN, "left_anti", match_nulls=True)
-    fact.replace_parts(unchanged.unionByName(changed), parts, seen, **marks)
+    changed = _fact_over(claims_of(raw_keys, years), star.whole())
+    # The surrogate key takes less to work out again than to read and shuffle.
+    unchanged = fact_keys.not_matching(fact.read(parts=parts).drop("claim_key"))
+    rows = unchanged.select(claim_key(), "*").unionByName(changed)
+    fact.replace_parts(rows, parts, seen, rebalance=False, **marks)
 
 
 def rebuild_and_swap(
@@ -132,4 +136,4 @@ def rebuild_and_swap(
 
 def _fact_over(raw_claims: DataFrame, star: Star) -> DataFrame:
     claims = staging.CLAIMS.over(raw_claims, star.loaded_at)
-    return payment_fact(claims, star.model("stg_providers"))
+    return payment_fact(claims, star.model("stg_providers"), by_provider=star.is_read_whole)

@@ -84,8 +84,8 @@ def release_to_fact_stream(
     release = Release.of(star.tables.read("release_records"))
     warehouse = scratch_warehouse(spark)
     import_raw_tables(warehouse, star.tables, ["raw_claims", "raw_providers"])
-    rows = MART_MODELS[FACT].derive(star)
-    warehouse.table(MARTS, FACT).replace(rows, MART_MODELS[FACT].definition(rows))
+    rows = MART_MODELS[FACT].derive(star.whole())
+    warehouse.table(MARTS, FACT).replace(rows, MART_MODELS[FACT].definition(rows), rebalance=False)
     for year in release.years():
         reload_year(warehouse, release, year, now)
         follow_loads(warehouse).awaitTermination()

@@ -39,8 +39,22 @@ def number_few(rows: DataFrame, order: Order, rank: str) -> DataFrame:
 
 
 def number_rows(rows: DataFrame, order: Order, rank: str) -> DataFrame:
-    """Number any amount of rows from 1."""
-    return running_totals(rows, order, **{rank: F.lit(1)})
+    """Number any amount of rows from 1.
+
+    Like `running_totals`, but each range is numbered as it is sorted, so rows are shuffled once.
+    """
+    ranged = checkpoint(
+        rows.repartitionByRange(*order)
+        .sortWithinPartitions(*order)
+        .withColumns({"_range": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()})
+    )
+    ranges = ranged.groupBy("_range").agg(F.count("*").alias("rows"), F.min("_serial").alias("low"))
+    shift = earlier_total("rows", ["_range"]) + 1 - F.col("low")
+    return (
+        ranged.join(F.broadcast(ranges.select("_range", shift.alias("_shift"))), "_range")
+        .withColumn(rank, F.col("_serial") + F.col("_shift"))
+        .drop("_range", "_serial", "_shift")
+    )
 
 
 def rank_descending(rows: DataFrame, value: str, rank: str) -> DataFrame:

@@ -1,5 +1,6 @@
 """The payment fact: one row per provider, procedure and year, over all places of service."""
 
+import math
 from functools import cache
 
 from pyspark.sql import Column, DataFrame
@@ -7,6 +8,7 @@ from pyspark.sql import functions as F
 
 from claimlake.functions.numbers import rounded_quotient
 from claimlake.operators.joins import lookup
+from claimlake.operators.shaping import listed_rows
 from claimlake.plans.dimensions import latest_rows
 
 GRAIN = ["provider_npi", "hcpcs_code", "data_year"]
@@ -27,6 +29,9 @@ TOTALS = {
 
 AMOUNTS = [*AVERAGES, *TOTALS]
 
+# About as many claims as a task can sum and sort in a few hundred megabytes.
+ROWS_PER_TASK = 400_000
+
 
 def claim_key() -> Column:
     """The surrogate key of a fact: the MD5 of `NPI|code|year`, with `_null_` for a missing part."""
@@ -43,13 +48,23 @@ def roll_up_claims(staged_claims: DataFrame) -> DataFrame:
     return staged_claims.groupBy(*GRAIN).agg(*_measures())
 
 
-def payment_fact(staged_claims: DataFrame, staged_providers: DataFrame) -> DataFrame:
-    """The fact with each provider's current state, joined after the roll-up has shrunk the rows."""
+def payment_fact(
+    staged_claims: DataFrame, staged_providers: DataFrame, by_provider: bool = False
+) -> DataFrame:
+    """The fact with each provider's current state, joined after the roll-up has shrunk the rows.
+
+    With all its columns a fact is wider than its claims. Where all are needed, `by_provider` counts
+    the claims first and then shuffles them once, instead of shuffling the facts twice.
+    """
     facts = roll_up_claims(staged_claims)
     states = latest_rows(staged_providers, "provider_npi").select("provider_npi", "state_abbr")
     columns = facts.columns
     columns.insert(columns.index("data_year"), "state_abbr")
-    return lookup(facts, states, ["provider_npi"]).select(claim_key(), *columns)
+    if by_provider:
+        facts = _roll_up_by_provider(staged_claims, states, staged_providers.count())
+    else:
+        facts = lookup(facts, states, ["provider_npi"])
+    return facts.select(claim_key(), *columns)
 
 
 def with_provider_states(staged_claims: DataFrame, staged_providers: DataFrame) -> DataFrame:
@@ -69,6 +84,37 @@ def with_provider_states(staged_claims: DataFrame, staged_providers: DataFrame)
     )
 
 
+def _roll_up_by_provider(claims: DataFrame, states: DataFrame, provider_rows: int) -> DataFrame:
+    """Sum each provider's claims in the task that also gets its state.
+
+    The claims of a provider who would fill a task alone are summed where they lie instead, so there
+    are fewer such providers than tasks.
+    """
+    npi = "provider_npi"
+    is_large = F.col("count") > ROWS_PER_TASK
+    claim_rows, large = (
+        claims.groupBy(npi)
+        .count()
+        .agg(F.zeroifnull(F.sum("count")), F.collect_list(F.when(is_large, F.struct(npi))))
+        .first()
+    )
+    spark = claims.sparkSession
+    needed = math.ceil((claim_rows + provider_rows) / ROWS_PER_TASK)
+    tasks = max(needed, spark.sparkContext.defaultParallelism)
+
+    def gathered(rows: DataFrame) -> DataFrame:
+        facts = roll_up_claims(rows.repartition(tasks, npi))
+        return facts.join(states.repartition(tasks, npi).hint("merge"), npi, "left")
+
+    if not large:
+        return gathered(claims)
+    listed = F.broadcast(listed_rows(spark, large, claims.select(npi).schema))
+    of_large, of_others = (
+        lookup(claims, listed, [npi], how, match_nulls=True) for how in ("left_semi", "left_anti")
+    )
+    return gathered(of_others).unionByName(lookup(roll_up_claims(of_large), states, [npi]))
+
+
 @cache
 def _measures() -> tuple[Column, ...]:
     """The fact's aggregates. Nearly every report needs them, so they are built only once."""

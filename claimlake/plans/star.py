@@ -1,7 +1,7 @@
 """The star schema: which models there are, and one handle through which to get any of them."""
 
 from collections.abc import Callable, Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from datetime import datetime
 from functools import cached_property
 
@@ -49,7 +49,9 @@ MART_MODELS = {
     FACT: Mart(
         "Services and payment per provider, procedure and year",
         DAILY,
-        lambda star: fact.payment_fact(star.model("stg_claims"), star.model("stg_providers")),
+        lambda star: fact.payment_fact(
+            star.model("stg_claims"), star.model("stg_providers"), by_provider=star.is_read_whole
+        ),
         descriptions.FACT,
         part_by="data_year",
         bucket_by="provider_npi, hcpcs_code",
@@ -101,6 +103,7 @@ class Star:
     loaded_at: datetime = REPORT_TIME
     calendar_span: CalendarSpan = CalendarSpan()
     row_filters: Mapping[str, str] = field(default_factory=dict)
+    is_read_whole: bool = field(default=False, kw_only=True)
 
     @classmethod
     def at(cls, spark: SparkSession, path: str, loaded_at: datetime = REPORT_TIME) -> "Star":
@@ -124,6 +127,10 @@ class Star:
             return self.calendar_span
         return self.calendar_span.widened_by(self.tables.table(MARTS, CALENDAR).marks())
 
+    def whole(self) -> "Star":
+        """The same models, planned for a job that stores all their rows and columns."""
+        return replace(self, is_read_whole=True)
+
     def model(self, name: str) -> DataFrame:
         """The rows of a staging view or a mart."""
         if view := VIEWS.get(name):

@@ -19,6 +19,9 @@ from claimlake.sources.files import Folder
 BUCKETS_SETTING = "spark.claimlake.buckets"
 DEFAULT_BUCKETS = 4
 
+# Hexadecimal keys are much of a fact or a logged change, and Snappy cannot shrink them.
+COMPRESSION = "zstd"
+
 _HIDDEN_PART, _HIDDEN_BUCKET = "stored_part", "stored_bucket"
 _NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 
@@ -60,17 +63,22 @@ class Definition:
         root = f"{address.scheme}://{address.netloc}/"
         return {"basePath": root, "ignoreInvalidPartitionPaths": "true"}
 
-    def write(self, rows: DataFrame, folder: str) -> dict[str, int]:
-        """Write rows to a new folder; gives the folder of each part with the rows read back."""
+    def write(self, rows: DataFrame, folder: str, rebalance: bool = True) -> dict[str, int]:
+        """Write rows to a new folder; gives the folder of each part with the rows read back.
+
+        Without `rebalance`, the rows of a bucketed table are not shuffled first, and each task
+        writes a file to every part of which it holds rows.
+        """
         spark, rows = rows.sparkSession, rows.to(self.schema)
         levels = [self.part_by if self._is_partitioned() else _HIDDEN_PART]
         if not self._is_partitioned():
             rows = rows.withColumn(_HIDDEN_PART, _folder_value(self.part_by))
         if self.bucket_by:
             levels.append(_HIDDEN_BUCKET)
-            # Otherwise every task would write a file to every bucket.
-            rows = rows.withColumn(_HIDDEN_BUCKET, self.bucket()).hint("rebalance", *levels)
-        rows.write.partitionBy(*levels).parquet(folder)
+            rows = rows.withColumn(_HIDDEN_BUCKET, self.bucket())
+            if rebalance:
+                rows = rows.hint("rebalance", *levels)
+        rows.write.partitionBy(*levels).parquet(folder, compression=COMPRESSION)
 
         written = spark.read.schema(rows.schema).parquet(folder)
         counts = written.groupBy(_folder_value(levels[0]), *levels[1:]).count()

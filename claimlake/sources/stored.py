@@ -143,20 +143,27 @@ class StoredTable:
         if latest.snapshot is None:
             self.publish(Snapshot(definition.for_session(self.spark)), "create", latest)
 
-    def replace(self, rows: DataFrame, definition: Definition | None = None, **marks) -> Snapshot:
+    def replace(
+        self, rows: DataFrame, definition: Definition | None = None, rebalance: bool = True, **marks
+    ) -> Snapshot:
         """Replace all rows and marks, and the definition if one is given."""
         latest = self.latest()
-        staged = self.stage(rows, definition or self.snapshot(latest).definition)
+        staged = self.stage(rows, definition or self.snapshot(latest).definition, rebalance)
         return self.publish(Snapshot(staged.definition, staged.folders, marks), "replace", latest)
 
     def replace_parts(
-        self, rows: DataFrame, parts: Iterable, seen: Version | None = None, **marks
+        self,
+        rows: DataFrame,
+        parts: Iterable,
+        seen: Version | None = None,
+        rebalance: bool = True,
+        **marks,
     ) -> Snapshot:
         """Empty the given parts and add the rows; the files of all other parts stay as they are.
 
         If the rows were worked out from the version `seen`, that must still be the newest.
         """
-        return self._change(rows, parts, marks, "replace parts", seen or self.latest())
+        return self._change(rows, parts, marks, "replace parts", seen or self.latest(), rebalance)
 
     def append(self, rows: DataFrame, **marks) -> Snapshot:
         """Add rows."""
@@ -168,11 +175,11 @@ class StoredTable:
         if latest.snapshot is not None:
             self._commit(None, "drop", latest)
 
-    def stage(self, rows: DataFrame, definition: Definition) -> Snapshot:
+    def stage(self, rows: DataFrame, definition: Definition, rebalance: bool = True) -> Snapshot:
         """Write rows to a new folder and count them back, without changing the table yet."""
         folder = f"{self.path}/data/{uuid.uuid4().hex[:16]}"
         definition = definition.for_session(self.spark)
-        return Snapshot(definition, definition.write(rows, folder))
+        return Snapshot(definition, definition.write(rows, folder, rebalance))
 
     def publish(self, snapshot: Snapshot, operation: str, after: Version) -> Snapshot:
         """Make `snapshot` the table's content, if `after` is still its newest version."""
@@ -186,11 +193,17 @@ class StoredTable:
         self._update_catalog(snapshot, previous=snapshot)
 
     def _change(
-        self, rows: DataFrame, parts: Iterable, marks: Mapping, operation: str, latest: Version
+        self,
+        rows: DataFrame,
+        parts: Iterable,
+        marks: Mapping,
+        operation: str,
+        latest: Version,
+        rebalance: bool = True,
     ) -> Snapshot:
         old = self.snapshot(latest)
         emptied = set(folders_of(old.folders, parts))
-        staged = self.stage(rows, old.definition)
+        staged = self.stage(rows, old.definition, rebalance)
         kept = {path: count for path, count in old.folders.items() if path not in emptied}
         new = Snapshot(old.definition, {**kept, **staged.folders}, {**old.marks, **marks})
         return self.publish(new, operation, latest)

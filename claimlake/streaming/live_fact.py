@@ -11,6 +11,8 @@ from pyspark.sql.streaming import StreamingQuery
 from claimlake.ingest.reload import claim_log, provider_log
 from claimlake.jobs.fact_updates import RAW_GRAIN, replace_facts
 from claimlake.operators.joins import lookup, sized_for_join
+from claimlake.operators.key_sets import KeySet
+from claimlake.operators.lineage import checkpoint
 from claimlake.plans.dimensions import latest_rows
 from claimlake.plans.fact import GRAIN
 from claimlake.plans.star import FACT, Star
@@ -26,9 +28,9 @@ def follow_loads(warehouse: Warehouse, hourly: bool = False) -> StreamingQuery:
     claims = claim_log(warehouse).stream().select(*RAW_GRAIN, F.lit(True).alias("is_claim"))
     changes = claims.unionByName(provider_log(warehouse).stream(), allowMissingColumns=True)
 
-    def claims_of(keys: DataFrame, years: list[int]) -> DataFrame:
+    def claims_of(keys: KeySet, years: list[int]) -> DataFrame:
         stored = warehouse.table(RAW, "raw_claims").read(parts=years)
-        return lookup(stored, keys, RAW_GRAIN, "left_semi", match_nulls=True)
+        return checkpoint(keys.matching(stored))
 
     def update(batch: DataFrame, batch_id: int) -> None:
         moved = batch.where("is_claim IS NULL").select(F.col("rndrng_npi").alias(NPI)).distinct()
