@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from claimlake.errors import MissingInput
 from claimlake.functions.numbers import claim_payment, in_millions
 from claimlake.history.log import COPIES, DELETE, INSERT, ClaimHistory, change_sign, is_action
-from claimlake.operators.joins import sized_for_join
 from claimlake.operators.key_sets import KeySet
 from claimlake.operators.lineage import checkpoint
 from claimlake.operators.ranking import running_totals
@@ -126,8 +125,8 @@ def drift(history: ClaimHistory, then: datetime, now: datetime) -> DataFrame:
 
 def added_claims(history: ClaimHistory, then: datetime, now: datetime) -> DataFrame:
     """The claim identities that exist now but did not then. Only inserted ones can be such."""
-    inserted = history.between(then, now).where(is_action(INSERT)).select(*IDENTITY).distinct()
-    return _current_identities(history.of_keys(sized_for_join(inserted)), then, now, existed=False)
+    inserted = history.between(then, now).where(is_action(INSERT)).select(*IDENTITY)
+    return _current_identities(history.of_keys(KeySet.of(inserted)), then, now, existed=False)
 
 
 def kept_claims(history: ClaimHistory, then: datetime, now: datetime) -> DataFrame:

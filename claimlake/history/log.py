@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from claimlake.defaults import RETENTION
 from claimlake.errors import OutsideRetention
 from claimlake.functions.calendar import moment_literal
-from claimlake.operators.joins import lookup
+from claimlake.operators.key_sets import KeySet
 from claimlake.operators.lineage import checkpoint
 from claimlake.operators.shaping import repeat_rows
 from claimlake.operators.sieve import sift
@@ -78,12 +78,9 @@ class ClaimHistory:
         in_years = F.col("data_year").isin(list(years))
         return replace(self, base=self.base.where(in_years), changes=self.changes.where(in_years))
 
-    def of_keys(self, keys: DataFrame) -> "ClaimHistory":
+    def of_keys(self, keys: KeySet) -> "ClaimHistory":
         """The history of only those rows that agree with one of `keys` in all its columns."""
-        base, changes = (
-            lookup(rows, keys, keys.columns, "left_semi", match_nulls=True)
-            for rows in (self.base, self.changes)
-        )
+        base, changes = keys.matching(self.base), keys.matching(self.changes)
         return replace(self, base=checkpoint(base), changes=changes)
 
     def at(self, moment: datetime) -> DataFrame:

@@ -55,9 +55,9 @@ def fct_claims_incremental_refresh(
 ) -> DataFrame:
     """The fact of the raw claims after refreshing it from the change log."""
     star = Star.at(spark, path, now)
-    rows = star.model(FACT)
+    rows = star.whole().model(FACT)
     fact = StoredTable.scratch(spark, FACT)
-    fact.replace(rows, MART_MODELS[FACT].definition(rows))
+    fact.replace(rows, MART_MODELS[FACT].definition(rows), rebalance=False)
     refresh_fact(fact, ClaimHistory.read(spark, path), star, now)
     return with_report_types(fact.read())
 

@@ -7,6 +7,7 @@ from unittest.mock import patch
 import pytest
 from pyspark.sql import DataFrameWriter
 
+from claimlake.history.log import ClaimHistory
 from claimlake.jobs import queries as jobs
 from claimlake.operators import joins
 from claimlake.operators.key_sets import KeySet
@@ -48,6 +49,22 @@ def test_streamed_loads_do_not_reshuffle_the_fact(spark, odd_tables, as_if_large
     assert_same_rows(fact.collect(), expected)
 
 
+def test_a_refresh_does_not_reshuffle_the_fact(spark, odd_tables, as_if_large):
+    with fact_writes() as plans:
+        fact = jobs.fct_claims_incremental_refresh(spark, odd_tables)
+    built, refreshed = plans
+    assert built.partition("FileScan")[0].count("Exchange") == 1
+    assert "REBALANCE" not in refreshed and "LeftAnti" not in refreshed
+    expected = sql_rows(odd_tables, plain_sql("fct_claims_incremental_refresh"), fact.columns)
+    assert_same_rows(fact.collect(), expected)
+
+
+def test_the_history_of_many_keys_is_sifted_before_it_is_shuffled(spark, odd_tables, as_if_large):
+    history = ClaimHistory.read(spark, odd_tables)
+    plan = final_plan(history.of_keys(KeySet.of(history.changes.select("rndrng_npi"))).changes)
+    assert plan.index("Exchange hashpartitioning") < plan.index("BroadcastHashJoin")
+
+
 def test_a_whole_fact_is_not_shuffled_once_it_is_summed(spark, odd_tables, as_if_large):
     plan = final_plan(Star.at(spark, odd_tables).whole().model(FACT))
     above_claims = plan.partition("FileScan")[0]
