@@ -35,8 +35,8 @@ def publish_views(warehouse: Warehouse, star: Star) -> list[str]:
 def stage_mart(warehouse: Warehouse, star: Star, name: str) -> Snapshot:
     """Write a mart anew without publishing it. An extended calendar keeps its bounds."""
     table, mart = warehouse.table(MARTS, name), MART_MODELS[name]
-    rows = mart.derive(star)
-    written = table.stage(rows, mart.definition(rows))
+    rows = mart.derive(star.whole())
+    written = table.stage(rows, mart.definition(rows), rebalance=False)
     return replace(written, marks=table.marks()) if name == CALENDAR else written
 
 

@@ -95,7 +95,7 @@ def replace_facts(
     if not parts:
         log.info("The fact is already up to date")
         return
-    changed = _fact_over(claims_of(raw_keys, years), star.whole())
+    changed = _fact_over(claims_of(raw_keys, years), star)
     # The surrogate key takes less to work out again than to read and shuffle.
     unchanged = fact_keys.not_matching(fact.read(parts=parts).drop("claim_key"))
     rows = unchanged.select(claim_key(), "*").unionByName(changed)
@@ -115,7 +115,7 @@ def rebuild_and_swap(
     warehouse.clone_into(sandbox)
     position = LogPosition(through, history.between(BEFORE_LOG, through).count())
     candidate = sandbox.table(MARTS, FACT).replace(
-        _fact_over(history.at(through), star), **position.as_marks()
+        _fact_over(history.at(through), star), rebalance=False, **position.as_marks()
     )
     (tests,) = summarise_tests(run_model_tests(Star(sandbox), [FACT])).collect()
     if tests.run_passed:
@@ -135,4 +135,4 @@ def rebuild_and_swap(
 
 def _fact_over(raw_claims: DataFrame, star: Star) -> DataFrame:
     claims = staging.CLAIMS.over(raw_claims, star.loaded_at)
-    return payment_fact(claims, star.model("stg_providers"), by_provider=star.is_read_whole)
+    return payment_fact(claims, star.model("stg_providers"), by_provider=True)

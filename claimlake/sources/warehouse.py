@@ -92,7 +92,7 @@ class Warehouse:
             if latest.snapshot is None:
                 origin = self.table(layer, name)
                 snapshot = origin.snapshot()
-                written = copy.stage(origin.read(snapshot), snapshot.definition)
+                written = copy.stage(origin.read(snapshot), snapshot.definition, rebalance=False)
                 copy.publish(replace(written, marks=snapshot.marks), "clone", latest)
                 cloned.append((layer, name))
         return cloned

@@ -59,6 +59,16 @@ def test_a_refresh_does_not_reshuffle_the_fact(spark, odd_tables, as_if_large):
     assert_same_rows(fact.collect(), expected)
 
 
+def test_a_swap_reshuffles_neither_fact_nor_clone(spark, odd_tables, as_if_large):
+    with fact_writes() as plans:
+        outcome = jobs.mart_blue_green_swap(spark, odd_tables)
+    live, clone, candidate = plans
+    assert "Exchange" not in clone
+    assert all(plan.index("partial_sum") < plan.index("Exchange") for plan in (live, candidate))
+    expected = sql_rows(odd_tables, plain_sql("mart_blue_green_swap"), outcome.columns)
+    assert_same_rows(outcome.collect(), expected)
+
+
 def test_the_history_of_many_keys_is_sifted_before_it_is_shuffled(spark, odd_tables, as_if_large):
     history = ClaimHistory.read(spark, odd_tables)
     plan = final_plan(history.of_keys(KeySet.of(history.changes.select("rndrng_npi"))).changes)
